@@ -25,15 +25,20 @@ _MISREAD_CHARACTER = "|".join(
 )
 
 
+def unless_ascii(text: Column, converted: Column) -> Column:
+    """Skip a slow conversion that would leave ASCII text as it is."""
+    return F.when(F.length(text) == F.octet_length(text), text).otherwise(converted)
+
+
 def latin1_as_cp1252(text: Column) -> Column:
     """Correct text whose Windows-1252 bytes were decoded as Latin-1."""
-    return F.translate(text, _LATIN1_CONTROLS, _CP1252_EXTRAS)
+    return unless_ascii(text, F.translate(text, _LATIN1_CONTROLS, _CP1252_EXTRAS))
 
 
 def cp1252_as_latin1(text: Column) -> Column:
     """Text whose Latin-1 bytes are the Windows-1252 bytes of `text`, `?` where there are none."""
     encodable = F.regexp_replace(text, rf"[^\x00-\x7F\xA0-\xFF{_CP1252_EXTRAS}]", "?")
-    return F.translate(encodable, _CP1252_EXTRAS, _LATIN1_CONTROLS)
+    return unless_ascii(text, F.translate(encodable, _CP1252_EXTRAS, _LATIN1_CONTROLS))
 
 
 def repair_cp1252_misreading(text: Column) -> Column:

@@ -22,9 +22,6 @@ STOP_WORDS = (
     "was we were with"
 ).split()
 
-_ALPHANUMERIC = r"[\p{L}\p{Nd}]"
-_CONTENT_WORD = rf"(?:{'|'.join(STOP_WORDS)})(?!{_ALPHANUMERIC})|({_ALPHANUMERIC}{{2,}}+)"
-
 
 def trim(text: Column) -> Column:
     """Remove white space at both ends."""
@@ -58,12 +55,13 @@ def word_count(text: Column) -> Column:
 
 def content_words(text: Column) -> Column:
     """Lower-cased runs of two or more letters or digits, in order, without stop words."""
-    return F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(_CONTENT_WORD), 1), "")
+    runs = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]{2,}"), 0)
+    return F.filter(runs, lambda word: ~word.isin(STOP_WORDS))
 
 
 def fold(text: Column) -> Column:
     """Lower-cased runs of letters and digits, joined by single spaces."""
-    return F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{Nd}]+", " ")))
+    return F.lower(F.trim(F.regexp_replace(text, r"(?! \p{L})[^\p{L}\p{Nd}]+", " ")))
 
 
 def word_set(text: Column) -> Column:

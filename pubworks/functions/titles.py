@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pubworks.functions.encoding import repair_cp1252_misreading
+from pubworks.functions.encoding import repair_cp1252_misreading, unless_ascii
 from pubworks.functions.text import replace_each, trim
 
 # UTF-8 characters as they look when misread as Mac Roman, with their plain replacements.
@@ -34,8 +34,7 @@ def repair_title(title: Column) -> Column:
     """Undo encoding damage, straighten quotes and remove the dots at the very end."""
     decoded = replace_each(repair_cp1252_misreading(title), MAC_ROMAN_TO_PLAIN)
     straight = F.translate(decoded, "‘’“”", "''\"\"")
-    is_ascii = F.length(title) == F.octet_length(title)
-    return F.rtrim(F.when(is_ascii, title).otherwise(straight), F.lit("."))
+    return F.rtrim(unless_ascii(title, straight), F.lit("."))
 
 
 def fix_punctuation(title: Column) -> Column:

@@ -1,11 +1,14 @@
 """Fill keywords and clean titles, from the reply log and, if one is given, a live service."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubworks.operators.calls import Service, run_requests
 from pubworks.operators.joins import lookup
 from pubworks.plans import enrichment
+from pubworks.plans.costs import estimate_cost
 from pubworks.plans.enrichment import ANNOTATOR, KEYWORDS, TASKS, TITLE
 from pubworks.plans.keyphrases import fill_keywords_from_text
 from pubworks.plans.keywords import keyword_table
@@ -77,6 +80,12 @@ def reshape_keywords(
     return keywords
 
 
+def estimate_tagging_cost(spark: SparkSession, export: str, output: str) -> DataFrame:
+    """Estimate what the language model would charge for tagging an export. Writes `cost`."""
+    estimate = estimate_cost(fold_subtitles(read_clean(spark, export, EXPORT)))
+    return Output(spark, output, [export]).publish("cost", estimate)
+
+
 def write_requests(spark: SparkSession, master: str, output: str) -> DataFrame:
     """List the distinct requests that pending rows need. Writes `requests`."""
     requests = enrichment.distinct_requests(read_clean(spark, master, MASTER))
@@ -91,7 +100,7 @@ def write_open_requests(spark: SparkSession, master: str, replies: str, output:
 
 
 def send_requests(
-    spark: SparkSession, master: str, output: str, service: Service, tasks: tuple[str, ...] = TASKS
+    spark: SparkSession, master: str, output: str, service: Service, tasks: Sequence[str] = TASKS
 ) -> DataFrame:
     """Send every pending request that has no stored success. Adds to `service_results`."""
     requests = materialize(enrichment.distinct_requests(read_table(spark, master, MASTER), tasks))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubworks.operators.joins import lookup
 from pubworks.plans import curation
 from pubworks.plans.merge import PUBLICATION_KEY, fold_subtitles
 from pubworks.sources.readers import read_clean, read_table
@@ -26,11 +27,11 @@ def ingest_attention(spark: SparkSession, metrics: str, output: str) -> DataFram
 def validate_export(spark: SparkSession, export: str, output: str) -> DataFrame:
     """List the rules that each export row breaks. Writes `accepted` and `quarantined`."""
     rows = read_table(spark, export, EXPORT, PUBLICATION_KEY)
-    checked = materialize(curation.validate_export(rows))
-    reasons = F.array_join("broken_rules", ", ").alias("reasons")
-    verdicts = ("broken_rules", "quarantined")
-
-    results = Output(spark, output, [export])
-    results.table("quarantined", checked.where("quarantined").select("*", reasons).drop(*verdicts))
-    results.table("accepted", checked.where("NOT quarantined").drop(*verdicts))
-    return checked.select("row_id", F.explode("broken_rules").alias("rule_name"), "quarantined")
+    findings = materialize(curation.export_findings(rows))
+    listed = F.array_join(F.sort_array(F.collect_list("rule_name")), ", ").alias("reasons")
+    reasons = findings.where("quarantined").groupBy("row_id").agg(listed)
+
+    results, unlinkable = Output(spark, output, [export]), curation.is_unlinkable()
+    results.table("quarantined", lookup(rows.where(unlinkable), reasons, ["row_id"]))
+    results.table("accepted", rows.where(~unlinkable))
+    return findings

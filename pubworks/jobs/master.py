@@ -1,19 +1,16 @@
-"""Merge, correct, update and keep dated copies of the master."""
+"""Merge, correct and update the master."""
 
-import datetime
 import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pubworks.functions.dates import utc_date
-from pubworks.operators.columns import markers_to_null, quoted, union_all
+from pubworks.operators.columns import quoted
 from pubworks.plans import attention, curation, merge
 from pubworks.sources.readers import read_clean, read_table
-from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, SCOPUS
-from pubworks.sources.stores import Snapshots, VersionedTable
+from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, SCOPUS, Table
+from pubworks.sources.stores import VersionedTable
 from pubworks.sources.writers import Output
 
 log = logging.getLogger(__name__)
@@ -33,11 +30,11 @@ def merge_inputs(
     export: str | None,
     scrape: str | None,
     metrics: str | None,
-    **options,
+    rules: merge.MergeRules = merge.DEFAULT_RULES,
 ) -> merge.Merged:
     """Read the given inputs and merge them. A master without rows counts as none."""
 
-    def read(path: str | None, table, require: Sequence[str] = ()) -> DataFrame | None:
+    def read(path: str | None, table: Table, require: Sequence[str] = ()) -> DataFrame | None:
         return read_clean(spark, path, table, require, add_absent=False) if path else None
 
     previous = read(master, MASTER, merge.PUBLICATION_KEY)
@@ -48,7 +45,7 @@ def merge_inputs(
         read(export, EXPORT, merge.PUBLICATION_KEY),
         read(scrape, SCOPUS),
         read(metrics, ATTENTION),
-        **options,
+        rules,
     )
     log.info("Merged on the keys %s", ", ".join(merged.keys))
     leading = ["article_index", "origin", *MASTER.types]
@@ -63,14 +60,20 @@ def merge_master(
     export: str | None = None,
     scrape: str | None = None,
     metrics: str | None = None,
-    **options,
+    scrape_keys: Sequence[str] = ("title",),
+    keep_existing: bool = False,
+    metric_keys: Sequence[str] = (),
+    article_keys: Sequence[str] = (),
 ) -> MergeReport:
     """Merge the given inputs into the master, or build a first one. Writes `master`, in order.
 
-    `options` are those of `pubworks.plans.merge.merge_master`.
+    The keys say which columns match scraped rows, match metrics and identify an article.
+    `keep_existing` keeps abstracts and ids that the scrape has no value for.
     """
-    merged = merge_inputs(spark, master, export, scrape, metrics, **options)
-    stored = Output(spark, output, [master, export, scrape, metrics]).table("master", merged.rows)
+    inputs = [master, export, scrape, metrics]
+    rules = merge.MergeRules(scrape_keys, keep_existing, metric_keys, article_keys)
+    merged = merge_inputs(spark, *inputs, rules)
+    stored = Output(spark, output, inputs).table("master", merged.rows)
     report = MergeReport(stored, merged.keys, stored.count())
     log.info("Wrote %d articles to %s", report.n_rows, output)
     return report
@@ -127,53 +130,3 @@ def load_attention_history(spark: SparkSession, metrics: str, store: str) -> Dat
     loaded = read_table(spark, metrics, ATTENTION, ["exported_at"])
     observed = observations.commit(attention.observations(loaded, earlier))
     return VersionedTable(spark, f"{store}/history").commit(attention.metric_history(observed))
-
-
-def take_snapshot(
-    spark: SparkSession,
-    export: str,
-    store: str,
-    month: datetime.date,
-    master: str | None = None,
-    start_from: datetime.date | None = None,
-) -> DataFrame:
-    """Run, or rerun, one month: add its exports to `master` or to the snapshot `start_from`."""
-    if (master is None) == (start_from is None):
-        raise ValueError("Give either a master or the date of a snapshot to start from")
-    snapshots = Snapshots(spark, store)
-    start = read_clean(spark, master, MASTER) if master else snapshots.read(start_from)
-    return _add_month(snapshots, start, _read_monthly_export(spark, export), month.replace(day=1))
-
-
-def take_monthly_snapshots(spark: SparkSession, master: str, export: str, store: str) -> DataFrame:
-    """Run every month of the export in turn, each from the snapshot before. Returns their sizes."""
-    snapshots = Snapshots(spark, store)
-    exported = _read_monthly_export(spark, export)
-    months = exported.agg(F.sort_array(F.collect_set("added_on"))).first()[0]
-    current = read_clean(spark, master, MASTER, merge.PUBLICATION_KEY)
-    for month in months:
-        current = _add_month(snapshots, current, exported, month)
-
-    nothing = exported.withColumn("snapshot_date", F.col("added_on")).limit(0)
-    return (snapshots.read_all() if months else nothing).groupBy("snapshot_date").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("added_on") == F.col("snapshot_date")).alias("n_added"),
-        F.count_distinct("author_name").alias("n_authors"),
-    )
-
-
-def _read_monthly_export(spark: SparkSession, export: str) -> DataFrame:
-    rows = read_table(spark, export, EXPORT, ["exported_at", *merge.PUBLICATION_KEY])
-    month = F.trunc(utc_date(F.col("exported_at")), "month")
-    return merge.fold_subtitles(markers_to_null(rows)).withColumn("added_on", month)
-
-
-def _add_month(
-    snapshots: Snapshots, start: DataFrame, exported: DataFrame, month: datetime.date
-) -> DataFrame:
-    """Appended rows are renumbered to follow the others, so a snapshot is a master in its turn."""
-    of_month = exported.where(F.col("added_on") == month)
-    last_id = F.coalesce(start.agg(F.max("row_id")).scalar(), F.lit(0))
-    row_id = F.col("row_id") - of_month.agg(F.min("row_id")).scalar() + last_id + 1
-    added = merge.new_publications(of_month, start).withColumn("row_id", row_id)
-    return snapshots.write(month, union_all([start, added]))

@@ -38,10 +38,11 @@ _MENTION = ("origin", "row_id")
 
 
 def disambiguate(sources: Mapping[str, DataFrame], max_edits: int = 2) -> DataFrame:
-    """Each named row's `person_id`, and whether it rests on an `id`, on `clues` or on the `name`."""
+    """Each named row's `person_id` and its `basis`: an id, clues or just the name."""
     mentions = _mentions(sources)
     owners = materialize(_id_owners(mentions))
-    mentions = materialize(_with_trusted_ids(_with_typos_fixed(mentions, owners, max_edits), owners))
+    mentions = _with_typos_fixed(mentions, owners, max_edits)
+    mentions = materialize(_with_trusted_ids(mentions, owners))
 
     anchored = mentions.withColumn("anchor", F.coalesce(*_IDS))
     identified = with_component(anchored, "anchor", mentions.select(*_IDS), "by_id")

@@ -14,7 +14,7 @@ _AUDIENCE = ("readers", "news_mentions", "x_mentions")
 
 
 def expected_citations(master: DataFrame, as_of_year: int, n_folds: int = 3) -> DataFrame:
-    """Each article's `actual` ln(1 + citations), and what ridge regression on others `predicted`."""
+    """Each article's `actual` ln(1 + citations), and the value `predicted` from the others."""
 
     def log_count(count: Column) -> Column:
         return F.when(count >= 0, F.log1p(count))

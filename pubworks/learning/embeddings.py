@@ -14,8 +14,8 @@ from pubworks.operators.joins import lookup
 from pubworks.operators.partitioning import spread
 from pubworks.workspace import materialize
 
-# One 64-bit hash of a word supplies the signs of its random starting vector.
-DIMENSIONS = 64
+# The bits of a word's hash supply the signs of its random starting vector, so 64 at most.
+DIMENSIONS = 32
 
 
 def word_vectors(texts: DataFrame) -> DataFrame:
@@ -42,13 +42,19 @@ def word_vectors(texts: DataFrame) -> DataFrame:
 
 
 def closest_phrases(texts: DataFrame, vectors: DataFrame, limit: int = 5) -> DataFrame:
-    """Each text's words and word pairs nearest to it: `place`, `phrase` and cosine `similarity`."""
+    """Each text's words and word pairs nearest to it: `place`, `phrase` and cosine `similarity`.
+
+    Rare words weigh most in a text. In a pair both weigh the same, so a filler word spoils it.
+    """
+
+    def unit(values: np.ndarray) -> np.ndarray:
+        return values / np.maximum(np.linalg.norm(values, axis=-1, keepdims=True), 1e-12)
 
     def rank(words: np.ndarray, word_vectors: np.ndarray) -> list[tuple[str, float]]:
-        singles = np.stack(word_vectors).astype(np.float64)
-        whole, parts = singles.sum(axis=0), np.vstack([singles, singles[:-1] + singles[1:]])
-        lengths = np.linalg.norm(parts, axis=1) * np.linalg.norm(whole)
-        cosines = np.round(parts @ whole / np.maximum(lengths, 1e-12), 6)
+        weighted = np.stack(word_vectors).astype(np.float64)
+        singles = unit(weighted)
+        candidates = np.vstack([singles, unit(singles[:-1] + singles[1:])])
+        cosines = np.round(candidates @ unit(weighted.sum(axis=0)), 6).tolist()
         phrases = dict(zip([*words, *(words[:-1] + " " + words[1:])], cosines))
         return sorted(phrases.items(), key=lambda scored: (-scored[1], scored[0]))[:limit]
 
@@ -69,7 +75,7 @@ def embedding_keyphrases(master: DataFrame, limit: int = 5) -> DataFrame:
     """The `closest_phrases` of each row's title and of its abstract, told apart by `field`."""
     fields = master.unpivot("row_id", ["title", "abstract"], "field", "text").dropna()
     fields = fields.withColumn("text_id", F.unhex(digest(F.col("text"))))
-    distinct = spread(fields.select("text_id", "text").distinct(), "text_id")
+    distinct = spread(fields.select("text_id", "text").distinct())
     texts = materialize(distinct.select("text_id", content_words(F.col("text")).alias("words")))
     phrases = closest_phrases(texts, materialize(word_vectors(texts)), limit)
     return lookup(fields.drop("text"), phrases, ["text_id"], "inner").drop("text_id")

@@ -15,7 +15,7 @@ from pubworks.functions.titles import fix_punctuation, repair_title
 from pubworks.learning.folds import cross_predict
 from pubworks.operators.dedupe import first_per_key
 from pubworks.operators.joins import lookup
-from pubworks.operators.set_similarity import similar_sets
+from pubworks.operators.set_similarity import nearest_sets
 from pubworks.plans.consolidate import COMMON_NAMES
 from pubworks.workspace import materialize
 
@@ -31,8 +31,9 @@ def match_records(
 ) -> DataFrame:
     """Each record's `match_row_id` among `others` and the `confidence` in it, or nulls.
 
-    Candidates are the rows whose title words reach `min_similarity`. Logistic regression judges
-    them, trained on the candidates of other records where both sides have a DOI.
+    An exact search finds the other title that is nearest by its words, if one reaches
+    `min_similarity`. Logistic regression then judges the rows under that title. It is trained on
+    the candidates of other records where both sides have a DOI.
     """
     records, others = _normalized(records), _normalized(others)
     candidates = _candidates(records, others, min_similarity)
@@ -66,9 +67,10 @@ def match_records(
 
 
 def _normalized(harvest: DataFrame) -> DataFrame:
+    title_words = word_set(repair_title(fix_punctuation(F.col("title"))))
     rows = harvest.withColumnsRenamed(COMMON_NAMES).select(
         "row_id",
-        empty_as_null(fold(repair_title(fix_punctuation(F.col("title"))))).alias("title"),
+        empty_as_null(F.array_join(title_words, " ")).alias("title"),
         person_key(F.col("author_name")).alias("person"),
         empty_as_null(fold(F.col("journal"))).alias("journal"),
         F.regexp_substr(F.col("pub_year").cast("string"), F.lit("[0-9]{4}")).alias("year"),
@@ -87,20 +89,20 @@ def _candidates(records: DataFrame, others: DataFrame, min_similarity: float) ->
 
     def word_sets(rows: DataFrame) -> DataFrame:
         titles = rows.select(F.col("title").alias("id")).dropna().distinct()
-        return titles.withColumn("tokens", word_set(F.col("id")))
+        return titles.withColumn("tokens", F.split("id", " "))
 
     choices = [
         F.array(*(F.col(name) if used else F.lit("") for name, used in zip(_DETAILS, uses)))
         for uses in product((True, False), repeat=len(_DETAILS))
     ]
     details = F.explode(F.array(*map(F.to_json, choices))).alias("details")
-    offers = others.select(F.col("title").alias("other_title"), F.struct("*").alias("other"), details)
+    offers = others.select(F.expr("title AS other_title"), F.struct("*").alias("other"), details)
     offers = first_per_key(offers, ["other_title", "details"], ["other.row_id"])
     editions = others.groupBy(F.col("title").alias("other_title")).agg(
         F.count_distinct(F.struct("journal", "year")).alias("n_editions")
     )
 
-    similar = similar_sets(word_sets(records), word_sets(others), min_similarity)
+    similar = nearest_sets(word_sets(records), word_sets(others), 1, min_similarity).drop("place")
     similar = lookup(similar.toDF("title", "other_title", "similarity"), editions, ["other_title"])
     asking = lookup(records, similar, ["title"], "inner").select("*", details)
     return lookup(asking, offers, ["other_title", "details"], "inner").drop("details").distinct()

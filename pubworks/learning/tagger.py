@@ -30,7 +30,7 @@ def is_training_article(before_year: int) -> Column:
 def train(tagged: DataFrame, keywords_per_word: int = 8) -> DataFrame:
     """Weigh each word's likeliest keywords by how far it lifts them above their base rate."""
     keywords = keyword_set(F.col("keywords")).alias("keywords")
-    uses = _per_word(spread(tagged, "row_id").select("title", "abstract", keywords), "keywords")
+    uses = _per_word(spread(tagged.select("title", "abstract", keywords)), "keywords")
     counts = materialize(
         uses.select("word", F.posexplode("keywords").alias("position", "keyword"))
         .groupBy("word", "keyword")
@@ -50,7 +50,8 @@ def train(tagged: DataFrame, keywords_per_word: int = 8) -> DataFrame:
 
 def propose(model: DataFrame, untagged: DataFrame, limit: int = 3) -> DataFrame:
     """The likeliest keywords of each row as (`row_id`, `place`, `keyword`)."""
-    evidence = lookup(_per_word(untagged, "row_id"), model, ["word"], "inner")
+    texts = spread(untagged.select("row_id", "title", "abstract"))
+    evidence = lookup(_per_word(texts, "row_id"), model, ["word"], "inner")
     scores = evidence.groupBy("row_id", "keyword").agg(F.round(F.sum("weight"), 9).alias("score"))
     best = top_per_key(scores, ["row_id"], [F.desc("score"), "keyword"], limit)
     return best.select("row_id", "place", "keyword")

@@ -37,7 +37,7 @@ def cleaning_examples(replies: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> TitleCleaner:
     """Learn from rows of a distinct `title` and its cleaned `reply`."""
-    examples = materialize(spread(examples, "title"))
+    examples = materialize(spread(examples))
     own_words = word_set(F.col("segment"))
     n_surviving = F.size(F.array_intersect(own_words, word_set(F.col("reply"))))
     is_kept = F.when(F.size(own_words) > 0, 2 * n_surviving > F.size(own_words)).otherwise(
@@ -57,7 +57,7 @@ def train(examples: DataFrame) -> TitleCleaner:
 
 def clean(cleaner: TitleCleaner, rows: DataFrame) -> DataFrame:
     """Add `predicted_title`. A title of which nothing would be left is only trimmed."""
-    titles = spread(rows.select("title").dropna().distinct(), "title")
+    titles = spread(rows.select("title").dropna().distinct())
     traits = _segments(titles).withColumn("trait", F.explode("traits"))
     weighed = lookup(traits, cleaner.trait_weights, ["trait"])
     judged = weighed.groupBy("title", "position", "segment").agg(F.sum("weight").alias("score"))

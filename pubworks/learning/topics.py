@@ -23,7 +23,8 @@ def research_topics(
     abstracts = articles(master).where(F.col("abstract").rlike(r"\p{L}"))
     rows = abstracts.select("row_id", "abstract", digest(F.lower("abstract")).alias("text_id"))
     words = F.array_distinct(content_words(F.col("abstract"))).alias("words")
-    texts = materialize(spread(first_per_key(rows, ["text_id"]), "text_id").select("text_id", words))
+    distinct = spread(first_per_key(rows, ["text_id"]))
+    texts = materialize(distinct.select("text_id", words))
 
     clustered = materialize(_cluster(texts, n_topics, vocabulary_size, seed))
     placed = lookup(rows.drop("abstract"), clustered.drop("words"), ["text_id"])
@@ -52,10 +53,11 @@ def _cluster(texts: DataFrame, n_topics: int, vocabulary_size: int, seed: int) -
 
 def _describe(clustered: DataFrame, n_words: int = 5) -> DataFrame:
     """Each topic's words that are both frequent in it and rare outside it."""
-    counts = clustered.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
-    counts = counts.count()
+    uses = clustered.select("topic", F.explode("words").alias("word"))
+    counts = uses.groupBy("topic", "word").count()
     overall = counts.groupBy("word").agg(F.sum("count").alias("overall"))
     merit = F.col("count") * F.pow(F.col("count") / F.col("overall"), 2)
-    best = top_per_key(lookup(counts, overall, ["word"]), ["topic"], [merit.desc(), "word"], n_words)
+    compared = lookup(counts, overall, ["word"])
+    best = top_per_key(compared, ["topic"], [merit.desc(), "word"], n_words)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))

@@ -26,8 +26,8 @@ def component_roots(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame
     MapReduce and Beyond" (2014), until the edges form stars. Between the steps each task
     contracts its own edges, `chunk_edges` at a time, which saves most of the passes.
     """
-    first, second = edges.columns
-    edges = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
+    ends = edges.columns
+    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     while True:
         # Ranges keep the edges of a node together, yet split those of a hub.
         neighbouring = edges.where("high > low").distinct().repartitionByRange("low", "high")

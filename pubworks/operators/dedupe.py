@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubworks.operators.columns import quoted
+from pubworks.operators.joins import lookup
 
 Columns = Sequence[Column | str]
 
@@ -40,3 +41,13 @@ def distinct_rows(rows: DataFrame, order: str = "row_id") -> DataFrame:
     content = [quoted(name) for name in rows.columns if name != order]
     earliest = rows.groupBy(*content).agg(F.min(order).alias(order))
     return earliest.select(*map(quoted, rows.columns))
+
+
+def later_copies(rows: DataFrame, *columns: Column, order: str = "row_id") -> DataFrame:
+    """`order` and `columns` of the rows that `distinct_rows` drops. Only digests are shuffled."""
+    content = F.struct(*(quoted(name) for name in rows.columns if name != order))
+    exact_json = F.to_json(content, {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
+    digests = rows.select(order, *columns, F.unhex(F.sha2(exact_json, 256)).alias("_digest"))
+    groups = digests.groupBy("_digest").agg(F.min(order).alias("_first"), F.count("*").alias("_n"))
+    copies = lookup(digests, groups.where("_n > 1"), ["_digest"], "inner")
+    return copies.where(F.col(order) > F.col("_first")).drop("_digest", "_first", "_n")

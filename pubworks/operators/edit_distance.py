@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pubworks.operators.dedupe import first_per_key
 from pubworks.operators.joins import lookup
 from pubworks.operators.partitioning import spread
+from pubworks.workspace import materialize
 
 
 def nearest_within(
@@ -18,15 +19,16 @@ def nearest_within(
     results of deleting characters, or, for candidates longer than `long_above`, whole segments.
     """
     known = candidates.dropna().groupBy("text").agg(F.min("candidate_id").alias("candidate_id"))
-    joined = lookup(texts.select("text").dropna().distinct(), known, ["text"])
+    known = materialize(known)
+    joined = materialize(lookup(texts.select("text").dropna().distinct(), known, ["text"]))
     equal = joined.where("candidate_id IS NOT NULL").withColumn("n_edits", F.lit(0))
 
     length = F.length("text")
-    rest = spread(joined.where("candidate_id IS NULL").select("text"), "text")
+    rest = spread(joined.where("candidate_id IS NULL").select("text"))
     probes = _deletions(rest.where(length <= long_above + max_edits), max_edits).unionByName(
         _segments(rest.where(length > long_above - max_edits), max_edits, slack=max_edits)
     )
-    known = spread(known, "text")
+    known = spread(known)
     index = _deletions(known.where(length <= long_above), max_edits).unionByName(
         _segments(known.where(length > long_above), max_edits, slack=0)
     )

@@ -31,9 +31,11 @@ def lookup(
     return rows.join(table, F.expr(equal), how).drop(*aliases.values())
 
 
-def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def present_in(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
     """The rows whose key occurs in `other`."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi", nulls_match)
 
 
 def absent_from(

@@ -9,10 +9,9 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Spread rows evenly before they are expanded into words, phrases or signatures.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all tasks before they are expanded into words or signatures.
 
-    Later groupings that include `unique_key` reuse this partitioning, so the compact rows are
-    shuffled in place of their expansion.
+    Adaptive execution would merge these partitions, as it sees only their size before expansion.
     """
-    return rows.repartition(task_count(rows.sparkSession), *unique_key)
+    return rows.repartition(task_count(rows.sparkSession))

@@ -4,78 +4,82 @@
 cost nothing, and order each set's tokens from the rarest to the commonest.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.operators.columns import union_all
 from pubworks.operators.dedupe import top_per_key
-from pubworks.operators.joins import lookup
+from pubworks.operators.joins import lookup, present_in
 from pubworks.workspace import materialize
 
 _ROUNDING = 1e-9
 
+# From this many holders on, a subset is extended instead of offering them all.
+_CROWD = 16
+
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Every (`id`, `other_id`, `similarity`) of a left and a right set that reaches `threshold`."""
-    sides = union_all([left.withColumn("is_left", F.lit(True)), right])
-    members = materialize(_with_set_key(sides))
-    ordered = _rarest_first(members)
-    lefts = members.where("is_left").select("set_key", "id")
-    rights = members.where("is_left IS NULL").select("set_key", F.col("id").alias("other_id"))
-
-    def sets_of(side: DataFrame) -> DataFrame:
-        return lookup(ordered, side.select("set_key").distinct(), ["set_key"], "left_semi")
-
-    candidates = _prefix_candidates(sets_of(lefts), sets_of(rights), threshold)
-    pairs = _verified(candidates, ordered, threshold)
-    return (
-        pairs.join(lefts, "set_key")
-        .join(rights.withColumnRenamed("set_key", "other_key"), "other_key")
-        .select("id", "other_id", "similarity")
-    )
+    sets, left_ids, right_ids = _distinct_sets(left, right)
+    pairs = _verified(_prefix_candidates(sets, sets, threshold), sets, threshold)
+    identified = pairs.join(left_ids, "set_key").join(right_ids, "other_key")
+    return identified.select("id", "other_id", "similarity")
 
 
-def nearest_sets(sets: DataFrame, limit: int, threshold: float, wide_above: int = 16) -> DataFrame:
-    """Each set's `limit` most similar others that reach `threshold`, with `place` from 1.
+def nearest_sets(
+    left: DataFrame, right: DataFrame | None, limit: int, threshold: float, wide_above: int = 16
+) -> DataFrame:
+    """Each left set's `limit` most similar right sets that reach `threshold`, with their `place`.
 
-    The similarities are the best possible; which of several equally similar sets is returned is
-    arbitrary but repeatable. Sets of up to `wide_above` tokens are searched through their shared
-    subsets. Pairs with a wider set, whose subsets could be too many, come from a prefix join.
+    Without `right`, the left sets are compared with each other. The similarities are the best
+    possible; which of several equally similar sets is returned is arbitrary but repeatable. Sets
+    of up to `wide_above` tokens are searched through their shared subsets. Pairs with a wider set,
+    whose subsets could be too many, come from a prefix join.
     """
-    members = materialize(_with_set_key(sets))
-    ordered = _rarest_first(members)
+    sets, left_ids, right_ids = _distinct_sets(left, right)
+    # Among its own kind a set also finds itself, so one more is kept until the end.
+    n_kept = limit + (right is None)
     is_wide = F.size("tokens") > wide_above
-    wide_pairs = _prefix_candidates(ordered.where(is_wide), ordered, threshold)
-    both_ways = F.expr("stack(2, set_key, other_key, other_key, set_key) AS (set_key, other_key)")
-    candidates = union_all(
-        [
-            *_subset_candidates(ordered.where(~is_wide), limit, threshold),
-            wide_pairs.select(both_ways),
-            ordered.select("set_key", F.col("set_key").alias("other_key")),
-        ]
-    )
-    pairs = _verified(candidates, ordered, threshold)
+    candidates = [
+        *_subset_candidates(sets.where(~is_wide), n_kept, threshold),
+        _prefix_candidates(sets.where(is_wide), sets, threshold),
+        _prefix_candidates(sets.where(~is_wide), sets.where(is_wide), threshold),
+    ]
+    copies = top_per_key(right_ids, ["other_key"], ["other_id"], n_kept).drop("place")
+    pairs = lookup(_verified(union_all(candidates), sets, threshold), copies, ["other_key"])
 
-    # One more than the limit is kept throughout, because a row finds itself among its copies.
     order = [F.desc("similarity"), "other_id"]
-    copies = members.select(F.col("set_key").alias("other_key"), F.col("id").alias("other_id"))
-    copies = top_per_key(copies, ["other_key"], ["other_id"], limit + 1).drop("place")
-    per_set = top_per_key(lookup(pairs, copies, ["other_key"]), ["set_key"], order, limit + 1)
-    per_row = lookup(members, per_set, ["set_key"], "inner").where("id <> other_id")
+    per_row = lookup(left_ids, top_per_key(pairs, ["set_key"], order, n_kept), ["set_key"], "inner")
+    if right is None:
+        per_row = per_row.where("id <> other_id")
     return top_per_key(per_row.select("id", "other_id", "similarity"), ["id"], order, limit)
 
 
-def _with_set_key(sets: DataFrame) -> DataFrame:
-    key = F.unhex(F.sha2(F.to_json(F.sort_array("tokens")), 256))
-    return sets.withColumn("set_key", key)
-
-
-def _rarest_first(members: DataFrame) -> DataFrame:
-    """One row per distinct non-empty set, its `tokens` in one order that all sets share."""
-    uses = members.select("set_key", F.explode("tokens").alias("token")).distinct()
+def _distinct_sets(
+    left: DataFrame, right: DataFrame | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct non-empty sets with the sides that have them, and each side's ids by set key."""
+    members = left.withColumns({"is_left": F.lit(True), "is_right": F.lit(right is None)})
+    if right is not None:
+        members = members.unionByName(right.selectExpr("*", "false is_left", "true is_right"))
+    set_key = F.unhex(F.sha2(F.to_json(F.sort_array("tokens")), 256))
+    members = materialize(members.withColumn("set_key", set_key))
+
+    uses = (
+        members.select("*", F.explode("tokens").alias("token"))
+        .groupBy("set_key", "token")
+        .agg(F.bool_or("is_left").alias("is_left"), F.bool_or("is_right").alias("is_right"))
+    )
     counted = lookup(uses, uses.groupBy("token").count(), ["token"])
-    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    return materialize(counted.groupBy("set_key").agg(in_order.alias("tokens")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    sets = counted.groupBy("set_key", "is_left", "is_right").agg(rarest_first.alias("tokens"))
+    return (
+        materialize(sets),
+        members.where("is_left").select("set_key", "id"),
+        members.where("is_right").selectExpr("set_key AS other_key", "id AS other_id"),
+    )
 
 
 def _can_reach(overlap: Column, size: Column, other_size: Column, threshold: float) -> Column:
@@ -96,7 +100,8 @@ def _prefix_candidates(left: DataFrame, right: DataFrame, threshold: float) -> D
         shaped = tokens.selectExpr("set_key", "col AS token", "size", "size - pos AS n_left")
         return shaped.where(F.col("n_left") >= threshold * F.col("size") - _ROUNDING)
 
-    mine, theirs = prefixes(left), prefixes(right).toDF("other_key", *other_shape)
+    mine = prefixes(left.where("is_left"))
+    theirs = prefixes(right.where("is_right")).toDF("other_key", *other_shape)
     overlap = F.least("n_left", "other_left")
     fitting = (
         mine.select(*shape)
@@ -109,45 +114,64 @@ def _prefix_candidates(left: DataFrame, right: DataFrame, threshold: float) -> D
 
 
 def _subset_candidates(sets: DataFrame, limit: int, threshold: float) -> list[DataFrame]:
-    """Candidates that are sure to include a best choice of `limit` neighbours for every set.
+    """Candidates that are sure to include a best choice of `limit` neighbours for every left set.
 
-    Among the sets that hold a given subset, the smallest are the most similar to any set that
-    shares just that subset with them. So each subset offers its few smallest holders to all its
-    holders, however many these are. It is extended by a further token only while it has holders
-    that it did not offer.
+    Of the right sets that hold a subset, the smallest are the most similar to a left set that
+    shares just that subset with them. So a crowded subset offers its `limit` smallest holders, and
+    is then extended by one token to find those that share more. Any other offers all its holders.
     """
-    n_offered = limit + 2
-    offer = F.struct("set_key", "size", F.size("rest").alias("n_left"))
-    crowded = sets.select(
-        "set_key", F.size("tokens").alias("size"), F.col("tokens").alias("rest")
-    ).withColumn("subset", F.lit(0))
-    found = []
-    while not crowded.isEmpty():
-        depth = len(found) + 1
+    found = [sets.where("is_left AND is_right").selectExpr("set_key", "set_key AS other_key")]
+    crowded = sets.selectExpr("*", "size(tokens) AS size", "tokens AS rest", "0 AS subset")
+    for depth in itertools.count(1):
         extended = crowded.select("*", F.posexplode("rest")).selectExpr(
-            "set_key",
-            "size",
+            *("set_key", "is_left", "is_right", "size"),
             "slice(rest, pos + 2, size) AS rest",
             "xxhash64(subset, col) AS subset",
         )
         holders = extended.where(depth + F.size("rest") >= threshold * F.col("size") - _ROUNDING)
-        smallest = top_per_key(holders, ["subset"], ["size", "set_key"], n_offered)
-        offers = smallest.groupBy("subset").agg(F.collect_list(offer).alias("offers"))
-        shared = materialize(lookup(holders, offers.where("size(offers) > 1"), ["subset"], "inner"))
-
-        overlap = depth + F.least(F.size("rest"), F.col("offer.n_left"))
-        found.append(
-            shared.withColumn("offer", F.explode("offers"))
-            .where(_can_reach(overlap, F.col("size"), F.col("offer.size"), threshold))
-            .select("set_key", F.col("offer.set_key").alias("other_key"))
-        )
-        crowded = shared.where(f"size(offers) = {n_offered} AND size(rest) > 0").drop("offers")
+        judged = materialize(_judge_offers(holders, depth, limit, threshold))
+        found.append(judged.select("set_key", F.explode("accepted").alias("other_key")))
+        searching = judged.where("is_crowded AND is_left")
+        if searching.isEmpty():
+            break
+        crowded = present_in(judged.where("is_crowded"), searching, ["subset"])
     return found
 
 
+def _judge_offers(holders: DataFrame, depth: int, limit: int, threshold: float) -> DataFrame:
+    """Add the `accepted` offers of each holder's subset, and whether that subset `is_crowded`.
+
+    `rest` holds a set's tokens after the subset's last. A left set stops searching below a subset
+    once every offer has all of its rest, because no larger holder could do better.
+    """
+    crowd = max(limit + 1, _CROWD)
+    smallest = top_per_key(holders.where("is_right"), ["subset"], ["size", "set_key"], crowd)
+    in_order = F.sort_array(F.collect_list(F.struct("size", "set_key", "rest")))
+    is_crowded = F.count("*") == crowd
+    offers = smallest.groupBy("subset").agg(
+        is_crowded.alias("is_crowded"),
+        F.when(is_crowded, F.slice(in_order, 1, limit)).otherwise(in_order).alias("offers"),
+    )
+
+    def n_further(offer: Column) -> Column:
+        return F.size(F.array_intersect("rest", offer["rest"]))
+
+    def is_close(offer: Column) -> Column:
+        reaches = _can_reach(depth + n_further(offer), F.col("size"), offer["size"], threshold)
+        return (offer["set_key"] != F.col("set_key")) & reaches
+
+    could_improve = F.exists("offers", lambda offer: n_further(offer) < F.size("rest"))
+    verdicts = {
+        "accepted": F.when(F.col("is_left"), F.filter("offers", is_close)["set_key"]),
+        "is_left": F.col("is_left") & F.col("is_crowded") & could_improve,
+    }
+    return lookup(holders, offers, ["subset"], "inner").withColumns(verdicts).drop("offers")
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    pairs = lookup(candidates.distinct(), sets, ["set_key"])
-    pairs = lookup(pairs, sets.toDF("other_key", "other_tokens"), ["other_key"])
+    tokens = sets.select("set_key", "tokens")
+    pairs = lookup(candidates.distinct(), tokens, ["set_key"])
+    pairs = lookup(pairs, tokens.toDF("other_key", "other_tokens"), ["other_key"])
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
     similarity = shared / (F.size("tokens") + F.size("other_tokens") - shared)
     scored = pairs.select("set_key", "other_key", similarity.alias("similarity"))

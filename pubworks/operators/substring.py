@@ -68,7 +68,7 @@ def _match_by_joins(texts: DataFrame, ids: Sequence[str], needles: DataFrame) ->
     every_window = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{_HEAD_LENGTH}}}))."), 1)
     anchors = [F.substring("window", 1, length) for length in range(1, _ANCHOR_LENGTH + 1)]
     windows = (
-        spread(texts, *ids)
+        spread(texts)
         .select(*ids, F.explode(every_window).alias("window"))
         .withColumn("anchor", F.explode(F.array_distinct(F.array(*anchors))))
     )

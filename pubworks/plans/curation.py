@@ -1,13 +1,13 @@
 """The checks and corrections that a curator would otherwise make by hand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.functions.dates import parse_date
 from pubworks.functions.text import is_blank
 from pubworks.functions.titles import series_name
-from pubworks.operators.columns import MISSING_MARKERS, quoted
-from pubworks.operators.dedupe import first_per_key
+from pubworks.operators.columns import MISSING_MARKERS
+from pubworks.operators.dedupe import first_per_key, later_copies
 from pubworks.operators.joins import lookup
 
 # Publication years before this one are taken for mistakes.
@@ -63,33 +63,29 @@ def hide_series(master: DataFrame, hide_list: DataFrame) -> DataFrame:
     return rows.withColumns(flags).drop("_series", "_listed")
 
 
-def validate_export(export: DataFrame, floor_year: int = FLOOR_YEAR) -> DataFrame:
-    """Add the `broken_rules` of each raw export row, and whether it must be `quarantined`.
+def is_unlinkable() -> Column:
+    """Whether an export row lacks an author or a title, and so cannot be linked to anything."""
+    return _is_missing("author_name") | _is_missing("title")
 
-    A row without an author or a title cannot be linked to anything, so it is quarantined. The
-    other rules only point a curator to doubtful rows.
-    """
 
-    def is_missing(name: str):
-        return is_blank(F.col(name)) | F.col(name).isin(*MISSING_MARKERS)
+def export_findings(export: DataFrame, floor_year: int = FLOOR_YEAR) -> DataFrame:
+    """One row per raw export row and `rule_name` that it breaks.
 
-    content = F.struct(*(quoted(name) for name in export.columns if name != "row_id"))
-    exact_json = F.to_json(content, {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
-    repeats = _later_copies(export.select("row_id", F.sha2(exact_json, 256).alias("content")))
+    Unlinkable rows are marked as `quarantined`. The other rules only point to doubtful rows.
+    """
     rules = {
-        "no_author": is_missing("author_name"),
-        "no_title": is_missing("title"),
+        "no_author": _is_missing("author_name"),
+        "no_title": _is_missing("title"),
         "early_year": F.col("pub_year") < floor_year,
-        "bad_doi": ~is_missing("doi") & ~F.col("doi").rlike(r"(?U)\A10\.[0-9]+/\S+\z"),
+        "bad_doi": ~_is_missing("doi") & ~F.col("doi").rlike(r"(?U)\A10\.[0-9]+/\S+\z"),
         "url_subtitle": F.col("subtitle").rlike("(?i)https?://"),
-        "repeat": F.col("_repeat"),
     }
-    broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
-    verdicts = {"broken_rules": broken, "quarantined": rules["no_author"] | rules["no_title"]}
-    return lookup(export, repeats, ["row_id"]).withColumns(verdicts).drop("_repeat")
+    broken = F.explode(F.array(*(F.when(test, name) for name, test in rules.items())))
+    quarantined = is_unlinkable().alias("quarantined")
+    in_rows = export.select("row_id", broken.alias("rule_name"), quarantined).dropna()
+    repeats = later_copies(export, quarantined).withColumn("rule_name", F.lit("repeat"))
+    return in_rows.unionByName(repeats)
 
 
-def _later_copies(digests: DataFrame) -> DataFrame:
-    copied = digests.groupBy("content").agg(F.min("row_id").alias("first"), F.count("*").alias("n"))
-    copies = lookup(digests, copied.where("n > 1"), ["content"], "inner")
-    return copies.where("row_id > first").select("row_id", F.lit(True).alias("_repeat"))
+def _is_missing(name: str) -> Column:
+    return is_blank(F.col(name)) | F.col(name).isin(*MISSING_MARKERS)

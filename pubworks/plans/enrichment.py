@@ -5,6 +5,8 @@ heading service. A task asked about one title and abstract is a subject, keyed b
 the rows of co-authors share one request. Answers are tables of (`subject_id`, `answer`).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,7 +110,7 @@ def progress(master: DataFrame) -> DataFrame:
     return master.withColumn("first_ids", first_ids).agg(summaries).select(F.inline("summaries"))
 
 
-def distinct_requests(master: DataFrame, tasks: tuple[str, ...] = TASKS) -> DataFrame:
+def distinct_requests(master: DataFrame, tasks: Sequence[str] = TASKS) -> DataFrame:
     """One row per task and text to send, with the number of rows that wait for its answer."""
     asks = _asks(master, tasks).withColumn("request_text", _request_text())
     return (
@@ -119,7 +121,7 @@ def distinct_requests(master: DataFrame, tasks: tuple[str, ...] = TASKS) -> Data
 
 
 def open_requests(
-    master: DataFrame, replies: DataFrame, tasks: tuple[str, ...] = TASKS
+    master: DataFrame, replies: DataFrame, tasks: Sequence[str] = TASKS
 ) -> DataFrame:
     """The asked subjects that the log has no answer to, with their texts and failures so far."""
     subject = subject_id(F.col("task"))
@@ -138,7 +140,7 @@ def open_requests(
     return unanswered.drop("answered").fillna({"n_failures": 0}).select("*", _request_id())
 
 
-def _asks(master: DataFrame, tasks: tuple[str, ...]) -> DataFrame:
+def _asks(master: DataFrame, tasks: Sequence[str]) -> DataFrame:
     pending = F.array(*(F.when(is_pending(task), task) for task in tasks))
     asks = master.select("row_id", "title", "abstract", F.explode(pending).alias("task"))
     return asks.dropna(subset="task")

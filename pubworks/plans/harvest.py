@@ -145,10 +145,8 @@ def needed_requests(roster: DataFrame, responses: DataFrame) -> DataFrame:
 def owed_requests(roster: DataFrame, responses: DataFrame) -> DataFrame:
     """The needed requests that have no readable body, with the `reason` and `n_responses`."""
     request = ["endpoint", "request_key"]
-    succeeded = F.col("http_status") == api.OK
-    attempts = api.with_readable(responses).select(
-        *request, "response_id", F.when(succeeded, F.col("readable")).alias("readable")
-    )
+    readable = F.when(F.col("http_status") == api.OK, api.is_readable(F.col("body")))
+    attempts = responses.select(*request, "response_id", readable.alias("readable"))
     last_success = F.when(F.col("readable").isNotNull(), F.col("response_id"))
     states = attempts.distinct().groupBy(*request).agg(
         F.count("*").alias("n_responses"), F.max_by("readable", last_success).alias("readable")

@@ -35,7 +35,8 @@ def author_scorecards(master: DataFrame, as_of_year: int) -> DataFrame:
         F.min_by("title", "row_id").alias("title"),
     )
     at_least_as_cited = F.sum("n").over(Window.partitionBy("author_name").orderBy(F.desc("cited")))
-    return histogram.withColumn("h", F.least("cited", at_least_as_cited)).groupBy("author_name").agg(
+    levels = histogram.withColumn("h", F.least("cited", at_least_as_cited))
+    return levels.groupBy("author_name").agg(
         F.sum("n").alias("n_publications"),
         F.min("first_year").alias("first_year"),
         F.max("last_year").alias("last_year"),

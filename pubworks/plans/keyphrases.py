@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from pubworks.functions.text import content_words, digest, is_blank
 from pubworks.operators.dedupe import top_per_key
 from pubworks.operators.joins import lookup
-from pubworks.operators.partitioning import spread
+from pubworks.operators.partitioning import task_count
 from pubworks.workspace import materialize
 
 
-def phrase_counts(texts: DataFrame, text_id: str) -> DataFrame:
-    """How often (`n_uses`) each content word and adjacent pair of them occurs in each `text`."""
-    tokenized = spread(texts, text_id).select(
-        text_id, F.explode(F.array(content_words(F.col("text")))).alias("words")
-    )
-    pair = F.concat("word", F.lit(" "), F.get("words", F.col("position") + 1))
-    phrases = tokenized.select("*", F.posexplode("words").alias("position", "word")).select(
-        text_id, F.explode(F.array("word", pair)).alias("phrase")
-    )
-    return phrases.dropna().groupBy(text_id, "phrase").agg(F.count("*").alias("n_uses"))
+def with_phrases(texts: DataFrame, text_id: str) -> DataFrame:
+    """`text_id` and the `phrases` of each `text`: its content words and their adjacent pairs.
+
+    Texts are partitioned by id while still compact, so counting their phrases needs no shuffle.
+    """
+    by_text = texts.repartition(task_count(texts.sparkSession), text_id)
+    tokenized = by_text.select(text_id, content_words(F.col("text")).alias("words"))
+    following = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
+    return tokenized.select(text_id, F.concat("words", F.array_compact(pairs)).alias("phrases"))
 
 
 def smoothed_idf(n_texts: Column, n_holders: Column) -> Column:
@@ -35,15 +35,16 @@ def top_phrases(
     All texts count towards a phrase's rarity; `wanted` picks those to rank phrases for.
     """
     texts = texts.dropna(subset="text")
-    counts = phrase_counts(texts, text_id)
+    once_per_text = F.explode(F.array_distinct("phrases")).alias("phrase")
+    held = with_phrases(texts, text_id).select(once_per_text)
     # Most phrases occur in one text only. Leaving them out keeps the joined table small.
-    repeated = counts.groupBy("phrase").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
+    repeated = held.groupBy("phrase").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
     idf = smoothed_idf(texts.agg(F.count("*")).scalar(), F.coalesce("n_holders", F.lit(1)))
 
-    ranked = counts if wanted is None else phrase_counts(texts.where(wanted), text_id)
-    scored = lookup(ranked, materialize(repeated), ["phrase"]).select(
-        text_id, "phrase", (F.col("n_uses") * idf).alias("score")
-    )
+    ranked = with_phrases(texts if wanted is None else texts.where(wanted), text_id)
+    uses = ranked.select(text_id, F.explode_outer("phrases").alias("phrase")).dropna()
+    scored = lookup(uses.groupBy(text_id, "phrase").count(), materialize(repeated), ["phrase"])
+    scored = scored.select(text_id, "phrase", (F.col("count") * idf).alias("score"))
     best = top_per_key(scored, [text_id], [F.desc("score"), "phrase"], limit)
     return best.select(text_id, "place", "phrase", "score")
 

@@ -129,5 +129,5 @@ def approximate_reach(export: DataFrame, sketch_bits: int = 12) -> DataFrame:
 def related_articles(master: DataFrame, limit: int = 5, threshold: float = 0.25) -> DataFrame:
     """Each article's nearest articles by the Jaccard similarity of their keywords."""
     sets = tagged_articles(master, "row_id").toDF("id", "tokens")
-    nearest = nearest_sets(sets, limit, threshold).select("id", "other_id", "place", "similarity")
-    return nearest.toDF("row_id", "related_row_id", "place", "similarity")
+    nearest = nearest_sets(sets, None, limit, threshold)
+    return nearest.selectExpr("id AS row_id", "other_id AS related_row_id", "place", "similarity")

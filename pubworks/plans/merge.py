@@ -38,6 +38,25 @@ ARTICLE_KEY = (
 _ROW_ORDER = ("_appended", "row_id")
 
 
+class MergeRules(NamedTuple):
+    """How a merge matches rows.
+
+    By default the scrape is matched by title alone and erases what it has no value for. Metrics
+    are matched on all the article key columns that the rows already have: DOI and title on a first
+    load, and the metrics themselves as well on later merges, where they therefore never change.
+    Those keys also identify an article, so co-authors collapse into one row; without metrics,
+    author and title do.
+    """
+
+    scrape_keys: Sequence[str] = ("title",)
+    keep_existing: bool = False
+    metric_keys: Sequence[str] = ()
+    article_keys: Sequence[str] = ()
+
+
+DEFAULT_RULES = MergeRules()
+
+
 class Merged(NamedTuple):
     """A merged master, sorted by `article_index`, and the columns that told its articles apart."""
 
@@ -83,14 +102,19 @@ def shared_article_keys(rows: DataFrame, metrics: DataFrame) -> list[str]:
 
 
 def attach_metrics(rows: DataFrame, metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Take the tracked non-key columns, and a missing journal, from the first row with `keys`."""
-    lacking = [name for name in ARTICLE_KEY if name in TRACKED or name not in rows.columns]
-    fresh = [name for name in lacking if name not in keys]
-    first = first_per_key(metrics, keys).select(*keys, *fresh, "journal_title")
-    rows = ensure_columns(rows, {"journal": "string"})
-    attached = refresh_columns(rows, first, keys, nulls_match=True)
-    journal = F.coalesce("journal", "journal_title")
-    return attached.withColumn("journal", journal).drop("journal_title")
+    """Take the tracked non-key columns from the first metrics row with the same `keys`.
+
+    That row also supplies a missing journal and, unless it is a key, a missing DOI.
+    """
+    gaps = {"journal": "journal_title"} | ({} if "doi" in keys else {"doi": "doi"})
+    first = first_per_key(metrics, keys).select(
+        *keys,
+        *(name for name in TRACKED if name not in keys),
+        F.struct(*gaps.values()).alias("_spare"),
+    )
+    rows = ensure_columns(rows, dict.fromkeys(gaps, "string"))
+    filled = {name: F.coalesce(name, f"_spare.{source}") for name, source in gaps.items()}
+    return refresh_columns(rows, first, keys, nulls_match=True).withColumns(filled).drop("_spare")
 
 
 def merge_master(
@@ -98,29 +122,22 @@ def merge_master(
     export: DataFrame | None = None,
     scrape: DataFrame | None = None,
     metrics: DataFrame | None = None,
-    *,
-    scrape_keys: Sequence[str] = ("title",),
-    keep_existing: bool = False,
-    metric_keys: Sequence[str] = (),
-    article_keys: Sequence[str] = (),
+    rules: MergeRules = DEFAULT_RULES,
 ) -> Merged:
     """Append new publications, refresh them, and keep one numbered row per article.
 
-    Metrics are matched on all the article key columns that the rows already have: DOI and title
-    on a first load (`master` is None), and the metrics themselves as well on later merges, where
-    they therefore never change. Those keys also identify an article, so co-authors collapse into
-    one row; without metrics, author and title do. `metric_keys` and `article_keys` override this.
+    `master` is None on a first load. Of an article's rows the first with a DOI is kept, the
+    master's rows coming before the export's.
     """
     rows = _append_export(master, export)
-    if metrics is not None:
-        metric_keys = metric_keys or shared_article_keys(rows, metrics)
-    keys = article_keys or metric_keys or PUBLICATION_KEY
+    metric_keys = () if metrics is None else rules.metric_keys or shared_article_keys(rows, metrics)
+    keys = rules.article_keys or metric_keys or PUBLICATION_KEY
 
-    articles = rows if metrics is None else attach_metrics(rows, metrics, metric_keys)
-    articles = ensure_columns(articles, MASTER.types)
-    articles = first_filled_per_key(articles, keys, ["doi"], _ROW_ORDER)
+    articles = first_filled_per_key(ensure_columns(rows, MASTER.types), keys, ["doi"], _ROW_ORDER)
+    if metrics is not None:
+        articles = attach_metrics(articles, metrics, metric_keys)
     if scrape is not None:
-        articles = _apply_scrape(articles, rows, scrape, scrape_keys, keep_existing)
+        articles = _apply_scrape(articles, rows, scrape, rules.scrape_keys, rules.keep_existing)
 
     order = [F.asc_nulls_last(name) for name in keys]
     return Merged(with_position(articles.drop("_appended"), order, "article_index"), keys)

@@ -162,7 +162,7 @@ class Network:
             cast = lookup(voters, labels.toDF("voter", "label"), ["voter"])
             votes = cast.groupBy("author_name", "label").agg(F.sum("weight").alias("votes"))
             if has_crowds:
-                votes = self._with_crowd_votes(votes, labels, crowds)
+                votes = self._add_crowd_votes(votes, labels, crowds)
             labels = first_per_key(votes, ["author_name"], [F.desc("votes"), "label"]).drop("votes")
             if has_crowds or iteration % _ITERATIONS_PER_TABLE == 0:
                 labels = materialize(labels)
@@ -189,14 +189,14 @@ class Network:
         own = strengths.groupBy("author_name").agg(own_weight)
         return ties.unionByName(own.withColumn("voter", F.col("author_name")))
 
-    def _with_crowd_votes(self, votes: DataFrame, labels: DataFrame, crowds: DataFrame) -> DataFrame:
+    def _add_crowd_votes(self, votes: DataFrame, labels: DataFrame, crowds: DataFrame) -> DataFrame:
         """Of the labels without other votes, only the crowd's favourite can win."""
         tallies = lookup(self.members, labels, ["author_name"]).groupBy("team", "label").count()
         favourites = first_per_key(tallies, ["team"], [F.desc("count"), "label"])
         backed = lookup(lookup(votes, crowds, ["author_name"]), tallies, ["team", "label"])
-        return backed.selectExpr("author_name", "label", "votes + coalesce(count, 0) AS votes").union(
-            lookup(crowds, favourites, ["team"]).select("author_name", "label", "count")
-        )
+        summed = backed.selectExpr("author_name", "label", "votes + coalesce(count, 0) AS votes")
+        unbacked = lookup(crowds, favourites, ["team"]).select("author_name", "label", "count")
+        return summed.union(unbacked)
 
 
 def _with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pubworks.operators.columns import union_all
 from pubworks.operators.dedupe import first_per_key, top_per_key
 from pubworks.operators.joins import lookup
 from pubworks.operators.ordering import scan_groups, sum_before
+from pubworks.operators.partitioning import spread
 from pubworks.plans.curation import publications
-from pubworks.plans.keywords import author_keyword_counts
+from pubworks.plans.keywords import per_keyword
 from pubworks.workspace import materialize
 
 _DEEPENING = 8
@@ -22,21 +23,19 @@ def suggest_colleagues(master: DataFrame, limit: int = 3, first_depth: int = 16)
     enough or the ranking ends.
     """
     published = materialize(publications(master).select("author_name", "title", "keywords"))
-    counts = author_keyword_counts(published.withColumn("citations", F.lit(0)))
-    ranking = scan_groups(
-        counts.select("keyword", "author_name", (-F.col("n_publications")).alias("lack")),
-        ["keyword"],
-        ["lack", "author_name"],
-        rank=sum_before(F.lit(1)),
-    )
-    ranking = materialize(ranking.withColumn("n_publications", -F.col("lack")).drop("lack"))
     signatures = published.select("author_name", "title")
     sizes = signatures.groupBy("title").agg(F.count("*").alias("size")).where("size > 1")
     signatures = materialize(lookup(signatures, sizes, ["title"], "inner"))
+    authors = signatures.groupBy("author_name").agg(
+        F.count("*").alias("n_joint"), F.max(F.struct("size", "title")).alias("home")
+    )
 
-    mains = first_per_key(ranking, ["author_name"], [F.desc("n_publications"), "keyword"])
-    homes = first_per_key(signatures, ["author_name"], [F.desc("size"), "title"])
-    seekers = materialize(lookup(mains.select("author_name", "keyword"), homes, ["author_name"]))
+    counts = per_keyword(published, "author_name").groupBy("keyword", "author_name").count()
+    counts = lookup(counts.withColumn("lack", -F.col("count")), authors, ["author_name"])
+    ranking = scan_groups(counts, ["keyword"], ["lack", "author_name"], rank=sum_before(F.lit(1)))
+    ranking = materialize(ranking)
+    mains = first_per_key(ranking, ["author_name"], ["lack", "keyword"])
+    seekers = mains.select("author_name", "keyword", "n_joint", "home.*")
 
     found, depth = [], max(first_depth, limit)
     while True:
@@ -68,14 +67,26 @@ def _look_down(
     last_rank = F.coalesce("size", F.lit(0)) + depth - 1
     circles = seekers.select("keyword", "title", "size").distinct()
     wanted = circles.withColumn("tier", F.explode(F.sequence(F.lit(1), tier(last_rank))))
-    tiered = ranking.withColumnRenamed("author_name", "colleague")
-    near = wanted.join(tiered.withColumn("tier", tier(F.col("rank"))), ["keyword", "tier"])
+    candidates = ranking.selectExpr(
+        "keyword", "rank", "author_name colleague", "count n_publications", "n_joint n_theirs"
+    )
+    near = wanted.join(candidates.withColumn("tier", tier(F.col("rank"))), ["keyword", "tier"])
     outside = lookup(near, signed, ["colleague", "title"], "left_anti").drop("size", "tier")
     shortlists = top_per_key(outside, ["keyword", "title"], ["rank"], depth)
-
-    pair = ["author_name", "colleague", "keyword", "n_publications", "rank"]
     pairs = lookup(seekers, shortlists, ["keyword", "title"], "inner", nulls_match=True)
-    own_titles = pairs.select(*pair).join(signatures, "author_name", "left")
-    checked = lookup(own_titles, signed.withColumn("shared", F.lit(1)), ["colleague", "title"])
+    return _with_is_stranger(pairs, signatures)
+
+
+def _with_is_stranger(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Look for a shared title among the joint titles of whichever of the two has fewer."""
+    sides = pairs.fillna(0, ["n_joint", "n_theirs"]).selectExpr(
+        "*",
+        "IF(n_joint < n_theirs, author_name, colleague) AS lighter",
+        "IF(n_joint < n_theirs, colleague, author_name) AS heavier",
+    )
+    titles = signatures.select("author_name", "title", F.lit(1))
+    listed = lookup(spread(sides), titles.toDF("lighter", "joint", "listed"), ["lighter"])
+    checked = lookup(listed, titles.toDF("heavier", "joint", "shared"), ["heavier", "joint"])
     is_stranger = (F.count("shared") == 0) & (F.col("author_name") != F.col("colleague"))
+    pair = ["author_name", "colleague", "keyword", "n_publications", "rank"]
     return checked.groupBy(*pair).agg(is_stranger.alias("is_stranger"))

@@ -12,7 +12,7 @@ from pubworks.workspace import new_folder
 KEYED_ATTENTION = f"""(
     SELECT *, {sql.doi_key()} AS doi_key FROM attention_export WHERE doi_key IS NOT NULL)"""
 
-_SOURCES_WITH_DOIS = {"elements": EXPORT, "attention": ATTENTION, "pubmed": PUBMED, "scopus": SCOPUS}
+_DOI_SOURCES = {"elements": EXPORT, "attention": ATTENTION, "pubmed": PUBMED, "scopus": SCOPUS}
 
 
 def attention_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,8 @@ def top_attention_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_ATTENTION_ARTICLES_SQL = f"""
 SELECT author,
-    row_number() OVER (PARTITION BY author ORDER BY attention_score DESC, doi_key)::INTEGER AS place,
+    row_number() OVER (PARTITION BY author ORDER BY attention_score DESC, doi_key)::INTEGER
+        AS place,
     doi_key, title, attention_score, news_mentions
 FROM (
     SELECT *, unnest(list_distinct({sql.pieces("institution_authors", ";")})) AS author
@@ -74,18 +75,18 @@ FROM missed
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many articles each combination of sources knows."""
     return attention.source_overlap(
-        {name: load(spark, data_dir, table) for name, table in _SOURCES_WITH_DOIS.items()}
+        {name: load(spark, data_dir, table) for name, table in _DOI_SOURCES.items()}
     )
 
 
 _SOURCE_DOIS = " UNION ALL ".join(
     f"SELECT '{name}' AS origin, {sql.doi_key()} AS doi_key FROM {table.name}"
-    for name, table in _SOURCES_WITH_DOIS.items()
+    for name, table in _DOI_SOURCES.items()
 )
 
 SOURCE_COVERAGE_SQL = f"""
 WITH known AS (
-    SELECT {", ".join(f"bool_or(origin = '{name}') AS in_{name}" for name in _SOURCES_WITH_DOIS)}
+    SELECT {", ".join(f"bool_or(origin = '{name}') AS in_{name}" for name in _DOI_SOURCES)}
     FROM ({_SOURCE_DOIS}) WHERE doi_key IS NOT NULL GROUP BY doi_key)
 SELECT *, count(*) AS n_articles, count(*) / (SELECT count(*) FROM known) AS fraction
 FROM known GROUP BY ALL

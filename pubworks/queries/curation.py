@@ -77,11 +77,15 @@ def master_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", "line_index", *(n for n in MASTER.types if n != "row_id"))
 
 
-_TEXT_COLUMNS = [name for name, kind in MASTER.types.items() if kind == "string"]
-
-MASTER_CSV_ROUNDTRIP_SQL = rf"""
-SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS line_index, * EXCLUDE (row_id) REPLACE (
-    {", ".join(rf"regexp_replace({name}, '\r\n?', chr(10), 'g') AS {name}" for name in _TEXT_COLUMNS)})
+_WITH_LINE_FEEDS = ", ".join(
+    rf"regexp_replace({name}, '\r\n?', chr(10), 'g') AS {name}"
+    for name, kind in MASTER.types.items()
+    if kind == "string"
+)
+
+MASTER_CSV_ROUNDTRIP_SQL = f"""
+SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS line_index,
+    * EXCLUDE (row_id) REPLACE ({_WITH_LINE_FEEDS})
 FROM {sql.CLEAN_MASTER}
 """
 
@@ -119,7 +123,8 @@ def hide_serial_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HIDE_SERIAL_ROWS_SQL = f"""
-WITH issues AS (SELECT *, lower({sql.trim("string_split(title, ':')[1]")}) AS series FROM pub_master),
+WITH issues AS (
+    SELECT *, lower({sql.trim("string_split(title, ':')[1]")}) AS series FROM pub_master),
 listed AS (
     SELECT DISTINCT series, 1 AS flag FROM issues WHERE series <> '' AND author_name IS NOT NULL
     GROUP BY series, author_name HAVING count(*) >= 10)

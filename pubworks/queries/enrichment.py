@@ -32,7 +32,8 @@ def _answered_sql(rows: str, task: str) -> str:
     abstract = "''" if task == "title" else "coalesce(abstract, '')"
     subject = f"[coalesce(title, ''), {abstract}] AS subject"
     return f"""(
-        SELECT * EXCLUDE (subject) FROM (SELECT *, {_PENDING[task]} AS pending, {subject} FROM {rows})
+        SELECT * EXCLUDE (subject)
+        FROM (SELECT *, {_PENDING[task]} AS pending, {subject} FROM {rows})
         LEFT JOIN (
             SELECT {subject}, {sql.trim("arg_min(reply, reply_id)")} AS answer
             FROM {_SUCCESSES} WHERE task = '{task}' GROUP BY subject) USING (subject))"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubworks.jobs import master as jobs
 from pubworks.jobs.refresh import refresh_master
+from pubworks.jobs.snapshots import take_monthly_snapshots
 from pubworks.plans import merge
 from pubworks.queries import sql_parts as sql
 from pubworks.queries.enrichment import cleaned_titles_sql, model_keywords_sql
@@ -183,7 +184,7 @@ GROUP BY ALL HAVING count(DISTINCT kind) = 1
 def dated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the master after each month's export, read back from its stored snapshots."""
     store = new_folder(spark, "snapshots")
-    return jobs.take_monthly_snapshots(spark, *paths(data_dir, MASTER, EXPORT), store)
+    return take_monthly_snapshots(spark, *paths(data_dir, MASTER, EXPORT), store)
 
 
 DATED_SNAPSHOTS_SQL = f"""
@@ -232,7 +233,8 @@ def metrics_natural_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 METRICS_NATURAL_JOIN_SQL = f"""
-SELECT e.row_id, author_name, e.title, e.doi, coalesce(journal, journal_title) AS journal, {_TRACKED}
+SELECT e.row_id, author_name, e.title, e.doi, coalesce(journal, journal_title) AS journal,
+    {_TRACKED}
 FROM {sql.INGESTED_EXPORT} e
 LEFT JOIN {sql.first(sql.clean(ATTENTION), "doi, title")} a ON {sql.same("e", "a", "doi, title")}
 """

@@ -56,7 +56,8 @@ def coauthor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COAUTHOR_INFLUENCE_SQL = f"""
 WITH RECURSIVE {_NETWORK},
-totals AS (SELECT node, sum(weight)::BIGINT AS total, count(*) OVER () AS n FROM ties GROUP BY node),
+totals AS (
+    SELECT node, sum(weight)::BIGINT AS total, count(*) OVER () AS n FROM ties GROUP BY node),
 scores (iteration, node, score) AS (
     SELECT 0, node, 1 / n FROM totals
     UNION ALL

@@ -28,7 +28,7 @@ def _readable_sql(endpoint: str) -> str:
 def stream_master_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publications that arriving export files added to the master."""
     added = _caught_up(MasterAppend, spark, data_dir, master=MASTER.path(data_dir))
-    return added.select("row_id", "exported_at", "author_name", "title", "journal", "pub_year", "doi")
+    return added.select("row_id", "exported_at", *MasterAppend.keys, "journal", "pub_year", "doi")
 
 
 STREAM_MASTER_APPEND_SQL = f"""

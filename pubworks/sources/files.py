@@ -1,6 +1,7 @@
 """File system questions, asked through Hadoop so that any store Spark can read will do."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,21 +34,28 @@ class Location:
         return len(self._statuses())
 
     def overlaps(self, other: "Location") -> bool:
-        """Whether the two are the same, or one lies inside the other."""
-        mine, theirs = f"{self}/", f"{other}/"
-        return mine.startswith(theirs) or theirs.startswith(mine)
+        """Whether this path is, holds or lies within anything that `other` matches."""
+        mine = f"{self}/"
+        theirs = [f"{path}/" for path in other.matches()]
+        return any(mine.startswith(path) or path.startswith(mine) for path in theirs)
 
     def fingerprint(self) -> str:
         """Text that changes when files are added, rewritten or removed here."""
         facts = []
         for status in self._statuses():
-            summary = self._system.getContentSummary(status.getPath())
-            facts.append((summary.getFileCount(), summary.getLength(), status.getModificationTime()))
+            total = self._system.getContentSummary(status.getPath())
+            facts.append((total.getFileCount(), total.getLength(), status.getModificationTime()))
         return f"{self} {facts}"
 
-    def touch(self) -> None:
-        """Create an empty marker file."""
-        self._system.createNewFile(self._path)
+    def write_text(self, text: str) -> None:
+        """Create a small file, such as a marker or a manifest. An existing file is an error."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
     def _statuses(self) -> list:
         return self._system.globStatus(self._path) or []

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubworks.functions.encoding import latin1_as_cp1252
@@ -94,12 +94,12 @@ def _number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _decode_cells(rows: DataFrame, table: Table) -> DataFrame:
-    cells = {}
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            cell = F.regexp_replace(quoted(name), r"\r\n?", "\n")
-            cells[name] = latin1_as_cp1252(cell) if table.encoding == "cp1252" else cell
-    decoded = rows.withColumns(cells)
+    def decode(cell: Column) -> Column:
+        text = latin1_as_cp1252(cell) if table.encoding == "cp1252" else cell
+        return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    decoded = rows.withColumns({name: decode(F.col(quoted(name))) for name in texts})
     return markers_to_null(decoded) if table.has_markers else decoded
 
 

@@ -32,6 +32,8 @@ _WORK_FIELDS = {
     "pub_year": (("publication-date", "year"), "No year found"),
 }
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _SEARCH_ENTRIES = """`search-results` struct<entry array<struct<
     `dc:title` string, `dc:identifier` string, affiliation array<struct<affilname string>>,
     `prism:publicationName` string, `prism:doi` string, `prism:coverDate` string,
@@ -55,10 +57,13 @@ def latest_bodies(
     return latest.select(*keys, "body")
 
 
-def with_readable(bodies: DataFrame) -> DataFrame:
-    """Add `readable`: whether the body is one valid JSON object."""
-    parsed = _with_document(bodies, "unused boolean")
-    return parsed.withColumn("readable", F.col("document").isNotNull()).drop("document")
+def is_readable(body: Column) -> Column:
+    """Whether a body is one valid JSON object; never null."""
+    # Spark's parsers stop after the first value. As the first of a list of two, a body is checked
+    # for trailing text as well.
+    listed = F.concat(F.lit("["), body, F.lit(',{"_end_of_body":true}]'))
+    parsed = F.from_json(listed, "array<struct<_end_of_body boolean>>", _STRICT_JSON)
+    return parsed.eqNullSafe(F.expr("array(struct(boolean(NULL)), struct(true))"))
 
 
 def search_hits(bodies: DataFrame) -> DataFrame:
@@ -146,18 +151,15 @@ def scopus_abstracts(bodies: DataFrame) -> DataFrame:
     return _documents(bodies, _ABSTRACT_RECORD).withColumns(columns).drop("document")
 
 
-def _with_document(bodies: DataFrame, fields: str) -> DataFrame:
-    """Add `document`, a struct of `fields` that is null exactly if the body is unreadable."""
-    # The parser stops after the first value. Wrapping the body exposes any text that follows it.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"document":'), "body", F.lit(',"complete":true}')))
-    typed = F.try_variant_get(wrapped, "$", f"struct<document struct<{fields}>, complete boolean>")
-    # A generator keeps later filters from being pushed down and parsing each body again.
-    parsed = bodies.select("*", F.inline_outer(F.array(typed)))
-    return parsed.withColumn("document", F.expr("IF(complete, document, NULL)")).drop("complete")
-
-
 def _documents(bodies: DataFrame, fields: str) -> DataFrame:
-    return _with_document(bodies, fields).where(F.col("document").isNotNull()).drop("body")
+    """The readable rows, with a `document` struct of `fields` in place of their `body`."""
+    schema = f"struct<{fields}>"
+    # A variant confines a wrongly typed value to its own field, but it rejects repeated keys.
+    typed = F.try_variant_get(F.try_parse_json("body"), "$", schema)
+    document = F.coalesce(typed, F.from_json("body", schema))
+    # A generator keeps later filters from being pushed down and parsing each body again.
+    readable = bodies.where(is_readable(F.col("body")))
+    return readable.withColumn("document", F.explode_outer(F.array(document))).drop("body")
 
 
 def _flatten(documents: DataFrame, items: str, position: str, **columns: Column) -> DataFrame:

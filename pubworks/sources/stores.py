@@ -4,13 +4,14 @@ Every write goes to a numbered folder of its own and counts only once Spark has
 into it. Nothing is ever deleted here; how long old folders are kept is the operator's choice.
 """
 
+import contextlib
 import datetime
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubworks.operators.columns import union_all
-from pubworks.sources.files import Location
+from pubworks.sources.files import Location, natural_order
 
 
 class NumberedParts:
@@ -30,15 +31,20 @@ class NumberedParts:
         rows.write.parquet(self.path(number), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(number))
 
+    def unused_number(self) -> int:
+        """The next number that no writer, finished or not, has used."""
+        return max(self._numbers_matching("*"), default=-1) + 1
+
     def add(self, rows: DataFrame) -> DataFrame:
-        """Write a part under a number that no writer, finished or not, has used."""
-        return self.put(max(self._numbers_matching("*"), default=-1) + 1, rows)
+        """Write a new last part and return it as read back."""
+        return self.put(self.unused_number(), rows)
 
-    def read(self, numbers: list[int]) -> DataFrame:
+    def read(self, numbers: list[int], columns_differ: bool = False) -> DataFrame:
         """The rows of the given parts, with each part's number in the column `label`."""
         if not numbers:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder}")
-        return self.spark.read.option("basePath", self.folder).parquet(*map(self.path, numbers))
+        reader = self.spark.read.options(basePath=self.folder, mergeSchema=columns_differ)
+        return reader.parquet(*map(self.path, numbers))
 
     def path(self, number: int) -> str:
         """The folder of one part."""
@@ -75,37 +81,62 @@ class VersionedTable:
 
 
 class Snapshots:
-    """One versioned table per date, so that rerunning a date replaces only that date."""
+    """Dated states of a table that only grows.
+
+    A snapshot is a manifest: the parts of the state that it started from, and one new part with
+    the rows that it added. So a run writes only its additions, and rerunning a date leaves every
+    other date as it was. The manifest is written last and makes the snapshot visible.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-
-    def dates(self) -> list[datetime.date]:
-        """The dates that have a complete snapshot, oldest first."""
-        markers = Location(self.spark, f"{self.folder}/snapshot_date=*/*/_SUCCESS").matches()
-        days = {_partition_value(marker, "snapshot_date") for marker in markers}
-        return sorted(map(datetime.date.fromisoformat, days))
-
-    def write(self, day: datetime.date, rows: DataFrame) -> DataFrame:
-        """Store the snapshot of `day` and return it as read back."""
-        return self._table(day).commit(rows)
+        self._parts = NumberedParts(spark, f"{self.folder}/parts", "snapshot_part")
+
+    def add_part(self, rows: DataFrame) -> int:
+        """Store rows for snapshots to list, and return the part's number."""
+        number = self._parts.unused_number()
+        self._parts.put(number, rows)
+        return number
+
+    def read_parts(self, parts: list[int]) -> DataFrame:
+        """The rows of the given parts."""
+        return self._parts.read(parts, columns_differ=True).drop(self._parts.label)
+
+    def commit(self, day: datetime.date, parts: list[int]) -> None:
+        """Make `parts`, whose last must be new, the snapshot of `day`."""
+        path = f"{self.folder}/snapshot_date={day.isoformat()}/manifest={parts[-1]}"
+        Location(self.spark, path).write_text(json.dumps(parts))
+
+    def manifests(self) -> dict[datetime.date, list[int]]:
+        """The parts of each date's newest snapshot, oldest date first."""
+        paths = Location(self.spark, f"{self.folder}/snapshot_date=*/manifest=*").matches()
+        found = {}
+        for path in sorted(paths, key=natural_order):
+            day = datetime.date.fromisoformat(_partition_value(path, "snapshot_date"))
+            # A manifest that a stop cut short is not valid JSON.
+            with contextlib.suppress(json.JSONDecodeError):
+                found[day] = json.loads(Location(self.spark, path).read_text())
+        return found
+
+    def parts_as_of(self, day: datetime.date) -> list[int]:
+        """The parts of the latest snapshot taken on or before `day`."""
+        earlier = [parts for taken, parts in self.manifests().items() if taken <= day]
+        if not earlier:
+            raise FileNotFoundError(f"{self.folder} has no snapshot as of {day}")
+        return earlier[-1]
 
     def read(self, as_of: datetime.date) -> DataFrame:
-        """The latest snapshot taken on or before `as_of`."""
-        earlier = [day for day in self.dates() if day <= as_of]
-        if not earlier:
-            raise FileNotFoundError(f"{self.folder} has no snapshot as of {as_of}")
-        return self._table(earlier[-1]).read()
+        """The table as it stood on a day."""
+        return self.read_parts(self.parts_as_of(as_of))
 
     def read_all(self) -> DataFrame:
-        """Every snapshot, told apart by `snapshot_date`."""
-        return union_all(
-            self._table(day).read().withColumn("snapshot_date", F.lit(day)) for day in self.dates()
-        )
-
-    def _table(self, day: datetime.date) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/snapshot_date={day.isoformat()}")
+        """Every snapshot's rows, told apart by `snapshot_date`, from one scan of the parts."""
+        rows = self._parts.read(self._parts.numbers(), columns_differ=True)
+        part = F.col(self._parts.label)
+        dates = [F.when(part.isin(parts), F.lit(day)) for day, parts in self.manifests().items()]
+        dated = rows.withColumn("snapshot_date", F.explode(F.array(*dates).cast("array<date>")))
+        return dated.dropna(subset="snapshot_date").drop(self._parts.label)
 
 
 def _partition_value(path: str, label: str) -> str:

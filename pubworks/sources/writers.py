@@ -21,8 +21,8 @@ CSV_WRITE_OPTIONS = {
 class Output:
     """A job's output folder, holding `NAME.parquet` and `NAME.csv` folders of part files.
 
-    A rerun replaces those named results and leaves everything else in the folder alone. A result
-    that would overlap one of the job's `inputs` is refused.
+    A rerun replaces those named results and leaves everything else in the folder alone. It refuses
+    to replace one of the job's `inputs`, or anything that is not a folder of part files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inputs: Iterable[str | None] = ()):
@@ -54,6 +54,9 @@ class Output:
         for source in self.inputs:
             if target.overlaps(source):
                 raise ValueError(f"The output {path} overlaps the input {source}")
+        own_files = Location(self.spark, f"{path}/{{part-*,_*,.*}}").count()
+        if target.is_file() or Location(self.spark, f"{path}/*").count() > own_files:
+            raise FileExistsError(f"{path} is not the result of an earlier run")
         return path
 
 
@@ -79,5 +82,5 @@ class StagedOutput(Output):
         if self._resuming:
             return self.spark.read.parquet(path)
         stored = self.table(name, build())
-        marker.touch()
+        marker.write_text("")
         return stored

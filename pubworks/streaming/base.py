@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pubworks.sources.files import Location
@@ -11,6 +12,16 @@ from pubworks.sources.schemas import Table
 from pubworks.streaming.upserts import UpsertTable
 
 
+def drop_copies(stream: DataFrame, *keys: str) -> DataFrame:
+    """Pass on one row per key, however late its copies come.
+
+    Streaming deduplication has no map-side step, so one row with very many copies would swamp a
+    task. A first pass, salted by input partition, leaves a few of them for the exact pass.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")
+
+
 class StreamJob(ABC):
     """Keeps a table in `store` current from the Parquet files that arrive in `source`.
 

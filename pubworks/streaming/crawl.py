@@ -9,7 +9,7 @@ from pubworks.operators.columns import union_all
 from pubworks.operators.ordering import first_after, scan_groups
 from pubworks.sources import responses as api
 from pubworks.sources.schemas import RESPONSES
-from pubworks.streaming.base import StreamJob
+from pubworks.streaming.base import StreamJob, drop_copies
 from pubworks.streaming.upserts import UpsertTable
 
 
@@ -23,7 +23,7 @@ class HarvestHealth(StreamJob):
         size = F.coalesce(F.octet_length("body"), F.lit(0)).alias("size")
         responses = arriving.select("response_id", "endpoint", "fetched_at", "http_status", size)
         status, window = F.col("http_status"), F.window("fetched_at", "1 hour", "30 minutes")
-        counts = responses.dropDuplicates(["response_id"]).groupBy(window, "endpoint").agg(
+        counts = drop_copies(responses, "response_id").groupBy(window, "endpoint").agg(
             F.count("*").alias("n_responses"),
             F.count_if(status == api.OK).alias("n_ok"),
             F.count_if(status == api.THROTTLED).alias("n_throttled"),
@@ -49,7 +49,7 @@ class FetchSessions(StreamJob):
     def changes(self, arriving: DataFrame) -> DataFrame:
         slot = F.floor(F.unix_seconds("fetched_at") / self.gap.total_seconds()).alias("slot")
         attempt = F.struct("fetched_at", "response_id", "http_status")
-        return arriving.drop("body").dropDuplicates(["response_id"]).groupBy(*self.keys, slot).agg(
+        return drop_copies(arriving.drop("body"), "response_id").groupBy(*self.keys, slot).agg(
             F.min(attempt).alias("first"),
             F.max(attempt).alias("last"),
             F.count("*").alias("n_attempts"),
@@ -95,9 +95,9 @@ class PapersLanding(StreamJob):
         responses = api.successes(arriving, api.AUTHOR_PAPERS).select(
             "response_id", F.col("request_key").alias("scholar_id"), "fetched_at", "body"
         )
-        papers = api.author_papers(responses.dropDuplicates(["response_id"]), distinct_titles=True)
+        papers = api.author_papers(drop_copies(responses, "response_id"), distinct_titles=True)
         # An unreadable response is a group of its own, so one checkpoint covers both tables.
-        unreadable = api.with_readable(responses).where("NOT readable")
+        unreadable = responses.where(~api.is_readable(F.col("body")))
         rows = union_all([papers, unreadable.withColumn("unreadable_id", F.col("response_id"))])
         return rows.groupBy(*self.keys).agg(
             F.max_by(F.struct("pub_year", "venue", "body"), "response_id").alias("newest"),
@@ -114,9 +114,8 @@ class PapersLanding(StreamJob):
 
     def quarantined(self) -> DataFrame:
         """The successful responses whose body could not be read."""
-        return self.table.read().where("unreadable_id IS NOT NULL").selectExpr(
-            "unreadable_id AS response_id", "scholar_id", "last_seen_at AS fetched_at", "newest.body"
-        )
+        unreadable = self.table.read().where("unreadable_id IS NOT NULL")
+        return unreadable.selectExpr("unreadable_id AS response_id", "scholar_id", "newest.body")
 
 
 class AbstractPairing(StreamJob):

@@ -11,9 +11,7 @@ from pubworks.plans.merge import PUBLICATION_KEY, fold_subtitles, new_publicatio
 from pubworks.sources.readers import read_clean
 from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, METRICS
 from pubworks.sources.stores import VersionedTable
-from pubworks.streaming.base import StreamJob
-
-_SALTS = 256
+from pubworks.streaming.base import StreamJob, drop_copies
 
 
 class MasterAppend(StreamJob):
@@ -76,10 +74,8 @@ class KeywordCounts(StreamJob):
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         week = F.trunc(utc_date(F.col("exported_at")), "week").alias("week_start")
-        salt = F.pmod(F.xxhash64("row_id"), F.lit(_SALTS)).alias("salt")
-        uses = per_keyword(arriving, week, "title", salt)
-        # Streaming deduplication has no map-side step, so a salted pass thins out hot titles.
-        new_titles = uses.dropna().dropDuplicates().dropDuplicates([*self.keys, "title"])
+        uses = per_keyword(arriving, week, "title")
+        new_titles = drop_copies(uses.dropna(), *self.keys, "title")
         return union_all([uses.drop("title"), new_titles]).groupBy(*self.keys).agg(
             F.count_if(F.col("title").isNull()).alias("n_rows"), F.count("title").alias("n_titles")
         )

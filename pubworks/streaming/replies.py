@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pubworks.functions.text import digest, or_empty, trim
 from pubworks.plans.enrichment import is_success
 from pubworks.sources.schemas import REPLIES
-from pubworks.streaming.base import StreamJob
+from pubworks.streaming.base import StreamJob, drop_copies
 
 
 class ReplyResults(StreamJob):
@@ -23,14 +23,13 @@ class ReplyResults(StreamJob):
             "task",
             or_empty(F.col("title")).alias("title"),
             F.when(is_success(), answer).alias("success"),
-        ).dropDuplicates(["reply_id"])
+        )
         success_id = F.when(F.col("success").isNotNull(), F.col("reply_id"))
-        requests = attempts.groupBy("request", "task", "title").agg(
+        return drop_copies(attempts, "reply_id").groupBy("request", "task", "title").agg(
             F.min("reply_id").alias("first_reply_id"),
             F.count("*").alias("n_attempts"),
             F.min_by("success", success_id).alias("first"),
         )
-        return requests.select("request", "first_reply_id", "task", "title", "n_attempts", "first.*")
 
     def result(self) -> DataFrame:
-        return super().result().drop("request")
+        return super().result().select("first_reply_id", "task", "title", "n_attempts", "first.*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubworks.operators.columns import union_all
-from pubworks.operators.joins import lookup
+from pubworks.operators.joins import present_in
 from pubworks.sources.stores import NumberedParts
 
 
@@ -42,7 +42,7 @@ class UpsertTable:
             parts.append(self._changes.read(later))
         rows = union_all(parts)
         if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi", nulls_match=True)
+            rows = present_in(rows, matching, matching.columns, nulls_match=True)
         if len(base) + len(later) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
             rows = rows.withColumn("_age", age).where("_age = 1")
