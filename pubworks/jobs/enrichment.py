@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubworks.operators.calls import Service, run_requests
+from pubworks.operators.columns import no_rows
 from pubworks.operators.joins import lookup
 from pubworks.plans import enrichment
 from pubworks.plans.costs import estimate_cost
@@ -18,49 +19,73 @@ from pubworks.sources.schemas import EXPORT, MASTER, REPLIES
 from pubworks.sources.writers import Output
 from pubworks.workspace import materialize
 
+_SERVICE_RESULTS = "service_results"
 
-def obtain_answers(
-    rows: DataFrame, replies: DataFrame, task: str, service: Service | None, output: str
-) -> DataFrame:
-    """The logged answers to `task`, and the service's answers to what `rows` still ask.
+
+class Answers:
+    """Where a run gets its answers: the reply log first, then the service for what is still open.
 
     The service's results are kept under `output`, so no later run asks for them again.
     """
-    logged = enrichment.logged_answers(replies, task)
-    if service is None:
-        return logged
-    unanswered = materialize(enrichment.open_requests(rows, replies, (task,)))
-    results = run_requests(unanswered, service, f"{output}/service_results")
-    answered = lookup(unanswered, results.where("outcome = 'ok'"), ["request_id"], "inner")
-    return logged.unionByName(answered.select("subject_id", F.col("reply").alias("answer")))
+
+    def __init__(
+        self, spark: SparkSession, output: str, replies: str | None, service: Service | None
+    ):
+        if not replies and not service:
+            raise ValueError("Answers need a reply log, a service or both")
+        self._log = read_table(spark, replies, REPLIES) if replies else no_rows(spark, REPLIES.ddl)
+        self._service = service
+        self._store = f"{output}/{_SERVICE_RESULTS}"
+
+    def to(self, task: str, rows: DataFrame) -> DataFrame:
+        """The (`subject_id`, `answer`) table for what `rows` ask of `task`."""
+        logged = enrichment.logged_answers(self._log, task)
+        if self._service is None:
+            return logged
+        unanswered = materialize(enrichment.open_requests(rows, self._log, [task]))
+        results = run_requests(unanswered, self._service, self._store).where("outcome = 'ok'")
+        answered = lookup(unanswered, results, ["request_id"], "inner")
+        return logged.unionByName(answered.select("subject_id", F.col("reply").alias("answer")))
 
 
 def fill_keywords(
-    spark: SparkSession, master: str, replies: str, output: str, service: Service | None = None
+    spark: SparkSession,
+    master: str,
+    output: str,
+    replies: str | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
     """Give rows without keywords the language model's answer. Writes `master`."""
     rows = read_clean(spark, master, MASTER)
-    answers = obtain_answers(rows, read_table(spark, replies, REPLIES), KEYWORDS, service, output)
+    answers = Answers(spark, output, replies, service).to(KEYWORDS, rows)
     filled = enrichment.fill_keywords_from_model(rows, answers)
     return Output(spark, output, [master, replies]).table("master", filled)
 
 
 def clean_titles(
-    spark: SparkSession, master: str, replies: str, output: str, service: Service | None = None
+    spark: SparkSession,
+    master: str,
+    output: str,
+    replies: str | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
     """Store the language model's cleaned title beside each title not yet done. Writes `master`."""
     rows = read_clean(spark, master, MASTER)
-    answers = obtain_answers(rows, read_table(spark, replies, REPLIES), TITLE, service, output)
+    answers = Answers(spark, output, replies, service).to(TITLE, rows)
     cleaned = enrichment.clean_titles(rows, answers)
     return Output(spark, output, [master, replies]).table("master", cleaned)
 
 
 def annotate_export(
-    spark: SparkSession, export: str, replies: str, output: str, service: Service | None = None
+    spark: SparkSession,
+    export: str,
+    output: str,
+    replies: str | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
     """Give export rows without keywords the annotator's subject headings. Writes `export`."""
     rows = fold_subtitles(read_clean(spark, export, EXPORT))
-    answers = obtain_answers(rows, read_table(spark, replies, REPLIES), ANNOTATOR, service, output)
+    answers = Answers(spark, output, replies, service).to(ANNOTATOR, rows)
     filled = enrichment.fill_keywords_from_annotator(rows, answers)
     return Output(spark, output, [export, replies]).table("export", filled)
 
@@ -104,5 +129,5 @@ def send_requests(
 ) -> DataFrame:
     """Send every pending request that has no stored success. Adds to `service_results`."""
     requests = materialize(enrichment.distinct_requests(read_table(spark, master, MASTER), tasks))
-    results = run_requests(requests, service, f"{output}/service_results")
+    results = run_requests(requests, service, f"{output}/{_SERVICE_RESULTS}")
     return lookup(requests, results, ["request_id"])

@@ -79,10 +79,12 @@ def merge_master(
     return report
 
 
-def export_master(spark: SparkSession, master: str, output: str) -> str:
+def export_master(
+    spark: SparkSession, master: str, output: str, vendor_headers: bool = False
+) -> str:
     """Hand the master over as CSV, in row order. Writes `master` and returns its path."""
     rows = read_table(spark, master, MASTER).orderBy("row_id")
-    return Output(spark, output, [master]).csv("master", rows)
+    return Output(spark, output, [master]).csv("master", rows, vendor_headers)
 
 
 def blank_early_dates(

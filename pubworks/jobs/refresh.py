@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from pubworks.functions.keywords import split_keywords
 from pubworks.functions.text import or_empty
-from pubworks.jobs.enrichment import obtain_answers
+from pubworks.jobs.enrichment import Answers
 from pubworks.jobs.master import merge_inputs
 from pubworks.operators.calls import Service
 from pubworks.plans.enrichment import KEYWORDS, TITLE, clean_titles, fill_keywords_from_model
 from pubworks.plans.keywords import keyword_table
-from pubworks.sources.readers import read_table
-from pubworks.sources.schemas import REPLIES
 from pubworks.sources.writers import StagedOutput
 
 
@@ -29,19 +27,20 @@ def refresh_master(
     spark: SparkSession,
     output: str,
     run_date: datetime.date,
-    replies: str,
     master: str | None = None,
     export: str | None = None,
     scrape: str | None = None,
     metrics: str | None = None,
+    replies: str | None = None,
     service: Service | None = None,
+    vendor_headers: bool = False,
 ) -> Refreshed:
     """Merge and enrich the master. Writes `master` and `keywords` under `run_date=DATE`.
 
     Each stage is stored before the next begins, and a stage that fails ends the run. Started
     again with the same inputs, the run carries on after its last finished stage.
     """
-    reply_log = read_table(spark, replies, REPLIES)
+    answers = Answers(spark, output, replies, service)
     run = StagedOutput(
         spark,
         f"{output}/run_date={run_date.isoformat()}",
@@ -50,18 +49,17 @@ def refresh_master(
     )
 
     def fill_keywords() -> DataFrame:
-        answers = obtain_answers(merged, reply_log, KEYWORDS, service, output)
         n_keywords = F.size(split_keywords(or_empty(F.col("keywords")))).cast("bigint")
-        filled = fill_keywords_from_model(merged, answers)
+        filled = fill_keywords_from_model(merged, answers.to(KEYWORDS, merged))
         return filled.drop("outcome").withColumn("n_keywords", n_keywords)
 
     def fill_titles() -> DataFrame:
-        return clean_titles(tagged, obtain_answers(tagged, reply_log, TITLE, service, output))
+        return clean_titles(tagged, answers.to(TITLE, tagged))
 
     merged = run.stage("merged", lambda: merge_inputs(spark, master, export, scrape, metrics).rows)
     tagged = run.stage("tagged", fill_keywords)
     keywords = run.stage("keywords", lambda: keyword_table(tagged))
     enriched = run.stage("master", fill_titles)
-    run.csv("master", enriched.orderBy("article_index"))
-    run.csv("keywords", keywords)
+    run.csv("master", enriched.orderBy("article_index"), vendor_headers)
+    run.csv("keywords", keywords, vendor_headers)
     return Refreshed(enriched, keywords)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pubworks.operators.joins import lookup
 from pubworks.plans import vocabulary
 from pubworks.sources.readers import read_table
-from pubworks.sources.schemas import CATEGORIES, HEADINGS, MASTER
+from pubworks.sources.schemas import CATEGORIES, HEADINGS, KEYWORD_LIST
 from pubworks.sources.writers import Output
 from pubworks.workspace import materialize
 
@@ -30,14 +30,19 @@ def load_vocabulary(spark: SparkSession, headings: str, categories: str, output:
     return Output(spark, output, [headings, categories]).table("vocabulary", terms)
 
 
-def report_categories(spark: SparkSession, master: str, categories: str, output: str) -> DataFrame:
-    """Count keyword uses by category. Writes `keyword_categories` and `category_counts`."""
-    rows = read_table(spark, master, MASTER, ["keywords"])
+def report_categories(
+    spark: SparkSession, keywords: str, categories: str, output: str
+) -> DataFrame:
+    """Count keyword uses by category. Writes `keyword_categories` and `category_counts`.
+
+    `keywords` is a master, a keyword table or a plain list of keywords.
+    """
+    rows = read_table(spark, keywords, KEYWORD_LIST)
     matched = vocabulary.categorize_keywords(rows, read_table(spark, categories, CATEGORIES))
     uses = vocabulary.keyword_occurrences(rows)
     categorized = lookup(uses, matched.select("keyword", "category"), ["keyword"])
 
-    results = Output(spark, output, [master, categories])
+    results = Output(spark, output, [keywords, categories])
     counts = vocabulary.category_counts(results.table("keyword_categories", categorized))
     results.csv("category_counts", counts)
     return counts

@@ -1,11 +1,11 @@
 """Discover research themes by spherical k-means over the TF-IDF vectors of abstracts."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubworks.functions.text import content_words, digest
+from pubworks.functions.text import digest, word_set
 from pubworks.operators.dedupe import first_per_key, top_per_key
 from pubworks.operators.joins import lookup
 from pubworks.operators.partitioning import spread
@@ -22,27 +22,30 @@ def research_topics(
     """
     abstracts = articles(master).where(F.col("abstract").rlike(r"\p{L}"))
     rows = abstracts.select("row_id", "abstract", digest(F.lower("abstract")).alias("text_id"))
-    words = F.array_distinct(content_words(F.col("abstract"))).alias("words")
+    words = word_set(F.col("abstract")).alias("words")
     distinct = spread(first_per_key(rows, ["text_id"]))
     texts = materialize(distinct.select("text_id", words))
 
     clustered = materialize(_cluster(texts, n_topics, vocabulary_size, seed))
     placed = lookup(rows.drop("abstract"), clustered.drop("words"), ["text_id"])
     described = lookup(placed, _describe(clustered), ["topic"])
-    return described.select("row_id", "topic", "topic_words").fillna({"topic_words": ""})
+    return described.select("row_id", "topic", "topic_words")
 
 
 def _cluster(texts: DataFrame, n_topics: int, vocabulary_size: int, seed: int) -> DataFrame:
     # A word in more texts than two topics would hold belongs to the genre, not to a theme.
-    most_texts = max(2, 2 * texts.count() / n_topics)
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(2, most_texts)).orderBy(F.desc("count"), "word")
-    vocabulary = telling.limit(vocabulary_size).toArrow().column("word").to_pylist()
-    if not vocabulary:
+    counter = CountVectorizer(
+        inputCol="words",
+        outputCol="counts",
+        minDF=2,
+        maxDF=max(2, 2 * texts.count() // n_topics),
+        vocabSize=vocabulary_size,
+    )
+    counted = counter.fit(texts).transform(texts)
+    example = counted.select("counts").first()
+    if example is None or example.counts.size == 0:
         return texts.withColumn("topic", F.lit(0))
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    counted = counter.transform(texts)
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
     # The constant gives a text without any telling word a direction, which cosines need.
     assembler = VectorAssembler(inputCols=["weights", "constant"], outputCol="features")
@@ -52,12 +55,12 @@ def _cluster(texts: DataFrame, n_topics: int, vocabulary_size: int, seed: int) -
 
 
 def _describe(clustered: DataFrame, n_words: int = 5) -> DataFrame:
-    """Each topic's words that are both frequent in it and rare outside it."""
+    """Each topic's words that are both frequent in it and rare outside it; numbers come last."""
     uses = clustered.select("topic", F.explode("words").alias("word"))
     counts = uses.groupBy("topic", "word").count()
     overall = counts.groupBy("word").agg(F.sum("count").alias("overall"))
     merit = F.col("count") * F.pow(F.col("count") / F.col("overall"), 2)
-    compared = lookup(counts, overall, ["word"])
-    best = top_per_key(compared, ["topic"], [merit.desc(), "word"], n_words)
+    order = [F.col("word").rlike(r"\p{Nd}"), merit.desc(), "word"]
+    best = top_per_key(lookup(counts, overall, ["word"]), ["topic"], order, n_words)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))

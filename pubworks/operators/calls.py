@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pubworks.operators.columns import no_rows
 from pubworks.operators.dedupe import first_per_key
 from pubworks.operators.joins import absent_from
 from pubworks.operators.partitioning import task_count
@@ -91,5 +92,5 @@ def _stored_results(waves: NumberedParts) -> DataFrame:
     """The last result of each request, which is its success if it has one."""
     numbers = waves.numbers()
     if not numbers:
-        return waves.spark.createDataFrame([], RESULT_SCHEMA).limit(0)
+        return no_rows(waves.spark, RESULT_SCHEMA)
     return first_per_key(waves.read(numbers), ["request_id"], [F.desc("wave")]).drop("wave")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Cell values that spreadsheets and data frame libraries write for "no value".
@@ -53,6 +53,11 @@ def ensure_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", *nulls) if nulls else rows
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def markers_to_null(rows: DataFrame) -> DataFrame:
     """Turn missing markers in text columns, and NaN in floating-point columns, into null."""
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)

@@ -121,7 +121,13 @@ def _subset_candidates(sets: DataFrame, limit: int, threshold: float) -> list[Da
     is then extended by one token to find those that share more. Any other offers all its holders.
     """
     found = [sets.where("is_left AND is_right").selectExpr("set_key", "set_key AS other_key")]
-    crowded = sets.selectExpr("*", "size(tokens) AS size", "tokens AS rest", "0 AS subset")
+    crowded = sets.withColumns(
+        {
+            "size": F.size("tokens"),
+            "rest": F.transform("tokens", lambda token: F.xxhash64(token)),
+            "subset": F.lit(0),
+        }
+    )
     for depth in itertools.count(1):
         extended = crowded.select("*", F.posexplode("rest")).selectExpr(
             *("set_key", "is_left", "is_right", "size"),

@@ -60,7 +60,8 @@ def cleaned_titles_sql(rows: str) -> str:
 
 def keywords_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master row's keywords after the language model's answers were applied."""
-    rows = jobs.fill_keywords(spark, *paths(data_dir, MASTER, REPLIES), new_folder(spark, "fill"))
+    master, replies = paths(data_dir, MASTER, REPLIES)
+    rows = jobs.fill_keywords(spark, master, new_folder(spark, "fill"), replies)
     return rows.select("row_id", "keywords", "outcome")
 
 
@@ -71,7 +72,8 @@ SELECT row_id, keywords, outcome FROM {model_keywords_sql(sql.CLEAN_MASTER)}
 
 def titles_clean_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master title with the language model's cleaned form and whether it is done."""
-    rows = jobs.clean_titles(spark, *paths(data_dir, MASTER, REPLIES), new_folder(spark, "titles"))
+    master, replies = paths(data_dir, MASTER, REPLIES)
+    rows = jobs.clean_titles(spark, master, new_folder(spark, "titles"), replies)
     return rows.select("row_id", "title", "clean_title", "clean_flag")
 
 
@@ -82,8 +84,8 @@ SELECT row_id, title, clean_title, clean_flag FROM {cleaned_titles_sql(sql.CLEAN
 
 def keywords_fill_annotator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row's keywords after the annotator's subject headings were applied."""
-    output = new_folder(spark, "annotate")
-    rows = jobs.annotate_export(spark, *paths(data_dir, EXPORT, REPLIES), output)
+    export, replies = paths(data_dir, EXPORT, REPLIES)
+    rows = jobs.annotate_export(spark, export, new_folder(spark, "annotate"), replies)
     return rows.select("row_id", "keywords", "outcome")
 
 

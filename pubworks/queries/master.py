@@ -108,7 +108,7 @@ SELECT {", ".join(_MERGED_COLUMNS)} FROM (
 
 def master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged master with keywords filled, titles cleaned and each row's keyword count."""
-    inputs = paths(data_dir, REPLIES, MASTER, EXPORT, SCOPUS, ATTENTION)
+    inputs = paths(data_dir, MASTER, EXPORT, SCOPUS, ATTENTION, REPLIES)
     refreshed = refresh_master(spark, new_folder(spark, "refresh"), datetime.date.today(), *inputs)
     return refreshed.master.select(*_MERGED_COLUMNS, "n_keywords")
 

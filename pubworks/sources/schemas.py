@@ -76,6 +76,7 @@ CURATION_HEADERS = {
     "CLEAN_DATA_FLAG": "clean_flag",
     "HIDE_ROW": "hide_row",
 }
+DASHBOARD_HEADERS = {"Article Index": "article_index", "Keyword": "keyword"}
 ROSTER_HEADERS = {
     "FIRST, MIDDLE NAME(S)": "given_names",
     "LAST NAME": "last_name",
@@ -103,7 +104,7 @@ MASTER = Table(
     | METRIC_TYPES
     | _types("clean_title, clean_flag int, hide_row int"),
     required=("title",),
-    headers=PUBLICATION_HEADERS | ATTENTION_HEADERS | CURATION_HEADERS,
+    headers=PUBLICATION_HEADERS | ATTENTION_HEADERS | CURATION_HEADERS | DASHBOARD_HEADERS,
     renumbered_as="article_index",
     run_notes=("origin", "n_keywords", "outcome", "changed", "blanked", "newly_hidden"),
 )
@@ -185,6 +186,12 @@ CATEGORIES = Table(
     headers={"MeSH": "term", "Category": "category"},
     has_markers=False,
 )
+KEYWORD_LIST = Table(
+    "keyword_list",
+    _types("row_id bigint, keywords"),
+    required=("keywords",),
+    headers={"Keywords": "keywords", "Keyword": "keywords", "keyword": "keywords"},
+)
 DOCUMENTS = Table(
     "documents",
     _types("doc_id bigint, text"),

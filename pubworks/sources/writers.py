@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pubworks.operators.dedupe import Columns
 from pubworks.sources.files import Location
 from pubworks.sources.readers import CSV_DIALECT
+from pubworks.sources.schemas import MASTER
 
 CSV_WRITE_OPTIONS = {
     **CSV_DIALECT,
@@ -36,9 +37,15 @@ class Output:
         rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def csv(self, name: str, rows: DataFrame) -> str:
-        """Write `NAME.csv` as headered UTF-8 and return its path. Sorted rows keep their order."""
+    def csv(self, name: str, rows: DataFrame, vendor_headers: bool = False) -> str:
+        """Write `NAME.csv` as headered UTF-8 and return its path. Sorted rows keep their order.
+
+        `vendor_headers` names the columns as the exports do, for dashboards built on those.
+        """
         path = self._target(f"{name}.csv")
+        if vendor_headers:
+            headers = {column: header for header, column in MASTER.headers.items()}
+            rows = rows.withColumnsRenamed(headers)
         rows.write.options(**CSV_WRITE_OPTIONS).csv(path, mode="overwrite")
         return path
 

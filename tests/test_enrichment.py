@@ -82,7 +82,7 @@ def test_the_service_gets_only_what_the_log_leaves_open(spark, tmp_path):
     service = logging_service(tmp_path / "log", ("down",), max_attempts=1)
 
     for _ in range(2):
-        filled = jobs.fill_keywords(spark, master, replies, str(tmp_path / "out"), service)
+        filled = jobs.fill_keywords(spark, master, str(tmp_path / "out"), replies, service)
     assert values(filled, "keywords") == ["kept", None, "OPEN", "OPEN", "!ERROR"]
     assert values(filled, "outcome") == ["kept", "none", "filled", "filled", "failed"]
     assert calls_in(tmp_path / "log") == ["down", "down", "open"]
@@ -93,9 +93,9 @@ def test_absent_columns_are_added_where_a_job_can_do_without_them(spark, tmp_pat
     reply = {"task": "title", "title": "a", "http_status": 200, "reply": " A\n"}
     replies, output = write_table(tmp_path, REPLIES, reply), str(tmp_path / "out")
 
-    cleaned = jobs.clean_titles(spark, master, replies, output)
+    cleaned = jobs.clean_titles(spark, master, output, replies)
     assert values(cleaned, "title", "clean_title", "clean_flag") == [("a", "A", 1), ("b", None, 0)]
-    assert values(jobs.fill_keywords(spark, master, replies, output), "keywords") == ["!ERROR"] * 2
+    assert values(jobs.fill_keywords(spark, master, output, replies), "keywords") == ["!ERROR"] * 2
     jobs.reshape_keywords(spark, master, output)
     assert read_csv(tmp_path / "out" / "keywords.csv") == []
     with pytest.raises(MissingColumnsError, match="keywords"):

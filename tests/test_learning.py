@@ -13,6 +13,7 @@ from pubworks.learning.authors import disambiguate
 from pubworks.learning.categories import predict_categories
 from pubworks.learning.citations import expected_citations
 from pubworks.learning.embeddings import embedding_keyphrases
+from pubworks.learning.topics import research_topics
 from pubworks.queries import learned
 from pubworks.queries.inputs import load, load_clean
 from pubworks.sources.schemas import CATEGORIES, MASTER, REPLIES, SCOPUS
@@ -72,6 +73,12 @@ def test_topics_are_balanced_and_follow_authors(spark, tables):
     assert mean(within) > 3 * plain.share_of_equal_pairs([row.topic for row in found])
 
 
+def test_abstracts_without_shared_words_still_get_a_described_topic(spark):
+    abstracts = ["N/A", "n/a", "Zinc", "42", None]
+    master = rows_of(spark, MASTER, *({"title": str(a), "abstract": a} for a in abstracts))
+    assert values(research_topics(master), "topic", "topic_words") == [(0, "a, n, zinc")] * 3
+
+
 def test_records_are_matched_without_their_dois(spark, tables):
     data_dir = tables("sf0.01")
     own, other = (

@@ -7,6 +7,7 @@ import pytest
 from pubworks.cli import COMMANDS, build_parser, main
 from pubworks.jobs import ingest, refresh, snapshots
 from pubworks.jobs import master as jobs
+from pubworks.operators.calls import Service
 from pubworks.operators.columns import MissingColumnsError
 from pubworks.plans.merge import MergeRules, merge_master
 from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, REPLIES, SCOPUS
@@ -86,7 +87,7 @@ def test_a_merge_without_author_or_keys_fails_clearly(spark):
 
 
 def test_a_stopped_refresh_resumes_to_the_same_result(spark, tmp_path, odd_tables, monkeypatch):
-    inputs = [table.path(odd_tables) for table in (REPLIES, MASTER, EXPORT, SCOPUS, ATTENTION)]
+    inputs = [table.path(odd_tables) for table in (MASTER, EXPORT, SCOPUS, ATTENTION, REPLIES)]
     unbroken = refresh.refresh_master(spark, str(tmp_path / "unbroken"), RUN_DATE, *inputs)
     folder = tmp_path / "stopped" / f"run_date={RUN_DATE}"
 
@@ -109,6 +110,24 @@ def test_a_stopped_refresh_resumes_to_the_same_result(spark, tmp_path, odd_table
     assert all(row["title"] == master[int(row["article_index"])]["title"] for row in keywords)
 
 
+def test_a_refresh_can_start_from_the_dashboard_file_of_the_last(spark, tmp_path, vendor_files):
+    output = str(tmp_path / "out")
+    service = Service(lambda task, text: "Soil, 2,4-D" if task == "keywords" else text.upper())
+    refresh.refresh_master(
+        spark, output, RUN_DATE, **vendor_files, service=service, vendor_headers=True
+    )
+    folder = tmp_path / "out" / f"run_date={RUN_DATE}"
+    keyword = {"Article Index": "1", "keyword_no": "1", "Title": "Sleep", "Keyword": "2,4-D"}
+    assert keyword in read_csv(folder / "keywords.csv")
+
+    previous, next_day = str(folder / "master.csv"), RUN_DATE.replace(day=2)
+    again = refresh.refresh_master(spark, output, next_day, previous, service=service)
+    assert values(again.master, "clean_title", "n_keywords", "attention_score") == [
+        ("CAFÉ: A REVIEW", 2, 3.5),
+        ("SLEEP", 2, None),
+    ]
+
+
 def test_applying_the_same_metrics_again_updates_nothing(spark, tmp_path, odd_tables):
     arguments = (MASTER.path(odd_tables), ATTENTION.path(odd_tables), str(tmp_path))
     first, second = (jobs.upsert_metrics(spark, *arguments) for _ in range(2))
