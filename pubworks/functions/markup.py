@@ -22,7 +22,8 @@ def elements(page: Column, tag: str, css_class: str) -> Column:
     """
     name, wanted = f"(?i:{re.escape(tag)})", re.escape(css_class)
     class_attribute = rf"""\s(?i:class)\s*=\s*(?:"{wanted}"|'{wanted}')"""
-    opening = rf"<{name}(?=\s){_ATTRIBUTE_PART}*?{class_attribute}{_ATTRIBUTE_PART}*+>"
+    other_attributes = rf"(?:(?!{class_attribute}){_ATTRIBUTE_PART})*+"
+    opening = rf"<{name}(?=\s){other_attributes}{class_attribute}{_ATTRIBUTE_PART}*+>"
     pattern = rf"(?s){opening}(.*?)(?=</?{name}[\s>]|\z)"
     return F.regexp_extract_all(F.regexp_replace(page, _NOT_CONTENT, "<!>"), F.lit(pattern), 1)
 

@@ -40,7 +40,7 @@ def report_categories(
     rows = read_table(spark, keywords, KEYWORD_LIST)
     matched = vocabulary.categorize_keywords(rows, read_table(spark, categories, CATEGORIES))
     uses = vocabulary.keyword_occurrences(rows)
-    categorized = lookup(uses, matched.select("keyword", "category"), ["keyword"])
+    categorized = lookup(uses, materialize(matched.select("keyword", "category")), ["keyword"])
 
     results = Output(spark, output, [keywords, categories])
     counts = vocabulary.category_counts(results.table("keyword_categories", categorized))

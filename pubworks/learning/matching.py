@@ -32,7 +32,7 @@ def match_records(
     """Each record's `match_row_id` among `others` and the `confidence` in it, or nulls.
 
     An exact search finds the other title that is nearest by its words, if one reaches
-    `min_similarity`. Logistic regression then judges the rows under that title. It is trained on
+    `min_similarity`. Logistic regression then scores the rows under that title. It is trained on
     the candidates of other records where both sides have a DOI.
     """
     records, others = _normalized(records), _normalized(others)
@@ -51,7 +51,7 @@ def match_records(
     )
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    judged = cross_predict(
+    scored = cross_predict(
         assembler.transform(materialize(pairs)),
         "row_id",
         LogisticRegression(regParam=0.001, maxIter=15, tol=1e-3),
@@ -60,7 +60,7 @@ def match_records(
         n_folds=n_folds,
         min_classes=2,
     )
-    confident = judged.where(F.col("predicted") >= min_confidence)
+    confident = scored.where(F.col("predicted") >= min_confidence)
     best = first_per_key(confident, ["row_id"], [F.desc("predicted"), "match_row_id"])
     matches = best.select("row_id", "match_row_id", F.col("predicted").alias("confidence"))
     return lookup(records.select("row_id"), matches, ["row_id"])

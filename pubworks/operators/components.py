@@ -3,7 +3,8 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,27 +65,28 @@ def _are_stars(edges: DataFrame) -> bool:
 def _contract_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """Replace each chunk of a task's edges with stars that connect the same nodes."""
 
-    def contract(chunk: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(chunk.to_numpy().ravel(), sort=True)
-        ends, roots = codes.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+    def contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        named = pa.concat_arrays([batch[end] for end in ("high", "low") for batch in chunk])
+        nodes = named.unique().sort()
+        ends, roots = pc.index_in(named, nodes).to_numpy().reshape(2, -1), np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
             while not np.array_equal(roots, roots[roots]):
                 roots = roots[roots]
             ends = roots[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        is_leaf = roots != np.arange(len(nodes))
-        return pd.DataFrame({"high": nodes[is_leaf], "low": nodes[roots[is_leaf]]})
+            ends = ends[:, ends[0] != ends[1]]
+        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+        return pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(roots[leaves])})
 
-    def contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
+    def contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
         for batch in batches:
             for start in range(0, len(batch), chunk_edges):
-                held.append(batch.iloc[start : start + chunk_edges])
-                if sum(map(len, held)) >= chunk_edges:
-                    yield contract(pd.concat(held))
-                    held = []
-        if held:
-            yield contract(pd.concat(held))
-
-    return edges.mapInPandas(contract_batches, "high string, low string")
+                chunk.append(batch.slice(start, chunk_edges))
+                if sum(map(len, chunk)) >= chunk_edges:
+                    yield contract(chunk)
+                    chunk = []
+        if chunk:
+            yield contract(chunk)
+
+    return edges.mapInArrow(contract_batches, "high string, low string")

@@ -20,7 +20,8 @@ def lookup(
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
     which is not so for a table that was just grouped by the same keys. Null-safe equality hashes
-    differently from that grouping, so the table is always shuffled afresh and the split applies.
+    differently from that grouping, so the table is shuffled afresh and the split applies. A side
+    that is itself a lookup on the same keys must be materialized first, for the same reason.
     Whether to broadcast instead is left to Spark's size threshold.
     """
     aliases = {key: f"_key_{number}" for number, key in enumerate(keys)}

@@ -47,8 +47,10 @@ def nearest_sets(
         _prefix_candidates(sets.where(is_wide), sets, threshold),
         _prefix_candidates(sets.where(~is_wide), sets.where(is_wide), threshold),
     ]
-    copies = top_per_key(right_ids, ["other_key"], ["other_id"], n_kept).drop("place")
-    pairs = lookup(_verified(union_all(candidates), sets, threshold), copies, ["other_key"])
+    verified = _verified(union_all(candidates), sets, threshold)
+    best = top_per_key(verified, ["set_key"], [F.desc("similarity"), "other_key"], n_kept)
+    copies = top_per_key(right_ids, ["other_key"], ["other_id"], n_kept)
+    pairs = lookup(best, copies.drop("place"), ["other_key"])
 
     order = [F.desc("similarity"), "other_id"]
     per_row = lookup(left_ids, top_per_key(pairs, ["set_key"], order, n_kept), ["set_key"], "inner")
@@ -60,7 +62,7 @@ def nearest_sets(
 def _distinct_sets(
     left: DataFrame, right: DataFrame | None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The distinct non-empty sets with the sides that have them, and each side's ids by set key."""
+    """The distinct non-empty sets with the sides that have them, and each side's ids by set."""
     members = left.withColumns({"is_left": F.lit(True), "is_right": F.lit(right is None)})
     if right is not None:
         members = members.unionByName(right.selectExpr("*", "false is_left", "true is_right"))
@@ -135,16 +137,16 @@ def _subset_candidates(sets: DataFrame, limit: int, threshold: float) -> list[Da
             "xxhash64(subset, col) AS subset",
         )
         holders = extended.where(depth + F.size("rest") >= threshold * F.col("size") - _ROUNDING)
-        judged = materialize(_judge_offers(holders, depth, limit, threshold))
-        found.append(judged.select("set_key", F.explode("accepted").alias("other_key")))
-        searching = judged.where("is_crowded AND is_left")
+        weighed = materialize(_weigh_offers(holders, depth, limit, threshold))
+        found.append(weighed.select("set_key", F.explode("accepted").alias("other_key")))
+        searching = weighed.where("is_crowded AND is_left")
         if searching.isEmpty():
             break
-        crowded = present_in(judged.where("is_crowded"), searching, ["subset"])
+        crowded = present_in(weighed.where("is_crowded"), searching, ["subset"])
     return found
 
 
-def _judge_offers(holders: DataFrame, depth: int, limit: int, threshold: float) -> DataFrame:
+def _weigh_offers(holders: DataFrame, depth: int, limit: int, threshold: float) -> DataFrame:
     """Add the `accepted` offers of each holder's subset, and whether that subset `is_crowded`.
 
     `rest` holds a set's tokens after the subset's last. A left set stops searching below a subset

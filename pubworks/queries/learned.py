@@ -40,7 +40,7 @@ def research_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_match_learned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each PubMed record, the Scopus record that is judged to be the same article."""
+    """For each PubMed record, the Scopus record that is most likely the same article."""
     return match_records(load_clean(spark, data_dir, PUBMED), load_clean(spark, data_dir, SCOPUS))
 
 

@@ -11,8 +11,8 @@ from pubworks.operators.ordering import number_blocks
 from pubworks.sources.files import Location, natural_order
 from pubworks.sources.schemas import Table
 
-# RFC 4180: quotes inside a value are doubled, and a backslash is an ordinary character.
-CSV_DIALECT = {"header": True, "escape": '"'}
+# RFC 4180: quotes inside a value are doubled, and no other character escapes anything.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _TEXT_FORMATS = {"csv": ("csv", "CSV", "csv.gz"), "text": ("txt", "TXT", "txt.gz")}
 

@@ -63,9 +63,8 @@ class FetchSessions(StreamJob):
 
     def _sessions(self, slots: DataFrame) -> DataFrame:
         in_time = Window.partitionBy(*self.keys).orderBy("slot")
-        pause = F.unix_micros("first.fetched_at") - F.lag(F.unix_micros("last.fetched_at")).over(
-            in_time
-        )
+        previous_end = F.lag(F.unix_micros("last.fetched_at")).over(in_time)
+        pause = F.unix_micros("first.fetched_at") - previous_end
         marked = slots.withColumn("is_start", pause > self.gap // timedelta(microseconds=1))
         numbered = marked.withColumn("session", F.count_if("is_start").over(in_time))
         sessions = numbered.groupBy(*self.keys, "session").agg(

@@ -14,7 +14,7 @@ from tests.building import NOON, write_table
 
 NAMES = [
     *("Ann Lee", "Ann B. Lee", "ANN LEE", " ann\xa0b c lee , MD", "Anne Lee", "Ann-Lee", "Lee"),
-    *("José O'Neil-Smith", "José O'Neil-Smith", "Søren McKay", "Bo Yu", "Cy Di", "Di Fo"),
+    *("José O'Neil-Smith", "Jose\u0301 O'Neil-Smith", "Søren McKay", "Bo Yu", "Cy Di", "Di Fo"),
     *("...", ", MD", " ", "", "NA", None),
 ]
 NAME_PARTS = ["MARY-JO  ann", "O'NEIL ", "él", " ", "NA", None]
@@ -80,8 +80,8 @@ YEARS = {
     "string": ["2021", "2020.0", "1999", "2021 Spring", "0000", " 2021", "N/A", None, None],
 }
 HEADINGS = [
-    *("Heart", "A1.2", " ", "Ear\xa0", "A1.3.4", "heart", "B2", "", "Ear", "C3.", "Sleep", "A1"),
-    *("Physicians, Family", "D4.5", "in", "E5", "𝒜 e", "F6", "Last"),
+    *("Heart", "g.2", " ", "Ear\xa0", "g.3.4", "heart", "h", "", "Ear", "k.", "Sleep", "g"),
+    *("Physicians, Family", "m.5", "in", "n", "𝒜 e", "p", "Last"),
 ]
 RECORDS = ["91", "92", "93", "94"]
 REQUEST_KEYS = {

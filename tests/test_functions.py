@@ -13,7 +13,7 @@ from tests import plain
 from tests.building import apply, frame
 
 EXAMPLES = {
-    text.trim: {"\t a b\xa0　\n": "a b", " ": "", "​a": "​a", None: None},
+    text.trim: {"\t a b\xa0\u3000\n": "a b", " ": "", "\u200ba": "\u200ba", None: None},
     text.is_blank: {None: True, "": True, "\xa0\n": True, " a ": False},
     text.word_count: {None: 0, "": 0, " a\xa0b\nc ": 3},
     text.fold: {" Été -- 2,4-D_x! ": "été 2 4 d x", "a  b 1": "a b 1", "?": "", None: None},
@@ -33,7 +33,7 @@ EXAMPLES = {
     titles.series_name: {" Notes : 1: b": "notes", "Notes": "notes", ": x": ""},
     names.clean_name: {
         "josé  a lee, MD": "Jose A. Lee",
-        "josé\xa0a lee": "Jose A. Lee",
+        "jose\u0301\xa0a lee": "Jose A. Lee",
         "jose a o'neil-smith": "Jose A O'Neil-Smith",
         "ann b c lee": "Ann B C. Lee",
         "Søren McKay , MD": "Sren Mckay ",

@@ -87,6 +87,13 @@ def test_a_directory_ends_at_its_first_gap(spark, many_partitions):
     ]
 
 
+def test_tags_that_never_end_fail_nothing(spark):
+    endless = "word = " * 50_000
+    body = f"{HEADING}Cy<b {endless}</h2><h2 {endless}"
+    responses = rows_of(spark, RESPONSES, page("a", 0, body))
+    assert harvest.directory_names(responses).first().full_name.startswith("Cy")
+
+
 def test_only_one_whole_json_object_is_readable(spark):
     readable = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"a": 1e999}']
     unreadable = [None, "", "null", "1", "[{}]", '{"a":', "{} x", "{}{}", "{}}", "{'a':1}"]

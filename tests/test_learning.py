@@ -30,9 +30,9 @@ def test_the_tagger_beats_the_commonest_keywords(spark, tables):
 
     found = learned.keyword_tagger_learned(spark, tables("sf0.1")).collect()
     assert Counter(row.row_id for row in found) == dict.fromkeys(articles.keys() - training, 3)
-    judged = [row for row in found if truth[row.row_id]]
-    baseline = mean(commonest[row.place - 1] in truth[row.row_id] for row in judged)
-    assert mean(row.keyword in truth[row.row_id] for row in judged) > 2 * baseline
+    tagged = [row for row in found if truth[row.row_id]]
+    baseline = mean(commonest[row.place - 1] in truth[row.row_id] for row in tagged)
+    assert mean(row.keyword in truth[row.row_id] for row in tagged) > 2 * baseline
 
 
 def test_categories_are_predicted_from_spelling(spark, tables):

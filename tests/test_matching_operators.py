@@ -99,7 +99,8 @@ def test_components_of_a_long_chain_a_hub_and_islands(spark, chunk_edges):
         *zip(chain, chain[1:]),
         *(("hub", f"{chance.choice('az')}{n}") for n in range(60)),
         *((f"i{chance.randrange(60)}", f"i{chance.randrange(60)}") for _ in range(35)),
-        ("￿", "𝒜"),
+        ("\uffff", "𝒜"),
+        ("x\0a", "x\0b"),
     ]
     rows = frame(spark, "a string, b string", [*edges, *edges[:9], ("x", None), ("y", "y")])
     expected = [(node, root) for node, root in plain.component_roots(edges).items() if node != root]

@@ -23,7 +23,7 @@ def teams(tmp_path_factory):
         subjects = ", ".join(chance.sample("abcdefg", chance.randint(1, 5)))
         article = {"doi": f"10.1/{team}", "title": f"T{team}", "keywords": subjects}
         members = chance.sample(range(first, first + size + 3), size)
-        rows += [article | {"author_name": f"A{member * 37 % 251}"} for member in members]
+        rows += [article | {"author_name": f"n{member * 37 % 251}"} for member in members]
     folder = tmp_path_factory.mktemp("teams")
     write_table(folder, MASTER, *rows)
     return str(folder)
@@ -51,20 +51,20 @@ def test_long_keyword_lists_pair_as_short_ones_do(spark, teams):
 
 
 def test_mentors_are_found_along_a_chain(spark):
-    chain = [{"author_name": f"A{n + i}", "doi": f"10.1/{n}"} for n in range(6) for i in (0, 1)]
-    solo = [{"author_name": f"A{end}", "doi": f"10.2/{end}{n}"} for end in (0, 6) for n in (1, 2)]
-    master = rows_of(spark, MASTER, *chain, *solo, {"author_name": "B"})
+    chain = [{"author_name": f"n{n + i}", "doi": f"10.1/{n}"} for n in range(6) for i in (0, 1)]
+    solo = [{"author_name": f"n{end}", "doi": f"10.2/{end}{n}"} for end in (0, 6) for n in (1, 2)]
+    master = rows_of(spark, MASTER, *chain, *solo, {"author_name": "solo"})
     found = Network(master).mentor_distances(min_articles=3)
     assert values(found, "n_steps", by="author_name") == [0, 1, 2, 3, 2, 1, 0, None]
-    assert values(found, "mentor", by="author_name") == ["A0"] * 4 + ["A6"] * 3 + [None]
+    assert values(found, "mentor", by="author_name") == ["n0"] * 4 + ["n6"] * 3 + [None]
 
 
 def test_a_huge_team_is_never_expanded_into_pairs(spark):
     size = 100_000
     master = spark.range(size).selectExpr(
-        "concat('A', id) author_name", "'10.1/all' doi", "0 hide_row", "2020 pub_year"
+        "concat('n', id) author_name", "'10.1/all' doi", "0 hide_row", "2020 pub_year"
     )
     huge = Network(master)
-    assert huge.components().drop("author_name").distinct().collect() == [("A0", size, size - 1)]
-    assert huge.communities(1).drop("author_name").distinct().collect() == [("A0", size)]
+    assert huge.components().drop("author_name").distinct().collect() == [("n0", size, size - 1)]
+    assert huge.communities(1).drop("author_name").distinct().collect() == [("n0", size)]
     assert huge.influence(1).first().influence == pytest.approx(1 / size)

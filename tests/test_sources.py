@@ -1,6 +1,8 @@
 """Reading vendor files, writing results, and stores that survive a stop."""
 
 import datetime
+import re
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -67,6 +69,14 @@ def test_written_csv_is_standard_and_reads_back_unchanged(spark, tmp_path):
     assert read_table(spark, path, MASTER).orderBy("row_id").collect() == rows.collect()
 
 
+def test_any_mix_of_special_characters_survives_csv(spark, tmp_path):
+    special = ['"', ",", "\\", "\r", "\n", " ", "\0", "#", "\ufeff", "\uffff", "\x1a", "\u2028"]
+    titles = ["".join(mix) for size in (1, 2, 3) for mix in product(special, repeat=size)]
+    rows = rows_of(spark, MASTER, *({"title": title, "hide_row": 1} for title in titles))
+    read = read_table(spark, Output(spark, str(tmp_path)).csv("master", rows), MASTER)
+    assert values(read, "title", "hide_row") == [(re.sub("\r\n?", "\n", t), 1) for t in titles]
+
+
 def test_a_rerun_replaces_only_its_own_results(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for size in (9, 1):
