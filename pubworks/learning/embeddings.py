@@ -24,7 +24,7 @@ def word_vectors(texts: DataFrame) -> DataFrame:
     A text starts as the sum of random vectors of its words. A word then takes the mean direction
     of its texts, less that of the corpus, so words that keep the same company end up close.
     """
-    uses = texts.select("text_id", F.explode(F.array_distinct("words")).alias("word"))
+    uses = _distinct_words(texts)
     n_texts = texts.agg(F.count("*")).scalar()
     rarity = uses.groupBy("word").count().select("word", F.log1p(n_texts / F.col("count")))
     rarity = materialize(rarity.toDF("word", "rarity"))
@@ -41,6 +41,12 @@ def word_vectors(texts: DataFrame) -> DataFrame:
     return _scaled(lookup(centred, rarity, ["word"]), F.col("rarity")).drop("rarity")
 
 
+def text_vectors(texts: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each `text_id` with the unit `vector` that its distinct words add up to."""
+    uses = lookup(_distinct_words(texts), vectors, ["word"], "inner")
+    return _scaled(uses.groupBy("text_id").agg(_vector("sum(vector[{i}])")), F.lit(1))
+
+
 def closest_phrases(texts: DataFrame, vectors: DataFrame, limit: int = 5) -> DataFrame:
     """Each text's words and word pairs nearest to it: `place`, `phrase` and cosine `similarity`.
 
@@ -81,6 +87,10 @@ def embedding_keyphrases(master: DataFrame, limit: int = 5) -> DataFrame:
     return lookup(fields.drop("text"), phrases, ["text_id"], "inner").drop("text_id")
 
 
+def _distinct_words(texts: DataFrame) -> DataFrame:
+    return texts.select("text_id", F.explode(F.array_distinct("words")).alias("word"))
+
+
 def _vector(component: str) -> Column:
     components = ", ".join(component.format(i=i) for i in range(DIMENSIONS))
     return F.expr(f"array({components})").alias("vector")

@@ -1,11 +1,12 @@
-"""Discover research themes by spherical k-means over the TF-IDF vectors of abstracts."""
+"""Discover research themes by k-means over the learned vectors of abstracts."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.functions.text import digest, word_set
+from pubworks.learning.embeddings import text_vectors, word_vectors
 from pubworks.operators.dedupe import first_per_key, top_per_key
 from pubworks.operators.joins import lookup
 from pubworks.operators.partitioning import spread
@@ -13,9 +14,7 @@ from pubworks.plans.curation import articles
 from pubworks.workspace import materialize
 
 
-def research_topics(
-    master: DataFrame, n_topics: int = 20, vocabulary_size: int = 20_000, seed: int = 7
-) -> DataFrame:
+def research_topics(master: DataFrame, n_topics: int = 20, seed: int = 7) -> DataFrame:
     """The `topic` of each article whose abstract has a letter, and five `topic_words` for it.
 
     Copies of an abstract are clustered once, so they agree and cannot outweigh other texts.
@@ -26,32 +25,20 @@ def research_topics(
     distinct = spread(first_per_key(rows, ["text_id"]))
     texts = materialize(distinct.select("text_id", words))
 
-    clustered = materialize(_cluster(texts, n_topics, vocabulary_size, seed))
+    clustered = materialize(_cluster(texts, n_topics, seed))
     placed = lookup(rows.drop("abstract"), clustered.drop("words"), ["text_id"])
     described = lookup(placed, _describe(clustered), ["topic"])
     return described.select("row_id", "topic", "topic_words")
 
 
-def _cluster(texts: DataFrame, n_topics: int, vocabulary_size: int, seed: int) -> DataFrame:
-    # A word in more texts than two topics would hold belongs to the genre, not to a theme.
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        minDF=2,
-        maxDF=max(2, 2 * texts.count() // n_topics),
-        vocabSize=vocabulary_size,
-    )
-    counted = counter.fit(texts).transform(texts)
-    example = counted.select("counts").first()
-    if example is None or example.counts.size == 0:
+def _cluster(texts: DataFrame, n_topics: int, seed: int) -> DataFrame:
+    if texts.isEmpty():
         return texts.withColumn("topic", F.lit(0))
-
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    # The constant gives a text without any telling word a direction, which cosines need.
-    assembler = VectorAssembler(inputCols=["weights", "constant"], outputCol="features")
-    vectors = assembler.transform(weighted.withColumn("constant", F.lit(0.01)))
-    kmeans = KMeans(k=n_topics, distanceMeasure="cosine", predictionCol="topic", seed=seed)
-    return kmeans.fit(vectors).transform(vectors).select(*texts.columns, "topic")
+    vectors = materialize(text_vectors(texts, materialize(word_vectors(texts))))
+    features = vectors.select("text_id", array_to_vector(F.col("vector")).alias("features"))
+    # The default solver fails when there are fewer distinct texts than topics.
+    kmeans = KMeans(k=n_topics, predictionCol="topic", seed=seed, tol=0.01, solver="row")
+    return lookup(texts, kmeans.fit(features).transform(features).drop("features"), ["text_id"])
 
 
 def _describe(clustered: DataFrame, n_words: int = 5) -> DataFrame:

@@ -41,7 +41,7 @@ def quoted(name: str) -> str:
 
 def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> None:
     """Fail with a message that names `source` and every absent column."""
-    absent = [name for name in names if name not in rows.columns]
+    absent = [name for name in dict.fromkeys(names) if name not in rows.columns]
     if absent:
         raise MissingColumnsError(f"{source} lacks the required columns: {', '.join(absent)}")
 

@@ -44,7 +44,7 @@ SELECT author,
 FROM (
     SELECT *, unnest(list_distinct({sql.pieces("institution_authors", ";")})) AS author
     FROM {sql.first(KEYED_ATTENTION, "doi_key", "exported_at DESC, row_id")}
-    WHERE attention_score > 0 AND NOT isnan(attention_score))
+    WHERE attention_score > 0 AND NOT {sql.is_nan("attention_score")})
 QUALIFY place <= 3
 """
 

@@ -22,7 +22,7 @@ SELECT author_name, count(*) AS n_publications,
     min(pub_year) FILTER (pub_year BETWEEN 1950 AND 2025) AS first_year,
     max(pub_year) FILTER (pub_year BETWEEN 1950 AND 2025) AS last_year,
     sum(cited)::BIGINT AS total_citations, sum(greatest(readers, 0))::BIGINT AS total_readers,
-    sum(if(isnan(attention_score), 0, greatest(attention_score, 0))) AS total_attention,
+    sum(if({sql.is_nan("attention_score")}, 0, greatest(attention_score, 0))) AS total_attention,
     (count(*) FILTER (cited >= place))::INTEGER AS h_index, arg_min(title, place) AS top_title
 FROM (
     SELECT *, greatest(citations, 0) AS cited,
@@ -80,7 +80,7 @@ SELECT CASE grouping(venue, year) WHEN 0 THEN 'journal_year' WHEN 1 THEN 'journa
     coalesce(venue, '(all)') AS journal, coalesce(year, -1) AS pub_year, count(*) AS n_articles,
     count(*) FILTER (news_mentions > 0) AS n_in_news,
     sum(greatest(citations, 0))::BIGINT AS total_citations,
-    avg(attention_score) FILTER (NOT isnan(attention_score)) AS mean_attention
+    avg(attention_score) FILTER (NOT {sql.is_nan("attention_score")}) AS mean_attention
 FROM (
     SELECT *, coalesce(nullif({sql.trim("journal")}, ''), '(unknown)') AS venue,
         if(pub_year BETWEEN 1950 AND 2025, pub_year, 0) AS year

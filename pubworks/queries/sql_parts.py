@@ -18,6 +18,11 @@ def blank(text: str) -> str:
     return f"(coalesce({trim(text)}, '') = '')"
 
 
+def is_nan(number: str) -> str:
+    """Whether `number` is NaN. DuckDB can fold `isnan` away, as Parquet statistics omit NaN."""
+    return f"({number}::VARCHAR LIKE '%nan')"
+
+
 def words(text: str) -> str:
     """The list of runs without white space."""
     return f"regexp_extract_all({text}, '[^{SPACE}]+')"
@@ -68,7 +73,7 @@ def same(left: str, right: str, names: str) -> str:
 
 def clean(table: Table) -> str:
     """A subquery with the table's missing markers as null."""
-    tests = {"string": f"{{}} IN ({MARKERS})", "double": "isnan({})"}
+    tests = {"string": f"{{}} IN ({MARKERS})", "double": is_nan("{}")}
     cells = ", ".join(
         f"if({tests[kind].format(name)}, NULL, {name}) AS {name}"
         for name, kind in table.types.items()

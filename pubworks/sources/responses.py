@@ -2,6 +2,8 @@
 
 Each flattener takes rows with a `body` and keeps their other columns. A body that is not one
 valid JSON object gives no rows, and a value of an unexpected type is read as null.
+
+No text is read through the variant type, which decodes it in the default charset of the JVM.
 """
 
 from collections.abc import Sequence
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.functions.identifiers import record_id
+from pubworks.operators.columns import quoted
 from pubworks.operators.dedupe import first_per_key
 
 DIRECTORY_PAGE = "directory_page"
@@ -27,21 +30,19 @@ NOT_AVAILABLE = "N/A"
 
 # The columns of an ORCID work: where each is found in a summary, and its placeholder.
 _WORK_FIELDS = {
-    "title": (("title", "title"), "No title found"),
-    "journal_title": (("journal-title",), "No journal title found"),
-    "pub_year": (("publication-date", "year"), "No year found"),
+    "title": (("title", "title", "value"), "No title found"),
+    "journal_title": (("journal-title", "value"), "No journal title found"),
+    "pub_year": (("publication-date", "year", "value"), "No year found"),
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_SEARCH_ENTRIES = """`search-results` struct<entry array<struct<
-    `dc:title` string, `dc:identifier` string, affiliation array<struct<affilname string>>,
-    `prism:publicationName` string, `prism:doi` string, `prism:coverDate` string,
-    subtypeDescription string>>>"""
+_SEARCH_ENTRY = """`dc:title` string, `dc:identifier` string,
+    affiliation array<struct<affilname string>>, `prism:publicationName` string,
+    `prism:doi` string, `prism:coverDate` string, subtypeDescription string"""
 
 _ABSTRACT_RECORD = """`abstracts-retrieval-response` struct<item struct<bibrecord struct<
-    head struct<abstracts string,
-    `citation-info` struct<`author-keywords` struct<`author-keyword` variant>>>>>>"""
+    head struct<abstracts string, `citation-info` struct<`author-keywords` string>>>>>"""
 
 
 def successes(responses: DataFrame, *endpoints: str) -> DataFrame:
@@ -68,14 +69,12 @@ def is_readable(body: Column) -> Column:
 
 def search_hits(bodies: DataFrame) -> DataFrame:
     """One row per hit of an author search: `hit_no`, `scholar_id`, `hit_name`, `n_hits`."""
-    documents = _documents(bodies, "data array<struct<authorId string, name string>>")
-    counted = documents.withColumn("n_hits", F.size("document.data"))
     return _flatten(
-        counted,
-        "document.data",
+        _with_items(bodies, ["data"], "authorId string, name string"),
         "hit_no",
         scholar_id=F.col("item.authorId"),
         hit_name=F.col("item.name"),
+        n_hits=F.size("items"),
     )
 
 
@@ -85,13 +84,12 @@ def author_papers(bodies: DataFrame, distinct_titles: bool = False) -> DataFrame
     With `distinct_titles`, a body gives only the first paper of each non-null title.
     """
     papers = _flatten(
-        _documents(bodies, "data array<struct<title string, year int, venue string>>"),
-        "document.data",
+        _with_items(bodies, ["data"], "title string, year int, venue string"),
         "paper_no",
         title=F.col("item.title"),
         pub_year=F.col("item.year"),
         venue=_or_not_available("item.venue"),
-        is_first=F.expr("array_position(document.data.title, item.title) = paper_no + 1"),
+        is_first=F.expr("array_position(items.title, item.title) = paper_no + 1"),
     )
     return (papers.where("is_first") if distinct_titles else papers).drop("is_first")
 
@@ -102,31 +100,30 @@ def orcid_works(bodies: DataFrame, keep_partial: bool = False) -> DataFrame:
     An absent value gives a placeholder. A work with an explicit null above one of its values is
     taken for malformed and dropped, unless `keep_partial` is set.
     """
-
-    def node(path: Sequence[str], kind: str) -> Column:
-        return F.try_variant_get("work", "$" + "".join(f"['{key}']" for key in path), kind)
-
-    works = (
-        _documents(bodies, "group array<struct<`work-summary` array<variant>>>")
-        .select("*", F.posexplode("document.group").alias("group_no", "group"))
-        .select("*", F.posexplode("group.`work-summary`").alias("summary_no", "work"))
-    )
+    listed = _with_items(bodies, ["group"], "`work-summary` array<string>")
+    groups = _flatten(listed, "group_no", summaries=F.col("item.`work-summary`"))
+    works = groups.select("*", F.posexplode("summaries").alias("summary_no", "summary"))
+    paths = [path for path, _ in _WORK_FIELDS.values()]
     if not keep_partial:
-        paths = [path for path, _ in _WORK_FIELDS.values()]
-        for parent in sorted({path[:depth] for path in paths for depth in range(len(path) + 1)}):
-            works = works.where(~F.is_variant_null(node(parent, "variant")))
+        # Only a variant tells a JSON null from an absent key.
+        works = _with_once(works, "tree", F.try_parse_json("summary"))
+        for parent in sorted({path[:depth] for path in paths for depth in range(len(path))}):
+            json_path = "$" + "".join(f"['{key}']" for key in parent)
+            works = works.where(~F.is_variant_null(F.try_variant_get("tree", json_path, "variant")))
+
+    schema = ", ".join(_nested(path, "string") for path in paths)
     values = {
-        name: F.coalesce(node([*path, "value"], "string"), F.lit(placeholder))
+        name: F.coalesce(_field("work", path), F.lit(placeholder))
         for name, (path, placeholder) in _WORK_FIELDS.items()
     }
-    return works.withColumns(values).drop("document", "group", "work")
+    parsed = _with_once(works, "work", F.from_json("summary", schema))
+    return parsed.withColumns(values).drop("summaries", "summary", "tree", "work")
 
 
 def scopus_entries(bodies: DataFrame) -> DataFrame:
     """One row per search entry: `entry_no`, its bibliographic columns and `record_id`."""
     return _flatten(
-        _documents(bodies, _SEARCH_ENTRIES),
-        "document.`search-results`.entry",
+        _with_items(bodies, ["search-results", "entry"], _SEARCH_ENTRY),
         "entry_no",
         title=_or_not_available("item.`dc:title`"),
         affiliation=_or_not_available(F.get("item.affiliation", 0)["affilname"]),
@@ -141,30 +138,50 @@ def scopus_entries(bodies: DataFrame) -> DataFrame:
 def scopus_abstracts(bodies: DataFrame) -> DataFrame:
     """One row per readable lookup: its uncleaned `abstract` and its `keywords` joined by `; `."""
     head = "document.`abstracts-retrieval-response`.item.bibrecord.head"
-    keywords = F.col(f"{head}.`citation-info`.`author-keywords`.`author-keyword`")
-    several = F.try_variant_get(keywords, "$", "array<struct<`$` string>>")["$"]
-    single = F.try_variant_get(keywords, "$['$']", "string")
+
+    def keywords_as(kind: str) -> Column:
+        parent = f"{head}.`citation-info`.`author-keywords`"
+        return F.from_json(parent, f"`author-keyword` {kind}")["author-keyword"]["$"]
+
+    several = F.array_join(keywords_as("array<struct<`$` string>>"), "; ", "")
     columns = {
         "abstract": F.col(f"{head}.abstracts"),
-        "keywords": F.coalesce(F.array_join(several, "; ", ""), single, F.lit("")),
+        "keywords": F.coalesce(several, keywords_as("struct<`$` string>"), F.lit("")),
     }
-    return _documents(bodies, _ABSTRACT_RECORD).withColumns(columns).drop("document")
+    readable = bodies.where(is_readable(F.col("body")))
+    documents = _with_once(readable, "document", F.from_json("body", _ABSTRACT_RECORD))
+    return documents.withColumns(columns).drop("body", "document")
 
 
-def _documents(bodies: DataFrame, fields: str) -> DataFrame:
-    """The readable rows, with a `document` struct of `fields` in place of their `body`."""
-    schema = f"struct<{fields}>"
-    # A variant confines a wrongly typed value to its own field, but it rejects repeated keys.
-    typed = F.try_variant_get(F.try_parse_json("body"), "$", schema)
-    document = F.coalesce(typed, F.from_json("body", schema))
-    # A generator keeps later filters from being pushed down and parsing each body again.
+def _with_items(bodies: DataFrame, path: Sequence[str], fields: str) -> DataFrame:
+    """The readable rows, with the list at `path` as `items` in place of their `body`.
+
+    Each item is parsed on its own, so that a wrongly typed one spoils no other.
+    """
     readable = bodies.where(is_readable(F.col("body")))
-    return readable.withColumn("document", F.explode_outer(F.array(document))).drop("body")
+    texts = readable.withColumn("body", F.from_json("body", _nested(path, "array<string>")))
+    items = F.transform(_field("body", path), lambda text: F.from_json(text, fields))
+    return _with_once(texts, "items", items).drop("body")
+
+
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that no pushed-down filter computes it again."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def _flatten(listed: DataFrame, position: str, **columns: Column) -> DataFrame:
+    exploded = listed.select("*", F.posexplode("items").alias(position, "item"))
+    return exploded.withColumns(columns).drop("items", "item")
+
+
+def _nested(path: Sequence[str], kind: str) -> str:
+    """The declaration of a field of type `kind` that lies at `path`."""
+    key, *deeper = path
+    return f"{quoted(key)} " + (f"struct<{_nested(deeper, kind)}>" if deeper else kind)
 
 
-def _flatten(documents: DataFrame, items: str, position: str, **columns: Column) -> DataFrame:
-    exploded = documents.select("*", F.posexplode(items).alias(position, "item"))
-    return exploded.withColumns(columns).drop("document", "item")
+def _field(column: str, path: Sequence[str]) -> Column:
+    return F.col(".".join(map(quoted, [column, *path])))
 
 
 def _or_not_available(value: Column | str) -> Column:

@@ -18,9 +18,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; floats may differ by rounding."""
-    found = actual.toArrow()
+    found = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert _columns(found) == _columns(expected)
     found_rows, expected_rows = _sorted_rows(found), _sorted_rows(expected)
     for found_row, expected_row in zip(found_rows, expected_rows):

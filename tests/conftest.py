@@ -16,12 +16,12 @@ def spark():
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
-        # Not UTC, so that any reliance on the session's time zone shows.
-        "spark.sql.session.timeZone": "America/Detroit",
+        "spark.driver.defaultJavaOptions": "-Xms1g -Xmn512m -XX:+UseParallelGC",
+        # Neither UTC nor UTF-8, so that any reliance on the machine's defaults shows.
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
-    session = build_session("local[*]", settings)
-    yield session
-    session.stop()
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

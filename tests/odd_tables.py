@@ -75,6 +75,15 @@ CELLS = {
         "-- MeSH Terms --\nOpen",
     ],
 }
+# Ordinary values, mixed in so that there are many small groups beside the few odd ones.
+PEOPLE = [f"Pat Doe{n}" for n in range(25)]
+ORDINARY = {
+    **dict.fromkeys(["author_name", "full_name", "author", "listed_name"], PEOPLE),
+    "title": [f"A study of case {n}" for n in range(50)],
+    "doi": [f"10.8/{n}" for n in range(40)],
+    "orcid": [f"1-{n}" for n in range(12)],
+    "scopus_id": [f"2{n}" for n in range(12)],
+}
 YEARS = {
     "int": [2025, 2024, 2021, 2020, 2019, 2014, 1950, 1949, 2099, 0, 12345, None],
     "string": ["2021", "2020.0", "1999", "2021 Spring", "0000", " 2021", "N/A", None, None],
@@ -83,12 +92,12 @@ HEADINGS = [
     *("Heart", "g.2", " ", "Ear\xa0", "g.3.4", "heart", "h", "", "Ear", "k.", "Sleep", "g"),
     *("Physicians, Family", "m.5", "in", "n", "𝒜 e", "p", "Last"),
 ]
-RECORDS = ["91", "92", "93", "94"]
+RECORDS = [f"9{n}" for n in range(20)]
 REQUEST_KEYS = {
-    "author_search": ["Ann Lee", "Ann B. Lee", "Lee", "Bo Yu", "ann\xa0b c lee", "NA", ""],
-    "author_papers": ["a1", "a2", "a3", ""],
-    "orcid_works": ["0-1", "0-2", "0-3", "N/A"],
-    "scopus_search": ["11", "012", "13", ""],
+    "author_search": ["Ann Lee", "Ann B. Lee", "Lee", "ann\xa0b c lee", "NA", "", *PEOPLE],
+    "author_papers": ["", *"abcdefgh"],
+    "orcid_works": ["0-1", "0-2", "0-3", "N/A", *ORDINARY["orcid"]],
+    "scopus_search": ["11", "012", "13", "", *ORDINARY["scopus_id"]],
     "scopus_abstract": RECORDS[:-1],
 }
 UNREADABLE = [None, "", "null", "[{}]", '{"data":[', "{'data':[]}", '{"data":[]} x', "<html>"]
@@ -101,9 +110,9 @@ def write_odd_tables(folder: Path, seed: int) -> None:
         (schemas.MASTER, 260),
         (schemas.EXPORT, 200),
         (schemas.ATTENTION, 120),
-        (schemas.REPLIES, 300),
-        *((table, 50) for table in HARVESTS.values()),
-        *((table, 30) for table in (schemas.ROSTER, schemas.CATEGORIES, schemas.DOCUMENTS)),
+        (schemas.REPLIES, 900),
+        *((table, 80) for table in HARVESTS.values()),
+        *((table, 60) for table in (schemas.ROSTER, schemas.CATEGORIES, schemas.DOCUMENTS)),
     ]
     for table, size in sizes:
         rows = [_row(chance, table) for _ in range(size)]
@@ -112,18 +121,18 @@ def write_odd_tables(folder: Path, seed: int) -> None:
             rows += [issue | {"title": f"Sleep: {n}", "doi": f"10.7/{n}"} for n in range(20)]
         write_table(folder, table, *_numbered_with_repeats(chance, table, rows))
 
-    responses = [_response(chance) for _ in range(160)]
+    responses = [_response(chance) for _ in range(400)]
     responses = _numbered_with_repeats(chance, schemas.RESPONSES, responses)
     write_table(folder, schemas.RESPONSES, *responses)
     write_table(folder, schemas.HEADINGS, *({"line_text": line} for line in HEADINGS))
 
 
 def _row(chance: random.Random, table: schemas.Table) -> dict:
-    return {
-        name: chance.choice(YEARS[kind] if name == "pub_year" else CELLS[name])
-        for name, kind in table.types.items()
-        if name != table.order
-    }
+    def cell(name: str, kind: str):
+        choices = YEARS[kind] if name == "pub_year" else CELLS[name]
+        return chance.choice(ORDINARY.get(name, choices) if chance.random() < 0.5 else choices)
+
+    return {name: cell(name, kind) for name, kind in table.types.items() if name != table.order}
 
 
 def _numbered_with_repeats(chance: random.Random, table: schemas.Table, rows: list) -> list[dict]:

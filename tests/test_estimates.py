@@ -21,7 +21,8 @@ def test_names_find_their_nearest_roster_row(spark, data_dir):
     names = {row["author_name"] for row in plain.read_rows(data_dir, "elements_export")} - {None}
 
     def nearest(form: str | None) -> tuple:
-        edits = [(plain.edit_distance(form, f), n) for n, f in forms.items() if form and f]
+        alike = {n: f for n, f in forms.items() if form and f and abs(len(form) - len(f)) <= 2}
+        edits = [(plain.edit_distance(form, other), n) for n, other in alike.items()]
         n_edits, row_id = min((pair for pair in edits if pair[0] <= 2), default=(None, None))
         return row_id, n_edits
 

@@ -76,7 +76,11 @@ def test_topics_are_balanced_and_follow_authors(spark, tables):
 def test_abstracts_without_shared_words_still_get_a_described_topic(spark):
     abstracts = ["N/A", "n/a", "Zinc", "42", None]
     master = rows_of(spark, MASTER, *({"title": str(a), "abstract": a} for a in abstracts))
-    assert values(research_topics(master), "topic", "topic_words") == [(0, "a, n, zinc")] * 3
+    first, second, third = values(research_topics(master), "topic", "topic_words")
+    assert first == second and first[0] != third[0]
+    assert (first[1], third[1]) == ("a, n", "zinc")
+    assert values(research_topics(master.limit(1)), "topic") == [0]
+    assert research_topics(master.limit(0)).isEmpty()
 
 
 def test_records_are_matched_without_their_dois(spark, tables):

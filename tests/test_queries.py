@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pubworks.queries.catalog import QUERIES
@@ -8,15 +10,27 @@ from tests.comparison import assert_same_rows, run_sql
 STATED = [name for name, query in QUERIES.items() if query.sql]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_generated_tables(spark, tables, name):
-    query, data_dir = QUERIES[name], tables("sf0.001")
-    assert_same_rows(query.run(spark, data_dir), run_sql(query.sql, data_dir))
+@pytest.fixture(scope="module", params=["generated", "odd"])
+def data_dir(request, tables, odd_tables):
+    return odd_tables if request.param == "odd" else tables("sf0.01")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run several at a time, because each alone leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str):
+        return QUERIES[name].run(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_odd_tables(spark, odd_tables, name):
-    query = QUERIES[name]
-    expected = run_sql(query.sql, odd_tables)
+def test_query_matches_its_sql(results, data_dir, name):
+    expected = run_sql(QUERIES[name].sql, data_dir)
     assert expected.num_rows
-    assert_same_rows(query.run(spark, odd_tables), expected)
+    assert_same_rows(results[name].result(), expected)
