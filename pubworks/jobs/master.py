@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubworks.operators.columns import quoted
 from pubworks.plans import attention, curation, merge
+from pubworks.sources.files import Location
 from pubworks.sources.readers import read_clean, read_table
 from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, SCOPUS, Table
 from pubworks.sources.stores import VersionedTable
@@ -37,6 +38,8 @@ def merge_inputs(
     def read(path: str | None, table: Table, require: Sequence[str] = ()) -> DataFrame | None:
         return read_clean(spark, path, table, require, add_absent=False) if path else None
 
+    if master and Location(spark, master).is_empty_file():
+        master = None
     previous = read(master, MASTER, merge.PUBLICATION_KEY)
     if export and previous is not None and previous.isEmpty():
         previous = None

@@ -12,14 +12,18 @@ from pubworks.sources.readers import read_clean
 from pubworks.sources.schemas import EXPORT, MASTER
 from pubworks.sources.stores import Snapshots
 from pubworks.sources.writers import Output
+from pubworks.workspace import materialize
 
 
 def take_monthly_snapshots(spark: SparkSession, master: str, export: str, store: str) -> DataFrame:
     """Run every UTC month of the export, each from the snapshot before. Returns their sizes."""
     snapshots, exported = Snapshots(spark, store), _read_by_month(spark, export)
+    months = exported.agg(F.sort_array(F.collect_set("added_on"))).first()[0]
     parts = _store_master(snapshots, master)
-    for month in exported.agg(F.sort_array(F.collect_set("added_on"))).first()[0]:
-        parts = _add_month(snapshots, parts, exported, month)
+    # The master is in every snapshot, so all months are checked against it in one pass.
+    unseen = materialize(new_publications(exported, snapshots.read_parts(parts)))
+    for month in months:
+        parts = _add_month(snapshots, parts, unseen, month, unchecked=parts[1:])
     return snapshots.read_all().groupBy("snapshot_date").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("added_on") == F.col("snapshot_date")).alias("n_added"),
@@ -40,7 +44,8 @@ def take_snapshot(
         raise ValueError("Give either a master or the date of a snapshot to start from")
     snapshots, exported = Snapshots(spark, store), _read_by_month(spark, export)
     start = _store_master(snapshots, master) if master else snapshots.parts_as_of(start_from)
-    return snapshots.read_parts(_add_month(snapshots, start, exported, month.replace(day=1)))
+    parts = _add_month(snapshots, start, exported, month.replace(day=1), unchecked=start)
+    return snapshots.read_parts(parts)
 
 
 def restore_snapshot(
@@ -63,10 +68,16 @@ def _store_master(snapshots: Snapshots, master: str) -> list[int]:
 
 
 def _add_month(
-    snapshots: Snapshots, start: list[int], exported: DataFrame, month: datetime.date
+    snapshots: Snapshots,
+    start: list[int],
+    exported: DataFrame,
+    month: datetime.date,
+    unchecked: list[int],
 ) -> list[int]:
-    of_month = exported.where(F.col("added_on") == month)
-    added = new_publications(of_month, snapshots.read_parts(start))
+    """Commit the parts `start` and the month's rows that the `unchecked` ones among them lack."""
+    added = exported.where(F.col("added_on") == month)
+    if unchecked:
+        added = new_publications(added, snapshots.read_parts(unchecked))
     parts = [*start, snapshots.add_part(added)]
     snapshots.commit(month, parts)
     return parts

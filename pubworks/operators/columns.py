@@ -75,5 +75,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def stack(tables: Mapping[str, DataFrame], label: str = "origin") -> DataFrame:
-    """`union_all` with a column that holds each table's name."""
-    return union_all(rows.withColumn(label, F.lit(name)) for name, rows in tables.items())
+    """`union_all` with a `label` of each table's name. A column that is text in one stays text."""
+    texts = {name for rows in tables.values() for name, kind in rows.dtypes if kind == "string"}
+
+    def labelled(origin: str, rows: DataFrame) -> DataFrame:
+        typed = [name for name, kind in rows.dtypes if name in texts and kind != "string"]
+        casts = {name: F.col(quoted(name)).cast("string") for name in typed}
+        return rows.withColumns({**casts, label: F.lit(origin)})
+
+    return union_all(labelled(origin, rows) for origin, rows in tables.items())

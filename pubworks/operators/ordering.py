@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pubworks.operators.columns import union_all
 from pubworks.operators.dedupe import Columns
-from pubworks.operators.joins import lookup
 from pubworks.workspace import freeze
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -51,24 +51,18 @@ class Scan:
     sums: bool = False
     backwards: bool = False
 
-    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        """The aggregate of `value` over the rows that the scan passed before each row."""
+    def over(self, name: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of the column `name` over the rows that the scan has already passed."""
         direction = F.desc if self.backwards else F.asc
         frame = Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(*_BEFORE)
-        return (F.sum(value) if self.sums else F.last(value, ignorenulls=True)).over(frame)
+        return (F.sum(name) if self.sums else F.last(name, ignorenulls=True)).over(frame)
 
-    def of_slice(self, order: Sequence[str]) -> Column:
+    def of_slice(self, name: str, order: Sequence[str]) -> Column:
         """What a whole slice hands on to the next."""
         if self.sums:
-            return F.sum(self.value)
+            return F.sum(name)
         pick = F.min_by if self.backwards else F.max_by
-        return pick(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
-
-    def combine(self, inside: Column, carried: Column) -> Column:
-        """Merge the result within a row's slice with that of the slices passed before."""
-        if self.sums:
-            return F.coalesce(inside, F.lit(0)) + F.coalesce(carried, F.lit(0))
-        return F.coalesce(inside, carried)
+        return pick(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
 
 
 def sum_before(value: Column) -> Scan:
@@ -92,34 +86,29 @@ def scan_groups(
     """Add running aggregates per key, as a window would, for groups of any size.
 
     A window puts each group into one task. Here the rows are range-partitioned by key and order,
-    so a hot group spans many slices. Each slice is scanned alone and then combined with what the
-    group's other slices carry over. `order` is ascending and must be unique within a group.
+    so a hot group spans many slices. Each slice is scanned alone, between two extra rows that carry
+    what the group's other slices add up to. `order` is ascending and unique within a group.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    sliced = freeze(ranged.withColumn("_slice", F.spark_partition_id()))
+
+    def scanned(table: DataFrame, within: Sequence[str], along: Sequence[str]) -> DataFrame:
+        return table.withColumns({name: s.over(name, within, along) for name, s in scans.items()})
+
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    inputs = {name: scan.value for name, scan in scans.items()}
+    sliced = freeze(ranged).withColumns({**inputs, "_side": F.lit(0)})
     slice_keys = [*keys, "_slice"]
-    carried = {name: f"_carried_{name}" for name in scans}
 
     summaries = sliced.groupBy(*slice_keys).agg(
-        *(scan.of_slice(order).alias(name) for name, scan in scans.items())
-    )
-    handed_on = [
-        scan.over(F.col(name), keys, ["_slice"]).alias(carried[name])
-        for name, scan in scans.items()
-    ]
-    # Only a group that crosses a border between slices carries anything: two rows per border.
-    carries = summaries.select(*slice_keys, *handed_on).where(
-        " OR ".join(f"{name} IS NOT NULL" for name in carried.values())
+        *(scan.of_slice(name, order).alias(name) for name, scan in scans.items())
     )
-
-    inside = sliced.withColumns(
-        {name: scan.over(scan.value, slice_keys, order) for name, scan in scans.items()}
+    carries = (
+        scanned(summaries, keys, ["_slice"])
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in scans))
+        .withColumn("_side", F.explode(F.lit([-1, 1])))
     )
-    joined = lookup(inside, F.broadcast(carries), slice_keys, nulls_match=True)
-    combined = {
-        name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()
-    }
-    return joined.withColumns(combined).drop("_slice", *carried.values())
+    whole = scanned(union_all([sliced, carries]), slice_keys, ["_side", *order])
+    sums = [name for name, scan in scans.items() if scan.sums]
+    return whole.where("_side = 0").drop("_slice", "_side").fillna(0, sums)
 
 
 def fill_from_neighbours(

@@ -25,6 +25,10 @@ class Location:
         """Whether a plain file is there."""
         return self._system.isFile(self._path)
 
+    def is_empty_file(self) -> bool:
+        """Whether a file of no bytes is there."""
+        return self.is_file() and self._system.getFileStatus(self._path).getLen() == 0
+
     def matches(self) -> list[str]:
         """The paths that the glob matches."""
         return [status.getPath().toString() for status in self._statuses()]

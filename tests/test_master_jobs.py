@@ -41,8 +41,9 @@ def vendor_files(tmp_path):
     }
 
 
-def test_a_first_load_from_vendor_files_feeds_the_next_merge(spark, tmp_path, vendor_files):
-    empty = write_csv(tmp_path / "empty.csv", [list(MASTER.headers)])
+@pytest.mark.parametrize("lines", [[], [list(MASTER.headers)]], ids=["no bytes", "header only"])
+def test_a_first_load_from_vendor_files_feeds_the_next_merge(spark, tmp_path, vendor_files, lines):
+    empty = write_csv(tmp_path / "empty.csv", lines)
     first = jobs.merge_master(spark, str(tmp_path / "first"), empty, **vendor_files)
     shown = ("author_name", "title", "journal", "scopus_id", "news_mentions", "`Dept. code`")
     assert (first.keys, first.n_rows) == (["doi", "title"], 2)

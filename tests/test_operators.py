@@ -28,6 +28,11 @@ def test_every_absent_column_is_named(spark):
         columns.require_columns(spark.range(1), ["a", "id", "b"], "The sheet")
 
 
+def test_stacking_keeps_text_that_another_table_has_as_numbers(spark):
+    tables = {"a": frame(spark, "code int", [(7,)]), "b": frame(spark, "code string", [("x7",)])}
+    assert columns.stack(tables).collect() == [("7", "a"), ("x7", "b")]
+
+
 def test_first_rows_follow_the_order_not_the_layout(spark):
     rows = frame(spark, KEYED, [(9, "a", "x"), (1, "a", None), (5, "a", "x"), (7, None, None)])
     assert values(dedupe.first_per_key(rows, ["key"]), "row_id") == [1, 7]
