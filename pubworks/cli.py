@@ -26,7 +26,7 @@ COMMANDS: dict[str, Callable] = {
     "hide-serials": master.hide_serials,
     "upsert-metrics": master.upsert_metrics,
     "upsert-scrape": master.upsert_scrape,
-    "load-attention-history": master.load_attention_history,
+    "load-attention-history": ingest.load_attention_history,
     "take-snapshots": snapshots.take_monthly_snapshots,
     "take-snapshot": snapshots.take_snapshot,
     "restore-snapshot": snapshots.restore_snapshot,

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from pubworks.operators.columns import quoted
-from pubworks.plans import attention, curation, merge
+from pubworks.plans import curation, merge
 from pubworks.sources.files import Location
 from pubworks.sources.readers import read_clean, read_table
 from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, SCOPUS, Table
@@ -126,12 +126,3 @@ def _commit_update(
     """Update the store's newest version, or `master` while the store is empty."""
     table = VersionedTable(spark, store)
     return table.commit(update(read_clean(spark, table.newest_path() or master, MASTER)))
-
-
-def load_attention_history(spark: SparkSession, metrics: str, store: str) -> DataFrame:
-    """Add exports to the stored `observations`, in any order, and rebuild the `history`."""
-    observations = VersionedTable(spark, f"{store}/observations")
-    earlier = observations.read() if observations.versions() else None
-    loaded = read_table(spark, metrics, ATTENTION, ["exported_at"])
-    observed = observations.commit(attention.observations(loaded, earlier))
-    return VersionedTable(spark, f"{store}/history").commit(attention.metric_history(observed))

@@ -98,14 +98,7 @@ def consolidate(pubmed: DataFrame, scopus: DataFrame, scholar: DataFrame) -> Dat
         for name, rows in zip(SOURCE_COLUMNS, (pubmed, scopus, scholar))
     }
     order = [F.asc_nulls_last(name) for name in ("raw_title", *sources)]
-    cleaned = _leading_combinations(sources).withColumns(
-        {
-            "raw_title": F.col("title"),
-            "title": repair_title(or_empty(F.col("title"))),
-            "author_name": clean_name(or_empty(F.col("author_name"))),
-        }
-    )
-    rows = first_per_key(cleaned, ["title", "author_name"], order)
+    rows = first_per_key(_leading_combinations(sources), ["title", "author_name"], order)
     for name, source in sources.items():
         contributed = F.struct(*SOURCE_COLUMNS[name]).alias(f"from_{name}")
         rows = lookup(rows, source.select(F.col("id").alias(name), contributed), [name])
@@ -121,20 +114,10 @@ def _leading_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
     One row of a combination supplies the author. Of the others it only matters whether they have
     a name, and whether their year is valid, invalid or absent, so the title's first row of each
     such kind (a lead) stands for all of them. That leaves a few combinations per input row.
+    Each has its cleaned title and author, and under each source's name the id of its row there.
     """
     names = list(sources)
-    year = F.col("pub_year").cast("string")
-    rows = union_all(
-        source.select(
-            "title",
-            "author_name",
-            "id",
-            F.lit(priority).alias("priority"),
-            F.col("author_name").isNotNull().alias("named"),
-            F.when(year.isNotNull(), F.coalesce(parse_year(year), F.lit(0))).alias("year"),
-        )
-        for priority, source in enumerate(sources.values())
-    )
+    rows = union_all(_outline(source, priority) for priority, source in enumerate(sources.values()))
     itself = F.struct("id", "priority", "named", "year")
     leads = first_per_key(rows, ["title", "priority", "named", F.col("year") > 0], ["id"])
     by_title = leads.groupBy("title").agg(F.collect_list(itself).alias("leads"))
@@ -149,10 +132,16 @@ def _leading_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
             .otherwise(F.array(F.lit(None)))
         )
 
-    combined = lookup(rows, by_title, ["title"])
+    cleaned = {
+        "raw_title": F.col("title"),
+        "title": repair_title(or_empty(F.col("title"))),
+        "author_name": clean_name(or_empty(F.col("author_name"))),
+    }
+    combined = lookup(rows, by_title, ["title"]).withColumns(cleaned)
     for priority, name in enumerate(names):
         combined = combined.withColumn(name, F.explode(partners(priority)))
     return combined.select(
+        "raw_title",
         "title",
         "author_name",
         F.coalesce(*(f"{name}.year" for name in names)).alias("pub_year"),
@@ -160,6 +149,19 @@ def _leading_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
     ).where("pub_year > 0")
 
 
+def _outline(source: DataFrame, priority: int) -> DataFrame:
+    """What decides a row's part in a combination. `year` is null if absent and 0 if invalid."""
+    year = F.col("pub_year").cast("string")
+    return source.select(
+        "title",
+        "author_name",
+        "id",
+        F.lit(priority).alias("priority"),
+        F.col("author_name").isNotNull().alias("named"),
+        F.when(year.isNotNull(), F.zeroifnull(parse_year(year))).alias("year"),
+    )
+
+
 def _merged_columns() -> dict[str, Column]:
     """Each column from the first source that has a value; the keywords of all of them."""
     offers: dict[str, list[Column]] = {}

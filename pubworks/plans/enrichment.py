@@ -36,7 +36,7 @@ def is_pending(task: str) -> Column:
 
 def subject_id(task: Column) -> Column:
     """The key of `task` asked about a row's title and abstract; `title` sends no abstract."""
-    abstract = F.when(task != TITLE, F.col("abstract"))
+    abstract = F.when(task.isin(KEYWORDS, ANNOTATOR), F.col("abstract"))
     return digest(task, F.col("title"), abstract).alias("subject_id")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pubworks.jobs.master import load_attention_history
+from pubworks.jobs.ingest import load_attention_history
 from pubworks.plans import attention
 from pubworks.queries import sql_parts as sql
 from pubworks.queries.inputs import load, load_clean

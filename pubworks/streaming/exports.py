@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubworks.functions.dates import utc_date
+from pubworks.functions.text import digest
 from pubworks.operators.columns import markers_to_null, stack, union_all
 from pubworks.plans.attention import with_doi_key
 from pubworks.plans.keywords import per_keyword
@@ -74,8 +75,10 @@ class KeywordCounts(StreamJob):
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         week = F.trunc(utc_date(F.col("exported_at")), "week").alias("week_start")
-        uses = per_keyword(arriving, week, "title")
+        title = F.when(F.col("title").isNotNull(), F.unhex(digest(F.col("title")))).alias("title")
+        uses = per_keyword(arriving.select(week, title, "keywords"), "week_start", "title")
         new_titles = drop_copies(uses.dropna(), *self.keys, "title")
+        # A stream allows one aggregation, so rows and first sightings of titles share it.
         return union_all([uses.drop("title"), new_titles]).groupBy(*self.keys).agg(
             F.count_if(F.col("title").isNull()).alias("n_rows"), F.count("title").alias("n_titles")
         )

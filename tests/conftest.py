@@ -14,6 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.defaultJavaOptions": "-Xms1g -Xmn512m -XX:+UseParallelGC",

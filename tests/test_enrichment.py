@@ -8,6 +8,7 @@ from pubworks.jobs import enrichment as jobs
 from pubworks.operators import calls
 from pubworks.operators.calls import Service, run_requests
 from pubworks.operators.columns import MissingColumnsError
+from pubworks.plans.prompts import INSTRUCTIONS, as_chat
 from pubworks.sources.schemas import MASTER, REPLIES
 from tests.building import frame, read_csv, values, write_csv, write_table
 
@@ -67,6 +68,12 @@ def test_a_reply_that_is_no_text_counts_as_a_failure(spark):
     assert values(results, "outcome", "n_attempts", by="request_id") == [("failed", 3)]
 
 
+def test_a_chat_model_gets_the_instruction_of_the_task(spark):
+    service = Service(as_chat(lambda instruction, text: f"{instruction}|{text}"))
+    results = calls.call_service(requests_for(spark, "a"), service)
+    assert results.first().reply == INSTRUCTIONS["title"] + "|a"
+
+
 def test_the_service_gets_only_what_the_log_leaves_open(spark, tmp_path):
     master = write_table(
         tmp_path,

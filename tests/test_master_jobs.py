@@ -171,7 +171,7 @@ def test_history_ignores_the_order_and_repeats_of_loads(spark, tmp_path):
     for day, citations in [(3, 7), (1, 4), (3, 7), (2, 7)]:
         row = {"doi": "10.1/a", "exported_at": NOON.replace(day=day), "citations": citations}
         export = write_table(tmp_path, ATTENTION, row)
-        history = jobs.load_attention_history(spark, export, str(tmp_path / "store"))
+        history = ingest.load_attention_history(spark, export, str(tmp_path / "store"))
     days = history.selectExpr("day(valid_from)", "day(valid_to)", "citations", "citations_gained")
     assert sorted(days.collect()) == [(1, 2, 4, None), (2, None, 7, 3)]
 

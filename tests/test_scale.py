@@ -1,4 +1,6 @@
-"""The plan shapes that the jobs rely on when tables are large and keys are hot."""
+"""What the jobs rely on when tables are large, keys are hot and executors get lost."""
+
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pubworks.operators.joins import absent_from, lookup
 from pubworks.operators.ordering import scan_groups, sum_before
 from pubworks.queries.catalog import QUERIES
 from tests.building import session_settings
+from tests.comparison import assert_same_rows, run_sql
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -70,3 +73,22 @@ def test_scans_are_pruned_and_filtered(spark, tables, capsys):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["author_search_hits"].run(spark, tables("sf0.001")), capsys)
     assert "EqualTo(endpoint,author_search)" in plan and "EqualTo(http_status,200)" in plan
+
+
+@pytest.mark.parametrize("name", ["master_merge", "attention_history", "article_clusters"])
+def test_results_survive_the_loss_of_shuffle_output(spark, odd_tables, many_partitions, name):
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose_output():
+        for _ in range(12):
+            if not finished.wait(0.3):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    loser = threading.Thread(target=lose_output)
+    loser.start()
+    try:
+        found = QUERIES[name].run(spark, odd_tables).toArrow()
+    finally:
+        finished.set()
+        loser.join()
+    assert_same_rows(found, run_sql(QUERIES[name].sql, odd_tables))
