@@ -1,11 +1,11 @@
 """Recognise the same article in two harvests from titles, names, journals and years alone."""
 
-from itertools import product
+from itertools import compress, product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.functions.identifiers import doi_key
@@ -46,9 +46,7 @@ def match_records(
         agrees = F.col(name) == F.col(f"other.{name}")
         features[f"same_{name}"] = F.when(agrees, 1).when(~agrees, -1).otherwise(0)
     label = (F.col("doi") == F.col("other.doi")).cast("double").alias("label")
-    pairs = candidates.withColumns(features).select(
-        "row_id", F.col("other.row_id").alias("match_row_id"), label, *features
-    )
+    pairs = candidates.withColumns(features).select("row_id", "match_row_id", label, *features)
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     scored = cross_predict(
@@ -87,22 +85,36 @@ def _candidates(records: DataFrame, others: DataFrame, min_similarity: float) ->
     thousands of rows on both sides still gives at most eight candidates per record.
     """
 
+    def lookup_keys(title: str) -> Column:
+        choices = product((True, False), repeat=len(_DETAILS))
+        keys = [
+            F.xxhash64(title, F.lit(number), *compress(_DETAILS, choice))
+            for number, choice in enumerate(choices)
+        ]
+        return F.explode(F.array(*keys)).alias("key")
+
+    offers = others.select("row_id", lookup_keys("title")).groupBy("key").agg(
+        F.min("row_id").alias("match_row_id")
+    )
+    nearest = _nearest_titles(records, others, min_similarity)
+    asking = materialize(lookup(records, nearest, ["title"], "inner"))
+    keys = asking.select("row_id", lookup_keys("other_title"))
+    pairs = lookup(keys, offers, ["key"], "inner").drop("key").distinct()
+    offered = others.selectExpr("row_id AS match_row_id", "struct(*) AS other")
+    return lookup(lookup(pairs, asking, ["row_id"]), offered, ["match_row_id"])
+
+
+def _nearest_titles(records: DataFrame, others: DataFrame, min_similarity: float) -> DataFrame:
+    """Each `title` with its nearest `other_title`, and in how many journals and years that ran."""
+
     def word_sets(rows: DataFrame) -> DataFrame:
         titles = rows.select(F.col("title").alias("id")).dropna().distinct()
         return titles.withColumn("tokens", F.split("id", " "))
 
-    choices = [
-        F.array(*(F.col(name) if used else F.lit("") for name, used in zip(_DETAILS, uses)))
-        for uses in product((True, False), repeat=len(_DETAILS))
-    ]
-    details = F.explode(F.array(*map(F.to_json, choices))).alias("details")
-    offers = others.select(F.expr("title AS other_title"), F.struct("*").alias("other"), details)
-    offers = first_per_key(offers, ["other_title", "details"], ["other.row_id"])
-    editions = others.groupBy(F.col("title").alias("other_title")).agg(
+    nearest = nearest_sets(word_sets(records), word_sets(others), 1, min_similarity)
+    editions = others.groupBy(F.col("title").alias("other_id")).agg(
         F.count_distinct(F.struct("journal", "year")).alias("n_editions")
     )
-
-    similar = nearest_sets(word_sets(records), word_sets(others), 1, min_similarity).drop("place")
-    similar = lookup(similar.toDF("title", "other_title", "similarity"), editions, ["other_title"])
-    asking = lookup(records, similar, ["title"], "inner").select("*", details)
-    return lookup(asking, offers, ["other_title", "details"], "inner").drop("details").distinct()
+    return lookup(nearest, editions, ["other_id"]).selectExpr(
+        "id AS title", "other_id AS other_title", "similarity", "n_editions"
+    )

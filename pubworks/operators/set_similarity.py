@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pubworks.operators.columns import union_all
 from pubworks.operators.dedupe import top_per_key
 from pubworks.operators.joins import lookup, present_in
+from pubworks.operators.ordering import with_position
 from pubworks.workspace import materialize
 
 _ROUNDING = 1e-9
@@ -66,24 +67,27 @@ def _distinct_sets(
     members = left.withColumns({"is_left": F.lit(True), "is_right": F.lit(right is None)})
     if right is not None:
         members = members.unionByName(right.selectExpr("*", "false is_left", "true is_right"))
-    set_key = F.unhex(F.sha2(F.to_json(F.sort_array("tokens")), 256))
-    members = materialize(members.withColumn("set_key", set_key))
-
-    uses = (
-        members.select("*", F.explode("tokens").alias("token"))
-        .groupBy("set_key", "token")
-        .agg(F.bool_or("is_left").alias("is_left"), F.bool_or("is_right").alias("is_right"))
+    members = materialize(members.withColumn("tokens", F.sort_array("tokens")))
+    distinct = members.groupBy("tokens").agg(
+        F.bool_or("is_left").alias("is_left"), F.bool_or("is_right").alias("is_right")
     )
-    counted = lookup(uses, uses.groupBy("token").count(), ["token"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    sets = counted.groupBy("set_key", "is_left", "is_right").agg(rarest_first.alias("tokens"))
+    numbered = with_position(distinct, [F.xxhash64("tokens"), "tokens"], "set_key")
+    keyed = lookup(members, numbered.select("tokens", "set_key"), ["tokens"], "inner")
     return (
-        materialize(sets),
-        members.where("is_left").select("set_key", "id"),
-        members.where("is_right").selectExpr("set_key AS other_key", "id AS other_id"),
+        materialize(_rarest_first(numbered)),
+        keyed.where("is_left").select("set_key", "id"),
+        keyed.where("is_right").selectExpr("set_key AS other_key", "id AS other_id"),
     )
 
 
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    uses = sets.withColumn("token", F.explode("tokens"))
+    # Stored, because Spark cannot estimate the size of what is counted after an explode.
+    counted = lookup(uses, materialize(uses.groupBy("token").count()), ["token"])
+    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    return counted.groupBy("set_key", "is_left", "is_right").agg(in_order.alias("tokens"))
+
+
 def _can_reach(overlap: Column, size: Column, other_size: Column, threshold: float) -> Column:
     return overlap >= threshold * (size + other_size - overlap) - _ROUNDING
 
