@@ -13,6 +13,7 @@ from pubworks.operators.columns import union_all
 from pubworks.operators.dedupe import top_per_key
 from pubworks.operators.joins import lookup, present_in
 from pubworks.operators.ordering import with_position
+from pubworks.operators.partitioning import spread
 from pubworks.workspace import materialize
 
 _ROUNDING = 1e-9
@@ -36,17 +37,20 @@ def nearest_sets(
 
     Without `right`, the left sets are compared with each other. The similarities are the best
     possible; which of several equally similar sets is returned is arbitrary but repeatable. Sets
-    of up to `wide_above` tokens are searched through their shared subsets. Pairs with a wider set,
-    whose subsets could be too many, come from a prefix join.
+    are searched through the subsets that they share. One of over `wide_above` tokens could have
+    too many, so what single tokens leave open for it is settled by a prefix join.
     """
     sets, left_ids, right_ids = _distinct_sets(left, right)
     # Among its own kind a set also finds itself, so one more is kept until the end.
     n_kept = limit + (right is None)
+    levels = _subset_levels(sets, n_kept, threshold, wide_above)
+    unsettled = present_in(sets, levels[0].where("is_left"), ["set_key"])
     is_wide = F.size("tokens") > wide_above
     candidates = [
-        *_subset_candidates(sets.where(~is_wide), n_kept, threshold),
-        _prefix_candidates(sets.where(is_wide), sets, threshold),
-        _prefix_candidates(sets.where(~is_wide), sets.where(is_wide), threshold),
+        sets.where("is_left AND is_right").selectExpr("set_key", "set_key AS other_key"),
+        *(level.select("set_key", F.explode("accepted").alias("other_key")) for level in levels),
+        _prefix_candidates(unsettled.where(is_wide), sets, threshold),
+        _prefix_candidates(unsettled.where(~is_wide), sets.where(is_wide), threshold),
     ]
     verified = _verified(union_all(candidates), sets, threshold)
     best = top_per_key(verified, ["set_key"], [F.desc("similarity"), "other_key"], n_kept)
@@ -119,14 +123,17 @@ def _prefix_candidates(left: DataFrame, right: DataFrame, threshold: float) -> D
     return paired.select("set_key", "other_key")
 
 
-def _subset_candidates(sets: DataFrame, limit: int, threshold: float) -> list[DataFrame]:
-    """Candidates that are sure to include a best choice of `limit` neighbours for every left set.
+def _subset_levels(
+    sets: DataFrame, limit: int, threshold: float, wide_above: int
+) -> list[DataFrame]:
+    """The holders of shared subsets of one token, of two, and so on, with the offers they accept.
 
     Of the right sets that hold a subset, the smallest are the most similar to a left set that
     shares just that subset with them. So a crowded subset offers its `limit` smallest holders, and
     is then extended by one token to find those that share more. Any other offers all its holders.
+    Between them, the offers are sure to include a best choice of neighbours.
     """
-    found = [sets.where("is_left AND is_right").selectExpr("set_key", "set_key AS other_key")]
+    levels = []
     crowded = sets.withColumns(
         {
             "size": F.size("tokens"),
@@ -135,19 +142,19 @@ def _subset_candidates(sets: DataFrame, limit: int, threshold: float) -> list[Da
         }
     )
     for depth in itertools.count(1):
-        extended = crowded.select("*", F.posexplode("rest")).selectExpr(
+        extended = spread(crowded).select("*", F.posexplode("rest")).selectExpr(
             *("set_key", "is_left", "is_right", "size"),
             "slice(rest, pos + 2, size) AS rest",
             "xxhash64(subset, col) AS subset",
         )
         holders = extended.where(depth + F.size("rest") >= threshold * F.col("size") - _ROUNDING)
-        weighed = materialize(_weigh_offers(holders, depth, limit, threshold))
-        found.append(weighed.select("set_key", F.explode("accepted").alias("other_key")))
-        searching = weighed.where("is_crowded AND is_left")
+        levels.append(materialize(_weigh_offers(holders, depth, limit, threshold)))
+        narrow = levels[-1].where(F.col("is_crowded") & (F.col("size") <= wide_above))
+        searching = narrow.where("is_left")
         if searching.isEmpty():
             break
-        crowded = present_in(weighed.where("is_crowded"), searching, ["subset"])
-    return found
+        crowded = present_in(narrow, searching, ["subset"])
+    return levels
 
 
 def _weigh_offers(holders: DataFrame, depth: int, limit: int, threshold: float) -> DataFrame:

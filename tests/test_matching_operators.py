@@ -91,6 +91,13 @@ def test_nearest_sets_are_the_best_possible(spark, among_themselves, wide_above)
         assert [row.similarity for row in found if row.id == own] == best
 
 
+def test_near_copies_are_not_compared_with_each_other(spark):
+    core = ", ".join(f"'k{n}'" for n in range(20))
+    sets = spark.range(10_000).selectExpr("id", f"array({core}, string(id)) AS tokens")
+    nearest = nearest_sets(sets, None, 2, 0.25).groupBy("similarity").count()
+    assert nearest.collect() == [(20 / 22, 20_000)]
+
+
 @pytest.mark.parametrize("chunk_edges", [1, 1000])
 def test_components_of_a_long_chain_a_hub_and_islands(spark, chunk_edges):
     chance = random.Random(6)
