@@ -15,7 +15,7 @@ from pubworks.plans.keyphrases import fill_keywords_from_text
 from pubworks.plans.keywords import keyword_table
 from pubworks.plans.merge import fold_subtitles
 from pubworks.sources.readers import read_clean, read_table
-from pubworks.sources.schemas import EXPORT, MASTER, REPLIES
+from pubworks.sources.schemas import INGESTED_EXPORT, MASTER, REPLIES
 from pubworks.sources.writers import Output
 from pubworks.workspace import materialize
 
@@ -83,8 +83,8 @@ def annotate_export(
     replies: str | None = None,
     service: Service | None = None,
 ) -> DataFrame:
-    """Give export rows without keywords the annotator's subject headings. Writes `export`."""
-    rows = fold_subtitles(read_clean(spark, export, EXPORT))
+    """Give an ingested export's blank rows the annotator's subject headings. Writes `export`."""
+    rows = fold_subtitles(read_clean(spark, export, INGESTED_EXPORT))
     answers = Answers(spark, output, replies, service).to(ANNOTATOR, rows)
     filled = enrichment.fill_keywords_from_annotator(rows, answers)
     return Output(spark, output, [export, replies]).table("export", filled)
@@ -106,8 +106,8 @@ def reshape_keywords(
 
 
 def estimate_tagging_cost(spark: SparkSession, export: str, output: str) -> DataFrame:
-    """Estimate what the language model would charge for tagging an export. Writes `cost`."""
-    estimate = estimate_cost(fold_subtitles(read_clean(spark, export, EXPORT)))
+    """Estimate the language model's charge for tagging an ingested export. Writes `cost`."""
+    estimate = estimate_cost(fold_subtitles(read_clean(spark, export, INGESTED_EXPORT)))
     return Output(spark, output, [export]).publish("cost", estimate)
 
 

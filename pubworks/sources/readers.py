@@ -1,6 +1,7 @@
 """Read Parquet tables, CSV exports and text files into their declared shape."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pubworks.sources.schemas import Table
 # RFC 4180: quotes inside a value are doubled, and no other character escapes anything.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# Marks the CSV folders that this library wrote, which are UTF-8 whatever the table's vendor uses.
+UTF8_MARKER = "_UTF8"
+
 _TEXT_FORMATS = {"csv": ("csv", "CSV", "csv.gz"), "text": ("txt", "TXT", "txt.gz")}
 
 
@@ -35,6 +39,8 @@ def read_table(
     """
     file_format = _format_of(spark, path)
     if file_format == "csv":
+        if Location(spark, f"{path}/{UTF8_MARKER}").exists():
+            table = replace(table, encoding="utf-8")
         charset = "ISO-8859-1" if table.encoding == "cp1252" else table.encoding
         rows = spark.read.csv(
             path, multiLine=True, enforceSchema=False, encoding=charset, **CSV_DIALECT

@@ -1,7 +1,7 @@
 """What each input holds: column types, required columns and the headers of vendor files."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -95,6 +95,7 @@ EXPORT = Table(
     headers=PUBLICATION_HEADERS,
     encoding="cp1252",
 )
+INGESTED_EXPORT = replace(EXPORT, encoding="utf-8")
 MASTER = Table(
     "pub_master",
     _types(

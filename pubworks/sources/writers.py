@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubworks.operators.dedupe import Columns
 from pubworks.sources.files import Location
-from pubworks.sources.readers import CSV_DIALECT
+from pubworks.sources.readers import CSV_DIALECT, UTF8_MARKER
 from pubworks.sources.schemas import MASTER
 
 CSV_WRITE_OPTIONS = {
@@ -47,6 +47,7 @@ class Output:
             headers = {column: header for header, column in MASTER.headers.items()}
             rows = rows.withColumnsRenamed(headers)
         rows.write.options(**CSV_WRITE_OPTIONS).csv(path, mode="overwrite")
+        Location(self.spark, f"{path}/{UTF8_MARKER}").write_text("")
         return path
 
     def publish(self, name: str, rows: DataFrame, order: Columns = ()) -> DataFrame:

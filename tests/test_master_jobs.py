@@ -12,6 +12,7 @@ from pubworks.operators.columns import MissingColumnsError
 from pubworks.plans.merge import MergeRules, merge_master
 from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, REPLIES, SCOPUS
 from pubworks.sources.stores import Snapshots
+from pubworks.streaming.exports import AttentionUpsert
 from tests.building import NOON, read_csv, rows_of, values, write_csv, write_table
 from tests.comparison import assert_same_rows
 
@@ -61,6 +62,21 @@ def test_a_first_load_from_vendor_files_feeds_the_next_merge(spark, tmp_path, ve
     ]
 
 
+def test_an_ingested_export_can_be_merged_from_its_csv(spark, tmp_path, vendor_files):
+    ingest.ingest_export(spark, vendor_files["export"], str(tmp_path / "in"))
+    merged = jobs.merge_master(spark, str(tmp_path), export=str(tmp_path / "in" / "export.csv"))
+    assert values(merged.rows, "title") == ["Café: a review", "Café: a review", "Sleep"]
+
+
+def test_attention_exports_need_their_ten_columns_and_lose_all_others(spark, tmp_path):
+    lines = [[*ATTENTION.headers, "Badge"], ["T", *[""] * 4, "1", "2", "-1", "4", "0.5", "gold"]]
+    rows = ingest.ingest_attention(spark, write_csv(tmp_path / "a.csv", lines), str(tmp_path))
+    assert rows.collect() == [(0, None, "T", None, None, None, None, 1, 2, -1, 4, 0.5)]
+    partial = write_csv(tmp_path / "b.csv", [line[1:] for line in lines])
+    with pytest.raises(MissingColumnsError, match="title"):
+        ingest.ingest_attention(spark, partial, str(tmp_path))
+
+
 def test_merge_rules_can_refresh_metrics_and_keep_coauthors_apart(spark):
     shared = {"title": "T", "citations": 5, "abstract": "old"}
     master = rows_of(spark, MASTER, shared | {"author_name": "Ann"}, shared | {"author_name": "Bo"})
@@ -200,6 +216,17 @@ def test_the_command_line_runs_a_merge(spark, tmp_path, vendor_files, caplog):
     assert "Merged on the keys title" in caplog.text and "Wrote 2 articles" in caplog.text
 
 
+def test_the_command_line_runs_queries_and_streams(spark, tmp_path, odd_tables):
+    output = ["--output", str(tmp_path)]
+    main(["query", "--name", "cost_estimate", "--data-dir", odd_tables, *output], spark)
+    main(["estimate-cost", "--export", EXPORT.path(odd_tables), *output], spark)
+    assert read_csv(tmp_path / "cost_estimate.csv") == read_csv(tmp_path / "cost.csv") != []
+
+    source, store = ATTENTION.path(odd_tables), str(tmp_path / "store")
+    main(["stream-attention", "--source", source, "--store", store], spark)
+    assert not AttentionUpsert(spark, source, store).result().isEmpty()
+
+
 def test_every_command_explains_itself(capsys):
     parser = build_parser()
     for name in COMMANDS:
