@@ -77,5 +77,15 @@ def tiled_join(
     n_tiles = F.ceil(F.col(size) / tile_rows)
     right = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), n_tiles)).drop(size)
     left = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    spread = left.repartition(task_count(left.sparkSession), key, "_tile")
-    return spread.join(right, [key, "_tile"]).drop("_tile")
+    # Both sides are spread, since Spark may broadcast either and keep the other's partitions.
+    n_tasks, tile = task_count(left.sparkSession), [key, "_tile"]
+    joined = left.repartition(n_tasks, *tile).join(right.repartition(n_tasks, *tile), tile)
+    return joined.drop("_tile")
+
+
+def fan_out(items: DataFrame, receivers: DataFrame, key: str) -> DataFrame:
+    """Give every receiver all the items of its key; a `tiled_join` that counts the keys itself."""
+    receivers = receivers.dropna(subset=key)
+    shared = receivers.groupBy(key).agg(F.count("*").alias("_size")).where("_size > 1")
+    left, right = (lookup(side, shared, [key]).fillna({"_size": 1}) for side in (items, receivers))
+    return tiled_join(left, right, key, "_size").drop("_size")

@@ -9,7 +9,7 @@ from pubworks.functions.names import capitalize_words, citation_name, full_name,
 from pubworks.functions.titles import fix_punctuation, strip_leading_symbols
 from pubworks.operators.columns import stack
 from pubworks.operators.dedupe import first_per_key
-from pubworks.operators.joins import lookup, present_in
+from pubworks.operators.joins import fan_out, lookup, present_in
 from pubworks.operators.ordering import scan_groups, sum_before
 from pubworks.sources import responses as api
 
@@ -79,7 +79,8 @@ def scholar_publications(roster: DataFrame, responses: DataFrame, as_of_year: in
 
     authors = lookup(prepare_roster(roster), ids, ["search_name"], "inner")
     by_author = recent.withColumnRenamed("request_key", "scholar_id")
-    return lookup(authors, by_author, ["scholar_id"], "inner").select(
+    people = authors.select("row_id", "listed_name", "scholar_id")
+    return fan_out(by_author, people, "scholar_id").select(
         "row_id",
         "paper_no",
         F.col("listed_name").alias("author_name"),
@@ -93,7 +94,7 @@ def orcid_publications(roster: DataFrame, responses: DataFrame) -> DataFrame:
     owners = people.groupBy("orcid").agg(F.min_by("full_name", "row_id").alias("author"))
     works = api.orcid_works(api.latest_bodies(responses, api.ORCID_WORKS))
     named = lookup(works.withColumnRenamed("request_key", "orcid"), owners, ["orcid"], "inner")
-    return people.select("row_id", "orcid").join(named, "orcid").select(
+    return fan_out(named, people.select("row_id", "orcid"), "orcid").select(
         "row_id", "group_no", "summary_no", "title", "author", "journal_title", "pub_year"
     )
 
@@ -104,9 +105,13 @@ def scopus_publications(roster: DataFrame, responses: DataFrame) -> DataFrame:
     entries = first_per_key(entries, ["request_key", "title"], ["entry_no"])
     details = api.scopus_abstracts(api.latest_bodies(responses, api.SCOPUS_ABSTRACT))
 
-    by_author = entries.withColumnRenamed("request_key", "scopus_id")
-    rows = lookup(prepare_roster(roster), by_author, ["scopus_id"], "inner")
-    rows = lookup(rows, details.withColumnRenamed("request_key", "record_id"), ["record_id"])
+    described = lookup(
+        entries.withColumnRenamed("request_key", "scopus_id"),
+        details.withColumnRenamed("request_key", "record_id"),
+        ["record_id"],
+    )
+    people = prepare_roster(roster).select("row_id", "display_name", "orcid", "scopus_id")
+    rows = fan_out(described, people, "scopus_id")
     unidentified = F.when(F.col("record_id").isNull(), api.NOT_AVAILABLE)
     return rows.select(
         "row_id",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pubworks.operators.dedupe import first_per_key
-from pubworks.operators.joins import absent_from, lookup
+from pubworks.operators.joins import absent_from, fan_out, lookup
 from pubworks.operators.ordering import scan_groups, sum_before
 from pubworks.queries.catalog import QUERIES
 from tests.building import session_settings
@@ -42,6 +42,13 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, capsys, hot_
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_the_output_of_a_shared_key_is_spread_over_the_tasks(spark, hot_rows):
+    items = spark.range(0, 50, 1, 1).selectExpr("id AS item", "'hot' AS key")
+    given = fan_out(items, hot_rows.coalesce(1), "key")
+    sizes = [row["count"] for row in given.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50 * 20_000 and max(sizes) < sum(sizes) / 4
+
+
 def test_first_rows_are_picked_before_the_shuffle(capsys, hot_rows):
     before_shuffle = plan_of(first_per_key(hot_rows, ["key"]), capsys).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle
