@@ -99,6 +99,8 @@ def consolidate(pubmed: DataFrame, scopus: DataFrame, scholar: DataFrame) -> Dat
     }
     order = [F.asc_nulls_last(name) for name in ("raw_title", *sources)]
     rows = first_per_key(_leading_combinations(sources), ["title", "author_name"], order)
+    # Author ids come from Scopus alone, so the other rows need not fetch their long texts.
+    rows = rows.where("scopus IS NOT NULL")
     for name, source in sources.items():
         contributed = F.struct(*SOURCE_COLUMNS[name]).alias(f"from_{name}")
         rows = lookup(rows, source.select(F.col("id").alias(name), contributed), [name])
