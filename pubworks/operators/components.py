@@ -1,4 +1,4 @@
-"""Connected components of a graph with text nodes, in few passes however long its chains."""
+"""Connected components of a graph, in few passes however long its chains."""
 
 from collections.abc import Iterator
 
@@ -38,6 +38,16 @@ def component_roots(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame
         edges = _small_star(_large_star(edges))
 
 
+def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Within one task: each numbered node's smallest relative, once the 2-row `ends` are joined."""
+    roots = roots.copy()
+    while (ends := roots[ends][:, roots[ends[0]] != roots[ends[1]]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    return roots
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
@@ -68,13 +78,8 @@ def _contract_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
     def contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         named = pa.concat_arrays([batch[end] for end in ("high", "low") for batch in chunk])
         nodes = named.unique().sort()
-        ends, roots = pc.index_in(named, nodes).to_numpy().reshape(2, -1), np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(roots, roots[roots]):
-                roots = roots[roots]
-            ends = roots[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        ends = pc.index_in(named, nodes).to_numpy().reshape(2, -1)
+        roots = merge_roots(np.arange(len(nodes)), ends)
         leaves = np.flatnonzero(roots != np.arange(len(nodes)))
         return pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(roots[leaves])})
 
@@ -89,4 +94,4 @@ def _contract_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
         if chunk:
             yield contract(chunk)
 
-    return edges.mapInArrow(contract_batches, "high string, low string")
+    return edges.mapInArrow(contract_batches, edges.schema.toNullable())
