@@ -48,7 +48,8 @@ WEAK = (
     Detector("random", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", _looks_random, tuple("0123456789")),
     Detector(
         "endpoint",
-        r"(?i)(?<![a-z])(?:(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|s3)://"
+        r"(?i)(?<![a-z])"
+        r"(?:(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|s3)://"
         rf"|https?://api[.-]|(?:host(?:name)?|server|endpoint){_ASSIGNS})"
         r"""[^\s"';,<>]{3,}""",
         needs=_SIGNS,

@@ -1,6 +1,6 @@
 """Work beside a caller's columns without touching them, and join results back to the texts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 ROW = "_row"
@@ -43,3 +43,11 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFr
     """
     n_bytes = table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
     return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table
+
+
+def by_task(rows: DataFrame, task: str, n_tasks: int, *keys: str) -> GroupedData:
+    """Group by the integer column `task`, then by `keys`, giving each number a task of its own.
+
+    Hashing so few large groups would leave some tasks with several and others with none.
+    """
+    return rows.repartitionById(n_tasks, task).groupBy(task, *keys)

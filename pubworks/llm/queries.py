@@ -8,12 +8,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubworks.llm import credentials, personal_data, quality
+from pubworks.llm import credentials, neighbours, personal_data, quality
+from pubworks.llm.frames import text_or_empty
 from pubworks.llm.mixing import Recipe, cyclic_weights, plan_mixture
+from pubworks.llm.near_duplicates import link_near_duplicates
+from pubworks.llm.packing import cut_pieces, place_pieces
+from pubworks.llm.repeats import remove_repeats
 from pubworks.llm.spans import Detector, count_kind, listing
+from pubworks.llm.token_counts import count_tokens
+from pubworks.llm.tokenizer import Tokenizer
+from pubworks.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
 MIXTURE = Recipe(cyclic_weights([3, 1, 2]), budget=1.5, max_copies=2)
 CONTEXT_LENGTH = 4096
+END_OF_DOCUMENT = 1
+
+# Files in the folder that `TOKENIZER_DIR` names.
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+N_NEIGHBOURS = 5
+QUERY_ID_STEP = 50
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -35,6 +57,20 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *digest)
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than the context."""
+    counted = count_tokens(load(spark, data_dir, "documents"), Tokenizer.load(COUNTING_TOKENIZER))
+    n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
+    over_limit = (F.col("n_tokens") > CONTEXT_LENGTH).alias("over_limit")
+    return counted.select("doc_id", n_bytes, "n_tokens", over_limit)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by the learned models."""
+    judged = judge_urls(load(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data of each document, and the terms that disclose it."""
     found = personal_data.find_personal_data(load(spark, data_dir, "documents"))
@@ -43,6 +79,41 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *digest)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents are similar to it."""
+    return link_near_duplicates(load(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is divisible by fifty."""
+    embeddings = load(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries, N_NEIGHBOURS)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_layout(load(spark, data_dir, "documents"))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Pack any documents like `sequence_packing`, with a checksum in place of each piece's ids."""
+    pieces = cut_pieces(docs, Tokenizer.load(PACKING_TOKENIZER), CONTEXT_LENGTH, END_OF_DOCUMENT)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_LENGTH)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier ones hold too, and a hash of the rest."""
+    cut = remove_repeats(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, the rules that it fails, and whether it is kept."""
     judged = quality.judge_quality(load(spark, data_dir, "documents"))
