@@ -6,7 +6,6 @@ pre-tokens that recur all over a corpus, so that each worker encodes most of the
 
 import os
 import re
-import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,14 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from pubworks.llm.batches import excerpts, flat_bytes, number_distinct
+from pubworks.llm.batches import binary_column, excerpts, flat_bytes, number_distinct
 
-# A worker's cache has two generations of this many pre-tokens, about 130 MB in all.
-CACHE_ENTRIES = 450_000
-_LONGEST_CACHED = 48
+# A worker's cache of this many pre-tokens takes about 70 MB.
+CACHE_ENTRIES = 1_500_000
+_LONGEST_CACHED = 32
 
 _SAMPLE_TEXTS = (
     "It's a  test, isn't it ?\nYes:\n\n  3.14 \n (x)\ty \r\nz ",
@@ -116,28 +116,37 @@ class Tokenizer:
     def encode(self, pre_tokens: pa.Array) -> pa.Array:
         """Each pre-token's ids as little-endian unsigned 32-bit numbers, through the cache."""
         numbers, distinct = number_distinct(pre_tokens)
-        packed = _worker_cache(self).encode(distinct.to_numpy(zero_copy_only=False).tolist())
-        return pa.array(packed, pa.large_binary()).take(numbers)
+        return _worker_cache(self).encode(distinct).take(numbers)
 
 
 class _Cache:
-    """Remembers recent pre-tokens. One that goes unused for a whole generation is forgotten."""
+    """The ids of the most recently used pre-tokens, as Arrow columns with the newest first."""
 
     def __init__(self, encode: Encode):
         self._encode = encode
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-
-    def encode(self, pre_tokens: list[bytes]) -> list[bytes]:
-        if len(self._recent) > CACHE_ENTRIES:
-            self._recent, self._older = {}, self._recent
-        known = list(map(self._recent.get, pre_tokens))
-        fetched = {key: self._older.get(key) for key, ids in zip(pre_tokens, known) if ids is None}
-        unseen = [key for key, ids in fetched.items() if ids is None]
-        for key, ids in zip(unseen, self._encode([key.decode(errors="replace") for key in unseen])):
-            fetched[key] = struct.pack(f"<{len(ids)}I", *ids)
-        self._recent.update(item for item in fetched.items() if len(item[0]) <= _LONGEST_CACHED)
-        return [fetched[key] if ids is None else ids for key, ids in zip(pre_tokens, known)]
+        self._keys, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
+
+    def encode(self, distinct: pa.Array) -> pa.Array:
+        asked_as = pc.index_in(self._keys, distinct).fill_null(-1).to_numpy()
+        hits, places = np.flatnonzero(asked_as >= 0), np.full(len(distinct), -1)
+        places[asked_as[hits]] = hits
+        misses = np.flatnonzero(places < 0)
+        places[misses] = len(self._keys) + np.arange(len(misses))
+        ids = pa.concat_arrays([self._ids, self._encode_afresh(distinct.take(misses))]).take(places)
+
+        is_short = pc.less_equal(pc.binary_length(distinct), _LONGEST_CACHED)
+        is_unused = pa.array(asked_as < 0)
+        self._keys, self._ids = (
+            pa.concat_arrays([used.filter(is_short), older.filter(is_unused)])[:CACHE_ENTRIES]
+            for used, older in ((distinct, self._keys), (ids, self._ids))
+        )
+        return ids
+
+    def _encode_afresh(self, pre_tokens: pa.Array) -> pa.Array:
+        texts = [raw.decode(errors="replace") for raw in pre_tokens.to_numpy(zero_copy_only=False)]
+        lists = pa.array(self._encode(texts), pa.large_list(pa.uint32()))
+        packed = binary_column(lists.values.to_numpy().astype("<u4"), 4 * lists.offsets.to_numpy())
+        return packed.cast(pa.large_binary())
 
 
 @lru_cache(maxsize=1)
