@@ -62,7 +62,7 @@ class Similarity:
     band_hashes: int = 5
     tolerance: float = 1e-6
     tile_texts: int = 1024
-    tile_bytes: int = 4 << 20
+    tile_bytes: int = 2 << 20
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:

@@ -19,7 +19,7 @@ from pubworks.llm.frames import ROW, by_task, text_or_empty, unwrap, wrap
 from pubworks.llm.tokenizer import Tokenizer
 from pubworks.workspace import materialize
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:

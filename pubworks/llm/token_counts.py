@@ -22,7 +22,7 @@ from pubworks.workspace import materialize
 
 _LONGEST_KEY = 15
 _SLOTS_PER_ENTRY = 4
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 _SUMMARIES_PER_MERGE = 64
 _SUMMARY = "pre_token binary, n long"
 

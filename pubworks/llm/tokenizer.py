@@ -21,9 +21,10 @@ import tokenizers
 
 from pubworks.llm.batches import binary_column, excerpts, flat_bytes, number_distinct
 
-# A worker's cache of this many pre-tokens takes about 70 MB.
+# A worker's cache of this many pre-tokens takes about 60 MB.
 CACHE_ENTRIES = 1_500_000
 _LONGEST_CACHED = 32
+_MOST_CHUNKS = 1024
 
 _SAMPLE_TEXTS = (
     "It's a  test, isn't it ?\nYes:\n\n  3.14 \n (x)\ty \r\nz ",
@@ -120,33 +121,31 @@ class Tokenizer:
 
 
 class _Cache:
-    """The ids of the most recently used pre-tokens, as Arrow columns with the newest first."""
+    """The ids of the pre-tokens that were encoded last, one Arrow chunk for each call."""
 
     def __init__(self, encode: Encode):
         self._encode = encode
-        self._keys, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
+        self._entries = pa.schema({"key": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, distinct: pa.Array) -> pa.Array:
-        asked_as = pc.index_in(self._keys, distinct).fill_null(-1).to_numpy()
-        hits, places = np.flatnonzero(asked_as >= 0), np.full(len(distinct), -1)
-        places[asked_as[hits]] = hits
-        misses = np.flatnonzero(places < 0)
-        places[misses] = len(self._keys) + np.arange(len(misses))
-        ids = pa.concat_arrays([self._ids, self._encode_afresh(distinct.take(misses))]).take(places)
-
-        is_short = pc.less_equal(pc.binary_length(distinct), _LONGEST_CACHED)
-        is_unused = pa.array(asked_as < 0)
-        self._keys, self._ids = (
-            pa.concat_arrays([used.filter(is_short), older.filter(is_unused)])[:CACHE_ENTRIES]
-            for used, older in ((distinct, self._keys), (ids, self._ids))
-        )
-        return ids
+        asked_as = pc.index_in(self._entries["key"], distinct)
+        known = self._entries["ids"].filter(asked_as.is_valid())
+        hits = asked_as.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(distinct)), hits)
+        keys = distinct.take(misses)
+        fresh = self._encode_afresh(keys)
+
+        is_short = pc.less_equal(pc.binary_length(keys), _LONGEST_CACHED)
+        added = pa.table({"key": keys, "ids": fresh}).filter(is_short)
+        self._entries = pa.concat_tables([added, self._entries])[:CACHE_ENTRIES]
+        if self._entries["key"].num_chunks > _MOST_CHUNKS:
+            self._entries = self._entries.combine_chunks()
+        return pa.concat_arrays([*known.chunks, fresh]).take(np.argsort(np.r_[hits, misses]))
 
     def _encode_afresh(self, pre_tokens: pa.Array) -> pa.Array:
         texts = [raw.decode(errors="replace") for raw in pre_tokens.to_numpy(zero_copy_only=False)]
         lists = pa.array(self._encode(texts), pa.large_list(pa.uint32()))
-        packed = binary_column(lists.values.to_numpy().astype("<u4"), 4 * lists.offsets.to_numpy())
-        return packed.cast(pa.large_binary())
+        return binary_column(lists.values.to_numpy().astype("<u4"), 4 * lists.offsets.to_numpy())
 
 
 @lru_cache(maxsize=1)
