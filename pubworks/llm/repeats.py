@@ -16,6 +16,7 @@ bucket of anchors have to tell each other travels as one row of arrays, a parcel
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +49,8 @@ _PARCEL = "block int, bucket int"
 _COUNTS = f"{_PARCEL}, anchor array<int>, n array<int>"
 _SHARED = f"{_PARCEL}, anchor array<int>, is_crowded array<boolean>"
 _SEGMENTS = (
-    f"{_PARCEL}, anchor array<int>, doc_id array<long>, start array<int>, text array<binary>"
+    f"{_PARCEL}, anchor array<int>, doc_id array<long>, start array<int>, n_windows array<int>, "
+    "text binary"
 )
 _REPEATS = f"{_PARCEL}, start array<int>, n_windows array<int>"
 _RESULT = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -170,18 +172,19 @@ class _Steps:
         routes = self._fingerprints(block, windows, self.min_length) >> 32
 
         starts = np.r_[starts, windows]
-        return _parcels(
+        sent = _parcels(
             block.number,
             np.r_[buckets, routes],
             anchor=_ints(np.r_[anchors, anchors[parents]]),
             doc_id=block.doc_ids_at(starts),
             start=_ints(starts),
-            text=self._texts(block, starts, np.r_[n_windows, np.ones_like(windows)]),
+            n_windows=_ints(np.r_[n_windows, np.ones_like(windows)]),
         )
+        return sent.append_column("text", self._packed_texts(block, sent))
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """Tell each block which runs of its windows in this bucket an earlier document holds."""
-        numbers, texts = number_distinct(_contents(parcels, "text"))
+        numbers, texts = number_distinct(self._unpacked_texts(parcels))
         doc_ids = _contents(parcels, "doc_id").to_numpy()
         first_ids, anchors = np.full(len(texts), _NO_DOCUMENT), np.empty(len(texts), np.int32)
         np.minimum.at(first_ids, numbers, doc_ids)
@@ -271,6 +274,20 @@ class _Steps:
             texts[offsets[part.start] : offsets[part.stop]] = padded[starts[part]][inside]
         return binary_column(texts, offsets)
 
+    def _packed_texts(self, block: _Block, parcels: pa.Table) -> pa.Array:
+        """Each parcel's segments as a Zstandard frame, half of what a shuffle's codec leaves."""
+        starts, n_windows = (_contents(parcels, name).to_numpy() for name in ("start", "n_windows"))
+        data, offsets = flat_bytes(self._texts(block, starts, n_windows))
+        borders = offsets[parcels["start"].combine_chunks().offsets]
+        frames = [pa.compress(data[a:b], "zstd", asbytes=True) for a, b in pairwise(borders)]
+        return pa.array(frames, pa.binary())
+
+    def _unpacked_texts(self, parcels: pa.Table) -> pa.Array:
+        frames = pa.BufferReader(pa.py_buffer(flat_bytes(parcels["text"])[0]))
+        data = np.frombuffer(pa.CompressedInputStream(frames, "zstd").read(), np.uint8)
+        lengths = _contents(parcels, "n_windows").to_numpy() + self.min_length - 1
+        return binary_column(data, offsets_of(lengths))
+
     def _is_in_first_document(
         self, block: _Block, starts: np.ndarray, n_windows: np.ndarray
     ) -> np.ndarray:
@@ -345,5 +362,5 @@ def _contents(parcels: pa.Table, name: str) -> pa.Array:
 
 def _senders(parcels: pa.Table, name: str) -> np.ndarray:
     """The parcels' `block` or `bucket`, once for each of their items."""
-    n_items = pc.list_value_length(parcels.columns[-1]).to_numpy()
+    n_items = pc.list_value_length(parcels.columns[2]).to_numpy()
     return np.repeat(parcels[name].to_numpy().astype(np.int64), n_items)

@@ -45,7 +45,8 @@ def test_hosts_paths_and_the_longest_rule(spark, tmp_path):
         "": ("", "", None),
         None: ("", "", None),
     }
-    found = url_verdicts(spark, stored(tmp_path, pages=pages(spark, cases))).orderBy("page_id").collect()
+    folder = stored(tmp_path, pages=pages(spark, cases))
+    found = url_verdicts(spark, folder).orderBy("page_id").collect()
     assert [(row.host, row.path, row.rule) for row in found] == list(cases.values())
     ruled = {rule.host + rule.path: rule.verdict for rule in URL_RULES}
     assert all(row.verdict in ((ruled[row.rule],) if row.rule else (ALLOW, BLOCK)) for row in found)
