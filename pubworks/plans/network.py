@@ -2,6 +2,9 @@
 
 The authors of one DOI form a team. The network is kept as one row per team member, which grows
 in step with the master, and measures pass through teams instead of through all pairs in a team.
+
+Where a measure needs each author's distinct co-authors, only small teams are expanded into pairs.
+Larger ones are crowds. Authors who are in just the same crowds form a circle, and count as one.
 """
 
 from functools import cached_property
@@ -11,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pubworks.functions.identifiers import doi_key
 from pubworks.operators.components import with_component
-from pubworks.operators.dedupe import first_per_key
-from pubworks.operators.joins import lookup, tiled_join
+from pubworks.operators.dedupe import first_per_key, top_per_key
+from pubworks.operators.joins import fan_out, lookup, tiled_join
 from pubworks.plans.curation import FLOOR_YEAR, visible
 from pubworks.sources.stores import NumberedParts
 from pubworks.workspace import materialize, new_folder
@@ -22,9 +25,10 @@ _ITERATIONS_PER_TABLE = 5
 
 
 class Network:
-    """The network of a master's visible rows."""
+    """The network of a master's visible rows. A team of over `crowd_above` members is a crowd."""
 
-    def __init__(self, master: DataFrame):
+    def __init__(self, master: DataFrame, crowd_above: int = 50):
+        self._is_crowd = F.col("size") > crowd_above
         team = doi_key(F.col("doi")).alias("team")
         self._rows = visible(master).select("author_name", team, "pub_year")
 
@@ -63,23 +67,12 @@ class Network:
         )
 
     def coauthor_counts(self) -> DataFrame:
-        """`n_coauthors` of each author who has any.
-
-        An author's largest team (the home) is counted by its size. Only the people whom other
-        teams add to it are listed, and they are worked out once per home and team.
-        """
-        homes = self._largest_teams().toDF("author_name", "home", "home_size")
-        away = lookup(self.members, homes, ["author_name"]).where("team <> home")
-        others = self.members.withColumnRenamed("author_name", "other")
-        met = tiled_join(away.select("home", "team", "size").distinct(), others, "team", "size")
-        at_home = others.select("other", F.col("team").alias("home"))
-        added = lookup(met, at_home, ["home", "other"], "left_anti")
-        n_added = away.join(added, ["home", "team"]).groupBy("author_name").agg(
-            F.count_distinct("other").alias("n_added")
-        )
-        return lookup(homes, n_added, ["author_name"]).selectExpr(
-            "author_name", "home_size - 1 + coalesce(n_added, 0) AS n_coauthors"
-        )
+        """`n_coauthors` of each author who has any."""
+        reach = self._overlaps.groupBy("circle").agg(F.sum("n_others").alias("n"))
+        in_crowds = lookup(self._circles, reach, ["circle"]).select("author_name", "n")
+        elsewhere = self._close_ties.where("n_crowds = 0").select("author_name", F.lit(1))
+        counted = in_crowds.union(elsewhere).groupBy("author_name")
+        return counted.agg(F.sum("n").alias("n_coauthors"))
 
     def components(self) -> DataFrame:
         """Each author's island of the network, its size, and the author's number of co-authors."""
@@ -145,58 +138,82 @@ class Network:
         found = lookup(self.authors, levels.read(levels.numbers()), ["author_name"])
         return found.select("author_name", "n_steps", "mentor")
 
-    def communities(self, n_iterations: int = 10, crowd_above: int = 200) -> DataFrame:
+    def communities(self, n_iterations: int = 10) -> DataFrame:
         """Working groups, by label propagation in which all authors change labels at once.
 
         A co-author votes with the number of shared articles, and an author for their own label
-        with the weight of their strongest tie. Ties go to the smallest label. If an author's
-        largest team has over `crowd_above` members, it votes through one tally of its labels.
+        with the weight of their strongest tie. Ties go to the smallest label. Crowds vote through
+        one tally of labels per circle.
         """
-        crowds = self._largest_teams().where(F.col("size") > crowd_above).drop("size")
-        crowds = materialize(crowds)
-        voters = materialize(self._single_voters(crowds))
-        has_crowds = not crowds.isEmpty()
+        voters = materialize(self._single_voters())
+        has_crowds = not self._circles.isEmpty()
 
         labels = self.members.selectExpr("author_name", "author_name AS label").distinct()
         for iteration in range(1, n_iterations + 1):
             cast = lookup(voters, labels.toDF("voter", "label"), ["voter"])
-            votes = cast.groupBy("author_name", "label").agg(F.sum("weight").alias("votes"))
+            ballots = cast.groupBy("author_name", "circle", "label")
+            votes = ballots.agg(F.sum("weight").alias("votes"))
             if has_crowds:
-                votes = self._add_crowd_votes(votes, labels, crowds)
-            labels = first_per_key(votes, ["author_name"], [F.desc("votes"), "label"]).drop("votes")
+                votes = self._add_crowd_votes(votes, labels)
+            winners = first_per_key(votes, ["author_name"], [F.desc("votes"), "label"])
+            labels = winners.select("author_name", "label")
             if has_crowds or iteration % _ITERATIONS_PER_TABLE == 0:
                 labels = materialize(labels)
         named = labels.withColumnRenamed("label", "community")
         return _with_group_size(named, "community", "community_size")
 
-    def _largest_teams(self) -> DataFrame:
-        return first_per_key(self.members, ["author_name"], [F.desc("size"), "team"])
-
-    def _single_voters(self, crowds: DataFrame) -> DataFrame:
-        """(`author_name`, `voter`, `weight`) for all the votes that a crowd's tally leaves out."""
-        listed = lookup(self.members, crowds, ["author_name", "team"], "left_anti")
-        others = self.members.withColumnRenamed("author_name", "voter")
-        pairs = tiled_join(listed, others, "team", "size").where("author_name <> voter")
-        ties = pairs.groupBy("author_name", "voter").agg(F.count("*").alias("weight"))
-
-        in_crowd = others.select("team", "voter", F.lit(1).alias("via_crowd"))
-        whole = lookup(lookup(ties, crowds, ["author_name"]), in_crowd, ["team", "voter"])
-        strengths = whole.selectExpr(
-            "author_name", "weight + coalesce(via_crowd, 0) AS strength", "0 AS tallied"
-        ).union(crowds.selectExpr("author_name", "1", "1"))
-        # The tally of an author's crowd already holds one vote of their own.
+    @cached_property
+    def _circles(self) -> DataFrame:
+        """Each crowd member's `author_name` and `circle`, a 128-bit hash of their set of crowds."""
+        halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "team"))) for seed in (1, 2))
+        by_author = self.members.where(self._is_crowd).groupBy("author_name")
+        return materialize(by_author.agg(F.concat_ws("-", *halves).alias("circle")))
+
+    @cached_property
+    def _overlaps(self) -> DataFrame:
+        """Per `circle` and `other_circle`: `n_crowds` shared, and a member's `n_others` there."""
+        seats = lookup(self.members.where(self._is_crowd), self._circles, ["author_name"])
+        seats = materialize(seats.groupBy("team", "circle").count())
+        met = fan_out(seats.drop("count"), seats.toDF("team", "other_circle", "n_members"), "team")
+        n_others = F.expr("n_members - int(circle = other_circle) AS n_others")
+        pairs = met.groupBy("circle", "other_circle", n_others)
+        return materialize(pairs.agg(F.count("*").alias("n_crowds")))
+
+    @cached_property
+    def _close_ties(self) -> DataFrame:
+        """Per `author_name` and `voter`: the small teams (`weight`) and `n_crowds` they share."""
+        small = lookup(self.members.where(~self._is_crowd), self._circles, ["author_name"])
+        others = small.selectExpr("team", "author_name AS voter", "circle AS other_circle")
+        pairs = small.join(others, "team").where("author_name <> voter")
+        ties = pairs.groupBy("author_name", "voter", "circle", "other_circle").count()
+        whole = lookup(ties, self._overlaps, ["circle", "other_circle"]).fillna({"n_crowds": 0})
+        return whole.selectExpr("author_name", "voter", "count AS weight", "n_crowds")
+
+    def _single_voters(self) -> DataFrame:
+        """(`author_name`, `circle`, `voter`, `weight`) for the votes that tallies leave out."""
+        ties = materialize(self._close_ties)
+        # A circle's tally already holds one vote of each member's own per crowd.
+        in_crowds = self._overlaps.groupBy("circle").agg(
+            F.expr("max(IF(n_others > 0, n_crowds, 0))"), F.max("n_crowds")
+        )
+        strengths = ties.selectExpr("author_name", "weight + n_crowds AS strength", "0 AS tallied")
+        strengths = strengths.union(lookup(self._circles, in_crowds, ["circle"]).drop("circle"))
         own_weight = (F.max("strength") - F.max("tallied")).alias("weight")
-        own = strengths.groupBy("author_name").agg(own_weight)
-        return ties.unionByName(own.withColumn("voter", F.col("author_name")))
-
-    def _add_crowd_votes(self, votes: DataFrame, labels: DataFrame, crowds: DataFrame) -> DataFrame:
-        """Of the labels without other votes, only the crowd's favourite can win."""
-        tallies = lookup(self.members, labels, ["author_name"]).groupBy("team", "label").count()
-        favourites = first_per_key(tallies, ["team"], [F.desc("count"), "label"])
-        backed = lookup(lookup(votes, crowds, ["author_name"]), tallies, ["team", "label"])
-        summed = backed.selectExpr("author_name", "label", "votes + coalesce(count, 0) AS votes")
-        unbacked = lookup(crowds, favourites, ["team"]).select("author_name", "label", "count")
-        return summed.union(unbacked)
+        own = strengths.groupBy("author_name", F.col("author_name").alias("voter")).agg(own_weight)
+        return lookup(ties.drop("n_crowds").unionByName(own), self._circles, ["author_name"])
+
+    def _add_crowd_votes(self, votes: DataFrame, labels: DataFrame) -> DataFrame:
+        """Of the labels without other votes, only a circle's favourite beside one's own can win."""
+        members = lookup(self._circles, labels, ["author_name"])
+        held = members.groupBy(F.col("circle").alias("other_circle"), "label").count()
+        heard = fan_out(self._overlaps, held, "other_circle").groupBy("circle", "label")
+        tallies = materialize(heard.agg(F.expr("sum(count * n_crowds) AS tally")))
+
+        backed = lookup(votes, tallies, ["circle", "label"])
+        summed = backed.selectExpr("author_name", "label", "votes + coalesce(tally, 0) AS votes")
+        favourites = top_per_key(tallies, ["circle"], [F.desc("tally"), "label"], 2)
+        offered = lookup(members.withColumnRenamed("label", "own"), favourites, ["circle"])
+        return summed.union(offered.where("label <> own").select("author_name", "label", "tally"))
 
 
 def _with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:

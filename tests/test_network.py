@@ -31,13 +31,14 @@ def teams(tmp_path_factory):
 
 @pytest.mark.parametrize("crowd_above", [1, 4])
 def test_tallied_crowds_vote_as_their_members_would(spark, teams, crowd_above):
-    found = Network(load(spark, teams, MASTER)).communities(crowd_above=crowd_above)
+    found = Network(load(spark, teams, MASTER), crowd_above).communities()
     assert_same_rows(found, run_sql(network.COAUTHOR_COMMUNITIES_SQL, teams))
 
 
-def test_coauthors_of_overlapping_teams_count_once(spark, teams, many_partitions):
+@pytest.mark.parametrize("crowd_above", [1, 4, 50])
+def test_coauthors_of_overlapping_teams_count_once(spark, teams, many_partitions, crowd_above):
     expected = run_sql(network.COAUTHOR_COMPONENTS_SQL, teams)
-    assert_same_rows(network.coauthor_components(spark, teams), expected)
+    assert_same_rows(Network(load(spark, teams, MASTER), crowd_above).components(), expected)
 
 
 def test_suggestions_look_as_deep_as_they_must(spark, teams, many_partitions):
@@ -68,3 +69,15 @@ def test_a_huge_team_is_never_expanded_into_pairs(spark):
     assert huge.components().drop("author_name").distinct().collect() == [("n0", size, size - 1)]
     assert huge.communities(1).drop("author_name").distinct().collect() == [("n0", size)]
     assert huge.influence(1).first().influence == pytest.approx(1 / size)
+
+
+def test_two_overlapping_huge_teams_are_never_expanded_into_pairs(spark):
+    master = spark.range(100_000).selectExpr(
+        "concat('n', IF(id < 50000, id, id - 25000)) author_name",
+        *("concat('10.1/', id div 50000) doi", "0 hide_row", "2020 pub_year"),
+    )
+    huge = Network(master)
+    counts = huge.components().groupBy("component_size", "n_coauthors").count().collect()
+    assert sorted(counts) == [(75_000, 49_999, 50_000), (75_000, 74_999, 25_000)]
+    sizes = huge.communities(2).drop("author_name").distinct().collect()
+    assert sorted(sizes) == [("n0", 25_000), ("n25000", 50_000)]
