@@ -1,19 +1,22 @@
 """Exact Jaccard similarity searches over tables of (`id`, `tokens`), without comparing all pairs.
 
-`tokens` is an array of distinct strings. Both searches first collapse equal sets, so that copies
+`tokens` is an array of distinct values. Both searches first collapse equal sets, so that copies
 cost nothing, and order each set's tokens from the rarest to the commonest.
 """
 
 import itertools
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.operators.columns import union_all
 from pubworks.operators.dedupe import top_per_key
-from pubworks.operators.joins import lookup, present_in
+from pubworks.operators.joins import fan_out, lookup, present_in
 from pubworks.operators.ordering import with_position
-from pubworks.operators.partitioning import spread
+from pubworks.operators.partitioning import spread, task_count
 from pubworks.workspace import materialize
 
 _ROUNDING = 1e-9
@@ -21,39 +24,60 @@ _ROUNDING = 1e-9
 # From this many holders on, a subset is extended instead of offering them all.
 _CROWD = 16
 
+# Wide sets try this many of their rarest tokens first. What they find raises the bar for the rest.
+_FIRST_TOKENS = 2
+_TOKENS_PER_PRODUCT = 2048
+
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Every (`id`, `other_id`, `similarity`) of a left and a right set that reaches `threshold`."""
     sets, left_ids, right_ids = _distinct_sets(left, right)
-    pairs = _verified(_prefix_candidates(sets, sets, threshold), sets, threshold)
-    identified = pairs.join(left_ids, "set_key").join(right_ids, "other_key")
+    pairs = _verified(_prefix_candidates(sets, threshold), sets, threshold)
+    identified = fan_out(fan_out(pairs, left_ids, "set_key"), right_ids, "other_key")
     return identified.select("id", "other_id", "similarity")
 
 
 def nearest_sets(
-    left: DataFrame, right: DataFrame | None, limit: int, threshold: float, wide_above: int = 16
+    left: DataFrame,
+    right: DataFrame | None,
+    limit: int,
+    threshold: float,
+    wide_above: int = 8,
+    tile_sets: int = 2048,
 ) -> DataFrame:
     """Each left set's `limit` most similar right sets that reach `threshold`, with their `place`.
 
     Without `right`, the left sets are compared with each other. The similarities are the best
     possible; which of several equally similar sets is returned is arbitrary but repeatable. Sets
     are searched through the subsets that they share. One of over `wide_above` tokens could have
-    too many, so what single tokens leave open for it is settled by a prefix join.
+    too many, so what single tokens leave open for it is settled in tiles: see `_tiled_search`.
     """
     sets, left_ids, right_ids = _distinct_sets(left, right)
     # Among its own kind a set also finds itself, so one more is kept until the end.
     n_kept = limit + (right is None)
     levels = _subset_levels(sets, n_kept, threshold, wide_above)
-    unsettled = present_in(sets, levels[0].where("is_left"), ["set_key"])
-    is_wide = F.size("tokens") > wide_above
-    candidates = [
-        sets.where("is_left AND is_right").selectExpr("set_key", "set_key AS other_key"),
-        *(level.select("set_key", F.explode("accepted").alias("other_key")) for level in levels),
-        _prefix_candidates(unsettled.where(is_wide), sets, threshold),
-        _prefix_candidates(unsettled.where(~is_wide), sets.where(is_wide), threshold),
-    ]
-    verified = _verified(union_all(candidates), sets, threshold)
-    best = top_per_key(verified, ["set_key"], [F.desc("similarity"), "other_key"], n_kept)
+
+    def best_of(*verified: DataFrame) -> DataFrame:
+        order = [F.desc("similarity"), "other_key"]
+        return materialize(top_per_key(union_all(verified), ["set_key"], order, n_kept))
+
+    equal = sets.where("is_left AND is_right")
+    offers = (level.select("set_key", F.explode("accepted").alias("other_key")) for level in levels)
+    best = best_of(
+        equal.selectExpr("set_key", "set_key AS other_key", "1D AS similarity"),
+        _verified(union_all(offers), sets, threshold),
+    )
+    is_rarest = F.col("size") - F.size("rest") <= _FIRST_TOKENS
+    has_wide = not levels[0].where(F.col("is_crowded") & (F.col("size") > wide_above)).isEmpty()
+    for in_pass in (is_rarest, ~is_rarest) if has_wide else ():
+        bars = best.where(F.col("place") == n_kept).selectExpr("set_key", "similarity AS bar")
+        unsettled = lookup(levels[0].where(F.col("is_left") & in_pass), bars, ["set_key"])
+        barred = unsettled.fillna({"bar": threshold - _ROUNDING})
+        if not (asking := materialize(barred.where(_could_pass_bar()))).isEmpty():
+            found = _tiled_search(asking, levels[0], n_kept, wide_above, tile_sets)
+            new = found.join(best, ["set_key", "other_key"], "left_anti")
+            best = best_of(best.drop("place"), _verified(new, sets, threshold))
+
     copies = top_per_key(right_ids, ["other_key"], ["other_id"], n_kept)
     pairs = lookup(best, copies.drop("place"), ["other_key"])
 
@@ -96,7 +120,7 @@ def _can_reach(overlap: Column, size: Column, other_size: Column, threshold: flo
     return overlap >= threshold * (size + other_size - overlap) - _ROUNDING
 
 
-def _prefix_candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def _prefix_candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """Prefix and positional filtering (Xiao et al., "Efficient Similarity Joins", 2008).
 
     Two sets share at most the tokens from their first shared one onwards. That test is made
@@ -105,13 +129,13 @@ def _prefix_candidates(left: DataFrame, right: DataFrame, threshold: float) -> D
     """
     shape, other_shape = ["token", "size", "n_left"], ["token", "other_size", "other_left"]
 
-    def prefixes(sets: DataFrame) -> DataFrame:
-        tokens = sets.select("set_key", F.size("tokens").alias("size"), F.posexplode("tokens"))
+    def prefixes(side: DataFrame) -> DataFrame:
+        tokens = side.select("set_key", F.size("tokens").alias("size"), F.posexplode("tokens"))
         shaped = tokens.selectExpr("set_key", "col AS token", "size", "size - pos AS n_left")
         return shaped.where(F.col("n_left") >= threshold * F.col("size") - _ROUNDING)
 
-    mine = prefixes(left.where("is_left"))
-    theirs = prefixes(right.where("is_right")).toDF("other_key", *other_shape)
+    mine = prefixes(sets.where("is_left"))
+    theirs = prefixes(sets.where("is_right")).toDF("other_key", *other_shape)
     overlap = F.least("n_left", "other_left")
     fitting = (
         mine.select(*shape)
@@ -119,8 +143,71 @@ def _prefix_candidates(left: DataFrame, right: DataFrame, threshold: float) -> D
         .join(theirs.select(*other_shape).distinct(), "token")
         .where(_can_reach(overlap, F.col("size"), F.col("other_size"), threshold))
     )
-    paired = lookup(mine, fitting, shape, "inner").join(theirs, other_shape)
-    return paired.select("set_key", "other_key")
+    key = F.xxhash64(*other_shape).alias("shape")
+    asking = lookup(mine, fitting, shape, "inner").select("set_key", key)
+    return fan_out(asking, theirs.select("other_key", key), "shape").drop("shape")
+
+
+def _tiled_search(
+    asking: DataFrame, holders: DataFrame, limit: int, wide_above: int, tile_sets: int
+) -> DataFrame:
+    """For each asking holder of a token, its best partners among the token's right holders.
+
+    Only partners above its `bar` count, and a narrow set has met the narrow ones already. Both
+    sides of a token are cut into slices of about `tile_sets`, and a task compares two slices by a
+    matrix product. So no task owns a common token, and no row is made for a pair that loses.
+    """
+    key = ["subset", "takes_all"]
+    asking = asking.withColumn("takes_all", F.col("size") > wide_above)
+    n_slices = F.ceil(F.count("*") / tile_sets)
+    demand = asking.groupBy(*key).agg(n_slices.alias("n_own"), F.min("bar").alias("bar"))
+    is_wanted = (F.col("takes_all") | (F.col("size") > wide_above)) & _could_pass_bar()
+    offered = materialize(lookup(holders.where("is_right"), demand, ["subset"]).where(is_wanted))
+    grid = offered.groupBy(*key, "n_own").agg(n_slices.alias("n_other"))
+
+    def tiles(rows: DataFrame, split: str, copied: str):
+        placed = lookup(rows.select(*key, "set_key", "size", "rest", "bar"), grid, key, "inner")
+        placed = placed.withColumn(split, F.pmod(F.xxhash64("set_key"), F.col(f"n_{split}")))
+        placed = placed.withColumn(copied, F.expr(f"explode(sequence(0, n_{copied} - 1))"))
+        tile = [*key, "own", "other"]
+        dealt = placed.drop("n_own", "n_other").repartition(task_count(rows.sparkSession), *tile)
+        return dealt.toDF(*dealt.columns).groupBy(*tile)
+
+    def compare(own: pa.Table, other: pa.Table) -> pa.Table:
+        shared = 1 + _overlaps(own["rest"], other["rest"])
+        similarity = shared / (own["size"].to_numpy()[:, None] + other["size"].to_numpy() - shared)
+        keys, other_keys = own["set_key"].to_numpy(), other["set_key"].to_numpy()
+        similarity[keys[:, None] == other_keys] = 0
+        by_key = np.argsort(other_keys)
+        best = by_key[np.argsort(-similarity[:, by_key], kind="stable")[:, :limit]]
+        is_better = np.take_along_axis(similarity, best, 1) > own["bar"].to_numpy()[:, None]
+        found = [keys[np.nonzero(is_better)[0]], other_keys[best[is_better]]]
+        return pa.table(found, ["set_key", "other_key"])
+
+    paired = tiles(asking, "own", "other").cogroup(tiles(offered, "other", "own"))
+    return paired.applyInArrow(compare, "set_key long, other_key long")
+
+
+def _could_pass_bar() -> Column:
+    """Whether a holder has enough tokens left, were its token the first that a pair shares."""
+    return (1 + F.size("rest")) / F.col("size") > F.col("bar")
+
+
+def _overlaps(own: pa.ChunkedArray, other: pa.ChunkedArray) -> np.ndarray:
+    """How many tokens each own list shares with each other list."""
+    tokens = np.intersect1d(pc.list_flatten(own), pc.list_flatten(other))
+
+    def indicators(lists: pa.ChunkedArray, chosen: np.ndarray) -> np.ndarray:
+        columns = pc.index_in(pc.list_flatten(lists), pa.array(chosen))
+        matrix = np.zeros((len(lists), len(chosen)), np.float32)
+        matrix[pc.list_parent_indices(lists).filter(columns.is_valid()), columns.drop_null()] = 1
+        return matrix
+
+    counts = np.zeros((len(own), len(other)))
+    for start in range(0, len(tokens), _TOKENS_PER_PRODUCT):
+        chosen = tokens[start : start + _TOKENS_PER_PRODUCT]
+        counts += indicators(own, chosen) @ indicators(other, chosen).T
+    return counts
 
 
 def _subset_levels(

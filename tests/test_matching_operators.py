@@ -1,13 +1,16 @@
 """The substring, similarity and component operators against brute force."""
 
 import random
+from itertools import accumulate
 
 import pytest
 
+from pubworks.operators import set_similarity
 from pubworks.operators.components import component_roots
 from pubworks.operators.edit_distance import nearest_within
 from pubworks.operators.set_similarity import nearest_sets, similar_sets
 from pubworks.operators.substring import substring_join
+from pubworks.workspace import materialize
 from tests import plain
 from tests.building import frame
 
@@ -74,13 +77,13 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     assert sorted(found.collect()) == [pair for pair in scored if pair[2] >= threshold]
 
 
-@pytest.mark.parametrize("wide_above", [16, 4])
+@pytest.mark.parametrize(("wide_above", "tile_sets"), [(16, 2048), (4, 20)])
 @pytest.mark.parametrize("among_themselves", [True, False])
-def test_nearest_sets_are_the_best_possible(spark, among_themselves, wide_above):
+def test_nearest_sets_are_the_best_possible(spark, among_themselves, wide_above, tile_sets):
     sets = random_sets(5, 300)
     others = sets if among_themselves else {-1 - n: s for n, s in random_sets(6, 200).items()}
     right = None if among_themselves else set_table(spark, others)
-    nearest = nearest_sets(set_table(spark, sets), right, 3, 0.25, wide_above)
+    nearest = nearest_sets(set_table(spark, sets), right, 3, 0.25, wide_above, tile_sets)
 
     found = nearest.orderBy("place").collect()
     assert all(row.similarity == plain.jaccard(sets[row.id], others[row.other_id]) for row in found)
@@ -98,6 +101,34 @@ def test_near_copies_are_not_compared_with_each_other(spark):
     assert nearest.collect() == [(20 / 22, 20_000)]
 
 
+@pytest.mark.parametrize(
+    "n_tokens",
+    [pytest.param(14, marks=pytest.mark.xfail(reason="the rows grow 5.2 times", strict=True)), 18],
+)
+def test_the_rows_of_a_search_grow_in_step_with_the_sets(spark, monkeypatch, n_tokens):
+    chance, n_rows = random.Random(7), []
+    weights = list(accumulate(1 / rank for rank in range(1, 3001)))
+    verify = set_similarity._verified
+
+    def zipf_set() -> set[str]:
+        tokens = set()
+        while len(tokens) < n_tokens:
+            tokens.update(map(str, chance.choices(range(3000), cum_weights=weights)))
+        return tokens
+
+    def counted(rows):
+        stored = materialize(rows)
+        n_rows[-1] += stored.count()
+        return stored
+
+    monkeypatch.setattr(set_similarity, "materialize", counted)
+    monkeypatch.setattr(set_similarity, "_verified", lambda c, *rest: verify(counted(c), *rest))
+    for n_sets in (1000, 4000):
+        n_rows.append(0)
+        nearest_sets(set_table(spark, {n: zipf_set() for n in range(n_sets)}), None, 5, 0.25)
+    assert n_rows[1] <= 5 * n_rows[0]
+
+
 @pytest.mark.parametrize("chunk_edges", [1, 1000])
 def test_components_of_a_long_chain_a_hub_and_islands(spark, chunk_edges):
     chance = random.Random(6)
