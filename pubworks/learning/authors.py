@@ -3,6 +3,7 @@
 Every row that names an author is a mention. An author id is trusted only beside the name that
 uses it most, which discounts ids copied from colleagues. Trusted ids that occur together make up a
 person. A mention without one joins the person of that name whose other mentions it resembles most.
+Where no such person is known, the mentions of a name are grouped by the clues that they share.
 """
 
 from collections.abc import Mapping
@@ -18,7 +19,7 @@ from pubworks.operators.columns import ensure_columns, stack
 from pubworks.operators.components import with_component
 from pubworks.operators.dedupe import first_per_key
 from pubworks.operators.edit_distance import nearest_within
-from pubworks.operators.joins import lookup
+from pubworks.operators.joins import fan_out, lookup, present_in
 from pubworks.workspace import materialize
 
 # How strongly each kind of shared clue speaks for two mentions being one person.
@@ -33,27 +34,35 @@ CLUE_WEIGHTS = {
 }
 
 _IDS = ("orcid", "scopus_id")
-_FIELDS = ("author_name", "title", "journal", "affiliation", "keywords", *_IDS)
+_FIELDS = ("author_name", "title", "journal", "pub_year", "affiliation", "keywords", *_IDS)
 _MENTION = ("origin", "row_id")
+_NAME_CLUES = ("name", "initial")
 
 
 def disambiguate(sources: Mapping[str, DataFrame], max_edits: int = 2) -> DataFrame:
-    """Each named row's `person_id` and its `basis`: an id, clues or just the name."""
+    """Each named row's `person_id` and its `basis`: an id, clues or just the name.
+
+    A name within `max_edits` of a known person's is taken for a misspelling only if the row also
+    shares an id, title, co-author, affiliation, keyword or journal with them.
+    """
     mentions = _mentions(sources)
     owners = materialize(_id_owners(mentions))
-    mentions = _with_typos_fixed(mentions, owners, max_edits)
-    mentions = materialize(_with_trusted_ids(mentions, owners))
+    mentions = _with_trusted_ids(mentions, owners, max_edits)
+    mentions = materialize(_with_known_name(mentions, owners, max_edits))
 
     anchored = mentions.withColumn("anchor", F.coalesce(*_IDS))
-    identified = with_component(anchored, "anchor", mentions.select(*_IDS), "by_id")
-    decided = lookup(identified, _best_by_clues(_clues(identified)), _MENTION)
+    identified = materialize(with_component(anchored, "anchor", mentions.select(*_IDS), "by_id"))
+    clues = materialize(_clues(identified))
+    decided = materialize(lookup(identified, _placed_by_clues(clues), _MENTION))
+    strangers = decided.where(F.coalesce("by_id", "by_clues").isNull())
     basis = (
         F.when(F.col("by_id").isNotNull(), "id")
-        .when(F.col("by_clues").isNotNull(), "clues")
+        .when(F.col("is_backed"), "clues")
         .otherwise("name")
     )
-    person = F.coalesce("by_id", "by_clues", F.concat(F.lit("name:"), "name"))
-    return decided.select(*_MENTION, "author_name", person.alias("person_id"), basis.alias("basis"))
+    person = F.coalesce("by_id", "by_clues", "by_group").alias("person_id")
+    grouped = lookup(decided, _groups_by_clues(strangers, clues), _MENTION)
+    return grouped.select(*_MENTION, "author_name", person, basis.alias("basis"))
 
 
 def _mentions(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,51 +89,108 @@ def _id_owners(mentions: DataFrame) -> DataFrame:
     return commonest.select("id", F.col("name").alias("owner"))
 
 
-def _with_typos_fixed(mentions: DataFrame, owners: DataFrame, max_edits: int) -> DataFrame:
-    """A name that owns no id, yet is within `max_edits` of one that does, is taken for a typo."""
-    established = owners.selectExpr("owner AS candidate_id", "owner AS text")
-    nearest = nearest_within(mentions.selectExpr("name AS text"), established, max_edits)
-    fixed = lookup(mentions, nearest.selectExpr("text AS name", "candidate_id AS fixed"), ["name"])
-    return fixed.withColumn("name", F.coalesce("fixed", "name")).drop("fixed")
-
-
-def _with_trusted_ids(mentions: DataFrame, owners: DataFrame) -> DataFrame:
+def _with_trusted_ids(mentions: DataFrame, owners: DataFrame, max_edits: int) -> DataFrame:
+    """Keep an id only beside its owner's name or a misspelling, which it then corrects."""
     for column in _IDS:
         owned = lookup(mentions, owners.withColumnRenamed("id", column), [column])
-        trusted = F.when(F.col("owner") == F.col("name"), F.col(column))
-        mentions = owned.withColumn(column, trusted).drop("owner")
+        is_owner = F.levenshtein("name", "owner", max_edits) >= 0
+        name = F.when(is_owner, F.col("owner")).otherwise(F.col("name"))
+        trusted = owned.withColumns({column: F.when(is_owner, F.col(column)), "name": name})
+        mentions = trusted.drop("owner")
     return mentions
 
 
+def _with_known_name(mentions: DataFrame, owners: DataFrame, max_edits: int) -> DataFrame:
+    """Add `known_name`: the nearest name within `max_edits` that owns an id, else the own."""
+    established = owners.selectExpr("owner AS candidate_id", "owner AS text")
+    nearest = nearest_within(mentions.selectExpr("name AS text"), established, max_edits)
+    near = lookup(mentions, nearest.selectExpr("text name", "candidate_id known_name"), ["name"])
+    return near.withColumn("known_name", F.coalesce("known_name", "name"))
+
+
 def _clues(mentions: DataFrame) -> DataFrame:
-    """One row per `kind` and `value` of clue. A title's first and last name stand for its team."""
+    """One row per mention, `kind` and `value` of clue."""
 
     def clue(kind: str, value: Column) -> Column:
-        weight = F.lit(CLUE_WEIGHTS[kind]).alias("weight")
-        return F.struct(F.lit(kind).alias("kind"), value.alias("value"), weight)
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
 
-    teams = mentions.groupBy("title").agg(F.array(F.min("name"), F.max("name")).alias("team"))
-    coauthors = F.coalesce(F.array_except("team", F.array("name")), F.array())
+    own = [*_MENTION, "name", "known_name", "by_id"]
     keywords = keyword_set(F.translate("keywords", ";", ","))
-    single = [kind for kind in CLUE_WEIGHTS if kind in mentions.columns]
-    clues = F.concat(
-        F.array(*(clue(kind, F.col(kind)) for kind in single)),
-        F.transform(coauthors, lambda name: clue("coauthor", name)),
-        F.transform(keywords, lambda keyword: clue("keyword", keyword)),
-    )
-    listed = lookup(mentions, teams, ["title"]).select(*_MENTION, "name", "by_id", F.inline(clues))
-    return listed.where("value <> ''")
+    single = [clue(kind, F.col(kind)) for kind in CLUE_WEIGHTS if kind in mentions.columns]
+    topical = F.transform(F.coalesce(keywords, F.array()), lambda word: clue("keyword", word))
+    listed = mentions.select(*own, F.inline(F.concat(F.array(*single), topical)))
+    social = _with_coauthors(mentions).select(*own, F.lit("coauthor"), "coauthor")
+    return listed.where("value <> ''").union(social)
+
+
+def _with_coauthors(mentions: DataFrame) -> DataFrame:
+    """The mentions of ambiguous names, once with every `coauthor` of their work.
+
+    A name is ambiguous if a mention lacks an id and is not plainly that of its only person. A name
+    on a single work tells nothing beyond that work's title, so it is left out on either side.
+    """
+    titled = mentions.where("title <> ''")
+    works = titled.withColumn("work", F.xxhash64("title", "journal", "pub_year"))
+    is_open = F.col("by_id").isNull()
+    has_one_person = (F.min("by_id") == F.max("by_id")).eqNullSafe(True)
+    is_doubtful = ~has_one_person | F.bool_or(F.col("name") != F.col("known_name"))
+    names = mentions.groupBy("known_name").agg((F.bool_or(is_open) & is_doubtful).alias("asks"))
+
+    def recurring(key: str) -> DataFrame:
+        several = works.groupBy(key).agg((F.min("work") != F.max("work")).alias("recurs"))
+        return present_in(works, several.where("recurs"), [key])
+
+    asking = materialize(present_in(recurring("known_name"), names.where("asks"), ["known_name"]))
+    teams = recurring("name").select("work", F.col("name").alias("coauthor")).distinct()
+    teams = materialize(present_in(teams, asking, ["work"]))
+    return fan_out(asking, teams, "work").where("coauthor NOT IN (name, known_name)")
+
+
+def _placed_by_clues(clues: DataFrame) -> DataFrame:
+    """`_best_by_clues`, twice: mentions that clues back lend their other clues to the rest."""
+    backed = materialize(_best_by_clues(clues).where("is_backed"))
+    widened = lookup(clues, backed, _MENTION).withColumn("by_id", F.coalesce("by_id", "by_clues"))
+    return backed.unionByName(_best_by_clues(widened.select(*clues.columns)))
 
 
 def _best_by_clues(clues: DataFrame) -> DataFrame:
-    """Each clue votes for the person of that name who shows it most, by their share of it."""
-    clue = ["name", "kind", "value"]
-    shown = clues.dropna(subset="by_id").groupBy(*clue, "by_id").count()
-    leaders = shown.groupBy(*clue).agg(
-        F.min_by("by_id", F.struct(-F.col("count"), "by_id")).alias("by_clues"),
-        (F.max("count") / F.sum("count")).alias("share"),
+    """Each clue votes for all the people of that name who show it, by their shares of it.
+
+    The winner `is_backed` if a clue other than the name speaks for them. A misspelling needs that.
+    """
+    clue = ["known_name", "kind", "value"]
+    people = F.col("by_id").alias("by_clues")
+    shown = clues.dropna(subset="by_id").groupBy(*clue, people).count()
+    shares = lookup(shown, shown.groupBy(*clue).agg(F.sum("count").alias("total")), clue)
+    votes = lookup(clues.where("by_id IS NULL"), materialize(shares), clue, "inner")
+
+    weights = F.map_from_arrays(F.lit(list(CLUE_WEIGHTS)), F.lit(list(CLUE_WEIGHTS.values())))
+    scores = votes.groupBy(*_MENTION, "by_clues").agg(
+        F.round(F.sum(weights[F.col("kind")] * F.col("count") / F.col("total")), 9).alias("score"),
+        F.bool_or(~F.col("kind").isin(*_NAME_CLUES)).alias("is_backed"),
+        F.bool_or(F.col("name") == F.col("known_name")).alias("is_exact"),
     )
-    votes = lookup(clues.where("by_id IS NULL"), leaders, clue, "inner")
-    score = F.round(F.sum(F.col("weight") * F.pow("share", 2)), 9).alias("score")
-    scores = votes.groupBy(*_MENTION, "by_clues").agg(score)
-    return first_per_key(scores, _MENTION, [F.desc("score"), "by_clues"]).drop("score")
+    order = [F.desc("score"), "by_clues"]
+    best = first_per_key(scores.where("is_backed OR is_exact"), _MENTION, order)
+    return best.select(*_MENTION, "by_clues", "is_backed")
+
+
+def _groups_by_clues(strangers: DataFrame, clues: DataFrame) -> DataFrame:
+    """`by_group` for mentions of no known person: those of one name that chains of clues connect.
+
+    A name's largest group is `name:NAME`; so is any mention without clues. The others add a suffix.
+    """
+    node = F.concat_ws(":", *_MENTION).alias("node")
+    clue = ["name", "kind", "value"]
+    telling = present_in(clues.where(~F.col("kind").isin(*_NAME_CLUES)), strangers, _MENTION)
+    held = materialize(telling.select(node, *clue))
+    firsts = held.groupBy(*clue).agg(F.min("node").alias("first"))
+    edges = lookup(held, firsts, clue).select("node", "first")
+    members = with_component(held.select("node", "name").distinct(), "node", edges, "group")
+
+    sizes = members.groupBy("name", F.col("group").alias("main")).count()
+    largest = first_per_key(sizes, ["name"], [F.desc("count"), "main"])
+    placed = lookup(strangers.select(*_MENTION, "name", node), members.drop("name"), ["node"])
+    suffix = F.when(F.col("group") != F.col("main"), F.col("group"))
+    label = F.concat(F.lit("name:"), F.concat_ws("#", "name", suffix)).alias("by_group")
+    return lookup(placed, largest, ["name"]).select(*_MENTION, label)
