@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from pubworks.jobs import enrichment, harvest, ingest, master, snapshots, tagging, vocabulary
+from pubworks.jobs.dashboard import export_dashboard
 from pubworks.jobs.refresh import refresh_master
 from pubworks.operators.calls import Service
 from pubworks.queries.catalog import run_query
@@ -22,8 +23,11 @@ COMMANDS: dict[str, Callable] = {
     "refresh": refresh_master,
     "merge": master.merge_master,
     "export-master": master.export_master,
+    "export-dashboard": export_dashboard,
+    "list-authors": master.list_article_authors,
     "blank-early-dates": master.blank_early_dates,
     "hide-serials": master.hide_serials,
+    "hide-listed": master.hide_listed,
     "upsert-metrics": master.upsert_metrics,
     "upsert-scrape": master.upsert_scrape,
     "load-attention-history": ingest.load_attention_history,
@@ -49,6 +53,7 @@ COMMANDS: dict[str, Callable] = {
     "harvest-scopus": harvest.harvest_scopus,
     "harvest-orcid": harvest.harvest_orcid,
     "harvest-scholar": harvest.harvest_scholar,
+    "harvest-names": harvest.harvest_name_list,
     "list-refetches": harvest.list_refetches,
     "combine": harvest.combine_harvests,
     "consolidate": harvest.consolidate_sources,

@@ -1,6 +1,6 @@
 """Text primitives. White space always means Unicode white space, no-break spaces included."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,10 +53,10 @@ def word_count(text: Column) -> Column:
     return F.size(words(or_empty(text)))
 
 
-def content_words(text: Column) -> Column:
+def content_words(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """Lower-cased runs of two or more letters or digits, in order, without stop words."""
     runs = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]{2,}"), 0)
-    return F.filter(runs, lambda word: ~word.isin(STOP_WORDS))
+    return F.filter(runs, lambda word: ~word.isin([stop.lower() for stop in stop_words]))
 
 
 def fold(text: Column) -> Column:

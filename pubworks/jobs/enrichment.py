@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubworks.functions.text import STOP_WORDS
+from pubworks.jobs.master import write_master
+from pubworks.learning.embeddings import fill_keywords_by_meaning
 from pubworks.operators.calls import Service, run_requests
-from pubworks.operators.columns import no_rows
+from pubworks.operators.columns import no_rows, require_columns
 from pubworks.operators.joins import lookup
 from pubworks.plans import enrichment
 from pubworks.plans.costs import estimate_cost
@@ -15,7 +18,7 @@ from pubworks.plans.keyphrases import fill_keywords_from_text
 from pubworks.plans.keywords import keyword_table
 from pubworks.plans.merge import fold_subtitles
 from pubworks.sources.readers import read_clean, read_table
-from pubworks.sources.schemas import INGESTED_EXPORT, MASTER, REPLIES
+from pubworks.sources.schemas import INGESTED_EXPORT, KEYWORDS_LAYOUT, MASTER, REPLIES
 from pubworks.sources.writers import Output
 from pubworks.workspace import materialize
 
@@ -54,12 +57,13 @@ def fill_keywords(
     output: str,
     replies: str | None = None,
     service: Service | None = None,
+    vendor_headers: bool = False,
 ) -> DataFrame:
     """Give rows without keywords the language model's answer. Writes `master`."""
     rows = read_clean(spark, master, MASTER)
     answers = Answers(spark, output, replies, service).to(KEYWORDS, rows)
     filled = enrichment.fill_keywords_from_model(rows, answers)
-    return Output(spark, output, [master, replies]).table("master", filled)
+    return write_master(Output(spark, output, [master, replies]), filled, vendor_headers)
 
 
 def clean_titles(
@@ -68,12 +72,13 @@ def clean_titles(
     output: str,
     replies: str | None = None,
     service: Service | None = None,
+    vendor_headers: bool = False,
 ) -> DataFrame:
     """Store the language model's cleaned title beside each title not yet done. Writes `master`."""
     rows = read_clean(spark, master, MASTER)
     answers = Answers(spark, output, replies, service).to(TITLE, rows)
     cleaned = enrichment.clean_titles(rows, answers)
-    return Output(spark, output, [master, replies]).table("master", cleaned)
+    return write_master(Output(spark, output, [master, replies]), cleaned, vendor_headers)
 
 
 def annotate_export(
@@ -90,18 +95,42 @@ def annotate_export(
     return Output(spark, output, [export, replies]).table("export", filled)
 
 
-def extract_keywords(spark: SparkSession, master: str, output: str) -> DataFrame:
-    """Fill blank keywords from each row's own most distinctive phrases. Writes `master`."""
-    filled = fill_keywords_from_text(read_clean(spark, master, MASTER, ["keywords"]))
-    return Output(spark, output, [master]).publish("master", filled)
+def extract_keywords(
+    spark: SparkSession,
+    master: str,
+    output: str,
+    by_meaning: bool = False,
+    vectors: str | None = None,
+    stop_words: Sequence[str] = STOP_WORDS,
+) -> DataFrame:
+    """Fill blank keywords from each row's own title and abstract. Writes `master`.
+
+    By default the most distinctive phrases are taken. `by_meaning` takes those closest to the text
+    by word vectors learned from the master; `vectors`, a Parquet table of lower-case `word` and
+    `vector`, does so with your own.
+    """
+    rows = read_clean(spark, master, MASTER, ["keywords"])
+    supplied = spark.read.parquet(vectors) if vectors else None
+    if supplied is not None:
+        require_columns(supplied, ["word", "vector"], f"The table of vectors at {vectors}")
+    if by_meaning or vectors:
+        filled = fill_keywords_by_meaning(rows, supplied, stop_words=stop_words)
+    else:
+        filled = fill_keywords_from_text(rows, stop_words=stop_words)
+    return Output(spark, output, [master, vectors]).publish("master", filled)
 
 
 def reshape_keywords(
-    spark: SparkSession, master: str, output: str, also_split_at: str = ""
+    spark: SparkSession,
+    master: str,
+    output: str,
+    also_split_at: str = "",
+    vendor_headers: bool = False,
 ) -> DataFrame:
     """Turn the master into the dashboard's table of one row per keyword. Writes `keywords`."""
     keywords = keyword_table(read_clean(spark, master, MASTER), also_split_at)
-    Output(spark, output, [master]).csv("keywords", keywords)
+    layout = KEYWORDS_LAYOUT if vendor_headers else None
+    Output(spark, output, [master]).csv("keywords", keywords, layout)
     return keywords
 
 

@@ -1,6 +1,7 @@
 """Build publication tables from a stored crawl, and consolidate them into one dataset."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,19 @@ from pubworks.operators.columns import ensure_columns, markers_to_null
 from pubworks.plans import consolidate, harvest
 from pubworks.plans.vocabulary import heading_terms, tag_titles
 from pubworks.sources.readers import read_clean, read_table
-from pubworks.sources.schemas import MASTER, ORCID, PUBMED, RESPONSES, ROSTER, SCHOLAR, SCOPUS
+from pubworks.sources.schemas import (
+    DATASET_LAYOUT,
+    MASTER,
+    NAME_LIST,
+    NAMES_LAYOUT,
+    ORCID,
+    PAPERS_LAYOUT,
+    PUBMED,
+    RESPONSES,
+    ROSTER,
+    SCHOLAR,
+    SCOPUS,
+)
 from pubworks.sources.writers import Output, StagedOutput
 from pubworks.workspace import materialize
 
@@ -25,9 +38,12 @@ def harvest_directory(
     tag: str = harvest.NAME_TAG,
     css_class: str = harvest.NAME_CLASS,
 ) -> DataFrame:
-    """List the people on stored directory pages. Writes `names`."""
+    """List the people on stored directory pages. Writes `names`, and a plain `name_list`."""
     names = harvest.directory_names(read_table(spark, responses, RESPONSES), tag, css_class)
-    return Output(spark, output, [responses]).publish("names", names, ["site", "name_no"])
+    results = Output(spark, output, [responses])
+    stored = results.publish("names", names, ["site", "name_no"])
+    results.csv("name_list", stored, NAMES_LAYOUT)
+    return stored
 
 
 def harvest_scopus(spark: SparkSession, roster: str, responses: str, output: str) -> DataFrame:
@@ -55,6 +71,18 @@ def harvest_scholar(
     return Output(spark, output, [roster, responses]).publish("scholar", rows)
 
 
+def harvest_name_list(
+    spark: SparkSession, names: str, responses: str, output: str, as_of_year: int
+) -> DataFrame:
+    """List the recent papers of the names in a file's first column. Writes `papers`."""
+    people = ensure_columns(read_table(spark, names, NAME_LIST), ROSTER.types)
+    rows = harvest.scholar_publications(people, read_table(spark, responses, RESPONSES), as_of_year)
+    results = Output(spark, output, [names, responses])
+    papers = results.table("papers", rows.withColumnRenamed("row_id", "line_index"))
+    results.csv("papers", papers, PAPERS_LAYOUT)
+    return papers
+
+
 def list_refetches(spark: SparkSession, roster: str, responses: str, output: str) -> DataFrame:
     """List the requests that a stopped crawl still owes. Writes `refetch`."""
     people = read_clean(spark, roster, ROSTER)
@@ -73,15 +101,25 @@ def combine_harvests(spark: SparkSession, pubmed: str, orcid: str, output: str)
 
 
 def consolidate_sources(
-    spark: SparkSession, pubmed: str, scopus: str, scholar: str, output: str
+    spark: SparkSession,
+    pubmed: str,
+    scopus: str,
+    scholar: str,
+    output: str,
+    keys: Sequence[str] = ("title",),
+    vendor_headers: bool = False,
 ) -> DataFrame:
-    """Consolidate three harvests into one cleaned dataset. Writes `dataset`."""
+    """Consolidate three harvests, matched on `keys`, into one cleaned dataset. Writes `dataset`."""
     rows = consolidate.consolidate(
         read_clean(spark, pubmed, PUBMED),
         read_clean(spark, scopus, SCOPUS, ["author_name", "pub_year"]),
         read_clean(spark, scholar, SCHOLAR),
+        keys,
     )
-    return Output(spark, output, [pubmed, scopus, scholar]).publish("dataset", rows)
+    results = Output(spark, output, [pubmed, scopus, scholar])
+    dataset = results.table("dataset", rows)
+    results.csv("dataset", dataset, DATASET_LAYOUT if vendor_headers else None)
+    return dataset
 
 
 def standardize_names(spark: SparkSession, master: str, output: str) -> DataFrame:

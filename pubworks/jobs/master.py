@@ -6,11 +6,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pubworks.operators.columns import quoted
+from pubworks.operators.columns import MissingColumnsError, ensure_columns, quoted
 from pubworks.plans import curation, merge
 from pubworks.sources.files import Location
 from pubworks.sources.readers import read_clean, read_table
-from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, SCOPUS, Table
+from pubworks.sources.schemas import (
+    ATTENTION,
+    EXPORT,
+    HIDE_LIST,
+    MASTER,
+    MASTER_LAYOUT,
+    ORIGIN,
+    RUN_NOTES,
+    SCOPUS,
+    Table,
+)
 from pubworks.sources.stores import VersionedTable
 from pubworks.sources.writers import Output
 
@@ -25,6 +35,14 @@ class MergeReport(NamedTuple):
     n_rows: int
 
 
+def write_master(results: Output, rows: DataFrame, vendor_headers: bool) -> DataFrame:
+    """Write the table `master`, and with `vendor_headers` also the dashboard's CSV file of it."""
+    stored = results.table("master", rows)
+    if vendor_headers:
+        results.csv("master", stored, MASTER_LAYOUT)
+    return stored
+
+
 def merge_inputs(
     spark: SparkSession,
     master: str | None,
@@ -51,7 +69,7 @@ def merge_inputs(
         rules,
     )
     log.info("Merged on the keys %s", ", ".join(merged.keys))
-    leading = ["article_index", "origin", *MASTER.types]
+    leading = ["article_index", ORIGIN, *MASTER.types]
     others = [quoted(name) for name in merged.rows.columns if name not in leading]
     return merged._replace(rows=merged.rows.select(*leading, *others))
 
@@ -67,27 +85,49 @@ def merge_master(
     keep_existing: bool = False,
     metric_keys: Sequence[str] = (),
     article_keys: Sequence[str] = (),
+    vendor_headers: bool = False,
 ) -> MergeReport:
     """Merge the given inputs into the master, or build a first one. Writes `master`, in order.
 
     The keys say which columns match scraped rows, match metrics and identify an article.
-    `keep_existing` keeps abstracts and ids that the scrape has no value for.
+    `keep_existing` keeps abstracts and ids that the scrape has no value for. `vendor_headers` also
+    writes the dashboard's CSV file.
     """
     inputs = [master, export, scrape, metrics]
     rules = merge.MergeRules(scrape_keys, keep_existing, metric_keys, article_keys)
     merged = merge_inputs(spark, *inputs, rules)
-    stored = Output(spark, output, inputs).table("master", merged.rows)
+    stored = write_master(Output(spark, output, inputs), merged.rows, vendor_headers)
     report = MergeReport(stored, merged.keys, stored.count())
     log.info("Wrote %d articles to %s", report.n_rows, output)
     return report
 
 
+def list_article_authors(
+    spark: SparkSession,
+    output: str,
+    master: str | None = None,
+    export: str | None = None,
+    article_keys: Sequence[str] = merge.ARTICLE_KEY,
+) -> DataFrame:
+    """List every author of each article that a merge of these inputs gives. Writes `authors`.
+
+    `article_keys` are the keys that the merge reports; the default is that of one with metrics.
+    """
+    previous, exported = (
+        read_clean(spark, path, table, merge.PUBLICATION_KEY) if path else None
+        for path, table in ((master, MASTER), (export, EXPORT))
+    )
+    authors = merge.article_authors(previous, exported, article_keys)
+    return Output(spark, output, [master, export]).publish("authors", authors)
+
+
 def export_master(
     spark: SparkSession, master: str, output: str, vendor_headers: bool = False
 ) -> str:
     """Hand the master over as CSV, in row order. Writes `master` and returns its path."""
     rows = read_table(spark, master, MASTER).orderBy("row_id")
-    return Output(spark, output, [master]).csv("master", rows, vendor_headers)
+    layout = MASTER_LAYOUT if vendor_headers else None
+    return Output(spark, output, [master]).csv("master", rows, layout)
 
 
 def blank_early_dates(
@@ -101,11 +141,24 @@ def blank_early_dates(
 def hide_serials(spark: SparkSession, master: str, output: str, min_issues: int = 10) -> DataFrame:
     """Hide the issues of serial columns. Writes `master`, and its `visible` rows as CSV."""
     rows = read_table(spark, master, MASTER, merge.PUBLICATION_KEY)
-    results = Output(spark, output, [master])
-    hide_list = curation.serial_columns(rows, min_issues)
-    flagged = results.table("master", curation.hide_series(rows, hide_list))
-    results.csv("visible", curation.visible(flagged).drop("newly_hidden"))
-    return flagged
+    flagged = curation.hide_series(rows, curation.serial_columns(rows, min_issues))
+    return _write_flagged(Output(spark, output, [master]), flagged)
+
+
+def hide_listed(spark: SparkSession, master: str, hide_list: str, output: str) -> DataFrame:
+    """Hide the publications on a list of DOIs or titles. Writes `master` and its `visible` rows."""
+    entries = read_clean(spark, hide_list, HIDE_LIST, add_absent=False)
+    if not {"doi", "title"} & set(entries.columns):
+        raise MissingColumnsError(f"The list at {hide_list} has neither a doi nor a title column")
+    rows = read_clean(spark, master, MASTER)
+    flagged = curation.hide_listed(rows, ensure_columns(entries, HIDE_LIST.types))
+    return _write_flagged(Output(spark, output, [master, hide_list]), flagged)
+
+
+def _write_flagged(results: Output, flagged: DataFrame) -> DataFrame:
+    stored = results.table("master", flagged)
+    results.csv("visible", curation.visible(stored).drop(*RUN_NOTES))
+    return stored
 
 
 def upsert_metrics(spark: SparkSession, master: str, metrics: str, store: str) -> DataFrame:
@@ -123,6 +176,10 @@ def upsert_scrape(spark: SparkSession, master: str, scrape: str, store: str) ->
 def _commit_update(
     spark: SparkSession, master: str, store: str, update: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Update the store's newest version, or `master` while the store is empty."""
-    table = VersionedTable(spark, store)
-    return table.commit(update(read_clean(spark, table.newest_path() or master, MASTER)))
+    """Update the store's newest version, or `master` if that is not what the store grew from."""
+    table, given = VersionedTable(spark, store), Location(spark, master).fingerprint()
+    start = table.newest_path()
+    if start and table.newest_label() not in (None, given):
+        log.warning("%s has changed, so the new version starts from it, not from %s", master, start)
+        start = None
+    return table.commit(update(read_clean(spark, start or master, MASTER)), label=given)

@@ -1,6 +1,7 @@
 """The whole refresh: merge, fill keywords, write the keyword table, clean titles."""
 
 import datetime
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pubworks.jobs.master import merge_inputs
 from pubworks.operators.calls import Service
 from pubworks.plans.enrichment import KEYWORDS, TITLE, clean_titles, fill_keywords_from_model
 from pubworks.plans.keywords import keyword_table
+from pubworks.plans.merge import MergeRules
+from pubworks.sources.schemas import KEYWORDS_LAYOUT, MASTER_LAYOUT, N_KEYWORDS, OUTCOME
 from pubworks.sources.writers import StagedOutput
 
 
@@ -34,32 +37,39 @@ def refresh_master(
     replies: str | None = None,
     service: Service | None = None,
     vendor_headers: bool = False,
+    scrape_keys: Sequence[str] = ("title",),
+    keep_existing: bool = False,
+    metric_keys: Sequence[str] = (),
+    article_keys: Sequence[str] = (),
 ) -> Refreshed:
     """Merge and enrich the master. Writes `master` and `keywords` under `run_date=DATE`.
 
     Each stage is stored before the next begins, and a stage that fails ends the run. Started
-    again with the same inputs, the run carries on after its last finished stage.
+    again with the same inputs, the run carries on after its last finished stage. The keys and
+    `keep_existing` are those of a merge.
     """
+    rules = MergeRules(list(scrape_keys), keep_existing, list(metric_keys), list(article_keys))
+    sources = [master, export, scrape, metrics]
     answers = Answers(spark, output, replies, service)
     run = StagedOutput(
         spark,
         f"{output}/run_date={run_date.isoformat()}",
-        [master, export, scrape, metrics, replies],
-        parameters=f"with service: {service is not None}",
+        [*sources, replies],
+        parameters=f"with service: {service is not None}, {rules}",
     )
 
     def fill_keywords() -> DataFrame:
         n_keywords = F.size(split_keywords(or_empty(F.col("keywords")))).cast("bigint")
         filled = fill_keywords_from_model(merged, answers.to(KEYWORDS, merged))
-        return filled.drop("outcome").withColumn("n_keywords", n_keywords)
+        return filled.drop(OUTCOME).withColumn(N_KEYWORDS, n_keywords)
 
     def fill_titles() -> DataFrame:
         return clean_titles(tagged, answers.to(TITLE, tagged))
 
-    merged = run.stage("merged", lambda: merge_inputs(spark, master, export, scrape, metrics).rows)
+    merged = run.stage("merged", lambda: merge_inputs(spark, *sources, rules).rows)
     tagged = run.stage("tagged", fill_keywords)
     keywords = run.stage("keywords", lambda: keyword_table(tagged))
     enriched = run.stage("master", fill_titles)
-    run.csv("master", enriched.orderBy("article_index"), vendor_headers)
-    run.csv("keywords", keywords, vendor_headers)
+    run.csv("master", enriched.orderBy("article_index"), MASTER_LAYOUT if vendor_headers else None)
+    run.csv("keywords", keywords, KEYWORDS_LAYOUT if vendor_headers else None)
     return Refreshed(enriched, keywords)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pubworks.operators.joins import lookup
 from pubworks.plans import vocabulary
 from pubworks.sources.readers import read_table
-from pubworks.sources.schemas import CATEGORIES, HEADINGS, KEYWORD_LIST
+from pubworks.sources.schemas import CATEGORIES, CATEGORIES_LAYOUT, HEADINGS, KEYWORD_LIST
 from pubworks.sources.writers import Output
 from pubworks.workspace import materialize
 
@@ -31,11 +31,12 @@ def load_vocabulary(spark: SparkSession, headings: str, categories: str, output:
 
 
 def report_categories(
-    spark: SparkSession, keywords: str, categories: str, output: str
+    spark: SparkSession, keywords: str, categories: str, output: str, vendor_headers: bool = False
 ) -> DataFrame:
     """Count keyword uses by category. Writes `keyword_categories` and `category_counts`.
 
-    `keywords` is a master, a keyword table or a plain list of keywords.
+    `keywords` is a master, a keyword table or a plain list of keywords. With `vendor_headers` the
+    counts are written as the dashboard's file `categories`.
     """
     rows = read_table(spark, keywords, KEYWORD_LIST)
     matched = vocabulary.categorize_keywords(rows, read_table(spark, categories, CATEGORIES))
@@ -43,6 +44,10 @@ def report_categories(
     categorized = lookup(uses, materialize(matched.select("keyword", "category")), ["keyword"])
 
     results = Output(spark, output, [keywords, categories])
-    counts = vocabulary.category_counts(results.table("keyword_categories", categorized))
-    results.csv("category_counts", counts)
+    occurrences = results.table("keyword_categories", categorized)
+    counts = materialize(vocabulary.category_counts(occurrences))
+    if vendor_headers:
+        results.csv("categories", counts, CATEGORIES_LAYOUT)
+    else:
+        results.csv("category_counts", counts.coalesce(1).sortWithinPartitions("place"))
     return counts

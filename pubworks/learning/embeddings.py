@@ -4,30 +4,33 @@ The vectors come from reflective random indexing (Cohen, Schvaneveldt and Widdow
 only joins and sums, so unlike Word2Vec it never gathers the vocabulary on one machine.
 """
 
-import numpy as np
-import pandas as pd
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubworks.functions.text import content_words, digest
+from pubworks.functions.text import STOP_WORDS, content_words
+from pubworks.operators.dedupe import first_per_key, top_per_key
 from pubworks.operators.joins import lookup
-from pubworks.operators.partitioning import spread
+from pubworks.operators.partitioning import spread, task_count
+from pubworks.plans.keyphrases import distinct_texts, fill_from_phrases, text_uses
 from pubworks.workspace import materialize
 
 # The bits of a word's hash supply the signs of its random starting vector, so 64 at most.
 DIMENSIONS = 32
 
 
-def word_vectors(texts: DataFrame) -> DataFrame:
+def word_vectors(texts: DataFrame, emphasis: int = 1) -> DataFrame:
     """Each word of the texts (`text_id`, `words`) with a `vector` as long as the word is rare.
 
     A text starts as the sum of random vectors of its words. A word then takes the mean direction
     of its texts, less that of the corpus, so words that keep the same company end up close.
+    Rarity is the inverse document frequency to the power `emphasis`.
     """
     uses = _distinct_words(texts)
     n_texts = texts.agg(F.count("*")).scalar()
-    rarity = uses.groupBy("word").count().select("word", F.log1p(n_texts / F.col("count")))
-    rarity = materialize(rarity.toDF("word", "rarity"))
+    weight = F.pow(F.log1p(n_texts / F.col("count")), emphasis).alias("rarity")
+    rarity = materialize(uses.groupBy("word").count().select("word", weight))
 
     signed = lookup(uses, rarity, ["word"]).withColumn("signs", F.xxhash64("word"))
     sums = signed.groupBy("text_id").agg(_vector("sum(rarity * (2 * bit_get(signs, {i}) - 1))"))
@@ -48,54 +51,89 @@ def text_vectors(texts: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def closest_phrases(texts: DataFrame, vectors: DataFrame, limit: int = 5) -> DataFrame:
-    """Each text's words and word pairs nearest to it: `place`, `phrase` and cosine `similarity`.
+    """Each text's words and adjacent pairs nearest to it: `place`, `phrase` and `similarity`.
 
-    Rare words weigh most in a text. In a pair both weigh the same, so a filler word spoils it.
+    A word's similarity is its cosine with the sum of the text's distinct words, damped if its
+    vector is shorter than is typical, since such a word says little. A pair has the mean of its
+    two, so a filler word pulls it down. Words without a vector take no part. A vector is shuffled
+    at most once per distinct word of a text; phrases are then scored from numbers alone.
     """
-
-    def unit(values: np.ndarray) -> np.ndarray:
-        return values / np.maximum(np.linalg.norm(values, axis=-1, keepdims=True), 1e-12)
-
-    def rank(words: np.ndarray, word_vectors: np.ndarray) -> list[tuple[str, float]]:
-        weighted = np.stack(word_vectors).astype(np.float64)
-        singles = unit(weighted)
-        candidates = np.vstack([singles, unit(singles[:-1] + singles[1:])])
-        cosines = np.round(candidates @ unit(weighted.sum(axis=0)), 6).tolist()
-        phrases = dict(zip([*words, *(words[:-1] + " " + words[1:])], cosines))
-        return sorted(phrases.items(), key=lambda scored: (-scored[1], scored[0]))[:limit]
-
-    @F.pandas_udf("array<struct<phrase: string, similarity: double>>")
-    def rank_batch(words: pd.Series, word_vectors: pd.Series) -> pd.Series:
-        return pd.Series(map(rank, words, word_vectors))
-
-    tokens = texts.select("text_id", F.posexplode("words").alias("position", "word"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word", "vector"))).alias("tokens")
-    embedded = lookup(tokens, vectors, ["word"], "inner").groupBy("text_id").agg(in_order)
-    ranked = embedded.select(
-        "text_id", F.posexplode_outer(rank_batch("tokens.word", "tokens.vector"))
+    square = _dot("vector", "vector")
+    dimensions, typical = vectors.agg(F.max(F.size("vector")), F.avg(square)).first()
+    uses = lookup(_distinct_words(texts), vectors, ["word"], "inner")
+    uses = uses.repartition(task_count(texts.sparkSession), "text_id")
+    sums = uses.groupBy("text_id").agg(_vector("sum(get(vector, {i}))", dimensions or 1))
+    directions = _scaled(sums, F.lit(1)).withColumnRenamed("vector", "direction")
+    cosine = _dot("vector", "direction") / F.sqrt(square + (typical or 1))
+    cosines = uses.join(directions, "text_id").select("text_id", "word", cosine.alias("cosine"))
+
+    singles = F.transform("words", lambda word: F.array(word))
+    following = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", following, lambda word, then: F.array_compact(F.array(word, then)))
+    phrases = texts.select("text_id", F.explode(F.concat(singles, pairs)).alias("words"))
+    parts = phrases.select(
+        "text_id", F.array_join("words", " ").alias("phrase"), F.explode("words").alias("word")
     )
-    return ranked.selectExpr("text_id", "pos + 1 AS place", "col.phrase", "col.similarity")
-
-
-def embedding_keyphrases(master: DataFrame, limit: int = 5) -> DataFrame:
-    """The `closest_phrases` of each row's title and of its abstract, told apart by `field`."""
-    fields = master.unpivot("row_id", ["title", "abstract"], "field", "text").dropna()
-    fields = fields.withColumn("text_id", F.unhex(digest(F.col("text"))))
-    distinct = spread(fields.select("text_id", "text").distinct())
-    texts = materialize(distinct.select("text_id", content_words(F.col("text")).alias("words")))
-    phrases = closest_phrases(texts, materialize(word_vectors(texts)), limit)
-    return lookup(fields.drop("text"), phrases, ["text_id"], "inner").drop("text_id")
+    similarity = F.when(F.count("cosine") == F.count("*"), F.round(F.avg("cosine"), 6))
+    scored = parts.join(cosines, ["text_id", "word"], "left").groupBy("text_id", "phrase")
+    known = scored.agg(similarity.alias("similarity")).dropna()
+    best = top_per_key(known, ["text_id"], [F.desc("similarity"), "phrase"], limit)
+    return best.select("text_id", "place", "phrase", "similarity")
+
+
+def embedding_keyphrases(
+    master: DataFrame,
+    vectors: DataFrame | None = None,
+    limit: int = 5,
+    stop_words: Sequence[str] = STOP_WORDS,
+) -> DataFrame:
+    """The `closest_phrases` of each row's title and of its abstract, told apart by `field`.
+
+    Unless `vectors` (`word`, `vector`) are supplied, they are learned from all the rows' texts.
+    """
+    phrases = closest_phrases(*_embedded(master, vectors, stop_words), limit)
+    uses = text_uses(master).select("row_id", "field", "text_id")
+    return lookup(uses, phrases, ["text_id"], "inner").drop("text_id")
+
+
+def fill_keywords_by_meaning(
+    master: DataFrame,
+    vectors: DataFrame | None = None,
+    limit: int = 5,
+    stop_words: Sequence[str] = STOP_WORDS,
+) -> DataFrame:
+    """Fill blank keywords with the row's `embedding_keyphrases`."""
+    texts, vectors = _embedded(master, vectors, stop_words)
+    return fill_from_phrases(master, closest_phrases(texts.where("wanted"), vectors, limit))
+
+
+def _embedded(
+    master: DataFrame, vectors: DataFrame | None, stop_words: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The master's distinct texts as `words`, and one vector per word."""
+    words = content_words(F.col("text"), stop_words).alias("words")
+    texts = materialize(spread(distinct_texts(master)).select("text_id", "wanted", words))
+    if vectors is None:
+        # Without the emphasis, the stock phrases of abstracts would outweigh their subjects.
+        return texts, materialize(word_vectors(texts, emphasis=2))
+    supplied = vectors.select("word", F.col("vector").cast("array<float>")).dropna()
+    return texts, materialize(first_per_key(supplied, ["word"], ["vector"]))
 
 
 def _distinct_words(texts: DataFrame) -> DataFrame:
     return texts.select("text_id", F.explode(F.array_distinct("words")).alias("word"))
 
 
-def _vector(component: str) -> Column:
-    components = ", ".join(component.format(i=i) for i in range(DIMENSIONS))
+def _vector(component: str, dimensions: int = DIMENSIONS) -> Column:
+    components = ", ".join(component.format(i=i) for i in range(dimensions))
     return F.expr(f"array({components})").alias("vector")
 
 
+def _dot(first: str, second: str) -> Column:
+    products = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _scaled(rows: DataFrame, length: Column) -> DataFrame:
     norm = F.sqrt(F.aggregate("vector", F.lit(1e-24), lambda total, x: total + x * x))
     factored = rows.withColumn("factor", F.explode(F.array(length / norm)))

@@ -1,6 +1,6 @@
 """Combine the harvests of several sources into one dataset of attributable publications."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ DATASET_COLUMNS = (
     *("affiliation", "orcid", "scopus_id", "scholar_id", "standardized_name"),
 )
 
+_JOINABLE = ("title", "author_name", "journal", "pub_year")
 _POSITIONS = ("row_id", "group_no", "summary_no", "entry_no", "paper_no")
 
 
@@ -86,19 +87,24 @@ def _with_spelling(rows: DataFrame) -> DataFrame:
     return short.withColumn("spelling", spelling_key(F.col("short_name")))
 
 
-def consolidate(pubmed: DataFrame, scopus: DataFrame, scholar: DataFrame) -> DataFrame:
+def consolidate(
+    pubmed: DataFrame, scopus: DataFrame, scholar: DataFrame, keys: Sequence[str] = ("title",)
+) -> DataFrame:
     """One row per cleaned title and author that has a year and an author id; no cell is null.
 
     The result is that of joining the three harvests on the exact title, many to many, and keeping
     the first dated combination per cleaned title and author. That join is cubic in the rows of a
-    serial title, so it is never run: see `_leading_combinations`.
+    serial title, so it is never run: see `_leading_combinations`. Adding `author_name`, `journal`
+    or `pub_year` to the `keys` keeps one author's ids from ending up beside another's name.
     """
+    if "title" not in keys or not set(keys) <= set(_JOINABLE):
+        raise ValueError(f"The keys must include title, and be among {', '.join(_JOINABLE)}")
     sources = {
         name: rows.withColumn("id", harvest_order(rows)).withColumnsRenamed(COMMON_NAMES)
         for name, rows in zip(SOURCE_COLUMNS, (pubmed, scopus, scholar))
     }
     order = [F.asc_nulls_last(name) for name in ("raw_title", *sources)]
-    rows = first_per_key(_leading_combinations(sources), ["title", "author_name"], order)
+    rows = first_per_key(_leading_combinations(sources, keys), ["title", "author_name"], order)
     # Author ids come from Scopus alone, so the other rows need not fetch their long texts.
     rows = rows.where("scopus IS NOT NULL")
     for name, source in sources.items():
@@ -110,7 +116,7 @@ def consolidate(pubmed: DataFrame, scopus: DataFrame, scholar: DataFrame) -> Dat
     return standardize_names(attributable, order).select(*DATASET_COLUMNS)
 
 
-def _leading_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
+def _leading_combinations(sources: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """The dated combinations of one row per source that can be the first for their author.
 
     One row of a combination supplies the author. Of the others it only matters whether they have
@@ -121,8 +127,8 @@ def _leading_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
     names = list(sources)
     rows = union_all(_outline(source, priority) for priority, source in enumerate(sources.values()))
     itself = F.struct("id", "priority", "named", "year")
-    leads = first_per_key(rows, ["title", "priority", "named", F.col("year") > 0], ["id"])
-    by_title = leads.groupBy("title").agg(F.collect_list(itself).alias("leads"))
+    leads = first_per_key(rows, [*keys, "priority", "named", F.col("year") > 0], ["id"])
+    by_title = leads.groupBy(*keys).agg(F.collect_list(itself).alias("leads"))
 
     def partners(priority: int) -> Column:
         of_source = F.filter("leads", lambda lead: lead["priority"] == priority)
@@ -139,7 +145,7 @@ def _leading_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
         "title": repair_title(or_empty(F.col("title"))),
         "author_name": clean_name(or_empty(F.col("author_name"))),
     }
-    combined = lookup(rows, by_title, ["title"]).withColumns(cleaned)
+    combined = lookup(rows, by_title, keys).withColumns(cleaned)
     for priority, name in enumerate(names):
         combined = combined.withColumn(name, F.explode(partners(priority)))
     return combined.select(
@@ -155,8 +161,7 @@ def _outline(source: DataFrame, priority: int) -> DataFrame:
     """What decides a row's part in a combination. `year` is null if absent and 0 if invalid."""
     year = F.col("pub_year").cast("string")
     return source.select(
-        "title",
-        "author_name",
+        *(F.col(name).cast("string") for name in _JOINABLE),
         "id",
         F.lit(priority).alias("priority"),
         F.col("author_name").isNotNull().alias("named"),

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.functions.dates import parse_date
-from pubworks.functions.text import is_blank
+from pubworks.functions.identifiers import doi_key
+from pubworks.functions.text import empty_as_null, is_blank, trim
 from pubworks.functions.titles import series_name
 from pubworks.operators.columns import MISSING_MARKERS
 from pubworks.operators.dedupe import first_per_key, later_copies
 from pubworks.operators.joins import lookup
+from pubworks.sources.schemas import BLANKED, ENTRY_ID, NEWLY_HIDDEN
 
 # Publication years before this one are taken for mistakes.
 FLOOR_YEAR = 1950
@@ -31,7 +33,7 @@ def publications(master: DataFrame) -> DataFrame:
 
 
 def blank_early_dates(master: DataFrame, floor_year: int = FLOOR_YEAR) -> DataFrame:
-    """Remove dates and years before `floor_year`; add `published_on` and `blanked`."""
+    """Remove dates and years before `floor_year`; add `published_on` and `BLANKED`."""
     parsed = master.withColumn("published_on", parse_date(F.col("publication_date")))
     early_date = (F.year("published_on") < floor_year).eqNullSafe(True)
     early_year = (F.col("pub_year") < floor_year).eqNullSafe(True)
@@ -40,7 +42,7 @@ def blank_early_dates(master: DataFrame, floor_year: int = FLOOR_YEAR) -> DataFr
             "publication_date": F.when(~early_date, F.col("publication_date")),
             "published_on": F.when(~early_date, F.col("published_on")),
             "pub_year": F.when(~early_year, F.col("pub_year")),
-            "blanked": early_date | early_year,
+            BLANKED: early_date | early_year,
         }
     )
 
@@ -53,14 +55,31 @@ def serial_columns(master: DataFrame, min_issues: int = 10) -> DataFrame:
 
 
 def hide_series(master: DataFrame, hide_list: DataFrame) -> DataFrame:
-    """Set `hide_row` on every issue of the distinct listed `series`; add `newly_hidden`."""
+    """Set `hide_row` on every issue of the distinct listed `series`; add `NEWLY_HIDDEN`."""
     listed = hide_list.select(F.col("series").alias("_series"), F.lit(1).alias("_listed"))
     rows = lookup(master.withColumn("_series", series_name(F.col("title"))), listed, ["_series"])
-    flags = {
-        "hide_row": F.coalesce("_listed", "hide_row"),
-        "newly_hidden": F.col("_listed").isNotNull() & ~F.col("hide_row").eqNullSafe(1),
-    }
-    return rows.withColumns(flags).drop("_series", "_listed")
+    return _hide(rows, F.col("_listed").isNotNull()).drop("_series", "_listed")
+
+
+def hide_listed(master: DataFrame, entries: DataFrame) -> DataFrame:
+    """Set `hide_row` on the rows that a curator's list names; add `ENTRY_ID` and `NEWLY_HIDDEN`.
+
+    An entry with a DOI names the rows with that DOI, however it is written. Any other names the
+    rows with its title, ignoring case and padding. `ENTRY_ID` is the first such entry's `row_id`.
+    """
+    keys = {"_doi": doi_key(F.col("doi")), "_title": empty_as_null(F.lower(trim(F.col("title"))))}
+    listed = entries.withColumns(keys).withColumn("_title", F.expr("nvl2(_doi, NULL, _title)"))
+    rows = master.withColumns(keys)
+    for key in keys:
+        rows = lookup(rows, listed.groupBy(key).agg(F.min("row_id").alias(f"_by{key}")), [key])
+    named = rows.withColumn(ENTRY_ID, F.least("_by_doi", "_by_title"))
+    return _hide(named, F.col(ENTRY_ID).isNotNull()).drop(*keys, "_by_doi", "_by_title")
+
+
+def _hide(rows: DataFrame, is_listed: Column) -> DataFrame:
+    flag = F.col("hide_row")
+    is_new = is_listed & ~flag.eqNullSafe(1)
+    return rows.withColumns({"hide_row": F.when(is_new, 1).otherwise(flag), NEWLY_HIDDEN: is_new})
 
 
 def is_unlinkable() -> Column:

@@ -15,6 +15,7 @@ from pubworks.functions.text import digest, is_blank, or_empty, pieces, trim
 from pubworks.operators.columns import ensure_columns
 from pubworks.operators.joins import absent_from, lookup
 from pubworks.sources.responses import OK
+from pubworks.sources.schemas import OUTCOME
 
 KEYWORDS = "keywords"
 ANNOTATOR = "annotator"
@@ -53,21 +54,22 @@ def logged_answers(replies: DataFrame, task: str) -> DataFrame:
 
 
 def fill_keywords_from_model(rows: DataFrame, answers: DataFrame) -> DataFrame:
-    """Give pending rows the model's keywords, or the failure marker, and tell the `outcome`."""
+    """Give pending rows the model's keywords, or the failure marker, and note the `OUTCOME`."""
     answer = trim(F.col("answer"))
     keywords = F.nullif(F.coalesce(answer, F.lit(FAILED)), F.lit(NO_KEYWORDS))
     outcome = F.when(answer.isNull(), "failed").when(answer == NO_KEYWORDS, "none")
-    rows = ensure_columns(rows, {"keywords": "string"}).withColumn("outcome", F.lit("kept"))
-    return _apply(rows, answers, KEYWORDS, keywords=keywords, outcome=outcome.otherwise("filled"))
+    rows = ensure_columns(rows, {"keywords": "string"}).withColumn(OUTCOME, F.lit("kept"))
+    updates = {"keywords": keywords, OUTCOME: outcome.otherwise("filled")}
+    return _apply(rows, answers, KEYWORDS, **updates)
 
 
 def fill_keywords_from_annotator(rows: DataFrame, answers: DataFrame) -> DataFrame:
-    """Give blank rows the annotator's terms, or the failure marker, and tell the `outcome`."""
+    """Give blank rows the annotator's terms, or the failure marker, and note the `OUTCOME`."""
     answer = F.col("answer")
     keywords = F.coalesce(F.array_join(annotator_terms(answer), ", "), F.lit(FAILED))
     outcome = F.when(answer.isNull(), "failed").otherwise("filled")
-    rows = ensure_columns(rows, {"keywords": "string"}).withColumn("outcome", F.lit("kept"))
-    return _apply(rows, answers, ANNOTATOR, keywords=keywords, outcome=outcome)
+    rows = ensure_columns(rows, {"keywords": "string"}).withColumn(OUTCOME, F.lit("kept"))
+    return _apply(rows, answers, ANNOTATOR, **{"keywords": keywords, OUTCOME: outcome})
 
 
 def clean_titles(rows: DataFrame, answers: DataFrame) -> DataFrame:

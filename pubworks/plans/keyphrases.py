@@ -1,22 +1,27 @@
 """Find the phrases that set a text apart from the rest of its corpus, by TF-IDF."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubworks.functions.text import content_words, digest, is_blank
+from pubworks.functions.text import STOP_WORDS, content_words, digest, is_blank
 from pubworks.operators.dedupe import top_per_key
 from pubworks.operators.joins import lookup
 from pubworks.operators.partitioning import task_count
+from pubworks.sources.schemas import OUTCOME
 from pubworks.workspace import materialize
 
 
-def with_phrases(texts: DataFrame, text_id: str) -> DataFrame:
+def with_phrases(
+    texts: DataFrame, text_id: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """`text_id` and the `phrases` of each `text`: its content words and their adjacent pairs.
 
     Texts are partitioned by id while still compact, so counting their phrases needs no shuffle.
     """
     by_text = texts.repartition(task_count(texts.sparkSession), text_id)
-    tokenized = by_text.select(text_id, content_words(F.col("text")).alias("words"))
+    tokenized = by_text.select(text_id, content_words(F.col("text"), stop_words).alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
     return tokenized.select(text_id, F.concat("words", F.array_compact(pairs)).alias("phrases"))
@@ -28,7 +33,11 @@ def smoothed_idf(n_texts: Column, n_holders: Column) -> Column:
 
 
 def top_phrases(
-    texts: DataFrame, text_id: str, limit: int = 5, wanted: Column | None = None
+    texts: DataFrame,
+    text_id: str,
+    limit: int = 5,
+    wanted: Column | None = None,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """Each text's best phrases as (`text_id`, `place`, `phrase`, `score`).
 
@@ -36,12 +45,12 @@ def top_phrases(
     """
     texts = texts.dropna(subset="text")
     once_per_text = F.explode(F.array_distinct("phrases")).alias("phrase")
-    held = with_phrases(texts, text_id).select(once_per_text)
+    held = with_phrases(texts, text_id, stop_words).select(once_per_text)
     # Most phrases occur in one text only. Leaving them out keeps the joined table small.
     repeated = held.groupBy("phrase").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
     idf = smoothed_idf(texts.agg(F.count("*")).scalar(), F.coalesce("n_holders", F.lit(1)))
 
-    ranked = with_phrases(texts if wanted is None else texts.where(wanted), text_id)
+    ranked = with_phrases(texts if wanted is None else texts.where(wanted), text_id, stop_words)
     uses = ranked.select(text_id, F.explode_outer("phrases").alias("phrase")).dropna()
     scored = lookup(uses.groupBy(text_id, "phrase").count(), materialize(repeated), ["phrase"])
     scored = scored.select(text_id, "phrase", (F.col("count") * idf).alias("score"))
@@ -49,17 +58,37 @@ def top_phrases(
     return best.select(text_id, "place", "phrase", "score")
 
 
-def fill_keywords_from_text(master: DataFrame, per_text: int = 5) -> DataFrame:
-    """Fill blank keywords with the best phrases of the row's abstract and title, sorted."""
-    blank = is_blank(F.col("keywords"))
-    uses = master.select(
-        "row_id", blank.alias("blank"), F.explode(F.array("title", "abstract")).alias("text")
-    )
-    uses = uses.dropna().withColumn("text_id", F.unhex(digest(F.col("text"))))
-    texts = uses.groupBy("text_id", "text").agg(F.bool_or("blank").alias("wanted"))
-    phrases = top_phrases(materialize(texts), "text_id", per_text, F.col("wanted"))
+def text_uses(master: DataFrame) -> DataFrame:
+    """A row for each title and abstract: `row_id`, `field`, `text`, `text_id` and `wanted`.
+
+    Equal texts have one `text_id`. A text is `wanted` where the row's keywords are blank.
+    """
+    marked = master.withColumn("wanted", is_blank(F.col("keywords")))
+    fields = marked.unpivot(["row_id", "wanted"], ["title", "abstract"], "field", "text").dropna()
+    return fields.withColumn("text_id", F.unhex(digest(F.col("text"))))
+
 
+def distinct_texts(master: DataFrame) -> DataFrame:
+    """Each `text_id` and `text` of the `text_uses` once, and whether any row has it as `wanted`."""
+    return text_uses(master).groupBy("text_id", "text").agg(F.bool_or("wanted").alias("wanted"))
+
+
+def fill_from_phrases(master: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Fill blank keywords with the sorted `phrase`s of the row's texts, and note the `OUTCOME`."""
+    blank = is_blank(F.col("keywords"))
     joined = F.array_join(F.sort_array(F.collect_set("phrase")), ", ").alias("keywords")
-    found = lookup(uses.where("blank"), phrases, ["text_id"], "inner").groupBy("row_id").agg(joined)
+    used = lookup(text_uses(master).where("wanted"), phrases, ["text_id"], "inner")
+    found = used.groupBy("row_id").agg(joined)
     filled = lookup(master.where(blank).drop("keywords"), found, ["row_id"])
-    return master.where(~blank).unionByName(filled)
+    outcome = F.when(F.col("keywords").isNull(), "none").otherwise("filled")
+    kept = master.where(~blank).withColumn(OUTCOME, F.lit("kept"))
+    return kept.unionByName(filled.withColumn(OUTCOME, outcome))
+
+
+def fill_keywords_from_text(
+    master: DataFrame, per_text: int = 5, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
+    """Fill blank keywords with the most distinctive phrases of the row's abstract and title."""
+    texts = materialize(distinct_texts(master))
+    phrases = top_phrases(texts, "text_id", per_text, F.col("wanted"), stop_words)
+    return fill_from_phrases(master, phrases)

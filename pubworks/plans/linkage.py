@@ -1,8 +1,8 @@
 """Link the records and identities that dirty names, titles and ids keep apart."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.functions.identifiers import doi_key, without_float_suffix
@@ -83,16 +83,7 @@ def identity_clusters(*tables: DataFrame) -> DataFrame:
 
 def article_clusters(harvests: Mapping[str, DataFrame]) -> DataFrame:
     """Each harvested record with the article that chains of DOIs and folded titles put it in."""
-    folded = fold(F.col("title"))
-    is_telling = F.size(F.split(folded, " ")) >= MIN_TITLE_WORDS
-    labelled = materialize(
-        stack_harvests(harvests, "doi", "title").select(
-            "origin",
-            "row_id",
-            F.concat(F.lit("doi:"), doi_key(F.col("doi"))).alias("doi"),
-            F.when(is_telling, F.concat(F.lit("title:"), folded)).alias("title"),
-        )
-    )
+    labelled = materialize(stack_harvests(harvests, "doi", "title").withColumns(_labels()))
     records = labelled.select("origin", "row_id", F.coalesce("doi", "title").alias("label"))
     links = labelled.select("doi", "title")
     clustered = with_component(records.dropna(), "label", links, "cluster_id").drop("label")
@@ -100,3 +91,45 @@ def article_clusters(harvests: Mapping[str, DataFrame]) -> DataFrame:
         F.count("*").alias("n_records"), F.size(F.collect_set("origin")).alias("n_sources")
     )
     return lookup(clustered, sizes, ["cluster_id"])
+
+
+def profile_gaps(
+    roster: DataFrame, harvests: Mapping[str, DataFrame], known: Sequence[DataFrame]
+) -> DataFrame:
+    """The harvested publications of each roster member that no `known` row credits to them.
+
+    Records and known rows match by DOI or by folded title, and people by first and last name.
+    `known_elsewhere` tells that the publication is known, but only under other authors.
+    """
+    person = person_key(F.col("author_name")).alias("person")
+    members = roster.groupBy(person_key(F.col("listed_name")).alias("person")).agg(
+        F.min("row_id").alias("roster_row_id")
+    )
+    each_label = F.explode(F.array("doi", "title")).alias("label")
+    credited = union_all(rows.withColumns(_labels()).select(person, each_label) for rows in known)
+    credited = materialize(credited.distinct())
+
+    harvested = stack_harvests(harvests, "author_name", "doi", "title").withColumns(_labels())
+    labelled = harvested.dropna(subset="title").select("origin", person, "doi", "title", each_label)
+    records = lookup(labelled.dropna(subset="label"), members, ["person"], "inner")
+    records = lookup(records, credited.withColumn("is_own", F.lit(True)), ["person", "label"])
+    records = lookup(records, credited.selectExpr("label", "true is_known").distinct(), ["label"])
+    folded_title = F.substr("title", F.lit(len("title:") + 1)).alias("folded_title")
+    groups = records.groupBy("roster_row_id", folded_title).agg(
+        F.substr(F.min("doi"), F.lit(len("doi:") + 1)).alias("doi_key"),
+        F.count_if(F.col("label") == F.col("title")).alias("n_records"),
+        F.size(F.collect_set("origin")).alias("n_sources"),
+        (F.count("is_known") > 0).alias("known_elsewhere"),
+        F.count("is_own").alias("n_own"),
+    )
+    return groups.where("n_own = 0").drop("n_own")
+
+
+def _labels() -> dict[str, Column]:
+    """What identifies a row's article: its DOI, and its folded title if that is long enough."""
+    folded = fold(F.col("title"))
+    is_telling = F.size(F.split(folded, " ")) >= MIN_TITLE_WORDS
+    return {
+        "doi": F.concat(F.lit("doi:"), doi_key(F.col("doi"))),
+        "title": F.when(is_telling, F.concat(F.lit("title:"), folded)),
+    }

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.functions.names import person_key
+from pubworks.functions.text import is_blank
 from pubworks.functions.titles import title_with_subtitle
 from pubworks.operators.columns import MissingColumnsError, ensure_columns, require_columns, stack
 from pubworks.operators.dedupe import first_filled_per_key, first_per_key
 from pubworks.operators.joins import absent_from, lookup, refresh_columns
 from pubworks.operators.ordering import fill_from_neighbours, with_position
-from pubworks.sources.schemas import MASTER, METRICS
+from pubworks.sources.schemas import CHANGED, MASTER, METRICS, ORIGIN, OUTCOME
+from pubworks.workspace import materialize
 
 PUBLICATION_KEY = ("author_name", "title")
 AUTHOR_IDS = ("orcid", "scopus_id")
@@ -127,49 +129,83 @@ def merge_master(
     """Append new publications, refresh them, and keep one numbered row per article.
 
     `master` is None on a first load. Of an article's rows the first with a DOI is kept, the
-    master's rows coming before the export's.
+    master's rows coming before the export's. Survivors and their ids are decided on a few narrow
+    columns, and only they fetch the others.
     """
-    rows = _append_export(master, export)
+    rows, candidates = _append_export(master, export)
     metric_keys = () if metrics is None else rules.metric_keys or shared_article_keys(rows, metrics)
     keys = rules.article_keys or metric_keys or PUBLICATION_KEY
 
-    articles = first_filled_per_key(ensure_columns(rows, MASTER.types), keys, ["doi"], _ROW_ORDER)
+    def scraped(table: DataFrame, names: Sequence[str]) -> DataFrame:
+        return refresh_from_scrape(table, scrape, names, rules.scrape_keys, rules.keep_existing)
+
+    outline = _outline(candidates, *keys, *rules.scrape_keys, *AUTHOR_IDS)
+    if scrape is not None:
+        outline = propagate_ids(scraped(outline, AUTHOR_IDS), _ROW_ORDER)
+    survivors = first_filled_per_key(outline, keys, ["doi"], _ROW_ORDER)
+    whole = ensure_columns(rows, MASTER.types).drop(*AUTHOR_IDS)
+    articles = lookup(whole, survivors.select(*_ROW_ORDER, *AUTHOR_IDS), _ROW_ORDER, "inner")
     if metrics is not None:
         articles = attach_metrics(articles, metrics, metric_keys)
     if scrape is not None:
-        articles = _apply_scrape(articles, rows, scrape, rules.scrape_keys, rules.keep_existing)
+        articles = scraped(articles, ("affiliation", "abstract"))
 
     order = [F.asc_nulls_last(name) for name in keys]
     return Merged(with_position(articles.drop("_appended"), order, "article_index"), keys)
 
 
-def _append_export(master: DataFrame | None, export: DataFrame | None) -> DataFrame:
+def article_authors(
+    master: DataFrame | None, export: DataFrame | None, keys: Sequence[str] = ARTICLE_KEY
+) -> DataFrame:
+    """Every author of each article, under the `article_index` that a merge on `keys` gives it.
+
+    A merge keeps one row per article, so this table restores the co-authors. `origin` and `row_id`
+    point to an author's first row, and `in_merged` tells whether the merge keeps that row.
+    """
+    rows = materialize(_outline(_append_export(master, export)[1], ORIGIN, "title", *keys))
+    survivors = first_filled_per_key(rows, keys, ["doi"], _ROW_ORDER).select(
+        *keys, F.struct(*_ROW_ORDER).alias("_kept"), F.col("title").alias("_title")
+    )
+    articles = with_position(survivors, [F.asc_nulls_last(name) for name in keys], "article_index")
+    named = lookup(rows.where(~is_blank(F.col("author_name"))), articles, keys, nulls_match=True)
+    authors = materialize(first_per_key(named, ["article_index", "author_name"], _ROW_ORDER))
+    sizes = authors.groupBy("article_index").agg(F.count("*").alias("n_authors"))
+    return lookup(authors, sizes, ["article_index"]).select(
+        *("article_index", "author_name", F.col(ORIGIN).alias("origin"), "row_id"),
+        *(F.col("_title").alias("title"), "n_authors"),
+        (F.struct(*_ROW_ORDER) == F.col("_kept")).alias("in_merged"),
+    )
+
+
+def _append_export(
+    master: DataFrame | None, export: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """All rows of both inputs, and the same without the export rows that the master has."""
     parts = {}
     if master is not None:
         require_columns(master, PUBLICATION_KEY, "The master")
         parts["master"] = master
     if export is not None:
         require_columns(export, PUBLICATION_KEY, "The export")
-        export = fold_subtitles(export)
-        parts["export"] = export if master is None else new_publications(export, master)
+        parts["export"] = fold_subtitles(export)
     if not parts:
         raise ValueError("There is nothing to merge without a master or an export")
-    return stack(parts).withColumn("_appended", F.col("origin") == "export")
 
+    def stacked(tables: dict[str, DataFrame]) -> DataFrame:
+        return stack(tables, ORIGIN).withColumn("_appended", F.col(ORIGIN) == "export")
 
-def _apply_scrape(
-    articles: DataFrame, rows: DataFrame, scrape: DataFrame, keys: Sequence[str], keep: bool
-) -> DataFrame:
-    """Ids pass through all rows, but only the surviving articles need the long texts."""
-    wanted = {*_ROW_ORDER, "author_name", *keys, *AUTHOR_IDS}
-    narrow = rows.select(*(name for name in rows.columns if name in wanted))
-    ids = propagate_ids(refresh_from_scrape(narrow, scrape, AUTHOR_IDS, keys, keep), _ROW_ORDER)
-    articles = refresh_columns(articles, ids.select(*_ROW_ORDER, *AUTHOR_IDS), _ROW_ORDER)
-    return refresh_from_scrape(articles, scrape, ("affiliation", "abstract"), keys, keep)
+    unseen = {"export": new_publications(parts["export"], master)} if len(parts) == 2 else {}
+    return stacked(parts), stacked(parts | unseen)
+
+
+def _outline(rows: DataFrame, *names: str) -> DataFrame:
+    """The columns that decide which row of an article survives, and `names`."""
+    wanted = dict.fromkeys([*_ROW_ORDER, "author_name", "doi", *names])
+    return ensure_columns(rows, MASTER.types).select(*wanted)
 
 
 def upsert_metrics(master: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Replace the tracked columns from each article's newest export, and tell the `outcome`."""
+    """Replace the tracked columns from each article's newest export, and note the `OUTCOME`."""
     keys = ["doi", "title"]
     identified = metrics.where(F.coalesce(*keys).isNotNull())
     newest = first_per_key(identified, keys, [F.desc("exported_at"), "row_id"])
@@ -181,11 +217,11 @@ def upsert_metrics(master: DataFrame, metrics: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     values = {name: F.when(fresh.isNull(), F.col(name)).otherwise(fresh[name]) for name in TRACKED}
-    return joined.withColumns({**values, "outcome": outcome}).drop("_fresh")
+    return joined.withColumns({**values, OUTCOME: outcome}).drop("_fresh")
 
 
 def upsert_scrape(master: DataFrame, scrape: DataFrame) -> DataFrame:
-    """Refresh the scraped columns without erasing any, and tell whether a row `changed`.
+    """Refresh the scraped columns without erasing any, and note whether a row `CHANGED`.
 
     An abstract belongs to the title. Ids and affiliation belong to one of its authors, so they
     are taken only from that person's rows.
@@ -202,7 +238,7 @@ def upsert_scrape(master: DataFrame, scrape: DataFrame) -> DataFrame:
     rows = refresh_columns(rows, personal, ["title", "_person"], keep_existing=True)
     rows = refresh_columns(rows, abstracts, ["title"], keep_existing=True)
     changed = ~F.struct(*SCRAPED).eqNullSafe(F.col("_before"))
-    return rows.withColumn("changed", changed).drop("_person", "_before")
+    return rows.withColumn(CHANGED, changed).drop("_person", "_before")
 
 
 def preview_changes(master: DataFrame, export: DataFrame) -> DataFrame:

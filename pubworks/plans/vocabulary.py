@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubworks.functions.keywords import keyword_set, keyword_uses
@@ -54,7 +54,7 @@ def vocabulary_table(listed: DataFrame, categories: DataFrame) -> DataFrame:
 
 def mentioned_terms(texts: DataFrame, ids: Sequence[str], terms: DataFrame) -> DataFrame:
     """`ids` beside each row of `terms` whose `term` is a substring of `text`, ignoring case."""
-    terms = terms.withColumn("needle", F.lower("term"))
+    terms = materialize(terms.withColumn("needle", F.lower("term")))
     found = substring_join(texts.withColumn("text", F.lower("text")), ids, terms)
     return lookup(found, terms, ["needle"], "inner").drop("needle")
 
@@ -104,11 +104,11 @@ def categorize_keywords(master: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def category_counts(occurrences: DataFrame) -> DataFrame:
-    """Count categorized keyword occurrences per category, sorted and placed from the largest."""
+    """Count keyword occurrences per category, and place the few categories from the largest."""
     categorized = occurrences.dropna(subset="category")
     counts = categorized.groupBy("category").agg(F.count("*").alias("n_keywords"))
-    ranked = with_position(counts, [F.desc("n_keywords"), "category"], "place")
-    return ranked.withColumn("place", (F.col("place") + 1).cast("int"))
+    largest_first = Window.orderBy(F.desc("n_keywords"), "category")
+    return counts.withColumn("place", F.row_number().over(largest_first))
 
 
 def subject_tree_counts(master: DataFrame, listed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Find the ready-made queries by name."""
 
+import datetime
 import inspect
 from collections.abc import Callable
 from typing import NamedTuple
@@ -10,6 +11,7 @@ from pubworks.queries import (
     attention,
     consolidation,
     curation,
+    dashboard,
     enrichment,
     harvest,
     impact,
@@ -37,6 +39,7 @@ _MODULES = (
     network,
     streams,
     learned,
+    dashboard,
 )
 
 
@@ -52,12 +55,21 @@ QUERIES = {
     for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    and not name.startswith("_")
 }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
-    """Run a ready-made query over a folder of Parquet tables. Writes it under its name."""
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str, as_of_year: int | None = None
+) -> DataFrame:
+    """Run a ready-made query over a folder of Parquet tables. Writes it under its name.
+
+    Reports by year end at `as_of_year`, by default the current one.
+    """
     if name not in QUERIES:
         raise ValueError(f"Unknown query {name!r}; choose from {', '.join(sorted(QUERIES))}")
-    return Output(spark, output).publish(name, QUERIES[name].run(spark, data_dir))
+    run, options = QUERIES[name].run, {}
+    if "as_of_year" in inspect.signature(run).parameters:
+        options["as_of_year"] = as_of_year or datetime.date.today().year
+    return Output(spark, output).publish(name, run(spark, data_dir, **options))

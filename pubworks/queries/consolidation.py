@@ -181,10 +181,12 @@ FROM {_standardized_sql("attributable", "raw_title, p_id, s_id, g_id")}
 """
 
 
-def harvest_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def harvest_to_dataset(
+    spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
     """The consolidated dataset, built from the roster and the stored crawl in one run."""
     inputs = paths(data_dir, ROSTER, RESPONSES, HEADINGS, PUBMED)
-    return jobs.harvest_dataset(spark, *inputs, new_folder(spark, "harvest"), AS_OF_YEAR)
+    return jobs.harvest_dataset(spark, *inputs, new_folder(spark, "harvest"), as_of_year)
 
 
 def _renumbered_sql(statement: str, order: str) -> str:

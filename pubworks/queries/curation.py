@@ -8,9 +8,9 @@ from pubworks.jobs import ingest
 from pubworks.jobs import master as jobs
 from pubworks.operators import dedupe
 from pubworks.queries import sql_parts as sql
-from pubworks.queries.inputs import load, load_clean
+from pubworks.queries.inputs import load, load_clean, shown
 from pubworks.sources.readers import read_table
-from pubworks.sources.schemas import EXPORT, MASTER
+from pubworks.sources.schemas import BLANKED, EXPORT, MASTER, NEWLY_HIDDEN
 from pubworks.workspace import new_folder
 
 _EXPORT_CONTENT = ", ".join(name for name in EXPORT.types if name != "row_id")
@@ -93,7 +93,7 @@ FROM {sql.CLEAN_MASTER}
 def date_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master row's date and year, without those before 1950."""
     rows = jobs.blank_early_dates(spark, MASTER.path(data_dir), new_folder(spark, "dates"))
-    return rows.select("row_id", "publication_date", "published_on", "pub_year", "blanked")
+    return shown(rows, "row_id", "publication_date", "published_on", "pub_year", BLANKED)
 
 
 DATE_FLOOR_SQL = r"""
@@ -119,7 +119,7 @@ FROM dated
 def hide_serial_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master row's hide flag after the issues of serial columns were hidden."""
     rows = jobs.hide_serials(spark, MASTER.path(data_dir), new_folder(spark, "serials"))
-    return rows.select("row_id", "hide_row", "newly_hidden")
+    return shown(rows, "row_id", "hide_row", NEWLY_HIDDEN)
 
 
 HIDE_SERIAL_ROWS_SQL = f"""

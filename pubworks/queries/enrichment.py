@@ -8,8 +8,8 @@ from pubworks.plans import enrichment
 from pubworks.plans.costs import estimate_cost
 from pubworks.plans.merge import fold_subtitles
 from pubworks.queries import sql_parts as sql
-from pubworks.queries.inputs import load, load_clean, paths
-from pubworks.sources.schemas import EXPORT, HEADINGS, MASTER, REPLIES
+from pubworks.queries.inputs import load, load_clean, paths, shown
+from pubworks.sources.schemas import EXPORT, HEADINGS, MASTER, OUTCOME, REPLIES
 from pubworks.workspace import new_folder
 
 _SUCCESSES = "(FROM model_replies WHERE http_status = 200 AND reply IS NOT NULL)"
@@ -62,7 +62,7 @@ def keywords_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master row's keywords after the language model's answers were applied."""
     master, replies = paths(data_dir, MASTER, REPLIES)
     rows = jobs.fill_keywords(spark, master, new_folder(spark, "fill"), replies)
-    return rows.select("row_id", "keywords", "outcome")
+    return shown(rows, "row_id", "keywords", OUTCOME)
 
 
 KEYWORDS_FILL_MODEL_SQL = f"""
@@ -86,7 +86,7 @@ def keywords_fill_annotator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row's keywords after the annotator's subject headings were applied."""
     export, replies = paths(data_dir, EXPORT, REPLIES)
     rows = jobs.annotate_export(spark, export, new_folder(spark, "annotate"), replies)
-    return rows.select("row_id", "keywords", "outcome")
+    return shown(rows, "row_id", "keywords", OUTCOME)
 
 
 KEYWORDS_FILL_ANNOTATOR_SQL = f"""

@@ -61,10 +61,21 @@ FROM {sql.items(sql.latest_documents("author_papers"), "$.data", "paper_no")}
 """
 
 
-def scholar_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_list_publications(
+    spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """The recent papers of everyone on the stored directory pages, found without a roster."""
+    responses, folder = RESPONSES.path(data_dir), new_folder(spark, "name-list")
+    jobs.harvest_directory(spark, responses, folder)
+    return jobs.harvest_name_list(spark, f"{folder}/name_list.csv", responses, folder, as_of_year)
+
+
+def scholar_publications(
+    spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
     """The recent papers of the author that each roster name resolves to."""
     output = new_folder(spark, "scholar")
-    return jobs.harvest_scholar(spark, *paths(data_dir, ROSTER, RESPONSES), output, AS_OF_YEAR)
+    return jobs.harvest_scholar(spark, *paths(data_dir, ROSTER, RESPONSES), output, as_of_year)
 
 
 SCHOLAR_PUBLICATIONS_SQL = f"""

@@ -12,9 +12,11 @@ _DATED_PUBLICATIONS = f"""(
     WHERE pub_year BETWEEN 1950 AND 2025)"""
 
 
-def author_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_scorecard(
+    spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
     """Each author's output, citations, attention and h-index."""
-    return impact.author_scorecards(load(spark, data_dir, MASTER), AS_OF_YEAR)
+    return impact.author_scorecards(load(spark, data_dir, MASTER), as_of_year)
 
 
 AUTHOR_SCORECARD_SQL = f"""
@@ -32,9 +34,11 @@ GROUP BY author_name
 """
 
 
-def author_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_year_trend(
+    spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
     """Each author's yearly, cumulative and recent output, empty years included."""
-    return impact.author_years(load(spark, data_dir, MASTER), AS_OF_YEAR)
+    return impact.author_years(load(spark, data_dir, MASTER), as_of_year)
 
 
 AUTHOR_YEAR_TREND_SQL = f"""
@@ -51,9 +55,11 @@ FROM counts WINDOW career AS (PARTITION BY author_name ORDER BY pub_year)
 """
 
 
-def promotion_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_ranking(
+    spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
     """Each author's place by recent citations among those who began in the same five years."""
-    return impact.cohort_ranking(load(spark, data_dir, MASTER), AS_OF_YEAR)
+    return impact.cohort_ranking(load(spark, data_dir, MASTER), as_of_year)
 
 
 PROMOTION_RANKING_SQL = f"""
@@ -69,9 +75,11 @@ FROM (
 """
 
 
-def journal_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_year_rollup(
+    spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
     """Articles, citations and attention by journal and year, with subtotals."""
-    return impact.journal_rollup(load(spark, data_dir, MASTER), AS_OF_YEAR)
+    return impact.journal_rollup(load(spark, data_dir, MASTER), as_of_year)
 
 
 JOURNAL_YEAR_ROLLUP_SQL = f"""
@@ -89,6 +97,8 @@ GROUP BY ROLLUP (venue, year) HAVING count(*) > 0
 """
 
 
-def citation_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def citation_quantiles_approx(
+    spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
     """Estimates of each publication year's median, 90th and 99th citation percentile."""
-    return impact.citation_quantiles(load(spark, data_dir, MASTER), AS_OF_YEAR)
+    return impact.citation_quantiles(load(spark, data_dir, MASTER), as_of_year)

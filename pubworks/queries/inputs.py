@@ -1,11 +1,11 @@
-"""Find a query's inputs in the data folder."""
+"""Find a query's inputs in the data folder, and pick its columns from a job's result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pubworks.sources.readers import read_clean, read_table
-from pubworks.sources.schemas import ORCID, PUBMED, SCHOLAR, SCOPUS, Table
+from pubworks.sources.schemas import NOTE_PREFIX, ORCID, PUBMED, RUN_NOTES, SCHOLAR, SCOPUS, Table
 
-# The reporting year. It is fixed, so that a query gives the same result whenever it runs.
+# The default reporting year. It is fixed, so that a query gives the same result whenever it runs.
 AS_OF_YEAR = 2025
 
 HARVESTS = {"pubmed": PUBMED, "orcid": ORCID, "scopus": SCOPUS, "scholar": SCHOLAR}
@@ -29,3 +29,9 @@ def load_clean(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def load_harvests(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four harvest files by their origin."""
     return {origin: load(spark, data_dir, table) for origin, table in HARVESTS.items()}
+
+
+def shown(rows: DataFrame, *names: str) -> DataFrame:
+    """Some columns of a job's result, with the run's notes under their plain names."""
+    plain = {note: note.removeprefix(NOTE_PREFIX) for note in RUN_NOTES}
+    return rows.select(*names).withColumnsRenamed(plain)

@@ -81,9 +81,11 @@ FROM {sql.CLEAN_MASTER} LEFT JOIN found USING (row_id)
 """
 
 
-def keyword_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_year_trends(
+    spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
     """Each keyword's articles per year, their share of that year and their growth."""
-    return keywords.yearly_trends(load(spark, data_dir, MASTER), AS_OF_YEAR)
+    return keywords.yearly_trends(load(spark, data_dir, MASTER), as_of_year)
 
 
 KEYWORD_YEAR_TRENDS_SQL = f"""

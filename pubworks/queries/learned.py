@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pubworks.jobs.enrichment import extract_keywords
 from pubworks.jobs.tagging import propose_keywords, train_tagger
 from pubworks.learning import titles, topics
 from pubworks.learning.authors import disambiguate
@@ -9,8 +10,8 @@ from pubworks.learning.categories import predict_categories
 from pubworks.learning.citations import expected_citations
 from pubworks.learning.embeddings import embedding_keyphrases
 from pubworks.learning.matching import match_records
-from pubworks.queries.inputs import AS_OF_YEAR, load, load_clean
-from pubworks.sources.schemas import CATEGORIES, MASTER, PUBMED, REPLIES, ROSTER, SCOPUS
+from pubworks.queries.inputs import AS_OF_YEAR, load, load_clean, shown
+from pubworks.sources.schemas import CATEGORIES, MASTER, OUTCOME, PUBMED, REPLIES, ROSTER, SCOPUS
 from pubworks.workspace import new_folder
 
 # The tagger learns from the articles published before this year.
@@ -29,9 +30,11 @@ def keyword_category_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_categories(load(spark, data_dir, MASTER), load(spark, data_dir, CATEGORIES))
 
 
-def expected_citations_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_citations_learned(
+    spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
     """Each article's log citations, and what comparable articles lead one to expect."""
-    return expected_citations(load(spark, data_dir, MASTER), AS_OF_YEAR)
+    return expected_citations(load(spark, data_dir, MASTER), as_of_year)
 
 
 def research_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,13 @@ def keyphrases_by_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_keyphrases(load_clean(spark, data_dir, MASTER))
 
 
+def keywords_fill_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each master row's keywords, the blank ones filled with the phrases closest to its texts."""
+    output = new_folder(spark, "extract")
+    rows = extract_keywords(spark, MASTER.path(data_dir), output, by_meaning=True)
+    return shown(rows, "row_id", "keywords", OUTCOME)
+
+
 def title_cleaner_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master title as cleaned by a local model that learned from the stored replies."""
     cleaner = titles.train(titles.cleaning_examples(load(spark, data_dir, REPLIES)))

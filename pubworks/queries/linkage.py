@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pubworks.plans import linkage
+from pubworks.plans.merge import fold_subtitles
 from pubworks.queries import sql_parts as sql
 from pubworks.queries.consolidation import HARVESTED
-from pubworks.queries.inputs import load, load_clean, load_harvests
+from pubworks.queries.inputs import HARVESTS, load, load_clean, load_harvests
 from pubworks.sources.schemas import EXPORT, MASTER, ROSTER, SCHOLAR, SCOPUS
 
 
@@ -109,3 +110,39 @@ FROM (
     FROM memberships JOIN {components_sql("memberships")} USING (node))
 WINDOW cluster AS (PARTITION BY cluster_id)
 """
+
+
+def profile_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each roster member's harvested publications that neither export nor master gives them."""
+    harvests = {origin: load_clean(spark, data_dir, table) for origin, table in HARVESTS.items()}
+    roster, master, export = (load_clean(spark, data_dir, t) for t in (ROSTER, MASTER, EXPORT))
+    return linkage.profile_gaps(roster, harvests, [master, fold_subtitles(export)])
+
+
+_MATCH_FORMS = f"""
+    if(author_name IN ({sql.MARKERS}), NULL, {sql.person_key("author_name")}) AS person,
+    {sql.doi_key()} AS doi_key, {sql.folded_words("title")} AS words"""
+
+PROFILE_GAPS_SQL = f"""
+WITH known AS (
+    SELECT {_MATCH_FORMS} FROM {sql.CLEAN_MASTER}
+    UNION SELECT {_MATCH_FORMS} FROM {sql.INGESTED_EXPORT}),
+records AS (
+    FROM (SELECT origin, row_id, {_MATCH_FORMS} FROM {HARVESTED})
+    JOIN (
+        SELECT {sql.person_key("listed_name")} AS person, min(row_id) AS roster_row_id
+        FROM {sql.clean(ROSTER)} GROUP BY ALL) USING (person)
+    WHERE len(words) >= 4),
+matches AS (
+    SELECT origin, row_id, bool_or(is_own IS TRUE) AS is_own FROM (
+        SELECT origin, row_id, r.person = k.person AS is_own
+        FROM records r JOIN known k USING (words)
+        UNION SELECT origin, row_id, r.person = k.person
+        FROM records r JOIN known k USING (doi_key))
+    GROUP BY ALL)
+SELECT roster_row_id, array_to_string(words, ' ') AS folded_title, min(doi_key) AS doi_key,
+    count(*) AS n_records, count(DISTINCT origin)::INTEGER AS n_sources,
+    count(is_own) > 0 AS known_elsewhere
+FROM records LEFT JOIN matches USING (origin, row_id)
+GROUP BY roster_row_id, words HAVING bool_or(is_own) IS NOT TRUE
+"""

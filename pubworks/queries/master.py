@@ -10,8 +10,19 @@ from pubworks.jobs.snapshots import take_monthly_snapshots
 from pubworks.plans import merge
 from pubworks.queries import sql_parts as sql
 from pubworks.queries.enrichment import cleaned_titles_sql, model_keywords_sql
-from pubworks.queries.inputs import load_clean, paths
-from pubworks.sources.schemas import ATTENTION, CURATION_HEADERS, EXPORT, MASTER, REPLIES, SCOPUS
+from pubworks.queries.inputs import load_clean, paths, shown
+from pubworks.sources.schemas import (
+    ATTENTION,
+    CHANGED,
+    CURATION_HEADERS,
+    EXPORT,
+    MASTER,
+    N_KEYWORDS,
+    ORIGIN,
+    OUTCOME,
+    REPLIES,
+    SCOPUS,
+)
 from pubworks.workspace import new_folder
 
 _MERGED_COLUMNS = ("article_index", "origin", *MASTER.types)
@@ -57,7 +68,7 @@ def master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master updated from the export, the scrape and the metrics; one row per article."""
     inputs = paths(data_dir, MASTER, EXPORT, SCOPUS, ATTENTION)
     report = jobs.merge_master(spark, new_folder(spark, "merge"), *inputs)
-    return report.rows.select(*_MERGED_COLUMNS)
+    return shown(report.rows, "article_index", ORIGIN, *MASTER.types)
 
 
 MASTER_MERGE_SQL = f"""
@@ -72,6 +83,25 @@ FROM (SELECT *, row_number() OVER (ORDER BY {_ARTICLE_KEY}) - 1 AS article_index
 """
 
 
+def article_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author of each article of the merged master, co-authors included."""
+    output = new_folder(spark, "authors")
+    return jobs.list_article_authors(spark, output, *paths(data_dir, MASTER, EXPORT))
+
+
+ARTICLE_AUTHORS_SQL = f"""
+WITH numbered AS (
+    SELECT *, dense_rank() OVER (ORDER BY {_ARTICLE_KEY}) - 1 AS article_index,
+        row_number() OVER (PARTITION BY {_ARTICLE_KEY} ORDER BY origin DESC, row_id) = 1
+            AS in_merged
+    FROM {_APPENDED})
+SELECT article_index, author_name, origin, row_id, title,
+    count(*) OVER (PARTITION BY article_index) AS n_authors, in_merged
+FROM {sql.first("numbered", "article_index, author_name", "origin DESC, row_id")}
+WHERE NOT {sql.blank("author_name")}
+"""
+
+
 def master_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first master, built from the export with scraped columns and metrics attached."""
     inputs = paths(data_dir, EXPORT, SCOPUS, ATTENTION)
@@ -95,7 +125,7 @@ def master_merge_without_metrics(spark: SparkSession, data_dir: str) -> DataFram
     """The merge without a metrics file; one row per author and title, preferably with a DOI."""
     inputs = paths(data_dir, MASTER, EXPORT, SCOPUS)
     report = jobs.merge_master(spark, new_folder(spark, "merge"), *inputs)
-    return report.rows.select(*_MERGED_COLUMNS)
+    return shown(report.rows, "article_index", ORIGIN, *MASTER.types)
 
 
 MASTER_MERGE_WITHOUT_METRICS_SQL = f"""
@@ -110,7 +140,7 @@ def master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged master with keywords filled, titles cleaned and each row's keyword count."""
     inputs = paths(data_dir, MASTER, EXPORT, SCOPUS, ATTENTION, REPLIES)
     refreshed = refresh_master(spark, new_folder(spark, "refresh"), datetime.date.today(), *inputs)
-    return refreshed.master.select(*_MERGED_COLUMNS, "n_keywords")
+    return shown(refreshed.master, "article_index", ORIGIN, *MASTER.types, N_KEYWORDS)
 
 
 MASTER_REFRESH_SQL = f"""
@@ -127,7 +157,7 @@ def master_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master row's attention figures after taking over those of the newest export."""
     store = new_folder(spark, "master")
     updated = jobs.upsert_metrics(spark, *paths(data_dir, MASTER, ATTENTION), store)
-    return updated.select("row_id", *merge.TRACKED, "outcome")
+    return shown(updated, "row_id", *merge.TRACKED, OUTCOME)
 
 
 MASTER_METRICS_UPSERT_SQL = f"""
@@ -145,7 +175,7 @@ def master_scrape_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master row's scraped columns after a refresh that erases nothing."""
     store = new_folder(spark, "master")
     updated = jobs.upsert_scrape(spark, *paths(data_dir, MASTER, SCOPUS), store)
-    return updated.select("row_id", *merge.SCRAPED, "changed")
+    return shown(updated, "row_id", *merge.SCRAPED, CHANGED)
 
 
 MASTER_SCRAPE_UPSERT_SQL = f"""

@@ -19,9 +19,9 @@ shared AS (
 ties AS (SELECT node, other, count(*) AS weight FROM shared GROUP BY ALL)"""
 
 
-def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def coauthor_pairs(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Every pair of co-authors with the strength and the time span of their tie."""
-    return Network(load(spark, data_dir, MASTER)).ties(AS_OF_YEAR)
+    return Network(load(spark, data_dir, MASTER)).ties(as_of_year)
 
 
 COAUTHOR_PAIRS_SQL = f"""

@@ -1,5 +1,6 @@
 """File system questions, asked through Hadoop so that any store Spark can read will do."""
 
+import hashlib
 import re
 from contextlib import closing
 
@@ -44,12 +45,14 @@ class Location:
         return any(mine.startswith(path) or path.startswith(mine) for path in theirs)
 
     def fingerprint(self) -> str:
-        """Text that changes when files are added, rewritten or removed here."""
+        """A hash of the path, size and time of every file at or below the matches."""
         facts = []
-        for status in self._statuses():
-            total = self._system.getContentSummary(status.getPath())
-            facts.append((total.getFileCount(), total.getLength(), status.getModificationTime()))
-        return f"{self} {facts}"
+        for match in self._statuses():
+            files = self._system.listFiles(match.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                facts.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr((str(self), sorted(facts))).encode()).hexdigest()
 
     def write_text(self, text: str) -> None:
         """Create a small file, such as a marker or a manifest. An existing file is an error."""

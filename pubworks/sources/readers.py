@@ -1,16 +1,24 @@
 """Read Parquet tables, CSV exports and text files into their declared shape."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubworks.functions.encoding import latin1_as_cp1252
-from pubworks.operators.columns import ensure_columns, markers_to_null, quoted, require_columns
+from pubworks.operators.columns import (
+    ensure_columns,
+    markers_to_null,
+    quoted,
+    require_columns,
+    union_all,
+)
 from pubworks.operators.ordering import number_blocks
 from pubworks.sources.files import Location, natural_order
-from pubworks.sources.schemas import Table
+from pubworks.sources.schemas import RUN_NOTES, Table
 
 # RFC 4180: quotes inside a value are doubled, and no other character escapes anything.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -32,7 +40,8 @@ def read_table(
 
     Vendor headers are renamed and declared columns cast; a cell that does not fit its type
     becomes null. Input without the table's order column is numbered in file order. In CSV,
-    missing markers are read as null and every line break as a line feed.
+    missing markers are read as null and every line break as a line feed. Each CSV file is read by
+    its own header, so files may differ in the order and number of their columns.
 
     Fails if a column that the table or `require` asks for is absent. Other declared columns are
     added as nulls unless `add_absent` is off.
@@ -41,21 +50,19 @@ def read_table(
     if file_format == "csv":
         if Location(spark, f"{path}/{UTF8_MARKER}").exists():
             table = replace(table, encoding="utf-8")
-        charset = "ISO-8859-1" if table.encoding == "cp1252" else table.encoding
-        rows = spark.read.csv(
-            path, multiLine=True, enforceSchema=False, encoding=charset, **CSV_DIALECT
-        )
+        parts = _csv_by_header(spark, path, table.encoding)
     elif file_format == "text":
-        rows = spark.read.text(path).withColumnRenamed("value", "line_text")
+        parts = [spark.read.text(path).withColumnRenamed("value", "line_text")]
     else:
-        rows = spark.read.parquet(path)
+        parts = [spark.read.parquet(path)]
 
-    rows = _rename_headers(rows, table).drop(*table.run_notes)
-    require_columns(rows, [*table.required, *require], f"{table.name} at {path}")
-    if table.renumbered_as in rows.columns:
-        rows = rows.drop(table.order).withColumnRenamed(table.renumbered_as, table.order)
-    elif table.order not in rows.columns:
-        rows = _number_in_file_order(rows, table.order)
+    parts = [_with_declared_names(part, table) for part in parts]
+    for part in parts:
+        require_columns(part, [*table.required, *require], f"{table.name} at {path}")
+    if all(table.order in part.columns for part in parts):
+        rows = union_all(parts)
+    else:
+        rows = _number_in_file_order(parts, table.order)
     if file_format == "csv":
         rows = _decode_cells(rows, table)
     rows = _cast_declared(rows, table)
@@ -84,19 +91,46 @@ def _format_of(spark: SparkSession, path: str) -> str:
     return "parquet"
 
 
-def _rename_headers(rows: DataFrame, table: Table) -> DataFrame:
+def _csv_by_header(spark: SparkSession, path: str, encoding: str) -> list[DataFrame]:
+    """A table for each group of files with the same first line. Only file names are collected."""
+
+    def read(paths: str | list[str]) -> DataFrame:
+        charset = "ISO-8859-1" if encoding == "cp1252" else encoding
+        return spark.read.csv(paths, multiLine=True, encoding=charset, **CSV_DIALECT)
+
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [read(path)]
+    placed = lines.selectExpr("value", "_metadata.file_path", "monotonically_increasing_id() n")
+    firsts = placed.where("value <> ''").groupBy("file_path").agg(F.expr("min_by(value, n) line"))
+    # A header that goes on in the next line is not known in full, so its file stands alone.
+    is_whole = F.regexp_count("line", F.lit('"')) % 2 == 0
+    header = F.sha2(F.when(is_whole, F.col("line")).otherwise(F.col("file_path")), 256)
+    groups = defaultdict(list)
+    for file, key in sorted(firsts.select("file_path", header).collect()):
+        groups[key].append(unquote(file))
+    return [read(files) for files in groups.values()] if len(groups) > 1 else [read(path)]
+
+
+def _with_declared_names(rows: DataFrame, table: Table) -> DataFrame:
+    if table.first_column:
+        return rows.select(F.col(quoted(rows.columns[0])).alias(table.first_column))
     present = set(rows.columns)
     renames = {
         header: name
         for header, name in table.headers.items()
         if header in present and name not in present
     }
-    return rows.withColumnsRenamed(renames) if renames else rows
+    rows = (rows.withColumnsRenamed(renames) if renames else rows).drop(*RUN_NOTES)
+    if table.renumbered_as in rows.columns:
+        return rows.drop(table.order).withColumnRenamed(table.renumbered_as, table.order)
+    return rows
 
 
-def _number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+def _number_in_file_order(parts: Sequence[DataFrame], name: str) -> DataFrame:
     split = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_block_start")
-    return number_blocks(rows, split, natural_order, name)
+    rows = union_all(part.withColumn("_split", split) for part in parts)
+    return number_blocks(rows, F.col("_split"), natural_order, name).drop("_split")
 
 
 def _decode_cells(rows: DataFrame, table: Table) -> DataFrame:

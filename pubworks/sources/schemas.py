@@ -3,13 +3,22 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+# What a run notes about each row that it writes. These names are reserved: the notes describe that
+# run alone, so readers drop them, and a user's own `Origin` or `Outcome` column is never touched.
+NOTE_PREFIX = "pubworks_"
+RUN_NOTES = ORIGIN, OUTCOME, CHANGED, BLANKED, NEWLY_HIDDEN, ENTRY_ID, N_KEYWORDS = tuple(
+    NOTE_PREFIX + name
+    for name in "origin outcome changed blanked newly_hidden entry_id n_keywords".split()
+)
+
 
 @dataclass(frozen=True)
 class Table:
     """The declared shape of an input. Columns beyond `types` are carried along untouched.
 
     `order` is the unique column that gives a row's place. When a job's result is read as input
-    again, its `renumbered_as` column takes that role, and its `run_notes` columns are dropped.
+    again, its `renumbered_as` column takes that role. With `first_column`, only an input's first
+    column is read, under that name.
     """
 
     name: str
@@ -20,7 +29,7 @@ class Table:
     order: str = "row_id"
     has_markers: bool = True
     renumbered_as: str | None = None
-    run_notes: tuple[str, ...] = ()
+    first_column: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -107,7 +116,6 @@ MASTER = Table(
     required=("title",),
     headers=PUBLICATION_HEADERS | ATTENTION_HEADERS | CURATION_HEADERS | DASHBOARD_HEADERS,
     renumbered_as="article_index",
-    run_notes=("origin", "n_keywords", "outcome", "changed", "blanked", "newly_hidden"),
 )
 ATTENTION = Table(
     "attention_export",
@@ -193,6 +201,16 @@ KEYWORD_LIST = Table(
     required=("keywords",),
     headers={"Keywords": "keywords", "Keyword": "keywords", "keyword": "keywords"},
 )
+HIDE_LIST = Table(
+    "hide_list", _types("row_id bigint, doi, title"), required=(), headers=PUBLICATION_HEADERS
+)
+NAME_LIST = Table(
+    "name_list",
+    _types("row_id bigint, listed_name"),
+    required=(),
+    has_markers=False,
+    first_column="listed_name",
+)
 DOCUMENTS = Table(
     "documents",
     _types("doc_id bigint, text"),
@@ -200,3 +218,44 @@ DOCUMENTS = Table(
     order="doc_id",
     has_markers=False,
 )
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A CSV file of the dashboard: its headers in order, with the columns that they show.
+
+    Records are sorted by those of the `order` columns that a table has. They are not written
+    unless they have a header. Any other columns follow the known ones.
+    """
+
+    headers: Mapping[str, str]
+    order: tuple[str, ...] = ()
+
+
+def _headers(names: str | Mapping[str, str], known: Mapping[str, str]) -> dict[str, str]:
+    header_of = {name: header for header, name in known.items()}
+    names = names.split() if isinstance(names, str) else names
+    return {header_of[name]: name for name in names if name in header_of}
+
+
+MASTER_LAYOUT = Layout(_headers(MASTER.types, MASTER.headers), order=("article_index", "row_id"))
+KEYWORDS_LAYOUT = Layout(
+    _headers("article_index title keyword", MASTER.headers), order=("article_index", "keyword_no")
+)
+DATASET_LAYOUT = Layout(
+    _headers(
+        "author_name title pub_year journal pub_type keywords abstract doi affiliation orcid "
+        "scopus_id",
+        PUBLICATION_HEADERS,
+    )
+    | {"Google Scholar ID": "scholar_id", "standardized_name": "standardized_name"}
+)
+CATEGORIES_LAYOUT = Layout({"Category": "category", "Count": "n_keywords"}, order=("place",))
+NAMES_LAYOUT = Layout(
+    {"Full Name": "full_name", "Formatted Name": "formatted_name"},
+    order=("site", "page_no", "name_no"),
+)
+PAPERS_LAYOUT = Layout(
+    _headers("author_name scholar_id title pub_year venue", SCHOLAR.headers),
+    order=("line_index", "paper_no"),
+)

@@ -75,9 +75,17 @@ class VersionedTable:
         wanted = [number for number in self.versions() if version in (None, number)]
         return self._parts.read(wanted[-1:]).drop(self._parts.label)
 
-    def commit(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the newest version and return it as read back."""
-        return self._parts.add(rows)
+    def commit(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Store `rows` as the newest version, with an alphanumeric label, and read them back."""
+        stored = self._parts.add(rows)
+        if label:
+            Location(self._parts.spark, f"{self.newest_path()}/_LABEL_{label}").write_text("")
+        return stored
+
+    def newest_label(self) -> str | None:
+        """The label of the last version that has one."""
+        marks = Location(self._parts.spark, f"{self._parts.folder}/*/_LABEL_*").matches()
+        return max(marks, key=natural_order).rpartition("_")[2] if marks else None
 
 
 class Snapshots:

@@ -4,11 +4,13 @@ import hashlib
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pubworks.operators.columns import quoted
 from pubworks.operators.dedupe import Columns
 from pubworks.sources.files import Location
 from pubworks.sources.readers import CSV_DIALECT, UTF8_MARKER
-from pubworks.sources.schemas import MASTER
+from pubworks.sources.schemas import RUN_NOTES, Layout
 
 CSV_WRITE_OPTIONS = {
     **CSV_DIALECT,
@@ -37,15 +39,14 @@ class Output:
         rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def csv(self, name: str, rows: DataFrame, vendor_headers: bool = False) -> str:
+    def csv(self, name: str, rows: DataFrame, layout: Layout | None = None) -> str:
         """Write `NAME.csv` as headered UTF-8 and return its path. Sorted rows keep their order.
 
-        `vendor_headers` names the columns as the exports do, for dashboards built on those.
+        With a `layout`, the file gets the headers and the order that the dashboard expects.
         """
         path = self._target(f"{name}.csv")
-        if vendor_headers:
-            headers = {column: header for header, column in MASTER.headers.items()}
-            rows = rows.withColumnsRenamed(headers)
+        if layout:
+            rows = _laid_out(rows, layout)
         rows.write.options(**CSV_WRITE_OPTIONS).csv(path, mode="overwrite")
         Location(self.spark, f"{path}/{UTF8_MARKER}").write_text("")
         return path
@@ -92,3 +93,11 @@ class StagedOutput(Output):
         stored = self.table(name, build())
         marker.write_text("")
         return stored
+
+
+def _laid_out(rows: DataFrame, layout: Layout) -> DataFrame:
+    order = [name for name in layout.order if name in rows.columns]
+    accounted_for = {*layout.headers.values(), *layout.order, *RUN_NOTES}
+    others = [quoted(name) for name in rows.columns if name not in accounted_for]
+    shown = [F.col(name).alias(header) for header, name in layout.headers.items()]
+    return (rows.orderBy(*order) if order else rows).select(*shown, *others)

@@ -10,7 +10,18 @@ from pubworks.jobs import master as jobs
 from pubworks.operators.calls import Service
 from pubworks.operators.columns import MissingColumnsError
 from pubworks.plans.merge import MergeRules, merge_master
-from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, REPLIES, SCOPUS
+from pubworks.sources.schemas import (
+    ATTENTION,
+    BLANKED,
+    EXPORT,
+    MASTER,
+    N_KEYWORDS,
+    NEWLY_HIDDEN,
+    ORIGIN,
+    OUTCOME,
+    REPLIES,
+    SCOPUS,
+)
 from pubworks.sources.stores import Snapshots
 from pubworks.streaming.exports import AttentionUpsert
 from tests.building import NOON, read_csv, rows_of, values, write_csv, write_table
@@ -55,13 +66,30 @@ def test_a_first_load_from_vendor_files_feeds_the_next_merge(spark, tmp_path, ve
 
     previous = str(tmp_path / "first" / "master.parquet")
     second = jobs.merge_master(spark, str(tmp_path / "second"), previous, vendor_files["export"])
-    assert values(second.rows, "origin", "author_name", "news_mentions", by="article_index") == [
+    assert values(second.rows, ORIGIN, "author_name", "news_mentions", by="article_index") == [
         ("master", "Ann", 5),
         ("master", "Ann", None),
         ("export", "Bo", None),
     ]
 
 
+def test_columns_named_like_run_notes_survive_two_merges(spark, tmp_path, vendor_files):
+    lines = [["Name", "Title", "Outcome", "Origin", "changed"], ["Cy", "T", "cured", "Peru", "no"]]
+    master = write_csv(tmp_path / "master.csv", lines)
+    for run in ("first", "second"):
+        merged = jobs.merge_master(spark, str(tmp_path / run), master, vendor_files["export"])
+        master = str(tmp_path / run / "master.parquet")
+    own = values(merged.rows.where("title = 'T'"), "Outcome", "Origin", "changed", ORIGIN)
+    assert own == [("cured", "Peru", "no", "master")]
+
+
+def test_an_edited_master_is_not_passed_over_for_the_stored_version(spark, tmp_path):
+    metrics, store = write_table(tmp_path, ATTENTION), str(tmp_path / "store")
+    for title in ("first", "edited by hand"):
+        master = write_table(tmp_path, MASTER, {"title": title})
+        assert values(jobs.upsert_metrics(spark, master, metrics, store), "title") == [title]
+
+
 def test_an_ingested_export_can_be_merged_from_its_csv(spark, tmp_path, vendor_files):
     ingest.ingest_export(spark, vendor_files["export"], str(tmp_path / "in"))
     merged = jobs.merge_master(spark, str(tmp_path), export=str(tmp_path / "in" / "export.csv"))
@@ -123,7 +151,7 @@ def test_a_stopped_refresh_resumes_to_the_same_result(spark, tmp_path, odd_table
 
     master, keywords = read_csv(folder / "master.csv"), read_csv(folder / "keywords.csv")
     assert [int(row["article_index"]) for row in master] == list(range(len(master)))
-    assert sum(int(row["n_keywords"]) for row in master) == len(keywords)
+    assert sum(int(row[N_KEYWORDS]) for row in master) == len(keywords)
     assert all(row["title"] == master[int(row["article_index"])]["title"] for row in keywords)
 
 
@@ -134,12 +162,12 @@ def test_a_refresh_can_start_from_the_dashboard_file_of_the_last(spark, tmp_path
         spark, output, RUN_DATE, **vendor_files, service=service, vendor_headers=True
     )
     folder = tmp_path / "out" / f"run_date={RUN_DATE}"
-    keyword = {"Article Index": "1", "keyword_no": "1", "Title": "Sleep", "Keyword": "2,4-D"}
+    keyword = {"Article Index": "1", "Title": "Sleep", "Keyword": "2,4-D"}
     assert keyword in read_csv(folder / "keywords.csv")
 
     previous, next_day = str(folder / "master.csv"), RUN_DATE.replace(day=2)
     again = refresh.refresh_master(spark, output, next_day, previous, service=service)
-    assert values(again.master, "clean_title", "n_keywords", "attention_score") == [
+    assert values(again.master, "clean_title", N_KEYWORDS, "attention_score") == [
         ("CAFÉ: A REVIEW", 2, 3.5),
         ("SLEEP", 2, None),
     ]
@@ -148,13 +176,13 @@ def test_a_refresh_can_start_from_the_dashboard_file_of_the_last(spark, tmp_path
 def test_applying_the_same_metrics_again_updates_nothing(spark, tmp_path, odd_tables):
     arguments = (MASTER.path(odd_tables), ATTENTION.path(odd_tables), str(tmp_path))
     first, second = (jobs.upsert_metrics(spark, *arguments) for _ in range(2))
-    assert "updated" in values(first, "outcome")
-    assert "updated" not in values(second, "outcome")
-    assert_same_rows(second.drop("outcome"), first.drop("outcome").toArrow())
+    assert "updated" in values(first, OUTCOME)
+    assert "updated" not in values(second, OUTCOME)
+    assert_same_rows(second.drop(OUTCOME), first.drop(OUTCOME).toArrow())
 
 
 @pytest.mark.parametrize(
-    ("job", "note"), [(jobs.blank_early_dates, "blanked"), (jobs.hide_serials, "newly_hidden")]
+    ("job", "note"), [(jobs.blank_early_dates, BLANKED), (jobs.hide_serials, NEWLY_HIDDEN)]
 )
 def test_a_second_correction_changes_nothing(spark, tmp_path, odd_tables, job, note):
     once = job(spark, MASTER.path(odd_tables), str(tmp_path / "once"))
