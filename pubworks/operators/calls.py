@@ -12,30 +12,33 @@ from pyspark.sql import functions as F
 from pubworks.operators.columns import no_rows
 from pubworks.operators.dedupe import first_per_key
 from pubworks.operators.joins import absent_from
-from pubworks.operators.partitioning import task_count
+from pubworks.operators.ordering import with_position
 from pubworks.sources.stores import NumberedParts
-from pubworks.workspace import materialize
+from pubworks.workspace import new_folder
 
 RESULT_SCHEMA = "request_id string, outcome string, n_attempts int, reply string, error string"
 
+_REQUEST = ("request_id", "task", "request_text")
+
 
 @dataclass(frozen=True)
 class Service:
     """An outside text service and how hard to press it.
 
-    `call(task, text)` runs on the executors and returns the reply or raises. Spark reruns lost
-    tasks, so a request of an unfinished wave may be sent more than once.
+    `call(task, text)` runs on the executors and returns the reply or raises. `concurrency` tasks
+    call it at once, by default one per core. Each stores its results after `commit_every` requests,
+    so a stop or a lost executor repeats at most that many per task.
     """
 
     call: Callable[[str, str], str]
     max_attempts: int = 3
     backoff_seconds: float = 0.0
     concurrency: int | None = None
-    wave_size: int = 1_000_000
+    commit_every: int = 50
 
     def __post_init__(self):
-        if self.max_attempts < 1 or self.wave_size < 1:
-            raise ValueError("max_attempts and wave_size must be at least 1")
+        if self.max_attempts < 1 or self.commit_every < 1:
+            raise ValueError("max_attempts and commit_every must be at least 1")
 
 
 def call_service(requests: DataFrame, service: Service) -> DataFrame:
@@ -61,30 +64,30 @@ def call_service(requests: DataFrame, service: Service) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame([answer(*request) for request in batch.itertuples(index=False)])
 
-    n_tasks = service.concurrency or task_count(requests.sparkSession)
-    spread = requests.repartition(n_tasks, "request_id")
-    return spread.select("request_id", "task", "request_text").mapInPandas(
-        answer_batches, RESULT_SCHEMA
-    )
+    return requests.select(*_REQUEST).mapInPandas(answer_batches, RESULT_SCHEMA)
 
 
 def run_requests(requests: DataFrame, service: Service, folder: str) -> DataFrame:
     """Send the requests that have no stored success in `folder`, and return all stored results.
 
-    Requests go out in waves of about `service.wave_size`. Each wave is stored before the next
-    starts, so a stop loses one wave at most.
+    Requests go out in waves of `service.commit_every` per task, and each wave is stored before the
+    next starts. The owed requests are laid out by wave once, so that a wave reads only its own.
     """
-    waves = NumberedParts(requests.sparkSession, folder, "wave")
-    distinct = requests.select("request_id", "task", "request_text").distinct()
+    spark = requests.sparkSession
+    waves = NumberedParts(spark, folder, "wave")
+    distinct = requests.select(*_REQUEST).distinct()
     owed = absent_from(distinct, _stored_results(waves).where("outcome = 'ok'"), ["request_id"])
-
-    # Sorted by lot, each wave reads only its own row groups.
-    lot = F.pmod(F.xxhash64("request_id"), F.lit(2**32)) / 2**32
-    owed = materialize(owed.withColumn("lot", lot).sortWithinPartitions("lot"))
-    n_waves = math.ceil(owed.count() / service.wave_size)
-    for wave in range(n_waves):
-        in_wave = (F.col("lot") >= wave / n_waves) & (F.col("lot") < (wave + 1) / n_waves)
-        waves.add(call_service(owed.where(in_wave), service))
+    queue = with_position(owed, ["request_id"], "place")
+
+    n_tasks = service.concurrency or spark.sparkContext.defaultParallelism
+    wave_size, queued = n_tasks * service.commit_every, new_folder(spark, "requests")
+    by_wave = queue.withColumn("wave", F.floor(F.col("place") / wave_size))
+    by_wave.write.partitionBy("wave").parquet(queued)
+    first = waves.unused_number()
+    for number in range(math.ceil(queue.count() / wave_size)):
+        wave = spark.read.schema(queue.schema).parquet(f"{queued}/wave={number}")
+        dealt = wave.repartitionById(n_tasks, (F.col("place") % n_tasks).cast("int"))
+        waves.put(first + number, call_service(dealt, service))
     return _stored_results(waves)
 
 

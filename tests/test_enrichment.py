@@ -3,13 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from pubworks.jobs import enrichment as jobs
 from pubworks.operators import calls
 from pubworks.operators.calls import Service, run_requests
 from pubworks.operators.columns import MissingColumnsError
 from pubworks.plans.prompts import INSTRUCTIONS, as_chat
-from pubworks.sources.schemas import MASTER, REPLIES
+from pubworks.sources.schemas import MASTER, OUTCOME, REPLIES
 from tests.building import frame, read_csv, values, write_csv, write_table
 
 
@@ -49,18 +50,22 @@ def test_a_restart_asks_only_for_what_has_not_succeeded(spark, tmp_path):
     assert (calls_in(tmp_path / "1"), calls_in(tmp_path / "2")) == (["a", "b", "b"], ["b"])
 
 
-def test_waves_stored_before_a_stop_are_not_sent_again(spark, tmp_path, monkeypatch):
-    texts = sorted(f"t{n}" for n in range(30))
+def test_a_stop_inside_a_task_repeats_at_most_fifty_answers_per_task(spark, tmp_path):
+    n_tasks = spark.sparkContext.defaultParallelism
+    texts = [f"t{n:05}" for n in range(170 * n_tasks)]
     requests, store = requests_for(spark, texts), str(tmp_path / "results")
-    service = logging_service(tmp_path / "log", wave_size=10)
-    allowed = [calls.call_service]
+    service = logging_service(tmp_path / "log")
 
-    with monkeypatch.context() as patch, pytest.raises(IndexError):
-        patch.setattr(calls, "call_service", lambda *arguments: allowed.pop()(*arguments))
-        run_requests(requests, service, store)
-    assert 0 < len(calls_in(tmp_path / "log")) < 30
-    assert run_requests(requests, service, store).count() == 30
-    assert calls_in(tmp_path / "log") == texts
+    def stopping(task: str, text: str) -> str:
+        if text == texts[145 * n_tasks]:
+            raise SystemExit("stopped")
+        return service.call(task, text)
+
+    with pytest.raises(PySparkException, match="stopped"):
+        run_requests(requests, Service(stopping), store)
+    assert len(calls_in(tmp_path / "log")) > 100 * n_tasks
+    assert values(run_requests(requests, service, store), "request_id", by="request_id") == texts
+    assert len(calls_in(tmp_path / "log")) <= len(texts) + 50 * n_tasks
 
 
 def test_a_reply_that_is_no_text_counts_as_a_failure(spark):
@@ -91,7 +96,7 @@ def test_the_service_gets_only_what_the_log_leaves_open(spark, tmp_path):
     for _ in range(2):
         filled = jobs.fill_keywords(spark, master, str(tmp_path / "out"), replies, service)
     assert values(filled, "keywords") == ["kept", None, "OPEN", "OPEN", "!ERROR"]
-    assert values(filled, "outcome") == ["kept", "none", "filled", "filled", "failed"]
+    assert values(filled, OUTCOME) == ["kept", "none", "filled", "filled", "failed"]
     assert calls_in(tmp_path / "log") == ["down", "down", "open"]
 
 
