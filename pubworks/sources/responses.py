@@ -83,15 +83,31 @@ def author_papers(bodies: DataFrame, distinct_titles: bool = False) -> DataFrame
 
     With `distinct_titles`, a body gives only the first paper of each non-null title.
     """
+    listed = _with_items(bodies, ["data"], "title string, year int, venue string")
+    if distinct_titles:
+        listed = _with_later_titles_blanked(listed)
     papers = _flatten(
-        _with_items(bodies, ["data"], "title string, year int, venue string"),
+        listed,
         "paper_no",
         title=F.col("item.title"),
         pub_year=F.col("item.year"),
         venue=_or_not_available("item.venue"),
-        is_first=F.expr("array_position(items.title, item.title) = paper_no + 1"),
     )
-    return (papers.where("is_first") if distinct_titles else papers).drop("is_first")
+    return papers.dropna(subset="title") if distinct_titles else papers
+
+
+def _with_later_titles_blanked(listed: DataFrame) -> DataFrame:
+    """Set each item whose title came before to null. Sorting makes equal titles neighbours."""
+    numbered = F.transform("items", lambda item, no: F.struct(item.title, no.alias("no")))
+
+    def restored(entry: Column, place: Column) -> Column:
+        item, previous = F.get("items", entry.no), F.get("items", F.get("by_title", place - 1).no)
+        is_repeat = item.title.eqNullSafe(previous.title)
+        return F.struct(entry.no, F.when(~is_repeat, item).alias("item"))
+
+    ordered = _with_once(listed, "by_title", F.sort_array(numbered))
+    items = F.sort_array(F.transform("by_title", restored))["item"]
+    return _with_once(ordered, "items", items).drop("by_title")
 
 
 def orcid_works(bodies: DataFrame, keep_partial: bool = False) -> DataFrame:

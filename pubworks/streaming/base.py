@@ -9,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pubworks.sources.files import Location
 from pubworks.sources.schemas import Table
-from pubworks.streaming.upserts import UpsertTable
+from pubworks.streaming.upserts import N_BUCKETS, UpsertTable
+
+# Spark ignores files that are this much older than the newest that it has seen; by default a week.
+_ANY_FILE_AGE = "1000000d"
 
 
 def drop_copies(stream: DataFrame, *keys: str) -> DataFrame:
@@ -25,20 +28,27 @@ def drop_copies(stream: DataFrame, *keys: str) -> DataFrame:
 class StreamJob(ABC):
     """Keeps a table in `store` current from the Parquet files that arrive in `source`.
 
-    A new instance with the same `store` resumes where the last one stopped.
+    A new instance with the same `store` resumes where the last one stopped. Files count whatever
+    their dates. Choose `n_buckets` at the start, such that a bucket of the table stays a few GB.
     """
 
     source_table: Table
     keys: Sequence[str]
 
     def __init__(
-        self, spark: SparkSession, source: str, store: str, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        source: str,
+        store: str,
+        files_per_batch: int | None = None,
+        n_buckets: int = N_BUCKETS,
     ):
         self.spark = spark
         self.source = source
         self.store = store
         self.files_per_batch = files_per_batch
-        self.table = UpsertTable(spark, f"{store}/table", self.keys)
+        self.n_buckets = n_buckets
+        self.table = self._stored("table", self.keys)
 
     @abstractmethod
     def changes(self, arriving: DataFrame) -> DataFrame:
@@ -69,8 +79,12 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
+    def _stored(self, name: str, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.store}/{name}", keys, self.n_buckets, bucket_by)
+
     def _arriving(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.source_table.ddl)
+        reader = reader.option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if not Location(self.spark, self.source).is_file():

@@ -1,6 +1,7 @@
 """Tables that follow the response log of a running crawl, which may deliver a response twice."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,9 +58,12 @@ class FetchSessions(StreamJob):
         )
 
     def absorb(self, changed: DataFrame, batch_id: int) -> None:
-        slots = UpsertTable(self.spark, f"{self.store}/slots", [*self.keys, "slot"])
-        touched = slots.upsert(changed, batch_id).select(*self.keys)
-        super().absorb(self._sessions(slots.read(touched)), batch_id)
+        touched = self._slots.upsert(changed, batch_id).select(*self.keys)
+        super().absorb(self._sessions(self._slots.read(touched)), batch_id)
+
+    @cached_property
+    def _slots(self) -> UpsertTable:
+        return self._stored("slots", [*self.keys, "slot"], bucket_by=self.keys)
 
     def _sessions(self, slots: DataFrame) -> DataFrame:
         in_time = Window.partitionBy(*self.keys).orderBy("slot")
@@ -141,9 +145,12 @@ class AbstractPairing(StreamJob):
         )
 
     def absorb(self, changed: DataFrame, batch_id: int) -> None:
-        events = UpsertTable(self.spark, f"{self.store}/events", ["record_id", "response_id"])
-        touched = events.upsert(changed.distinct(), batch_id).select("record_id")
-        super().absorb(self._pairs(events.read(touched)), batch_id)
+        touched = self._events.upsert(changed.distinct(), batch_id).select("record_id")
+        super().absorb(self._pairs(self._events.read(touched)), batch_id)
+
+    @cached_property
+    def _events(self) -> UpsertTable:
+        return self._stored("events", ["record_id", "response_id"], bucket_by=["record_id"])
 
     def _pairs(self, events: DataFrame) -> DataFrame:
         lookup = F.when(F.col("is_lookup"), F.struct("fetched_at", "response_id", "abstract"))

@@ -10,9 +10,11 @@ from pubworks.plans.attention import with_doi_key
 from pubworks.plans.keywords import per_keyword
 from pubworks.plans.merge import PUBLICATION_KEY, fold_subtitles, new_publications
 from pubworks.sources.readers import read_clean
-from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, METRICS
+from pubworks.sources.schemas import ATTENTION, EXPORT, MASTER, METRICS, ORIGIN
 from pubworks.sources.stores import VersionedTable
 from pubworks.streaming.base import StreamJob, drop_copies
+from pubworks.streaming.upserts import N_BUCKETS
+from pubworks.workspace import materialize
 
 
 class MasterAppend(StreamJob):
@@ -28,10 +30,12 @@ class MasterAppend(StreamJob):
         store: str,
         master: str,
         files_per_batch: int | None = None,
+        n_buckets: int = N_BUCKETS,
     ):
-        super().__init__(spark, source, store, files_per_batch)
+        super().__init__(spark, source, store, files_per_batch, n_buckets)
         self._master_path = master
         self._copy = VersionedTable(spark, f"{store}/master")
+        self._known = self._stored("known", self.keys)
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         rows = fold_subtitles(markers_to_null(arriving)).dropna(subset=self.keys)
@@ -39,11 +43,15 @@ class MasterAppend(StreamJob):
         return rows.groupBy(*self.keys).agg(first).select("first.*")
 
     def absorb(self, changed: DataFrame, batch_id: int) -> None:
-        super().absorb(new_publications(changed, self._original()), batch_id)
+        if self._known.is_new():
+            self._known.upsert(self._original().select(*self.keys).distinct(), 0)
+        changed = materialize(changed)
+        known = self._known.read(changed.select(*self.keys))
+        super().absorb(new_publications(changed, known), batch_id)
 
     def master(self) -> DataFrame:
-        """The whole stored master: the copy and, with `origin` export, the additions."""
-        return stack({"master": self._original(), "export": self.result()})
+        """The whole stored master: the copy and, with the origin `export`, the additions."""
+        return stack({"master": self._original(), "export": self.result()}, ORIGIN)
 
     def _original(self) -> DataFrame:
         if self._copy.versions():

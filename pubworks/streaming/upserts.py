@@ -1,49 +1,117 @@
-"""A keyed Parquet table that micro-batches update without rewriting it."""
+"""A keyed Parquet table of which a micro-batch reads and rewrites only what it touches."""
 
-from collections.abc import Sequence
+import contextlib
+import json
+import math
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pubworks.operators.columns import union_all
 from pubworks.operators.joins import present_in
-from pubworks.sources.stores import NumberedParts
+from pubworks.operators.partitioning import task_count
+from pubworks.sources.files import Location, natural_order
+
+N_BUCKETS = 16
 
 
 class UpsertTable:
     """Each batch stores only the keys it changed, and its rows replace those keys' earlier rows.
 
-    A replayed batch overwrites its own folder, so nothing is doubled after a stop. Every
-    `compact_every` batches the whole table is stored, which bounds what a reader has to merge.
+    Rows lie in `n_buckets` partitions by a hash of `bucket_by`, which defaults to the keys; a table
+    keeps the number that it began with. A bucket that has gathered `compact_at` folders is
+    rewritten as one. Every attempt at a batch writes new folders, and counts only once its manifest
+    lists each bucket's current ones. So a stop or a replay doubles nothing, and nothing is deleted.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        n_buckets: int = N_BUCKETS,
+        bucket_by: Sequence[str] = (),
+        compact_at: int = 16,
     ):
+        self.spark = spark
+        self.folder = str(Location(spark, folder))
         self.keys = keys
-        self._compact_every = compact_every
-        self._changes = NumberedParts(spark, f"{folder}/changes", "batch")
-        self._compacted = NumberedParts(spark, f"{folder}/compacted", "batch")
+        self._bucket_by = bucket_by or keys
+        self._compact_at = compact_at
+        self._manifest = self._last_manifest() or {"batch": -1, "buckets": [[]] * n_buckets}
+
+    def is_new(self) -> bool:
+        """Whether no batch has been stored yet."""
+        return self._manifest["batch"] < 0
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch and return them as read back."""
-        stored = self._changes.put(batch_id, rows)
-        is_due = (batch_id + 1) % self._compact_every == 0
-        if is_due and batch_id not in self._compacted.numbers():
-            self._compacted.put(batch_id, self.read())
-        return stored
+        attempt = f"{batch_id}-{uuid.uuid4().hex}"
+        # Also a replay is computed in full, because a stream's state advances only that way.
+        stamped = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+        added = self._write(stamped, f"changes/{attempt}")
+        if batch_id > self._manifest["batch"]:
+            buckets = [list(folders) for folders in self._manifest["buckets"]]
+            for bucket, folder in added.items():
+                buckets[bucket].append(folder)
+            if due := [folders for folders in buckets if len(folders) >= self._compact_at]:
+                current = self._newest(self._scan(sum(due, []), stamped.schema))
+                for bucket, folder in self._write(current, f"compacted/{attempt}").items():
+                    buckets[bucket] = [folder]
+            manifest = {"batch": batch_id, "schema": stamped.schema.jsonValue(), "buckets": buckets}
+            self._at(f"manifests/{attempt}").write_text(json.dumps(manifest))
+            self._manifest = manifest
+        return self._scan(added.values(), rows.schema)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, only those that equal one of its rows of keys."""
-        base = self._compacted.numbers()[-1:]
-        later = [number for number in self._changes.numbers() if not base or number > base[0]]
-        parts = [self._compacted.read(base)] if base else []
-        if later or not base:
-            parts.append(self._changes.read(later))
-        rows = union_all(parts)
+        """The current rows; with `matching`, only those that equal one of its rows.
+
+        `matching` must have the `bucket_by` columns. No other buckets than its own are read.
+        """
+        if matching is None:
+            self._manifest = self._last_manifest() or self._manifest
+        if self.is_new():
+            raise FileNotFoundError(f"Nothing has been stored in {self.folder}")
+        buckets = self._manifest["buckets"]
+        if matching is not None:
+            touched = matching.agg(F.collect_set(self._bucket())).first()[0]
+            buckets = [buckets[number] for number in touched]
+        rows = self._scan(sum(buckets, []), StructType.fromJson(self._manifest["schema"]))
         if matching is not None:
             rows = present_in(rows, matching, matching.columns, nulls_match=True)
-        if len(base) + len(later) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.drop("_age", "batch")
+        if any(len(folders) > 1 for folders in buckets):
+            rows = self._newest(rows)
+        return rows.drop("_batch")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(len(self._manifest["buckets"])))
+
+    def _write(self, rows: DataFrame, name: str) -> dict[int, str]:
+        """Write a few files per bucket, and return the folder of each bucket that got rows."""
+        n_tasks = task_count(self.spark)
+        n_files = math.ceil(n_tasks / len(self._manifest["buckets"]))
+        part = F.pmod(F.hash(*self.keys), F.lit(n_files))
+        dealt = rows.withColumn("bucket", self._bucket()).repartition(n_tasks, "bucket", part)
+        dealt.write.partitionBy("bucket").parquet(f"{self.folder}/{name}")
+        numbers = (path.rpartition("=")[2] for path in self._at(f"{name}/bucket=*").matches())
+        return {int(number): f"{name}/bucket={number}" for number in numbers}
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _last_manifest(self) -> dict | None:
+        for path in sorted(self._at("manifests/*").matches(), key=natural_order, reverse=True):
+            # A manifest that a stop cut short is not valid JSON.
+            with contextlib.suppress(json.JSONDecodeError):
+                return json.loads(Location(self.spark, path).read_text())
+        return None
+
+    def _at(self, name: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{name}")

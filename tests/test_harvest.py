@@ -1,6 +1,8 @@
 """Flattening stored responses and consolidating harvests. All pages and bodies are made up."""
 
+import json
 import random
+import time
 from html.parser import HTMLParser
 from itertools import count, takewhile
 
@@ -177,3 +179,14 @@ def test_a_finished_harvest_is_not_repeated_and_its_tables_chain(
 
     monkeypatch.delattr(jobs, "harvest")
     assert_same_rows(jobs.harvest_dataset(spark, *inputs, str(tmp_path), 2025), dataset)
+
+
+def test_a_huge_paper_list_is_deduplicated_in_one_sort(spark):
+    papers = [{"title": f"Paper {n % 99_000}"} for n in range(100_000)]
+    body = frame(spark, "body string", [(json.dumps({"data": [{}, *papers]}),)])
+    start = time.monotonic()
+    firsts = api.author_papers(body, distinct_titles=True)
+    assert firsts.selectExpr("count(*)", "min(paper_no)", "max(paper_no)").collect() == [
+        (99_000, 1, 99_000)
+    ]
+    assert time.monotonic() - start < 30

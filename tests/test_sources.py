@@ -1,6 +1,7 @@
 """Reading vendor files, writing results, and stores that survive a stop."""
 
 import datetime
+import os
 import re
 from itertools import product
 
@@ -42,6 +43,23 @@ def test_rows_are_numbered_through_files_in_name_order(spark, tmp_path):
     assert values(read_table(spark, str(tmp_path), MASTER), "row_id", "title") == expected
 
 
+def test_files_with_other_columns_or_another_order_load_together(spark, tmp_path):
+    write_csv(tmp_path / "1.csv", [["Name", "Title"], ["Ann", "a"]])
+    write_csv(tmp_path / "2 (100%).csv", [["Title", "Badge", "Name"], ["b", "gold", "Bo"]])
+    write_csv(tmp_path / "3.csv", [["Name", "Title"], ["Cy", "c"]])
+    write_csv(tmp_path / "4.csv", [["title", "author_name"], ["d", "Di"]])
+    rows = read_table(spark, str(tmp_path), EXPORT)
+    assert values(rows, "row_id", "author_name", "title", "Badge") == [
+        (0, "Ann", "a", None),
+        (1, "Bo", "b", "gold"),
+        (2, "Cy", "c", None),
+        (3, "Di", "d", None),
+    ]
+    write_csv(tmp_path / "5.csv", [["Name"], ["Ed"]])
+    with pytest.raises(MissingColumnsError, match="title"):
+        read_table(spark, str(tmp_path), EXPORT)
+
+
 def test_a_text_file_keeps_its_line_order_across_splits(spark, tmp_path):
     lines = [f"term {n}" if n % 7 else "" for n in range(1, 200)]
     (tmp_path / "headings.txt").write_text("\r\n".join(lines))
@@ -101,16 +119,20 @@ def test_an_output_may_not_replace_a_file_of_the_user(spark, tmp_path):
 
 
 def test_stages_are_reused_until_an_input_changes(spark, tmp_path):
-    source = tmp_path / "input.txt"
+    source = tmp_path / "inputs" / "input.txt"
+    source.parent.mkdir()
     source.write_text("one")
 
     def run(size: int) -> int:
-        output = StagedOutput(spark, str(tmp_path / "out"), [str(source)])
+        output = StagedOutput(spark, str(tmp_path / "out"), [str(source.parent)])
         return output.stage("numbers", lambda: spark.range(size)).count()
 
     assert (run(1), run(2)) == (1, 1)
     source.write_text("changed")
     assert run(3) == 3
+    source.write_text("CHANGED")
+    os.utime(source, (1e9, 1e9))
+    assert run(4) == 4
 
 
 def test_a_stopped_commit_leaves_the_previous_version_readable(spark, tmp_path):
@@ -135,10 +157,26 @@ def test_a_half_written_snapshot_is_not_readable(spark, tmp_path):
 
 
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), ["key"], n_buckets=2, compact_at=2)
     batches = [[("a", 0), ("a", 1), (None, 0)], [("b", 2), ("b", 3)], [("a", 4)], [], [(None, 5)]]
     for batch_id, rows in enumerate(batches):
         for _ in range(2):
             table.upsert(frame(spark, "key string, n int", rows), batch_id)
     assert values(table.read(), "key", "n", by="n") == [("b", 2), ("b", 3), ("a", 4), (None, 5)]
     assert table.read(frame(spark, "key string", [(None,)])).collect() == [(None, 5)]
+
+
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], compact_at=3)
+    table.upsert(spark.range(500).withColumn("n", F.lit(0)), 0)
+    for batch_id in (1, 2):
+        touched = table.upsert(spark.range(7, 8).withColumn("n", F.lit(batch_id)), batch_id)
+        (bucket,) = {path.split("/")[-2] for path in touched.inputFiles()}
+        found = table.read(touched.select("id"))
+        assert found.collect() == [(7, batch_id)]
+        assert {path.split("/")[-2] for path in found.inputFiles()} == {bucket}
+    assert [folder.name for folder in tmp_path.glob("compacted/*/bucket=*")] == [bucket]
+
+    (tmp_path / "manifests" / "3-stopped").write_text('{"batch": 3, ')
+    reopened = UpsertTable(spark, str(tmp_path), ["id"], n_buckets=3)
+    assert reopened.read(spark.range(7, 9)).count() == 2 and reopened.read().count() == 500

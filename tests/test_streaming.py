@@ -1,13 +1,15 @@
 """Streaming results do not depend on arrival order, batch sizes, stops or restarts."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pubworks.queries import streams
-from pubworks.sources.schemas import EXPORT, MASTER, RESPONSES
+from pubworks.sources.schemas import EXPORT, MASTER, ORIGIN, RESPONSES
 from pubworks.streaming.crawl import AbstractPairing, FetchSessions, HarvestHealth, PapersLanding
 from pubworks.streaming.exports import AttentionUpsert, KeywordCounts, MasterAppend
 from pubworks.streaming.replies import ReplyResults
@@ -33,7 +35,7 @@ def few_state_stores(spark):
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_shuffled_arrivals_and_a_stop_change_nothing(spark, tmp_path, odd_tables, job):
+def test_shuffled_and_backdated_files_and_a_stop_change_nothing(spark, tmp_path, odd_tables, job):
     class Stopping(job):
         """Stops after storing its second batch, before Spark has recorded that batch as done."""
 
@@ -55,6 +57,8 @@ def test_shuffled_arrivals_and_a_stop_change_nothing(spark, tmp_path, odd_tables
     with pytest.raises(StreamingQueryException, match="stopped"):
         Stopping(spark, **options).catch_up()
     pq.write_table(rows.take(order[2::3]), source / "2.parquet")
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(source / "2.parquet", (a_year_ago, a_year_ago))
 
     expected = run_sql(STATEMENTS[job], odd_tables)
     assert_same_rows(job(spark, **options).catch_up().select(expected.column_names), expected)
@@ -65,7 +69,7 @@ def test_the_stored_master_holds_the_copy_and_the_additions(spark, tmp_path):
     export, master = write_table(tmp_path, EXPORT, known, new), write_table(tmp_path, MASTER, known)
     job = MasterAppend(spark, export, str(tmp_path / "store"), master)
     job.catch_up()
-    assert values(job.master(), "origin", "title") == [("master", "known"), ("export", "new")]
+    assert values(job.master(), ORIGIN, "title") == [("master", "known"), ("export", "new")]
 
 
 def test_unreadable_paper_lists_are_quarantined_once(spark, tmp_path):
