@@ -20,6 +20,7 @@ from pubworks.plans.consolidate import COMMON_NAMES
 from pubworks.workspace import materialize
 
 _DETAILS = ("person", "journal", "year")
+_SCOPES = ((), ("person",), ("journal", "year"), _DETAILS)
 
 
 def match_records(
@@ -31,9 +32,10 @@ def match_records(
 ) -> DataFrame:
     """Each record's `match_row_id` among `others` and the `confidence` in it, or nulls.
 
-    An exact search finds the other title that is nearest by its words, if one reaches
-    `min_similarity`. Logistic regression then scores the rows under that title. It is trained on
-    the candidates of other records where both sides have a DOI.
+    An exact search finds the other titles that are nearest by their words and reach
+    `min_similarity`: among all rows, those of the record's author, those of its journal and year,
+    and those that have all three. Logistic regression then scores the rows under these titles. It
+    is trained on the candidates of other records where both sides have a DOI.
     """
     records, others = _normalized(records), _normalized(others)
     candidates = _candidates(records, others, min_similarity)
@@ -82,7 +84,7 @@ def _candidates(records: DataFrame, others: DataFrame, min_similarity: float) ->
 
     Under one title, the model can tell rows apart only by the details that they agree on. So for
     each choice of details only the first agreeing row is offered, and a serial title with
-    thousands of rows on both sides still gives at most eight candidates per record.
+    thousands of rows on both sides still gives at most eight candidates per record and title.
     """
 
     def lookup_keys(title: str) -> Column:
@@ -96,25 +98,35 @@ def _candidates(records: DataFrame, others: DataFrame, min_similarity: float) ->
     offers = others.select("row_id", lookup_keys("title")).groupBy("key").agg(
         F.min("row_id").alias("match_row_id")
     )
-    nearest = _nearest_titles(records, others, min_similarity)
-    asking = materialize(lookup(records, nearest, ["title"], "inner"))
-    keys = asking.select("row_id", lookup_keys("other_title"))
+    asking = materialize(_with_nearest_titles(records, others, min_similarity))
+    keys = asking.select("row_id", "other_title", lookup_keys("other_title"))
     pairs = lookup(keys, offers, ["key"], "inner").drop("key").distinct()
     offered = others.selectExpr("row_id AS match_row_id", "struct(*) AS other")
-    return lookup(lookup(pairs, asking, ["row_id"]), offered, ["match_row_id"])
+    return lookup(lookup(pairs, asking, ["row_id", "other_title"]), offered, ["match_row_id"])
 
 
-def _nearest_titles(records: DataFrame, others: DataFrame, min_similarity: float) -> DataFrame:
-    """Each `title` with its nearest `other_title`, and in how many journals and years that ran."""
+def _with_nearest_titles(records: DataFrame, others: DataFrame, min_similarity: float) -> DataFrame:
+    """Each record with the nearest `other_title` of each scope, and in how many editions that ran.
+
+    Words are marked with their scope, so one search serves all scopes and pairs no group's rows.
+    """
+
+    def scoped(rows: DataFrame) -> DataFrame:
+        scopes = [
+            F.when(F.concat("title", *names).isNotNull(), F.xxhash64(F.lit(number), *names))
+            for number, names in enumerate(_SCOPES)
+        ]
+        placed = rows.withColumn("scope", F.explode(F.array_compact(F.array(*scopes))))
+        return placed.withColumn("id", F.struct("scope", "title")).drop("scope")
 
     def word_sets(rows: DataFrame) -> DataFrame:
-        titles = rows.select(F.col("title").alias("id")).dropna().distinct()
-        return titles.withColumn("tokens", F.split("id", " "))
+        marked = F.transform(F.split("id.title", " "), lambda word: F.xxhash64("id.scope", word))
+        return scoped(rows).select("id").distinct().withColumn("tokens", marked)
 
     nearest = nearest_sets(word_sets(records), word_sets(others), 1, min_similarity)
-    editions = others.groupBy(F.col("title").alias("other_id")).agg(
+    found = lookup(scoped(records), nearest, ["id"], "inner")
+    titled = found.select(*records.columns, F.expr("other_id.title AS other_title"), "similarity")
+    editions = others.groupBy(F.col("title").alias("other_title")).agg(
         F.count_distinct(F.struct("journal", "year")).alias("n_editions")
     )
-    return lookup(nearest, editions, ["other_id"]).selectExpr(
-        "id AS title", "other_id AS other_title", "similarity", "n_editions"
-    )
+    return lookup(titled.distinct(), editions, ["other_title"])

@@ -4,13 +4,13 @@ The model is a table of (`word`, `keyword`, `weight`), so it is learned by group
 join and never has to fit on one machine.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubworks.functions.keywords import keyword_set
 from pubworks.functions.text import content_words
 from pubworks.operators.dedupe import top_per_key
-from pubworks.operators.joins import lookup
+from pubworks.operators.joins import absent_from, fan_out, lookup
 from pubworks.operators.partitioning import spread
 from pubworks.workspace import materialize
 
@@ -20,6 +20,9 @@ _ANY_TEXT = ""
 # Pseudo-counts that keep a word seen once or twice from looking like certain evidence.
 _SMOOTHING = 2
 
+# A word's lifts add up to less than an article's keywords, so few of its weights can be this large.
+_HEAVY = 0.02**2
+
 
 def is_training_article(before_year: int) -> Column:
     """Whether an article has keywords and was published before `before_year`; never null."""
@@ -27,8 +30,8 @@ def is_training_article(before_year: int) -> Column:
     return (F.col("pub_year") < before_year).eqNullSafe(True) & is_tagged
 
 
-def train(tagged: DataFrame, keywords_per_word: int = 8) -> DataFrame:
-    """Weigh each word's likeliest keywords by how far it lifts them above their base rate."""
+def train(tagged: DataFrame) -> DataFrame:
+    """Weigh all of each word's keywords by how far it lifts them above their base rate."""
     keywords = keyword_set(F.col("keywords")).alias("keywords")
     uses = _per_word(spread(tagged.select("title", "abstract", keywords)), "keywords")
     counts = materialize(
@@ -44,19 +47,45 @@ def train(tagged: DataFrame, keywords_per_word: int = 8) -> DataFrame:
     base_rates = rates.where(is_base).select("keyword", F.col("rate").alias("base_rate"))
     lift = F.when(is_base, F.col("rate")).otherwise(F.col("rate") - F.col("base_rate"))
     lifted = lookup(rates, base_rates, ["keyword"]).withColumn("lift", lift).where("lift > 0")
-    best = top_per_key(lifted, ["word"], [F.desc("lift"), "keyword"], keywords_per_word)
-    return best.select("word", "keyword", F.pow("lift", 2).alias("weight"))
+    return lifted.select("word", "keyword", F.pow("lift", 2).alias("weight"))
 
 
 def propose(model: DataFrame, untagged: DataFrame, limit: int = 3) -> DataFrame:
-    """The likeliest keywords of each row as (`row_id`, `place`, `keyword`)."""
-    texts = spread(untagged.select("row_id", "title", "abstract"))
-    evidence = lookup(_per_word(texts, "row_id"), model, ["word"], "inner")
+    """The keywords with the largest sums of all their weights, as (`row_id`, `place`, `keyword`).
+
+    A common word has a faint weight for nearly every keyword, so joining all weights to all texts
+    would be costly. The heavy ones bound each sum, and only keywords that can still be among the
+    best are summed in full. Where the bounds leave that open, all of a row's keywords are.
+    """
+    words = materialize(_per_word(spread(untagged.select("row_id", "title", "abstract")), "row_id"))
+    contenders = materialize(_contenders(model, words, limit))
+    narrowed = lookup(words.join(contenders, "row_id"), model, ["word", "keyword"], "inner")
+    unbounded = fan_out(absent_from(words, contenders, ["row_id"]), model, "word")
+    evidence = narrowed.unionByName(unbounded)
     scores = evidence.groupBy("row_id", "keyword").agg(F.round(F.sum("weight"), 9).alias("score"))
     best = top_per_key(scores, ["row_id"], [F.desc("score"), "keyword"], limit)
     return best.select("row_id", "place", "keyword")
 
 
+def _contenders(model: DataFrame, words: DataFrame, limit: int) -> DataFrame:
+    """(`row_id`, `keyword`) that include each row's best, for the rows where that is provable."""
+    is_heavy = F.col("weight") >= _HEAVY
+    # Under the null keyword, each word has the most that its faint weights can add to any sum.
+    bounds = model.groupBy("word", F.when(is_heavy, F.col("keyword")).alias("keyword")).agg(
+        F.max("weight").alias("weight")
+    )
+    evidence = lookup(words, materialize(bounds), ["word"], "inner")
+    sums = evidence.groupBy("row_id", "keyword").agg(F.sum("weight").alias("score"))
+
+    is_slack, score = F.col("keyword").isNull(), F.col("score")
+    in_row = Window.partitionBy("row_id").orderBy(is_slack, score.desc())
+    in_row = in_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slack = F.max(F.when(is_slack, score).otherwise(0)).over(in_row) + 1e-8
+    bar = F.nth_value(F.when(~is_slack, score), limit).over(in_row)
+    barred = sums.withColumn("needed", bar - slack)
+    return barred.where("needed > 0 AND score >= needed").select("row_id", "keyword").dropna()
+
+
 def _per_word(rows: DataFrame, column: str) -> DataFrame:
     words = F.array_distinct(content_words(F.concat_ws(" ", "title", "abstract")))
     return rows.select(column, F.explode(F.array_append(words, _ANY_TEXT)).alias("word"))

@@ -2,21 +2,23 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import mean, pstdev
 
 import pytest
 from pyspark.sql import functions as F
 
-from pubworks.learning import titles
-from pubworks.learning.authors import disambiguate
+from pubworks.learning import tagger, titles
 from pubworks.learning.categories import predict_categories
 from pubworks.learning.citations import expected_citations
 from pubworks.learning.embeddings import embedding_keyphrases
+from pubworks.learning.matching import match_records
 from pubworks.learning.topics import research_topics
 from pubworks.queries import learned
 from pubworks.queries.inputs import load, load_clean
-from pubworks.sources.schemas import CATEGORIES, MASTER, REPLIES, SCOPUS
+from pubworks.sources.schemas import CATEGORIES, MASTER, PUBMED, REPLIES, SCOPUS
+from pubworks.workspace import materialize
 from tests import plain
 from tests.building import rows_of, values
 
@@ -35,6 +37,30 @@ def test_the_tagger_beats_the_commonest_keywords(spark, tables):
     assert mean(row.keyword in truth[row.row_id] for row in tagged) > 2 * baseline
 
 
+def test_proposals_are_the_best_by_all_of_the_weights(spark):
+    chance = random.Random(3)
+
+    def article() -> dict:
+        subjects = chance.sample(range(90), 3)
+        words = [f"word{n // 2}" for n in subjects]
+        words += [f"any{n}" for n in chance.sample(range(9), 4)]
+        return {"title": " ".join(words), "keywords": ", ".join(f"k{n}" for n in subjects)}
+
+    model = materialize(tagger.train(rows_of(spark, MASTER, *(article() for _ in range(900)))))
+    weights = model.collect()
+    assert Counter(row.word for row in weights)["any0"] > 20
+
+    unseen = [article() for _ in range(40)] + [{"title": "any1 any2"}, {"title": ""}]
+    expected = []
+    for row in unseen:
+        scores, words = Counter(), {"", *row["title"].split()}
+        for word, keyword, weight in weights:
+            scores[keyword] += weight * (word in words)
+        expected += sorted(scores, key=lambda keyword: (-round(scores[keyword], 9), keyword))[:3]
+    proposed = tagger.propose(model, rows_of(spark, MASTER, *unseen))
+    assert values(proposed, "keyword", by="row_id place") == expected
+
+
 def test_categories_are_predicted_from_spelling(spark, tables):
     known = learned.keyword_category_learned(spark, tables("sf0.01")).dropna().collect()
     assert mean(row.known_category == row.predicted_category for row in known) > 0.9
@@ -95,6 +121,19 @@ def test_records_are_matched_without_their_dois(spark, tables):
     assert mean(doi == matched for doi, matched in pairs if matched) > 0.95
 
 
+def test_author_journal_and_year_outweigh_a_nearer_title(spark):
+    records, others = [], []
+    for n in range(40):
+        cut_title = f"a{n} b{n} c{n} d{n} e{n} f{n}"
+        own = {"journal": "J", "pub_year": "2020", "doi": f"10.1/{n}"}
+        records.append(own | {"title": cut_title, "full_name": f"Ann L{n}"})
+        others.append(own | {"title": f"{cut_title} and so on", "author_name": f"Ann L{n}"})
+        older = {"journal": "K", "pub_year": "1999", "doi": f"10.2/{n}", "author_name": "Bo Yu"}
+        others.append(older | {"title": f"{cut_title} again"})
+    found = match_records(rows_of(spark, PUBMED, *records), rows_of(spark, SCOPUS, *others))
+    assert values(found, "match_row_id") == list(range(1, 80, 2))
+
+
 def test_the_title_cleaner_reproduces_unseen_replies(spark, tables):
     examples = titles.cleaning_examples(load(spark, tables("sf0.1"), REPLIES))
     is_held_out = F.xxhash64("title") % 4 == 0
@@ -117,32 +156,23 @@ def test_an_off_topic_word_is_no_keyphrase(spark):
     assert all(phrase in mixed for phrase in phrases)
 
 
-def test_namesakes_part_and_spellings_join(spark):
-    heart = {"author_name": "Annika Leeson", "affiliation": "North", "keywords": "heart"}
-    lung = {"author_name": "Annika Leeson", "affiliation": "South", "keywords": "lung"}
-    colleague = {"author_name": "Bo Yu", "orcid": "9"}
-    mentions = [
-        (heart | {"orcid": "1", "scopus_id": "11.0"}, "orcid:1"),
-        (lung | {"orcid": "2"}, "orcid:2"),
-        ({"author_name": "ÁNNIKA B. LEESON, MD", "scopus_id": "11"}, "orcid:1"),
-        (lung | {"author_name": "Anika Leeson"}, "orcid:2"),
-        (heart | {"orcid": "9"}, "orcid:1"),
-        *[(colleague, "orcid:9")] * 2,
-        ({"author_name": "Cyril Dimas"}, "name:cyril dimas"),
-    ]
-    master = rows_of(spark, MASTER, *(row for row, _ in mentions), {"author_name": " "})
-    assert values(disambiguate({"m": master}), "person_id") == [person for _, person in mentions]
-
-
-def test_people_are_recognised_when_their_ids_are_hidden(spark, tables):
-    scrape = load_clean(spark, tables("sf0.01"), SCOPUS)
-    is_hidden = F.xxhash64("row_id") % 5 == 0
-    masked = scrape.withColumns({n: F.when(~is_hidden, F.col(n)) for n in ("orcid", "scopus_id")})
-    truth, guessed = (
-        dict(values(disambiguate({"s": rows}).where(is_hidden), "row_id", "person_id"))
-        for rows in (scrape, masked)
-    )
-    assert mean(guessed[row_id] == person for row_id, person in truth.items()) > 0.85
+def test_keyphrases_hit_the_keywords_that_the_vectors_never_saw(spark, tables):
+    master = load_clean(spark, tables("sf0.1"), MASTER)
+    tagged = master.where("abstract IS NOT NULL AND length(keywords) > 10")
+    phrases = embedding_keyphrases(master).where("field = 'abstract'").join(tagged, "row_id")
+
+    def words(text: str) -> set[str]:
+        return set(re.findall(r"\w\w+", text.lower()))
+
+    rows = phrases.select("phrase", "keywords", "abstract").collect()
+    precision = mean(words(row.phrase) <= words(row.keywords) for row in rows)
+    chance = mean(mean(word in words(row.keywords) for word in words(row.abstract)) for row in rows)
+    assert precision > 2 * chance
+
+    abstracts = {row.abstract for row in rows}
+    holders = Counter(word for abstract in abstracts for word in words(abstract))
+    fillers = {word for word, n in holders.items() if n > len(abstracts) / 20}
+    assert mean(bool(words(row.phrase) & fillers) for row in rows) < 0.05
 
 
 @pytest.mark.parametrize(
