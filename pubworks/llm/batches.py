@@ -3,13 +3,40 @@
 A ragged array is a flat array with `offsets`: row `i` lies from `offsets[i]` to `offsets[i + 1]`.
 """
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 _BYTE_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing_memory(step: Step) -> Step:
+    """Make a `mapInArrow` step return freed memory to the system after each batch and at its end.
+
+    Python workers outlive their tasks, and their allocators would keep each task's peak.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    def paced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            release()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(paced(batches))
+        release()
+
+    return run
+
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary column without nulls."""

@@ -27,6 +27,7 @@ from pubworks.llm.batches import (
     flat_bytes,
     portions,
     ranges,
+    releasing_memory,
     rows_as_bytes,
     run_offsets,
     scramble,
@@ -154,6 +155,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    @releasing_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signatures = similarity.signatures(batch["text"])
@@ -231,6 +233,7 @@ def _one_per_seat(fetched: DataFrame) -> DataFrame:
 def _verify(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Per seat with a link: `n_links` to rows of that tile, and a `root` text linked to them."""
 
+    @releasing_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile", _BATCH_BYTES):
             texts, n_copies = tiles["text"].combine_chunks(), tiles["n_copies"].to_numpy()

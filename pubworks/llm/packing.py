@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pubworks.llm.batches import binary_column, flat_bytes, offsets_of, ranges, text_portions
+from pubworks.llm.batches import (
+    binary_column,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    releasing_memory,
+    text_portions,
+)
 from pubworks.llm.bins import best_fit_decreasing, improve_by_swaps
 from pubworks.llm.frames import ROW, by_task, text_or_empty, unwrap, wrap
 from pubworks.llm.tokenizer import Tokenizer
@@ -51,6 +58,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
             }
         )
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["text"], _PORTION_BYTES):
