@@ -5,7 +5,9 @@ Each stage takes all that the one before it kept. Its result is stored as Parque
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pubworks.llm.frames import text_or_empty
 from pubworks.llm.mixing import mix_sources
 from pubworks.llm.near_duplicates import drop_near_duplicates
 from pubworks.llm.personal_data import sanitize
@@ -25,8 +27,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def scrub_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data and the terms that disclose it replaced."""
-    return sanitize(docs)
+    """All documents, with personal data and the terms that disclose it replaced.
+
+    `n_chars` changes by as much as the text's length does.
+    """
+    n_chars, length = F.col("n_chars"), F.length(text_or_empty())
+    scrubbed = sanitize(docs.withColumn("n_chars", n_chars - length))
+    return scrubbed.withColumn("n_chars", n_chars + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

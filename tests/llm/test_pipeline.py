@@ -30,6 +30,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert sorted(row.doc_id for row in kept) == list(range(43))
     assert sorted(row.doc_id for row in distinct) == list(range(41))
     assert [row.text for row in sorted(scrubbed)] == [*clean, f"{prose(50)} [EMAIL]"]
+    assert all(row.n_chars == len(row.text) for row in scrubbed)
     n_words = [sum(len(row.text.split()) for row in rows) for rows in (scrubbed, mixed)]
     assert n_words[1] == pytest.approx(1.5 * n_words[0], rel=0.03)
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
