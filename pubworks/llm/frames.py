@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pubworks.operators.partitioning import task_count
+
 ROW = "_row"
 
 # Spark's in-memory hash table for this many bytes of rows stays under about 150 MB.
@@ -45,9 +47,10 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFr
     return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table
 
 
-def by_task(rows: DataFrame, task: str, n_tasks: int, *keys: str) -> GroupedData:
-    """Group by the integer column `task`, then by `keys`, giving each number a task of its own.
+def by_task(rows: DataFrame, number: str, n_numbers: int, *keys: str) -> GroupedData:
+    """Group by the integer column `number`, then by `keys`, dealing the numbers to tasks in turn.
 
     Hashing so few large groups would leave some tasks with several and others with none.
     """
-    return rows.repartitionById(n_tasks, task).groupBy(task, *keys)
+    n_tasks = min(n_numbers, task_count(rows.sparkSession))
+    return rows.repartitionById(n_tasks, number).groupBy(number, *keys)
