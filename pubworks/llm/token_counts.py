@@ -91,7 +91,7 @@ def frequent_lengths(docs: DataFrame, tokenizer: Tokenizer, capacity: int = 65_5
     """A table of at most `capacity` frequent pre-tokens of all the texts; 4.5 MB by default.
 
     Every task reduces its texts to a Misra-Gries summary. The stored summaries are merged in a tree
-    of narrow steps, and only the last one reaches the driver.
+    of narrow steps, and only the last one is collected.
     """
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
