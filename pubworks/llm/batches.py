@@ -16,25 +16,17 @@ Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def releasing_memory(step: Step) -> Step:
-    """Make a `mapInArrow` step return freed memory to the system after each batch and at its end.
+    """Make a `mapInArrow` step return freed memory to the system at the end of each task.
 
     Python workers outlive their tasks, and their allocators would keep each task's peak.
     """
 
-    def release() -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
         pa.default_memory_pool().release_unused()
         if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
             trim(0)
 
-    def paced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch
-            release()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from step(paced(batches))
-        release()
-
     return run
 
 

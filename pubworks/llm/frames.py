@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pubworks.operators.partitioning import task_count
+from pubworks.workspace import materialize
 
 ROW = "_row"
 
 # Spark's in-memory hash table for this many bytes of rows stays under about 150 MB.
 BROADCAST_BYTES = 48 << 20
 
+TEXT_BATCH_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What identifies a document even where rows with different texts share a `doc_id`.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
@@ -47,6 +51,21 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFr
     return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table
 
 
+def materialize_in_small_batches(rows: DataFrame) -> DataFrame:
+    """`materialize` a plan that sends texts to Python, about `TEXT_BATCH_BYTES` at a time.
+
+    Spark builds Arrow batches outside its heap, by default of up to 64 MB, and the allocator keeps
+    much of what each thread once needed. The session's own limit is put back afterwards.
+    """
+    settings = rows.sparkSession.conf
+    own_limit = settings.get(BATCH_SETTING)
+    settings.set(BATCH_SETTING, TEXT_BATCH_BYTES)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(BATCH_SETTING, own_limit)
+
+
 def by_task(rows: DataFrame, number: str, n_numbers: int, *keys: str) -> GroupedData:
     """Group by the integer column `number`, then by `keys`, dealing the numbers to tasks in turn.
 

@@ -33,7 +33,13 @@ from pubworks.llm.batches import (
     scramble,
     whole_groups,
 )
-from pubworks.llm.frames import broadcast_if_small, text_or_empty, unwrap, wrap
+from pubworks.llm.frames import (
+    broadcast_if_small,
+    materialize_in_small_batches,
+    text_or_empty,
+    unwrap,
+    wrap,
+)
 from pubworks.llm.shingles import ShingleSets, minhashes
 from pubworks.operators.components import component_roots, merge_roots
 from pubworks.operators.dedupe import first_per_key
@@ -142,7 +148,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     texts = docs.select(
         F.col("doc_id").cast("long"), _digest().alias("digest"), text_or_empty().alias("text")
     )
-    sketches = materialize(_sketch(texts, similarity))
+    sketches = materialize_in_small_batches(_sketch(texts, similarity))
     distinct = materialize(
         sketches.groupBy("digest", "n_bytes", "signature", "buckets").agg(
             F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")
@@ -150,7 +156,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     )
     seats = materialize(_prune(_tiles(distinct, similarity), similarity))
     fetched = lookup(texts.drop("doc_id"), _seats_by_text(seats), ["digest"], "inner")
-    links = materialize(_verify(_one_per_seat(fetched), similarity))
+    links = materialize_in_small_batches(_verify(_one_per_seat(fetched), similarity))
     return sketches.select("doc_id", "digest"), materialize(_classes(distinct, links))
 
 

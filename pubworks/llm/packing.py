@@ -22,11 +22,16 @@ from pubworks.llm.batches import (
     text_portions,
 )
 from pubworks.llm.bins import best_fit_decreasing, improve_by_swaps
-from pubworks.llm.frames import ROW, by_task, text_or_empty, unwrap, wrap
+from pubworks.llm.frames import (
+    ROW,
+    TEXT_BATCH_BYTES,
+    by_task,
+    materialize_in_small_batches,
+    text_or_empty,
+    unwrap,
+    wrap,
+)
 from pubworks.llm.tokenizer import Tokenizer
-from pubworks.workspace import materialize
-
-_PORTION_BYTES = 2 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
@@ -61,7 +66,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
     @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_portions(batch["text"], _PORTION_BYTES):
+            for part in text_portions(batch["text"], TEXT_BATCH_BYTES):
                 yield pieces_of(batch[part])
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -77,7 +82,8 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384) -
     only the layout is wanted.
     """
     dealt = F.xxhash64(F.monotonically_increasing_id())
-    stored = materialize(wrap(pieces, length=F.col("length").cast("long"), dealt=dealt))
+    measured = wrap(pieces, length=F.col("length").cast("long"), dealt=dealt)
+    stored = materialize_in_small_batches(measured)
     n_shards = max(math.ceil(stored.count() / shard_pieces), 1)
 
     def pack(shard: pa.Table) -> pa.Table:
