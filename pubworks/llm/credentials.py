@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.llm.expressions import let, running
-from pubworks.llm.frames import DOCUMENT_KEY, broadcast_if_small, keyed, unwrap, wrap
+from pubworks.llm.frames import DOCUMENT_KEY, join_to_texts, keyed, unwrap, wrap
 from pubworks.llm.spans import Detector, detect, overwrite, with_reach
 from pubworks.operators.joins import lookup
 from pubworks.workspace import materialize
@@ -82,8 +82,7 @@ def find_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
     findings = materialize(
         reported.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(finding)).alias("secrets"))
     )
-    findings = broadcast_if_small(findings, 64 + 72 * F.size("secrets"))
-    joined = lookup(rows, findings, DOCUMENT_KEY, nulls_match=True)
+    joined = join_to_texts(rows, findings, DOCUMENT_KEY, 64 + 72 * F.size("secrets"))
     secrets = F.coalesce("secrets", F.array().cast(_FINDINGS))
     return unwrap(joined.withColumn("secrets", secrets), "secrets")
 

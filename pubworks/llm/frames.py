@@ -1,8 +1,11 @@
 """Work beside a caller's columns without touching them, and join results back to the texts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pubworks.operators.joins import lookup
 from pubworks.operators.partitioning import task_count
 from pubworks.workspace import materialize
 
@@ -11,6 +14,11 @@ ROW = "_row"
 # Spark's in-memory hash table for this many bytes of rows stays under about 150 MB.
 BROADCAST_BYTES = 48 << 20
 
+# A Bloom filter has at most this many rows of two 64-bit numbers, whatever goes into it. Beyond
+# `FILTER_KEYS` it would let through over a third of the rows that have no match.
+FILTER_WORDS = 2 << 20
+FILTER_KEYS = 24 * FILTER_WORDS
+
 TEXT_BATCH_BYTES = 2 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -47,8 +55,52 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFr
 
     The texts that it is joined to then stay where they are. A larger table gets a shuffle join.
     """
-    n_bytes = table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
-    return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table
+    return F.broadcast(table) if _is_small(table, row_bytes) else table
+
+
+def join_to_texts(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_bytes: Column | int,
+    matches_only: bool = False,
+) -> DataFrame:
+    """Add a stored table's columns to `rows` that hold texts, shuffling as few as its size allows.
+
+    A small table is broadcast. Of a larger one only a Bloom filter is, and the rows that it rules
+    out bypass the shuffle. With over `FILTER_KEYS` rows the join is a plain one. The result is the
+    same each way. Keys must have the same types on both sides, and null keys match each other.
+    """
+    how = "inner" if matches_only else "left"
+    if _is_small(table, row_bytes):
+        return lookup(rows, F.broadcast(table), keys, how, nulls_match=True)
+    if table.count() > FILTER_KEYS:
+        return lookup(rows, table, keys, how, nulls_match=True)
+    candidates, ruled_out = split_by_filter(rows, table, keys)
+    joined = lookup(candidates, table, keys, how, nulls_match=True)
+    return joined if matches_only else joined.unionByName(ruled_out, allowMissingColumns=True)
+
+
+def split_by_filter(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `table`, and those whose key is surely not, without a shuffle.
+
+    Each key sets three bits in one of `FILTER_WORDS` words, which bounds what is broadcast.
+    """
+    word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS))
+    places = (F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(64)).cast("int") for seed in range(3))
+    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = a.bitwiseOR(b).bitwiseOR(c)
+    words = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(probed.where(side).drop(*words.columns) for side in (may_match, ~may_match))
+
+
+def _is_small(table: DataFrame, row_bytes: Column | int) -> bool:
+    return (table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def materialize_in_small_batches(rows: DataFrame) -> DataFrame:

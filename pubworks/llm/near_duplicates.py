@@ -34,7 +34,7 @@ from pubworks.llm.batches import (
     whole_groups,
 )
 from pubworks.llm.frames import (
-    broadcast_if_small,
+    join_to_texts,
     materialize_in_small_batches,
     text_or_empty,
     unwrap,
@@ -126,7 +126,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = materialize(members.agg(F.count_if(is_first).alias("n_firsts")))
 
     texts = wrap(docs, doc_id=F.col("doc_id").cast("long"), digest=_digest())
-    judged = lookup(texts, broadcast_if_small(verdicts, 96), ["digest"])
+    judged = join_to_texts(texts, verdicts, ["digest"], 96)
     kept = judged.where(F.col("leads").isNull() | is_first)
     if verdicts.where("n_firsts > 1").isEmpty():
         return unwrap(kept)
@@ -155,8 +155,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
         )
     )
     seats = materialize(_prune(_tiles(distinct, similarity), similarity))
-    fetched = lookup(texts.drop("doc_id"), _seats_by_text(seats), ["digest"], "inner")
-    links = materialize_in_small_batches(_verify(_one_per_seat(fetched), similarity))
+    links = materialize_in_small_batches(_verify(_with_texts(seats, texts), similarity))
     return sketches.select("doc_id", "digest"), materialize(_classes(distinct, links))
 
 
@@ -224,14 +223,12 @@ def _prune(seats: DataFrame, similarity: Similarity) -> DataFrame:
     return _by_tile(seats).mapInArrow(prune, seats.drop("signature").schema)
 
 
-def _seats_by_text(seats: DataFrame) -> DataFrame:
+def _with_texts(seats: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text once in each of its seats, however many copies it has."""
     listed = F.collect_list(F.struct("tile", "side", "band")).alias("seats")
     by_text = materialize(seats.groupBy("digest", "n_copies").agg(listed))
-    return broadcast_if_small(by_text, 96 + 40 * F.size("seats"))
-
-
-def _one_per_seat(fetched: DataFrame) -> DataFrame:
-    """Each text once in each of its seats. Its copies are dropped before they are shuffled."""
+    row_bytes = 96 + 40 * F.size("seats")
+    fetched = join_to_texts(texts.drop("doc_id"), by_text, ["digest"], row_bytes, matches_only=True)
     once = first_per_key(fetched, ["digest"], ["n_copies"])
     return once.select("digest", "n_copies", "text", F.inline("seats"))
 

@@ -2,8 +2,10 @@
 
 import pytest
 
+from pubworks.llm import frames
 from pubworks.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from pubworks.llm.tokenizer import Tokenizer
+from tests.building import session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, stored, texts_of
 
 
@@ -17,6 +19,14 @@ def word_tokenizer():
     return Tokenizer.load(PACKING_TOKENIZER)
 
 
+@pytest.fixture
+def large_results(spark, monkeypatch):
+    """Treat every result table as too large to broadcast, as it is for a large corpus."""
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def corpus(spark, tables, tmp_path):
     """Makes a data folder of the generated documents, the odd texts and further ones."""

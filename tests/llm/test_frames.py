@@ -1,11 +1,47 @@
-"""The size of the batches in which texts reach Python."""
+"""How results are joined back to texts, and the size of the batches in which texts reach Python."""
+
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
+from pubworks.llm import frames
 from pubworks.llm.frames import BATCH_SETTING, TEXT_BATCH_BYTES, materialize_in_small_batches
-from tests.building import session_settings
+from tests.building import frame, session_settings
+
+WAYS_TO_JOIN = {
+    "broadcast": {},
+    "filter": {"BROADCAST_BYTES": -1},
+    "overfull filter": {"BROADCAST_BYTES": -1, "FILTER_WORDS": 1},
+    "shuffle": {"BROADCAST_BYTES": -1, "FILTER_KEYS": 0},
+}
+
+
+@pytest.mark.parametrize("matches_only", [False, True])
+@pytest.mark.parametrize("way", WAYS_TO_JOIN)
+def test_every_way_to_join_gives_the_same_rows(spark, monkeypatch, way, matches_only):
+    for name, value in WAYS_TO_JOIN[way].items():
+        monkeypatch.setattr(frames, name, value)
+    keys = [*range(90), 3, 3, 4, None]
+    notes = {key: f"on {key}" for key in [*range(0, 120, 3), None]}
+    rows = frame(spark, "key long, text string", [(key, "text") for key in keys])
+    table = frame(spark, "key long, note string", notes.items())
+    joined = frames.join_to_texts(rows, table, ["key"], 64, matches_only)
+    expected = [(key, "text", notes.get(key)) for key in keys if key in notes or not matches_only]
+    assert Counter(map(tuple, joined.collect())) == Counter(expected)
+
+
+@pytest.mark.parametrize(
+    ("keys_per_word", "most_false"), [(4, 0.01), (frames.FILTER_KEYS // frames.FILTER_WORDS, 1 / 3)]
+)
+def test_a_filter_passes_every_match_and_few_others(spark, monkeypatch, keys_per_word, most_false):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 1000)
+    n_keys, n_others = 1000 * keys_per_word, 100_000
+    rows = spark.range(-n_others, n_keys)
+    candidates, ruled_out = frames.split_by_filter(rows, spark.range(n_keys), ["id"])
+    assert ruled_out.where("id >= 0").isEmpty()
+    assert candidates.count() - n_keys == n_others - ruled_out.count() < most_false * n_others
 
 
 @pytest.mark.parametrize(("n_texts", "text_bytes"), [(1000, 10_000), (3, 2 * TEXT_BATCH_BYTES)])
