@@ -86,32 +86,31 @@ class Network:
         """PageRank of the authors with co-authors, ties weighted by their shared articles.
 
         Each author pays an equal share into every team and draws each team's whole pot. A pot of
-        their own, drawn negatively, takes back what they would otherwise pay to themselves.
+        their own, drawn negatively, takes back what they would otherwise pay to themselves. Authors
+        and pots are numbered first, so that the iterations shuffle no names or DOIs.
         """
         totals = self.members.groupBy("author_name").agg(
             F.sum(F.col("size") - 1).alias("total_weight"), F.count("*").alias("n_teams")
         )
-        in_teams = lookup(self.members, totals, ["author_name"]).selectExpr(
-            "author_name", "total_weight", "team AS pot", "1 AS draw"
-        )
-        alone = totals.selectExpr(
-            "author_name", "total_weight", "concat('own:', author_name)", "-n_teams"
-        )
+        authors = _numbered(totals, "author")
+        teams = _numbered(self.members.select("team").distinct(), "pot")
+        seats = lookup(lookup(self.members, authors, ["author_name"]), teams, ["team"])
+        in_teams = seats.selectExpr("author", "total_weight", "pot", "1 AS draw")
+        alone = authors.selectExpr("author", "total_weight", "-1 - author", "-n_teams")
         links = materialize(in_teams.union(alone))
 
-        scores = totals.select("author_name", "total_weight", F.lit(1.0).alias("score"))
+        scores = authors.select("author", F.lit(1.0).alias("score"))
         for iteration in range(1, n_iterations + 1):
-            shares = scores.selectExpr("author_name", "score / total_weight AS share")
-            paid = lookup(links, shares, ["author_name"])
-            pots = paid.groupBy("pot").agg(F.sum("share").alias("amount"))
+            paid = lookup(links, scores, ["author"]).groupBy("pot")
+            pots = paid.agg(F.sum(F.col("score") / F.col("total_weight")).alias("amount"))
             drawn = F.sum(F.col("draw") * F.col("amount"))
-            scores = lookup(links, pots, ["pot"]).groupBy("author_name", "total_weight").agg(
+            scores = lookup(links, pots, ["pot"]).groupBy("author").agg(
                 (1 - damping + damping * drawn).alias("score")
             )
             if iteration % _ITERATIONS_PER_TABLE == 0:
                 scores = materialize(scores)
-        influence = F.col("score") / scores.agg(F.count("*")).scalar()
-        return scores.select("author_name", "total_weight", influence.alias("influence"))
+        influence = (F.col("score") / authors.agg(F.count("*")).scalar()).alias("influence")
+        return authors.join(scores, "author").select("author_name", "total_weight", influence)
 
     def mentor_distances(self, min_articles: int = 20) -> DataFrame:
         """Each author's `n_steps` to the nearest `mentor`, an author with `min_articles` or more.
@@ -216,5 +215,10 @@ class Network:
         return summed.union(offered.where("label <> own").select("author_name", "label", "tally"))
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Add a unique non-negative number. It is stored, so that every reader sees the same one."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def _with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
     return lookup(rows, rows.groupBy(group).agg(F.count("*").alias(name)), [group])
