@@ -14,7 +14,7 @@ from pubworks.functions.text import empty_as_null, fold, word_set
 from pubworks.functions.titles import fix_punctuation, repair_title
 from pubworks.learning.folds import cross_predict
 from pubworks.operators.dedupe import first_per_key
-from pubworks.operators.joins import lookup
+from pubworks.operators.joins import lookup, present_in
 from pubworks.operators.set_similarity import nearest_sets
 from pubworks.plans.consolidate import COMMON_NAMES
 from pubworks.workspace import materialize
@@ -109,6 +109,8 @@ def _with_nearest_titles(records: DataFrame, others: DataFrame, min_similarity:
     """Each record with the nearest `other_title` of each scope, and in how many editions that ran.
 
     Words are marked with their scope, so one search serves all scopes and pairs no group's rows.
+    A title that both sides have in a scope is its own nearest, so the search gets only the scopes
+    in which some record's title is missing from the others.
     """
 
     def scoped(rows: DataFrame) -> DataFrame:
@@ -121,9 +123,17 @@ def _with_nearest_titles(records: DataFrame, others: DataFrame, min_similarity:
 
     def word_sets(rows: DataFrame) -> DataFrame:
         marked = F.transform(F.split("id.title", " "), lambda word: F.xxhash64("id.scope", word))
-        return scoped(rows).select("id").distinct().withColumn("tokens", marked)
-
-    nearest = nearest_sets(word_sets(records), word_sets(others), 1, min_similarity)
+        return rows.select("id", marked.alias("tokens"))
+
+    own_ids = scoped(records).selectExpr("id", "true AS is_own")
+    ids = own_ids.union(scoped(others).selectExpr("id", "false")).groupBy("id")
+    sides = materialize(ids.agg(F.expr("any(is_own) is_own"), F.expr("any(NOT is_own) is_other")))
+    sides = sides.withColumn("scope", F.col("id.scope"))
+    mixed = sides.groupBy("scope").agg(F.expr("any(is_other) AND any(NOT is_other) AS is_open"))
+    searched = materialize(present_in(sides, mixed.where("is_open"), ["scope"]).drop("scope"))
+    asking, offered = (word_sets(searched.where(side)) for side in ("NOT is_other", "is_other"))
+    equal = sides.where("is_own AND is_other").selectExpr("id", "id other_id", "1D similarity")
+    nearest = equal.unionByName(nearest_sets(asking, offered, 1, min_similarity).drop("place"))
     found = lookup(scoped(records), nearest, ["id"], "inner")
     titled = found.select(*records.columns, F.expr("other_id.title AS other_title"), "similarity")
     editions = others.groupBy(F.col("title").alias("other_title")).agg(

@@ -1,7 +1,8 @@
 """Exact Jaccard similarity searches over tables of (`id`, `tokens`), without comparing all pairs.
 
 `tokens` is an array of distinct values. Both searches first collapse equal sets, so that copies
-cost nothing, and order each set's tokens from the rarest to the commonest.
+cost nothing. A set is then known by its size and by those of its tokens that both sides use,
+numbered from the rarest to the commonest.
 """
 
 import itertools
@@ -20,6 +21,7 @@ from pubworks.operators.partitioning import spread, task_count
 from pubworks.workspace import materialize
 
 _ROUNDING = 1e-9
+_SET = ("set_key", "is_left", "is_right", "size")
 
 # From this many holders on, a subset is extended instead of offering them all.
 _CROWD = 16
@@ -31,7 +33,7 @@ _TOKENS_PER_PRODUCT = 2048
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Every (`id`, `other_id`, `similarity`) of a left and a right set that reaches `threshold`."""
-    sets, left_ids, right_ids = _distinct_sets(left, right)
+    sets, left_ids, right_ids = _distinct_sets(left, right, threshold)
     pairs = _verified(_prefix_candidates(sets, threshold), sets, threshold)
     identified = fan_out(fan_out(pairs, left_ids, "set_key"), right_ids, "other_key")
     return identified.select("id", "other_id", "similarity")
@@ -52,7 +54,7 @@ def nearest_sets(
     are searched through the subsets that they share. One of over `wide_above` tokens could have
     too many, so what single tokens leave open for it is settled in tiles: see `_tiled_search`.
     """
-    sets, left_ids, right_ids = _distinct_sets(left, right)
+    sets, left_ids, right_ids = _distinct_sets(left, right, threshold)
     # Among its own kind a set also finds itself, so one more is kept until the end.
     n_kept = limit + (right is None)
     levels = _subset_levels(sets, n_kept, threshold, wide_above)
@@ -89,9 +91,9 @@ def nearest_sets(
 
 
 def _distinct_sets(
-    left: DataFrame, right: DataFrame | None
+    left: DataFrame, right: DataFrame | None, threshold: float
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The distinct non-empty sets with the sides that have them, and each side's ids by set."""
+    """The distinct sets that may have a partner, with their sides; and each side's ids by set."""
     members = left.withColumns({"is_left": F.lit(True), "is_right": F.lit(right is None)})
     if right is not None:
         members = members.unionByName(right.selectExpr("*", "false is_left", "true is_right"))
@@ -101,19 +103,23 @@ def _distinct_sets(
     )
     numbered = with_position(distinct, [F.xxhash64("tokens"), "tokens"], "set_key")
     keyed = lookup(members, numbered.select("tokens", "set_key"), ["tokens"], "inner")
+    has_enough = F.size("tokens") >= threshold * F.col("size") - _ROUNDING
     return (
-        materialize(_rarest_first(numbered)),
+        materialize(_rarest_first(numbered).where(has_enough)),
         keyed.where("is_left").select("set_key", "id"),
         keyed.where("is_right").selectExpr("set_key AS other_key", "id AS other_id"),
     )
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    uses = sets.withColumn("token", F.explode("tokens"))
+    """Each set's `size`, and as `tokens` the ascending numbers of those that both sides use."""
+    uses = sets.withColumn("size", F.size("tokens")).withColumn("token", F.explode("tokens"))
+    is_shared = (F.bool_or("is_left") & F.bool_or("is_right")).alias("is_shared")
+    counts = uses.groupBy("token").agg(F.count("*").alias("count"), is_shared).where("is_shared")
     # Stored, because Spark cannot estimate the size of what is counted after an explode.
-    counted = lookup(uses, materialize(uses.groupBy("token").count()), ["token"])
-    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    return counted.groupBy("set_key", "is_left", "is_right").agg(in_order.alias("tokens"))
+    numbers = materialize(with_position(counts, ["count", "token"], "number"))
+    by_set = lookup(uses, numbers, ["token"], "inner").groupBy(*_SET)
+    return by_set.agg(F.sort_array(F.collect_list("number")).alias("tokens"))
 
 
 def _can_reach(overlap: Column, size: Column, other_size: Column, threshold: float) -> Column:
@@ -130,8 +136,8 @@ def _prefix_candidates(sets: DataFrame, threshold: float) -> DataFrame:
     shape, other_shape = ["token", "size", "n_left"], ["token", "other_size", "other_left"]
 
     def prefixes(side: DataFrame) -> DataFrame:
-        tokens = side.select("set_key", F.size("tokens").alias("size"), F.posexplode("tokens"))
-        shaped = tokens.selectExpr("set_key", "col AS token", "size", "size - pos AS n_left")
+        tokens = side.select("*", F.posexplode("tokens"))
+        shaped = tokens.selectExpr("set_key", "col token", "size", "size(tokens) - pos n_left")
         return shaped.where(F.col("n_left") >= threshold * F.col("size") - _ROUNDING)
 
     mine = prefixes(sets.where("is_left"))
@@ -162,7 +168,8 @@ def _tiled_search(
     n_slices = F.ceil(F.count("*") / tile_sets)
     demand = asking.groupBy(*key).agg(n_slices.alias("n_own"), F.min("bar").alias("bar"))
     is_wanted = (F.col("takes_all") | (F.col("size") > wide_above)) & _could_pass_bar()
-    offered = materialize(lookup(holders.where("is_right"), demand, ["subset"]).where(is_wanted))
+    crowds = holders.where("is_right AND is_crowded")
+    offered = materialize(lookup(crowds, demand, ["subset"]).where(is_wanted))
     grid = offered.groupBy(*key, "n_own").agg(n_slices.alias("n_other"))
 
     def tiles(rows: DataFrame, split: str, copied: str):
@@ -221,16 +228,10 @@ def _subset_levels(
     Between them, the offers are sure to include a best choice of neighbours.
     """
     levels = []
-    crowded = sets.withColumns(
-        {
-            "size": F.size("tokens"),
-            "rest": F.transform("tokens", lambda token: F.xxhash64(token)),
-            "subset": F.lit(0),
-        }
-    )
+    crowded = sets.withColumns({"rest": F.col("tokens"), "subset": F.lit(0)})
     for depth in itertools.count(1):
         extended = spread(crowded).select("*", F.posexplode("rest")).selectExpr(
-            *("set_key", "is_left", "is_right", "size"),
+            *_SET,
             "slice(rest, pos + 2, size) AS rest",
             "xxhash64(subset, col) AS subset",
         )
@@ -275,10 +276,10 @@ def _weigh_offers(holders: DataFrame, depth: int, limit: int, threshold: float)
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    tokens = sets.select("set_key", "tokens")
+    tokens = sets.select("set_key", "size", "tokens")
     pairs = lookup(candidates.distinct(), tokens, ["set_key"])
-    pairs = lookup(pairs, tokens.toDF("other_key", "other_tokens"), ["other_key"])
+    pairs = lookup(pairs, tokens.toDF("other_key", "other_size", "other_tokens"), ["other_key"])
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
-    similarity = shared / (F.size("tokens") + F.size("other_tokens") - shared)
+    similarity = shared / (F.col("size") + F.col("other_size") - shared)
     scored = pairs.select("set_key", "other_key", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)

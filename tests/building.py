@@ -83,3 +83,15 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def calls_to(monkeypatch, module, name: str) -> list[tuple]:
+    """A list that receives the positional arguments of each call of a module's function."""
+    calls, function = [], getattr(module, name)
+
+    def noting(*arguments, **options):
+        calls.append(arguments)
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(module, name, noting)
+    return calls
