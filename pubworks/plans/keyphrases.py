@@ -1,27 +1,31 @@
 """Find the phrases that set a text apart from the rest of its corpus, by TF-IDF."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubworks.functions.text import STOP_WORDS, content_words, digest, is_blank
+from pubworks.operators.columns import quoted
 from pubworks.operators.dedupe import top_per_key
-from pubworks.operators.joins import lookup
+from pubworks.operators.joins import absent_from, lookup, present_in
 from pubworks.operators.partitioning import task_count
 from pubworks.sources.schemas import OUTCOME
 from pubworks.workspace import materialize
 
+# At most this many phrases have their frequency broadcast. The others get theirs by a join.
+_COMMON_PHRASES = 1_000_000
+_PORTION_PHRASES = 2_000_000
+
 
 def with_phrases(
     texts: DataFrame, text_id: str, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """`text_id` and the `phrases` of each `text`: its content words and their adjacent pairs.
-
-    Texts are partitioned by id while still compact, so counting their phrases needs no shuffle.
-    """
-    by_text = texts.repartition(task_count(texts.sparkSession), text_id)
-    tokenized = by_text.select(text_id, content_words(F.col("text"), stop_words).alias("words"))
+    """`text_id` and the `phrases` of each `text`: its content words and their adjacent pairs."""
+    tokenized = texts.select(text_id, content_words(F.col("text"), stop_words).alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
     return tokenized.select(text_id, F.concat("words", F.array_compact(pairs)).alias("phrases"))
@@ -38,24 +42,108 @@ def top_phrases(
     limit: int = 5,
     wanted: Column | None = None,
     stop_words: Sequence[str] = STOP_WORDS,
+    n_reserves: int = 30,
 ) -> DataFrame:
     """Each text's best phrases as (`text_id`, `place`, `phrase`, `score`).
 
-    All texts count towards a phrase's rarity; `wanted` picks those to rank phrases for.
+    All texts count towards a phrase's rarity; `wanted` picks those to rank phrases for. Only the
+    `limit` phrases of a text that could score most, and `n_reserves` more, are shuffled to learn
+    their rarity. Where the next one could still beat them, or rows share an id, all phrases are.
     """
     texts = texts.dropna(subset="text")
-    once_per_text = F.explode(F.array_distinct("phrases")).alias("phrase")
-    held = with_phrases(texts, text_id, stop_words).select(once_per_text)
-    # Most phrases occur in one text only. Leaving them out keeps the joined table small.
-    repeated = held.groupBy("phrase").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
-    idf = smoothed_idf(texts.agg(F.count("*")).scalar(), F.coalesce("n_holders", F.lit(1)))
-
-    ranked = with_phrases(texts if wanted is None else texts.where(wanted), text_id, stop_words)
-    uses = ranked.select(text_id, F.explode_outer("phrases").alias("phrase")).dropna()
-    scored = lookup(uses.groupBy(text_id, "phrase").count(), materialize(repeated), ["phrase"])
-    scored = scored.select(text_id, "phrase", (F.col("count") * idf).alias("score"))
-    best = top_per_key(scored, [text_id], [F.desc("score"), "phrase"], limit)
-    return best.select(text_id, "place", "phrase", "score")
+    spark, n_texts = texts.sparkSession, texts.count()
+    ranked = texts if wanted is None else texts.where(wanted)
+    has_few_parts = 2 * texts.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+    def phrases_of(rows: DataFrame, by_id: bool = has_few_parts) -> DataFrame:
+        dealt = rows.repartition(task_count(spark), text_id) if by_id else rows
+        return with_phrases(dealt, text_id, stop_words)
+
+    repeated = materialize(_repeated_phrases(phrases_of(texts)))
+
+    def best_of(counts: DataFrame, *n_holders: str) -> DataFrame:
+        score = F.col("count") * smoothed_idf(F.lit(n_texts), F.coalesce(*n_holders, F.lit(1)))
+        scored = lookup(counts, repeated, ["phrase"]).withColumn("score", score).drop("count")
+        return top_per_key(scored.drop("n_holders"), [text_id], [F.desc("score"), "phrase"], limit)
+
+    shortlists = _shortlists(phrases_of(ranked), text_id, repeated, n_texts, limit + n_reserves)
+    best = materialize(best_of(shortlists, "fewest_holders", "n_holders"))
+    shared_ids = ranked.groupBy(text_id).count().where("count > 1").select(text_id)
+    doubtful = best.where("fewest_holders IS NOT NULL").select(text_id)
+    unsettled = materialize(doubtful.union(shared_ids))
+    shown = [text_id, "place", "phrase", "score"]
+    if unsettled.isEmpty():
+        return best.select(shown)
+
+    rest = phrases_of(present_in(ranked, unsettled, [text_id]), by_id=True)
+    uses = rest.select(text_id, F.explode_outer("phrases").alias("phrase")).dropna()
+    in_full = best_of(uses.groupBy(text_id, "phrase").count(), "n_holders").select(shown)
+    return absent_from(best, unsettled, [text_id]).select(shown).union(in_full)
+
+
+def _repeated_phrases(texts: DataFrame) -> DataFrame:
+    """`n_holders` of each `phrase` of several texts. Most occur in one only, and are left out."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(batches):
+            phrases, _, numbers, _ = _count_phrases(portion["phrases"])
+            yield pa.record_batch({"phrase": phrases, "n_holders": np.bincount(numbers)})
+
+    tallies = texts.select("phrases").mapInArrow(tally, "phrase string, n_holders long")
+    # Shuffled as they are: summing a whole input partition's phrases first would spill them.
+    by_phrase = tallies.repartition(task_count(texts.sparkSession), "phrase").groupBy("phrase")
+    return by_phrase.agg(F.sum("n_holders").alias("n_holders")).where("n_holders > 1")
+
+
+def _shortlists(
+    texts: DataFrame, text_id: str, repeated: DataFrame, n_texts: int, length: int
+) -> DataFrame:
+    """Each text's first `length` phrases by the most that they could score, with their `count`.
+
+    The next one follows with the `fewest_holders` that it could have, and stands for all the rest.
+    """
+    n_uses = repeated.agg(F.sum("n_holders")).first()[0] or 0
+    common = repeated.where(F.col("n_holders") >= n_uses / _COMMON_PHRASES).toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(batches):
+            phrases, rows, numbers, counts = _count_phrases(portion["phrases"])
+            known = shared.value["n_holders"].take(pc.index_in(phrases, shared.value["phrase"]))
+            fewest = known.fill_null(1).to_numpy()[numbers]
+            order = np.lexsort((-counts * (1 + np.log((1 + n_texts) / (1 + fewest))), rows))
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            kept, places = order[places <= length], places[places <= length]
+            yield pa.record_batch(
+                {
+                    text_id: portion[text_id].take(rows[kept]),
+                    "phrase": phrases.take(numbers[kept]),
+                    "count": counts[kept],
+                    "fewest_holders": pa.array(fewest[kept], mask=places < length),
+                }
+            )
+
+    id_type = texts.schema[text_id].dataType.simpleString()
+    schema = f"{quoted(text_id)} {id_type}, phrase string, count long, fewest_holders long"
+    return texts.dropna(subset=text_id).mapInArrow(shortlist, schema)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about `_PORTION_PHRASES` phrases, which bound a task's memory."""
+    for batch in batches:
+        ends = np.cumsum(pc.list_value_length(batch["phrases"]).to_numpy())
+        _, starts, sizes = np.unique(ends // _PORTION_PHRASES, True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
+
+
+def _count_phrases(lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct phrases; and ascending pairs of row and phrase number, with counts."""
+    encoded = pc.list_flatten(lists).dictionary_encode()
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    numbers = np.argsort(order)[encoded.indices.to_numpy()]
+    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    pairs, counts = np.unique(rows << 32 | numbers, return_counts=True)
+    return encoded.dictionary.take(order), pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def text_uses(master: DataFrame) -> DataFrame:

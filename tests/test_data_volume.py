@@ -1,8 +1,15 @@
 """How much the jobs store and shuffle on the way to their results. All rows are made up."""
 
+import math
+import random
+from collections import Counter
+
+import pytest
+
 from pubworks.learning import matching
+from pubworks.plans import keyphrases
 from pubworks.sources.schemas import PUBMED, SCOPUS
-from tests.building import calls_to, rows_of, values
+from tests.building import calls_to, frame, rows_of, values
 
 
 def test_only_titles_without_an_equal_are_searched_for(spark, monkeypatch):
@@ -15,3 +22,31 @@ def test_only_titles_without_an_equal_are_searched_for(spark, monkeypatch):
     )
     assert values(found, "match_row_id") == list(range(1, 11))
     assert [(left.count(), right.count()) for left, right, *_ in searches] == [(2, 11)]
+
+
+def test_few_phrases_of_a_long_text_are_shuffled_for_their_rarity(spark, monkeypatch):
+    joins = calls_to(monkeypatch, keyphrases, "lookup")
+    texts = [(n, " ".join(f"w{n}x{place}" for place in range(500))) for n in range(4)]
+    best = keyphrases.top_phrases(frame(spark, "id long, text string", texts), "id")
+    assert best.count() == 20
+    assert sum(rows.count() for rows, *_ in joins) < 200
+
+
+@pytest.mark.parametrize(("n_common", "n_reserves"), [(1, 0), (150, 8), (10**6, 0)])
+def test_shortlists_lose_no_best_phrase(spark, monkeypatch, n_common, n_reserves):
+    monkeypatch.setattr(keyphrases, "_COMMON_PHRASES", n_common)
+    chance, vocabulary = random.Random(4), [f"{letter}{n}" for n in range(6) for letter in "zéa"]
+    texts = [chance.choices(vocabulary, range(18, 0, -1), k=n % 70) for n in range(90)]
+    ids, counts, holders = [*range(89), 5], [Counter() for _ in range(89)], Counter()
+    for own, words in zip(ids, texts):
+        phrases = [*words, *map(" ".join, zip(words, words[1:]))]
+        counts[own].update(phrases)
+        holders.update(set(phrases))
+    expected = []
+    for count in counts:
+        scores = {p: n * (1 + math.log(91 / (1 + holders[p]))) for p, n in count.items()}
+        expected += sorted(scores, key=lambda phrase: (-scores[phrase], phrase))[:5]
+
+    rows = frame(spark, "id long, text string", zip(ids, map(" ".join, texts)))
+    best = keyphrases.top_phrases(rows, "id", n_reserves=n_reserves)
+    assert values(best, "phrase", by="id place") == expected
