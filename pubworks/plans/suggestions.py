@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pubworks.operators.columns import union_all
 from pubworks.operators.dedupe import first_per_key, top_per_key
-from pubworks.operators.joins import lookup
+from pubworks.operators.joins import absent_from, lookup, present_in
 from pubworks.operators.ordering import scan_groups, sum_before
 from pubworks.operators.partitioning import spread
 from pubworks.plans.curation import publications
@@ -13,6 +13,7 @@ from pubworks.plans.keywords import per_keyword
 from pubworks.workspace import materialize
 
 _DEEPENING = 8
+_CIRCLE = ("keyword", "title")
 
 
 def suggest_colleagues(master: DataFrame, limit: int = 3, first_depth: int = 16) -> DataFrame:
@@ -25,7 +26,10 @@ def suggest_colleagues(master: DataFrame, limit: int = 3, first_depth: int = 16)
     published = materialize(publications(master).select("author_name", "title", "keywords"))
     signatures = published.select("author_name", "title")
     sizes = signatures.groupBy("title").agg(F.count("*").alias("size")).where("size > 1")
-    signatures = materialize(lookup(signatures, sizes, ["title"], "inner"))
+    # From here on a title is a number, since it is shuffled once for every pair that looks at it.
+    sizes = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
+    numbered = lookup(signatures, sizes, ["title"], "inner")
+    signatures = materialize(numbered.selectExpr("author_name", "number AS title", "size"))
     authors = signatures.groupBy("author_name").agg(
         F.count("*").alias("n_joint"), F.max(F.struct("size", "title")).alias("home")
     )
@@ -35,7 +39,7 @@ def suggest_colleagues(master: DataFrame, limit: int = 3, first_depth: int = 16)
     ranking = scan_groups(counts, ["keyword"], ["lack", "author_name"], rank=sum_before(F.lit(1)))
     ranking = materialize(ranking)
     mains = first_per_key(ranking, ["author_name"], ["lack", "keyword"])
-    seekers = mains.select("author_name", "keyword", "n_joint", "home.*")
+    seekers = materialize(mains.select("author_name", "keyword", "n_joint", "home.*"))
 
     found, depth = [], max(first_depth, limit)
     while True:
@@ -59,22 +63,45 @@ def _look_down(
     That title is ruled out once for all its authors with the same keyword, so a title that very
     many authors sign does not make each of them walk past all the others.
     """
+    circles = seekers.select(*_CIRCLE, "size").distinct()
+    shortlists = _shortlists(circles, ranking, signatures, depth)
+    pairs = lookup(seekers, shortlists, _CIRCLE, "inner", nulls_match=True)
+    return _with_is_stranger(pairs, signatures)
+
+
+def _shortlists(
+    circles: DataFrame, ranking: DataFrame, signatures: DataFrame, depth: int
+) -> DataFrame:
+    """For each keyword and title, the keyword's first `depth` authors who did not sign the title.
+
+    Few of a large title's authors lead any one ranking, so it is read further only where they do.
+    """
 
     def tier(rank: Column) -> Column:
         return F.length(F.bin(rank))
 
     signed = signatures.select(F.col("author_name").alias("colleague"), "title")
-    last_rank = F.coalesce("size", F.lit(0)) + depth - 1
-    circles = seekers.select("keyword", "title", "size").distinct()
-    wanted = circles.withColumn("tier", F.explode(F.sequence(F.lit(1), tier(last_rank))))
     candidates = ranking.selectExpr(
         "keyword", "rank", "author_name colleague", "count n_publications", "n_joint n_theirs"
-    )
-    near = wanted.join(candidates.withColumn("tier", tier(F.col("rank"))), ["keyword", "tier"])
-    outside = lookup(near, signed, ["colleague", "title"], "left_anti").drop("size", "tier")
-    shortlists = top_per_key(outside, ["keyword", "title"], ["rank"], depth)
-    pairs = lookup(seekers, shortlists, ["keyword", "title"], "inner", nulls_match=True)
-    return _with_is_stranger(pairs, signatures)
+    ).withColumn("tier", tier(F.col("rank")))
+    enough = F.coalesce("size", F.lit(0)) + depth
+
+    found, reach = [], 2 * depth
+    while True:
+        last_rank = F.least(enough, F.lit(reach)) - 1
+        wanted = circles.withColumn("tier", F.explode(F.sequence(F.lit(1), tier(last_rank))))
+        near = wanted.join(candidates.where(F.col("rank") < reach), ["keyword", "tier"])
+        near = near.where(F.col("rank") <= last_rank).drop("size", "tier")
+        outside = lookup(near, signed, ["colleague", "title"], "left_anti")
+        lists = materialize(top_per_key(outside, _CIRCLE, ["rank"], depth))
+
+        full = lists.where(F.col("place") == depth)
+        short = absent_from(circles.where(enough > reach), full, _CIRCLE)
+        circles = materialize(present_in(short, ranking.where(F.col("rank") == reach), ["keyword"]))
+        if circles.isEmpty():
+            return union_all([*found, lists])
+        found.append(absent_from(lists, circles, _CIRCLE))
+        reach *= _DEEPENING
 
 
 def _with_is_stranger(pairs: DataFrame, signatures: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 
 from pubworks.learning import matching
-from pubworks.plans import keyphrases
-from pubworks.sources.schemas import PUBMED, SCOPUS
+from pubworks.plans import keyphrases, suggestions
+from pubworks.sources.schemas import MASTER, PUBMED, SCOPUS
 from tests.building import calls_to, frame, rows_of, values
 
 
@@ -50,3 +50,16 @@ def test_shortlists_lose_no_best_phrase(spark, monkeypatch, n_common, n_reserves
     rows = frame(spark, "id long, text string", zip(ids, map(" ".join, texts)))
     best = keyphrases.top_phrases(rows, "id", n_reserves=n_reserves)
     assert values(best, "phrase", by="id place") == expected
+
+
+def test_a_common_title_does_not_make_its_authors_read_whole_rankings(spark, monkeypatch):
+    ranked = calls_to(monkeypatch, suggestions, "top_per_key")
+    rows = [
+        {"author_name": f"{kind}{n:03}", "title": title, "keywords": f"k{n % 2}"}
+        for n in range(600)
+        for kind, title in (("a", f"Study {n}"), ("z", "Editorial"))
+    ]
+    found = suggestions.suggest_colleagues(rows_of(spark, MASTER, *rows))
+    first = values(found.where("author_name = 'z001'"), "colleague", by="place")
+    assert first == ["a001", "a003", "a005"]
+    assert sum(rows.count() for rows, keys, *_ in ranked if "title" in keys) < 200
