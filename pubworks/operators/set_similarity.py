@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pubworks.operators.columns import union_all
 from pubworks.operators.dedupe import top_per_key
-from pubworks.operators.joins import fan_out, lookup, present_in
+from pubworks.operators.joins import fan_out, lookup
 from pubworks.operators.ordering import with_position
 from pubworks.operators.partitioning import spread, task_count
 from pubworks.workspace import materialize
@@ -73,23 +73,32 @@ def nearest_sets(
     has_wide = not levels[0].where(F.col("is_crowded") & (F.col("size") > wide_above)).isEmpty()
     for in_pass in (is_rarest, ~is_rarest) if has_wide else ():
         bars = best.where(F.col("place") == n_kept).selectExpr("set_key", "similarity AS bar")
-        unsettled = lookup(levels[0].where(F.col("is_left") & in_pass), bars, ["set_key"])
+        unsettled = _join(levels[0].where(F.col("is_left") & in_pass), bars, ["set_key"])
         barred = unsettled.fillna({"bar": threshold - _ROUNDING})
         if not (asking := materialize(barred.where(_could_pass_bar()))).isEmpty():
             found = _tiled_search(asking, levels[0], n_kept, wide_above, tile_sets)
-            new = found.join(best, ["set_key", "other_key"], "left_anti")
+            new = found.join(best.hint("merge"), ["set_key", "other_key"], "left_anti")
             best = best_of(best.drop("place"), _verified(new, sets, threshold))
 
     copies = top_per_key(right_ids, ["other_key"], ["other_id"], n_kept)
-    pairs = lookup(best, copies.drop("place"), ["other_key"])
+    pairs = _join(best, copies.drop("place"), ["other_key"])
 
     order = [F.desc("similarity"), "other_id"]
-    per_row = lookup(left_ids, top_per_key(pairs, ["set_key"], order, n_kept), ["set_key"], "inner")
+    per_row = _join(left_ids, top_per_key(pairs, ["set_key"], order, n_kept), ["set_key"], "inner")
     if right is None:
         per_row = per_row.where("id <> other_id")
     return top_per_key(per_row.select("id", "other_id", "similarity"), ["id"], order, limit)
 
 
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """A `lookup` that broadcasts neither side.
+
+    Spark sizes exploded tokens and gathered offers by the compact sets that they come from, so it
+    would pass tables of many times its broadcast threshold through one machine.
+    """
+    return lookup(rows, table.hint("merge"), keys, how)
+
+
 def _distinct_sets(
     left: DataFrame, right: DataFrame | None, threshold: float
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -102,7 +111,7 @@ def _distinct_sets(
         F.bool_or("is_left").alias("is_left"), F.bool_or("is_right").alias("is_right")
     )
     numbered = with_position(distinct, [F.xxhash64("tokens"), "tokens"], "set_key")
-    keyed = lookup(members, numbered.select("tokens", "set_key"), ["tokens"], "inner")
+    keyed = _join(members, numbered.select("tokens", "set_key"), ["tokens"], "inner")
     has_enough = F.size("tokens") >= threshold * F.col("size") - _ROUNDING
     return (
         materialize(_rarest_first(numbered).where(has_enough)),
@@ -118,7 +127,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     counts = uses.groupBy("token").agg(F.count("*").alias("count"), is_shared).where("is_shared")
     # Stored, because Spark cannot estimate the size of what is counted after an explode.
     numbers = materialize(with_position(counts, ["count", "token"], "number"))
-    by_set = lookup(uses, numbers, ["token"], "inner").groupBy(*_SET)
+    by_set = _join(uses, numbers, ["token"], "inner").groupBy(*_SET)
     return by_set.agg(F.sort_array(F.collect_list("number")).alias("tokens"))
 
 
@@ -150,7 +159,7 @@ def _prefix_candidates(sets: DataFrame, threshold: float) -> DataFrame:
         .where(_can_reach(overlap, F.col("size"), F.col("other_size"), threshold))
     )
     key = F.xxhash64(*other_shape).alias("shape")
-    asking = lookup(mine, fitting, shape, "inner").select("set_key", key)
+    asking = _join(mine, fitting, shape, "inner").select("set_key", key)
     return fan_out(asking, theirs.select("other_key", key), "shape").drop("shape")
 
 
@@ -169,11 +178,11 @@ def _tiled_search(
     demand = asking.groupBy(*key).agg(n_slices.alias("n_own"), F.min("bar").alias("bar"))
     is_wanted = (F.col("takes_all") | (F.col("size") > wide_above)) & _could_pass_bar()
     crowds = holders.where("is_right AND is_crowded")
-    offered = materialize(lookup(crowds, demand, ["subset"]).where(is_wanted))
+    offered = materialize(_join(crowds, demand, ["subset"]).where(is_wanted))
     grid = offered.groupBy(*key, "n_own").agg(n_slices.alias("n_other"))
 
     def tiles(rows: DataFrame, split: str, copied: str):
-        placed = lookup(rows.select(*key, "set_key", "size", "rest", "bar"), grid, key, "inner")
+        placed = _join(rows.select(*key, "set_key", "size", "rest", "bar"), grid, key, "inner")
         placed = placed.withColumn(split, F.pmod(F.xxhash64("set_key"), F.col(f"n_{split}")))
         placed = placed.withColumn(copied, F.expr(f"explode(sequence(0, n_{copied} - 1))"))
         tile = [*key, "own", "other"]
@@ -241,7 +250,7 @@ def _subset_levels(
         searching = narrow.where("is_left")
         if searching.isEmpty():
             break
-        crowded = present_in(narrow, searching, ["subset"])
+        crowded = _join(narrow, searching.select("subset").distinct(), ["subset"], "left_semi")
     return levels
 
 
@@ -272,13 +281,13 @@ def _weigh_offers(holders: DataFrame, depth: int, limit: int, threshold: float)
         "accepted": F.when(F.col("is_left"), F.filter("offers", is_close)["set_key"]),
         "is_left": F.col("is_left") & F.col("is_crowded") & could_improve,
     }
-    return lookup(holders, offers, ["subset"], "inner").withColumns(verdicts).drop("offers")
+    return _join(holders, offers, ["subset"], "inner").withColumns(verdicts).drop("offers")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     tokens = sets.select("set_key", "size", "tokens")
-    pairs = lookup(candidates.distinct(), tokens, ["set_key"])
-    pairs = lookup(pairs, tokens.toDF("other_key", "other_size", "other_tokens"), ["other_key"])
+    pairs = _join(candidates.distinct(), tokens, ["set_key"])
+    pairs = _join(pairs, tokens.toDF("other_key", "other_size", "other_tokens"), ["other_key"])
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
     similarity = shared / (F.col("size") + F.col("other_size") - shared)
     scored = pairs.select("set_key", "other_key", similarity.alias("similarity"))

@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 
 from pubworks.learning import matching
+from pubworks.operators import set_similarity
 from pubworks.plans import keyphrases, suggestions
 from pubworks.sources.schemas import MASTER, PUBMED, SCOPUS
+from pubworks.workspace import materialize
 from tests.building import calls_to, frame, rows_of, values
 
 
@@ -63,3 +65,14 @@ def test_a_common_title_does_not_make_its_authors_read_whole_rankings(spark, mon
     first = values(found.where("author_name = 'z001'"), "colleague", by="place")
     assert first == ["a001", "a003", "a005"]
     assert sum(rows.count() for rows, keys, *_ in ranked if "title" in keys) < 200
+
+
+def test_expanded_sets_are_never_broadcast(spark, monkeypatch, capsys):
+    stored = calls_to(monkeypatch, set_similarity, "materialize")
+    sets = spark.range(60).selectExpr("id", "array(id % 2, 2 + id % 5, 7 + id) AS tokens")
+    set_similarity.nearest_sets(sets, None, 2, 0.25)
+    for (rows,) in stored:
+        if "accepted" in rows.columns:
+            rows.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
