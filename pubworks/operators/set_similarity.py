@@ -23,6 +23,11 @@ from pubworks.workspace import materialize
 _ROUNDING = 1e-9
 _SET = ("set_key", "is_left", "is_right", "size")
 
+# Sets meet through this many tokens at once if they can spare at most `_MOST_SPARE`, which gives a
+# set 84 signatures at most.
+_SIGNATURE_TOKENS = 3
+_MOST_SPARE = 6
+
 # From this many holders on, a subset is extended instead of offering them all.
 _CROWD = 16
 
@@ -138,29 +143,48 @@ def _can_reach(overlap: Column, size: Column, other_size: Column, threshold: flo
 def _prefix_candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """Prefix and positional filtering (Xiao et al., "Efficient Similarity Joins", 2008).
 
-    Two sets share at most the tokens from their first shared one onwards. That test is made
-    between shapes (token, set size, tokens left), of which a token has few, before any sets are
-    paired. So a token that many sets share pairs only those that it could make similar enough.
+    Two sets meet through a signature of the first three tokens that they share, which stays rare
+    when no single token is. If either is too short or too long for that, it is the first alone.
+    They share at most that signature and the tokens after it. That test is made between shapes
+    (signature, set size, tokens left), of which a signature has few, before any sets are paired.
     """
-    shape, other_shape = ["token", "size", "n_left"], ["token", "other_size", "other_left"]
+    shape = ["signature", "size", "n_left"]
+    other_shape = ["signature", "other_size", "other_left"]
+
+    def n_needed(size: str) -> Column:
+        return F.ceil(threshold * F.col(size) - _ROUNDING)
+
+    def is_medium(size: str) -> Column:
+        return (n_needed(size) >= _SIGNATURE_TOKENS) & (F.col(size) - n_needed(size) <= _MOST_SPARE)
+
+    def signatures(side: DataFrame, depth: int) -> DataFrame:
+        n_spare = (F.size("tokens") - F.greatest(n_needed("size"), F.lit(depth))).cast("int")
+        signed = side.withColumns({"signature": F.lit(depth), "n_skipped": F.lit(0)})
+        for n_taken in range(depth):
+            signed = signed.withColumn("n_skipped", F.explode(F.sequence("n_skipped", n_spare)))
+            token = F.col("tokens")[F.col("n_skipped") + n_taken]
+            signed = signed.withColumn("signature", F.xxhash64("signature", token))
+        n_left = (F.size("tokens") - F.col("n_skipped")).alias("n_left")
+        return signed.select("set_key", "signature", "size", n_left, F.lit(depth).alias("depth"))
 
     def prefixes(side: DataFrame) -> DataFrame:
-        tokens = side.select("*", F.posexplode("tokens"))
-        shaped = tokens.selectExpr("set_key", "col token", "size", "size(tokens) - pos n_left")
-        return shaped.where(F.col("n_left") >= threshold * F.col("size") - _ROUNDING)
+        medium = side.where(is_medium("size"))
+        return signatures(side, 1).union(signatures(medium, _SIGNATURE_TOKENS))
 
     mine = prefixes(sets.where("is_left"))
-    theirs = prefixes(sets.where("is_right")).toDF("other_key", *other_shape)
+    theirs = prefixes(sets.where("is_right")).drop("depth").toDF("other_key", *other_shape)
     overlap = F.least("n_left", "other_left")
-    fitting = (
-        mine.select(*shape)
+    fitting = materialize(
+        mine.select(*shape, "depth")
         .distinct()
-        .join(theirs.select(*other_shape).distinct(), "token")
+        .join(theirs.select(*other_shape).distinct().hint("merge"), "signature")
+        .where((F.col("depth") > 1) | ~is_medium("size") | ~is_medium("other_size"))
         .where(_can_reach(overlap, F.col("size"), F.col("other_size"), threshold))
     )
     key = F.xxhash64(*other_shape).alias("shape")
-    asking = _join(mine, fitting, shape, "inner").select("set_key", key)
-    return fan_out(asking, theirs.select("other_key", key), "shape").drop("shape")
+    asking = materialize(_join(mine, fitting, shape, "inner").select("set_key", key))
+    offered = _join(theirs, fitting.select(*other_shape).distinct(), other_shape, "left_semi")
+    return fan_out(asking, materialize(offered.select("other_key", key)), "shape").drop("shape")
 
 
 def _tiled_search(

@@ -76,3 +76,17 @@ def test_expanded_sets_are_never_broadcast(spark, monkeypatch, capsys):
             rows.explain()
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
+def test_sets_without_any_rare_token_have_few_candidates(spark, monkeypatch):
+    verified, chance = calls_to(monkeypatch, set_similarity, "_verified"), random.Random(8)
+    drawn = [(n, chance.sample(range(300), 8)) for n in range(2000)]
+    long_pairs = [(-size, list(range(size * 100, size * 101))) for size in (30, 34, 60)]
+    longer = [(n, [*tokens, -n * 1000]) for n, tokens in long_pairs]
+    left, right = (
+        frame(spark, "id long, tokens array<int>", sets)
+        for sets in (drawn[:1001] + long_pairs, drawn[1000:] + longer)
+    )
+    found = set_similarity.similar_sets(left, right, 0.8)
+    assert values(found, "id", "other_id", by="id") == [(n, n) for n in (-60, -34, -30, 1000)]
+    assert verified[0][0].count() < 1000
