@@ -19,7 +19,7 @@ from pubworks.operators.columns import ensure_columns, stack
 from pubworks.operators.components import with_component
 from pubworks.operators.dedupe import first_per_key
 from pubworks.operators.edit_distance import nearest_within
-from pubworks.operators.joins import fan_out, lookup, present_in
+from pubworks.operators.joins import absent_from, fan_out, lookup, present_in
 from pubworks.workspace import materialize
 
 # How strongly each kind of shared clue speaks for two mentions being one person.
@@ -35,6 +35,7 @@ CLUE_WEIGHTS = {
 
 _IDS = ("orcid", "scopus_id")
 _FIELDS = ("author_name", "title", "journal", "pub_year", "affiliation", "keywords", *_IDS)
+_TEXTS = ("title", "journal", "affiliation")
 _MENTION = ("origin", "row_id")
 _NAME_CLUES = ("name", "initial")
 
@@ -51,9 +52,11 @@ def disambiguate(sources: Mapping[str, DataFrame], max_edits: int = 2) -> DataFr
     mentions = materialize(_with_known_name(mentions, owners, max_edits))
 
     anchored = mentions.withColumn("anchor", F.coalesce(*_IDS))
-    identified = materialize(with_component(anchored, "anchor", mentions.select(*_IDS), "by_id"))
+    identified = with_component(anchored, "anchor", mentions.select(*_IDS), "by_id")
+    identified = materialize(identified.drop("anchor", *_IDS))
     clues = materialize(_clues(identified))
-    decided = materialize(lookup(identified, _placed_by_clues(clues), _MENTION))
+    named = identified.select(*_MENTION, "author_name", "name", "by_id")
+    decided = materialize(lookup(named, _placed_by_clues(clues), _MENTION))
     strangers = decided.where(F.coalesce("by_id", "by_clues").isNull())
     basis = (
         F.when(F.col("by_id").isNotNull(), "id")
@@ -66,6 +69,7 @@ def disambiguate(sources: Mapping[str, DataFrame], max_edits: int = 2) -> DataFr
 
 
 def _mentions(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The named rows. Their other texts are only ever compared, so they are kept as hashes."""
     types = dict.fromkeys(_FIELDS, "string")
     rows = stack(
         {name: ensure_columns(t, types).select("row_id", *_FIELDS) for name, t in sources.items()}
@@ -77,10 +81,21 @@ def _mentions(sources: Mapping[str, DataFrame]) -> DataFrame:
             "initial": empty_as_null(F.regexp_extract("plain", r"\A\S+ ([A-Z])\.? ", 1)),
             "orcid": F.concat(F.lit("orcid:"), "orcid"),
             "scopus_id": F.concat(F.lit("scopus:"), without_float_suffix(F.col("scopus_id"))),
-            **{name: fold(F.col(name)) for name in ("title", "journal", "affiliation")},
+            **{name: fold(F.col(name)) for name in _TEXTS},
         }
     )
-    return materialize(normalized.drop("plain")).dropna(subset="name")
+    hashed = normalized.withColumns(
+        {
+            "work": F.when(F.col("title") != "", F.xxhash64("title", "journal", "pub_year")),
+            "keywords": F.transform(keyword_set(F.translate("keywords", ";", ",")), _hashed),
+            **{name: _hashed(F.col(name)) for name in _TEXTS},
+        }
+    )
+    return materialize(hashed.drop("plain", "pub_year")).dropna(subset="name")
+
+
+def _hashed(text: Column) -> Column:
+    return F.when(text != "", F.xxhash64(text))
 
 
 def _id_owners(mentions: DataFrame) -> DataFrame:
@@ -109,18 +124,19 @@ def _with_known_name(mentions: DataFrame, owners: DataFrame, max_edits: int) ->
 
 
 def _clues(mentions: DataFrame) -> DataFrame:
-    """One row per mention, `kind` and `value` of clue."""
+    """One row per mention and `clue`, a hash of its `kind`, its value and the known name."""
 
     def clue(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
 
     own = [*_MENTION, "name", "known_name", "by_id"]
-    keywords = keyword_set(F.translate("keywords", ";", ","))
-    single = [clue(kind, F.col(kind)) for kind in CLUE_WEIGHTS if kind in mentions.columns]
-    topical = F.transform(F.coalesce(keywords, F.array()), lambda word: clue("keyword", word))
+    single = [clue(kind, F.col(kind)) for kind in _TEXTS]
+    single += [clue(kind, _hashed(F.col(kind))) for kind in _NAME_CLUES]
+    topical = F.transform(F.coalesce("keywords", F.array()), lambda word: clue("keyword", word))
     listed = mentions.select(*own, F.inline(F.concat(F.array(*single), topical)))
-    social = _with_coauthors(mentions).select(*own, F.lit("coauthor"), "coauthor")
-    return listed.where("value <> ''").union(social)
+    social = _with_coauthors(mentions).select(*own, F.lit("coauthor"), F.xxhash64("coauthor"))
+    clues = listed.dropna(subset="value").union(social)
+    return clues.select(*own, "kind", F.xxhash64("known_name", "kind", "value").alias("clue"))
 
 
 def _with_coauthors(mentions: DataFrame) -> DataFrame:
@@ -129,8 +145,7 @@ def _with_coauthors(mentions: DataFrame) -> DataFrame:
     A name is ambiguous if a mention lacks an id and is not plainly that of its only person. A name
     on a single work tells nothing beyond that work's title, so it is left out on either side.
     """
-    titled = mentions.where("title <> ''")
-    works = titled.withColumn("work", F.xxhash64("title", "journal", "pub_year"))
+    works = mentions.select(*_MENTION, "name", "known_name", "by_id", "work").dropna(subset="work")
     is_open = F.col("by_id").isNull()
     has_one_person = (F.min("by_id") == F.max("by_id")).eqNullSafe(True)
     is_doubtful = ~has_one_person | F.bool_or(F.col("name") != F.col("known_name"))
@@ -148,21 +163,29 @@ def _with_coauthors(mentions: DataFrame) -> DataFrame:
 
 def _placed_by_clues(clues: DataFrame) -> DataFrame:
     """`_best_by_clues`, twice: mentions that clues back lend their other clues to the rest."""
-    backed = materialize(_best_by_clues(clues).where("is_backed"))
-    widened = lookup(clues, backed, _MENTION).withColumn("by_id", F.coalesce("by_id", "by_clues"))
-    return backed.unionByName(_best_by_clues(widened.select(*clues.columns)))
+    asking = clues.where("by_id IS NULL")
+    shown = clues.dropna(subset="by_id").selectExpr("clue", "by_id AS by_clues", "1L AS count")
+    tallies = _tallies(shown, asking)
+    backed = materialize(_best_by_clues(asking, tallies).where("is_backed"))
+
+    lent = lookup(asking, backed, _MENTION, "inner").selectExpr("clue", "by_clues", "1L AS count")
+    rest = materialize(absent_from(asking, backed, _MENTION))
+    return backed.unionByName(_best_by_clues(rest, _tallies(tallies.union(lent), rest)))
+
+
+def _tallies(shown: DataFrame, asking: DataFrame) -> DataFrame:
+    """Each person's `count` of each `clue` that an asking mention has."""
+    wanted = present_in(shown, asking, ["clue"]).groupBy("clue", "by_clues")
+    return materialize(wanted.agg(F.sum("count").alias("count")))
 
 
-def _best_by_clues(clues: DataFrame) -> DataFrame:
+def _best_by_clues(asking: DataFrame, tallies: DataFrame) -> DataFrame:
     """Each clue votes for all the people of that name who show it, by their shares of it.
 
     The winner `is_backed` if a clue other than the name speaks for them. A misspelling needs that.
     """
-    clue = ["known_name", "kind", "value"]
-    people = F.col("by_id").alias("by_clues")
-    shown = clues.dropna(subset="by_id").groupBy(*clue, people).count()
-    shares = lookup(shown, shown.groupBy(*clue).agg(F.sum("count").alias("total")), clue)
-    votes = lookup(clues.where("by_id IS NULL"), materialize(shares), clue, "inner")
+    shares = lookup(tallies, tallies.groupBy("clue").agg(F.sum("count").alias("total")), ["clue"])
+    votes = lookup(asking, materialize(shares), ["clue"], "inner")
 
     weights = F.map_from_arrays(F.lit(list(CLUE_WEIGHTS)), F.lit(list(CLUE_WEIGHTS.values())))
     scores = votes.groupBy(*_MENTION, "by_clues").agg(
@@ -181,8 +204,9 @@ def _groups_by_clues(strangers: DataFrame, clues: DataFrame) -> DataFrame:
     A name's largest group is `name:NAME`; so is any mention without clues. The others add a suffix.
     """
     node = F.concat_ws(":", *_MENTION).alias("node")
-    clue = ["name", "kind", "value"]
-    telling = present_in(clues.where(~F.col("kind").isin(*_NAME_CLUES)), strangers, _MENTION)
+    clue = ["name", "clue"]
+    is_telling = F.col("by_id").isNull() & ~F.col("kind").isin(*_NAME_CLUES)
+    telling = present_in(clues.where(is_telling), strangers, _MENTION)
     held = materialize(telling.select(node, *clue))
     firsts = held.groupBy(*clue).agg(F.min("node").alias("first"))
     edges = lookup(held, firsts, clue).select("node", "first")

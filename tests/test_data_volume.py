@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from pubworks.learning import matching
+from pubworks.learning import authors, matching
 from pubworks.operators import set_similarity
 from pubworks.plans import keyphrases, suggestions
 from pubworks.sources.schemas import MASTER, PUBMED, SCOPUS
@@ -90,3 +90,11 @@ def test_sets_without_any_rare_token_have_few_candidates(spark, monkeypatch):
     found = set_similarity.similar_sets(left, right, 0.8)
     assert values(found, "id", "other_id", by="id") == [(n, n) for n in (-60, -34, -30, 1000)]
     assert verified[0][0].count() < 1000
+
+
+def test_long_texts_are_not_carried_through_the_search_for_people(spark, monkeypatch):
+    stored = calls_to(monkeypatch, authors, "materialize")
+    work = {"author_name": "Annika Leeson", "title": "long " * 200, "affiliation": "far " * 200}
+    found = authors.disambiguate({"m": rows_of(spark, MASTER, work | {"orcid": "1"}, work)})
+    assert values(found, "person_id", "basis") == [("orcid:1", "id"), ("orcid:1", "clues")]
+    assert max(len(str(row)) for (rows,) in stored for row in rows.collect()) < 600
