@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pubworks.functions.keywords import keyword_set
 from pubworks.functions.text import content_words
+from pubworks.operators.columns import union_all
 from pubworks.operators.dedupe import top_per_key
 from pubworks.operators.joins import absent_from, fan_out, lookup
-from pubworks.operators.partitioning import spread
+from pubworks.operators.partitioning import spread, task_count
 from pubworks.workspace import materialize
 
 # Every text holds this word, so its weights are the keywords' base rates.
@@ -23,6 +24,9 @@ _SMOOTHING = 2
 # A word's lifts add up to less than an article's keywords, so few of its weights can be this large.
 _HEAVY = 0.02**2
 
+# Bounds are summed in whole steps of this weight, which are far cheaper to shuffle than fractions.
+_STEP = 2.0**-18
+
 
 def is_training_article(before_year: int) -> Column:
     """Whether an article has keywords and was published before `before_year`; never null."""
@@ -68,22 +72,34 @@ def propose(model: DataFrame, untagged: DataFrame, limit: int = 3) -> DataFrame:
 
 
 def _contenders(model: DataFrame, words: DataFrame, limit: int) -> DataFrame:
-    """(`row_id`, `keyword`) that include each row's best, for the rows where that is provable."""
-    is_heavy = F.col("weight") >= _HEAVY
-    # Under the null keyword, each word has the most that its faint weights can add to any sum.
-    bounds = model.groupBy("word", F.when(is_heavy, F.col("keyword")).alias("keyword")).agg(
-        F.max("weight").alias("weight")
+    """(`row_id`, `keyword`) that include each row's best, for the rows where that is provable.
+
+    A word's bounds travel to a row as two lists of small numbers, and are only expanded there.
+    """
+    is_heavy, steps = F.col("weight") >= _HEAVY, F.col("weight") / _STEP
+    keywords = model.where(is_heavy).select("keyword").distinct()
+    keywords = materialize(keywords.withColumn("number", F.monotonically_increasing_id()))
+    heavy = lookup(model.where(is_heavy), keywords, ["keyword"])
+    # Under the null number, each word has the most that a faint weight or rounding adds to any sum.
+    faint = model.groupBy("word").agg(
+        F.max(F.when(is_heavy, 1).otherwise(F.ceil(steps))).alias("steps")
     )
-    evidence = lookup(words, materialize(bounds), ["word"], "inner")
-    sums = evidence.groupBy("row_id", "keyword").agg(F.sum("weight").alias("score"))
+    bounds = union_all([heavy.select("word", "number", F.floor(steps).alias("steps")), faint])
+    listed = F.sort_array(F.collect_list(F.struct("steps", "number"))).alias("bounds")
+    packed = bounds.groupBy("word").agg(listed).select("word", "bounds.number", "bounds.steps")
+
+    evidence = lookup(words, materialize(packed), ["word"], "inner")
+    by_row = evidence.repartition(task_count(words.sparkSession), "row_id")
+    expanded = by_row.select("row_id", F.inline(F.arrays_zip("number", "steps")))
+    sums = expanded.groupBy("row_id", "number").agg(F.sum("steps").alias("score"))
 
-    is_slack, score = F.col("keyword").isNull(), F.col("score")
+    is_slack, score = F.col("number").isNull(), F.col("score")
     in_row = Window.partitionBy("row_id").orderBy(is_slack, score.desc())
     in_row = in_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slack = F.max(F.when(is_slack, score).otherwise(0)).over(in_row) + 1e-8
+    slack = F.max(F.when(is_slack, score).otherwise(0)).over(in_row) + 1
     bar = F.nth_value(F.when(~is_slack, score), limit).over(in_row)
-    barred = sums.withColumn("needed", bar - slack)
-    return barred.where("needed > 0 AND score >= needed").select("row_id", "keyword").dropna()
+    barred = sums.withColumn("needed", bar - slack).where("needed > 0 AND score >= needed")
+    return lookup(barred, keywords, ["number"], "inner").select("row_id", "keyword")
 
 
 def _per_word(rows: DataFrame, column: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from pubworks.learning import authors, matching
+from pubworks.learning import authors, matching, tagger
 from pubworks.operators import set_similarity
 from pubworks.plans import keyphrases, suggestions
 from pubworks.sources.schemas import MASTER, PUBMED, SCOPUS
@@ -98,3 +98,13 @@ def test_long_texts_are_not_carried_through_the_search_for_people(spark, monkeyp
     found = authors.disambiguate({"m": rows_of(spark, MASTER, work | {"orcid": "1"}, work)})
     assert values(found, "person_id", "basis") == [("orcid:1", "id"), ("orcid:1", "clues")]
     assert max(len(str(row)) for (rows,) in stored for row in rows.collect()) < 600
+
+
+def test_a_rows_evidence_is_summed_without_a_shuffle_of_single_weights(spark, capsys):
+    weights = [("w", "a", 0.5), ("w", "b", 0.1), ("v", "b", 0.45), ("v", "c", 0.0001)]
+    model = frame(spark, "word string, keyword string, weight double", weights)
+    words = frame(spark, "row_id long, word string", [(1, "w"), (1, "v"), (2, "w")])
+    contenders = tagger._contenders(model, words, 1)
+    contenders.explain()
+    assert capsys.readouterr().out.count("hashpartitioning(row_id") == 1
+    assert values(contenders, "row_id", "keyword") == [(1, "b"), (2, "a")]
