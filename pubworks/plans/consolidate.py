@@ -109,7 +109,10 @@ def consolidate(
     rows = rows.where("scopus IS NOT NULL")
     for name, source in sources.items():
         contributed = F.struct(*SOURCE_COLUMNS[name]).alias(f"from_{name}")
-        rows = lookup(rows, source.select(F.col("id").alias(name), contributed), [name])
+        offered = source.select(F.col("id").alias(name), F.hash("id").alias("route"), contributed)
+        # All the rows that a source has no part in would meet in one task under their null id.
+        routed = rows.withColumn("route", F.hash(F.coalesce(name, "scopus")))
+        rows = lookup(routed, offered, [name, "route"]).drop("route")
 
     merged = rows.withColumns(_merged_columns()).drop(*(f"from_{name}" for name in sources))
     attributable = materialize(merged.where("orcid <> '' OR scopus_id <> ''"))

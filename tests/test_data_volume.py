@@ -5,13 +5,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pubworks.learning import authors, matching, tagger
 from pubworks.operators import set_similarity
-from pubworks.plans import keyphrases, suggestions
-from pubworks.sources.schemas import MASTER, PUBMED, SCOPUS
+from pubworks.plans import consolidate, keyphrases, suggestions
+from pubworks.sources.schemas import MASTER, PUBMED, SCHOLAR, SCOPUS
 from pubworks.workspace import materialize
-from tests.building import calls_to, frame, rows_of, values
+from tests.building import calls_to, frame, rows_of, session_settings, values
 
 
 def test_only_titles_without_an_equal_are_searched_for(spark, monkeypatch):
@@ -108,3 +109,15 @@ def test_a_rows_evidence_is_summed_without_a_shuffle_of_single_weights(spark, ca
     contenders.explain()
     assert capsys.readouterr().out.count("hashpartitioning(row_id") == 1
     assert values(contenders, "row_id", "keyword") == [(1, "b"), (2, "a")]
+
+
+def test_rows_that_other_sources_lack_are_spread_over_tasks(spark, monkeypatch, many_partitions):
+    stored = calls_to(monkeypatch, consolidate, "materialize")
+    own = {"author_name": "Ann Lee", "pub_year": "2020", "orcid": "1"}
+    scopus = rows_of(spark, SCOPUS, *(own | {"title": f"Study {n}"} for n in range(400)))
+    pubmed, scholar = (rows_of(spark, table, {"title": "Other"}) for table in (PUBMED, SCHOLAR))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        consolidate.consolidate(pubmed, scopus, scholar)
+        tasks = stored[0][0].groupBy(F.spark_partition_id()).count()
+        sizes = values(tasks, "count", by="count")
+    assert sum(sizes) == 400 and max(sizes) < 100
