@@ -6,7 +6,7 @@ only joins and sums, so unlike Word2Vec it never gathers the vocabulary on one m
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubworks.functions.text import STOP_WORDS, content_words
@@ -56,27 +56,32 @@ def closest_phrases(texts: DataFrame, vectors: DataFrame, limit: int = 5) -> Dat
     A word's similarity is its cosine with the sum of the text's distinct words, damped if its
     vector is shorter than is typical, since such a word says little. A pair has the mean of its
     two, so a filler word pulls it down. Words without a vector take no part. A vector is shuffled
-    at most once per distinct word of a text; phrases are then scored from numbers alone.
+    at most once per distinct word of a text; its phrases are then scored where they are.
     """
     square = _dot("vector", "vector")
     dimensions, typical = vectors.agg(F.max(F.size("vector")), F.avg(square)).first()
-    uses = lookup(_distinct_words(texts), vectors, ["word"], "inner")
-    uses = uses.repartition(task_count(texts.sparkSession), "text_id")
-    sums = uses.groupBy("text_id").agg(_vector("sum(get(vector, {i}))", dimensions or 1))
-    directions = _scaled(sums, F.lit(1)).withColumnRenamed("vector", "direction")
-    cosine = _dot("vector", "direction") / F.sqrt(square + (typical or 1))
-    cosines = uses.join(directions, "text_id").select("text_id", "word", cosine.alias("cosine"))
-
-    singles = F.transform("words", lambda word: F.array(word))
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.zip_with("words", following, lambda word, then: F.array_compact(F.array(word, then)))
-    phrases = texts.select("text_id", F.explode(F.concat(singles, pairs)).alias("words"))
-    parts = phrases.select(
-        "text_id", F.array_join("words", " ").alias("phrase"), F.explode("words").alias("word")
+    n_tasks, in_text = task_count(texts.sparkSession), Window.partitionBy("text_id")
+    each_word = F.posexplode("words").alias("position", "word")
+    placed = texts.repartition(n_tasks, "text_id").select("text_id", each_word)
+    uses = placed.groupBy("text_id", "word").agg(F.collect_list("position").alias("positions"))
+    uses = lookup(uses, vectors, ["word"], "inner").repartition(n_tasks, "text_id")
+
+    total = _vector("sum(get(own, {i})) OVER (PARTITION BY text_id)", dimensions or 1)
+    directed = _scaled(uses.withColumnRenamed("vector", "own").select("*", total), F.lit(1))
+    cosine = _dot("own", "vector") / F.sqrt(_dot("own", "own") + (typical or 1))
+    cosines = directed.withColumn("cosine", cosine).select(
+        "text_id", "word", "cosine", F.explode("positions").alias("position")
+    )
+
+    following = F.lead(F.struct("position", "word", "cosine")).over(in_text.orderBy("position"))
+    phrases = cosines.withColumn("next", following).selectExpr(
+        "text_id",
+        """stack(2, word, cosine, concat(word, ' ', next.word),
+            IF(next.position = position + 1, (cosine + next.cosine) / 2, NULL)
+        ) AS (phrase, mean)""",
     )
-    similarity = F.when(F.count("cosine") == F.count("*"), F.round(F.avg("cosine"), 6))
-    scored = parts.join(cosines, ["text_id", "word"], "left").groupBy("text_id", "phrase")
-    known = scored.agg(similarity.alias("similarity")).dropna()
+    scored = phrases.select("text_id", "phrase", F.round("mean", 6).alias("similarity"))
+    known = scored.dropna().distinct()
     best = top_per_key(known, ["text_id"], [F.desc("similarity"), "phrase"], limit)
     return best.select("text_id", "place", "phrase", "similarity")
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pubworks.learning import authors, matching, tagger
+from pubworks.learning import authors, embeddings, matching, tagger
 from pubworks.operators import set_similarity
 from pubworks.plans import consolidate, keyphrases, suggestions
 from pubworks.sources.schemas import MASTER, PUBMED, SCHOLAR, SCOPUS
@@ -121,3 +121,15 @@ def test_rows_that_other_sources_lack_are_spread_over_tasks(spark, monkeypatch,
         tasks = stored[0][0].groupBy(F.spark_partition_id()).count()
         sizes = values(tasks, "count", by="count")
     assert sum(sizes) == 400 and max(sizes) < 100
+
+
+def test_phrases_are_scored_where_their_text_is(spark, capsys):
+    texts = frame(spark, "text_id long, words array<string>", [(1, ["up", "on", "lost", "up"])])
+    vectors = frame(spark, "word string, vector array<float>", [("up", [3, 0]), ("on", [0, 4])])
+    found = embeddings.closest_phrases(materialize(texts), vectors)
+    found.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert not any("phrase" in line for line in shuffles)
+    up, on = 1.8 / math.sqrt(21.5), 3.2 / math.sqrt(28.5)
+    assert values(found, "phrase", by="place") == ["on", "up on", "up"]
+    assert values(found, "similarity", by="place") == pytest.approx([on, (up + on) / 2, up], 1e-5)
