@@ -1,18 +1,25 @@
 """Apply a user's function to a table of requests, with retries and stored results."""
 
+import itertools
 import math
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pubworks.operators.columns import no_rows
 from pubworks.operators.dedupe import first_per_key
 from pubworks.operators.joins import absent_from
 from pubworks.operators.ordering import with_position
+from pubworks.sources.files import Location
 from pubworks.sources.stores import NumberedParts
 from pubworks.workspace import new_folder
 
@@ -41,8 +48,51 @@ class Service:
             raise ValueError("max_attempts and commit_every must be at least 1")
 
 
-def call_service(requests: DataFrame, service: Service) -> DataFrame:
-    """One result per (`request_id`, `task`, `request_text`); an error fails only its request."""
+@dataclass(frozen=True)
+class Journal:
+    """A folder in which running tasks store their results, one small file at a time."""
+
+    system: pafs.FileSystem
+    folder: str
+
+    @classmethod
+    def open(cls, location: Location) -> "Journal | None":
+        """The journal there, or None on a file system that only Spark itself can write to."""
+        scheme, _, path = str(location).partition(":")
+        try:
+            system, folder = pafs.FileSystem.from_uri(path if scheme == "file" else str(location))
+            system.create_dir(folder)
+        except (OSError, pa.ArrowException):
+            return None
+        return cls(system, folder)
+
+    def get(self, number: int) -> pa.Table | None:
+        """The results stored under `number`, if there are any."""
+        if not self.system.get_file_info(self._path(number)).is_file:
+            return None
+        with self.system.open_input_file(self._path(number)) as file:
+            return pq.read_table(file)
+
+    def put(self, number: int, results: pa.Table) -> None:
+        """Store results. Readers see the file only once it is whole."""
+        draft = f"{self.folder}/_{uuid.uuid4().hex}"
+        pq.write_table(results, draft, filesystem=self.system)
+        self.system.move(draft, self._path(number))
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/part-{number}.parquet"
+
+
+def call_service(
+    requests: DataFrame, service: Service, journal: Journal | None = None
+) -> DataFrame:
+    """One result per (`request_id`, `task`, `request_text`); an error fails only its request.
+
+    With a `journal`, requests need a unique `place` and a repeatable order in their partitions.
+    Tasks then store results there as they go, and one that is run again reads them back.
+    """
+    commit_every = service.commit_every
+    schema = to_arrow_schema(StructType.fromDDL(RESULT_SCHEMA))
     call, max_attempts, backoff = service.call, service.max_attempts, service.backoff_seconds
 
     def answer(request_id: str, task: str, text: str) -> tuple:
@@ -60,37 +110,68 @@ def call_service(requests: DataFrame, service: Service) -> DataFrame:
             error = f"The service returned {type(reply).__name__}, not text"
         return request_id, "failed", max_attempts, None, error
 
-    def answer_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([answer(*request) for request in batch.itertuples(index=False)])
+    def answer_all(chunk: tuple[dict, ...]) -> pa.Table:
+        results = [answer(*(request[name] for name in _REQUEST)) for request in chunk]
+        return pa.table(list(map(list, zip(*results))), schema=schema)
+
+    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (request for batch in batches for request in batch.to_pylist())
+        for chunk in itertools.batched(rows, commit_every):
+            if journal is None:
+                results = answer_all(chunk)
+            elif (results := journal.get(chunk[0]["place"])) is None:
+                results = answer_all(chunk)
+                journal.put(chunk[0]["place"], results)
+            yield from results.to_batches()
 
-    return requests.select(*_REQUEST).mapInPandas(answer_batches, RESULT_SCHEMA)
+    needed = [*_REQUEST, "place"] if journal else _REQUEST
+    return requests.select(*needed).mapInArrow(answer_batches, RESULT_SCHEMA)
 
 
 def run_requests(requests: DataFrame, service: Service, folder: str) -> DataFrame:
     """Send the requests that have no stored success in `folder`, and return all stored results.
 
-    Requests go out in waves of `service.commit_every` per task, and each wave is stored before the
-    next starts. The owed requests are laid out by wave once, so that a wave reads only its own.
+    Requests go out in waves, and each wave is stored before the next starts. Within a wave, tasks
+    add to a `Journal` after every `service.commit_every` requests, so each wave can be as large as
+    all before it. Where no journal can be kept, a wave has just that many requests per task.
+    The owed requests are laid out by wave once, so that a wave reads only its own.
     """
     spark = requests.sparkSession
     waves = NumberedParts(spark, folder, "wave")
+    journals = NumberedParts(spark, f"{waves.folder}/_journal", "wave")
+    _store_stopped_wave(waves, journals)
     distinct = requests.select(*_REQUEST).distinct()
     owed = absent_from(distinct, _stored_results(waves).where("outcome = 'ok'"), ["request_id"])
     queue = with_position(owed, ["request_id"], "place")
 
     n_tasks = service.concurrency or spark.sparkContext.defaultParallelism
-    wave_size, queued = n_tasks * service.commit_every, new_folder(spark, "requests")
-    by_wave = queue.withColumn("wave", F.floor(F.col("place") / wave_size))
-    by_wave.write.partitionBy("wave").parquet(queued)
-    first = waves.unused_number()
-    for number in range(math.ceil(queue.count() / wave_size)):
-        wave = spark.read.schema(queue.schema).parquet(f"{queued}/wave={number}")
+    first_size, queued = n_tasks * service.commit_every, new_folder(spark, "requests")
+    wave_no, n_waves = F.floor(F.col("place") / first_size), math.ceil(queue.count() / first_size)
+    has_journal = n_waves > 1 and Journal.open(Location(spark, journals.folder)) is not None
+    if has_journal:
+        wave_no = F.when(wave_no > 0, F.length(F.bin(wave_no))).otherwise(0)
+        n_waves = (n_waves - 1).bit_length() + 1
+    queue.withColumn("wave", wave_no).write.partitionBy("wave").parquet(queued)
+
+    first = max(waves.unused_number(), journals.unused_number())
+    for number in range(first, first + n_waves):
+        wave = spark.read.schema(queue.schema).parquet(f"{queued}/wave={number - first}")
         dealt = wave.repartitionById(n_tasks, (F.col("place") % n_tasks).cast("int"))
-        waves.put(first + number, call_service(dealt, service))
+        journal = Journal.open(Location(spark, journals.path(number))) if has_journal else None
+        if has_journal and journal is None:
+            raise OSError(f"Cannot create {journals.path(number)}")
+        waves.put(number, call_service(dealt.sortWithinPartitions("place"), service, journal))
     return _stored_results(waves)
 
 
+def _store_stopped_wave(waves: NumberedParts, journals: NumberedParts) -> None:
+    """If the last run stopped within a wave, store what its tasks had answered as that wave."""
+    last = journals.unused_number() - 1
+    journal = journals.path(last)
+    if last not in waves.numbers() and Location(waves.spark, f"{journal}/part-*").count():
+        waves.put(last, waves.spark.read.schema(RESULT_SCHEMA).parquet(journal))
+
+
 def _stored_results(waves: NumberedParts) -> DataFrame:
     """The last result of each request, which is its success if it has one."""
     numbers = waves.numbers()

@@ -10,6 +10,7 @@ from pubworks.operators import calls
 from pubworks.operators.calls import Service, run_requests
 from pubworks.operators.columns import MissingColumnsError
 from pubworks.plans.prompts import INSTRUCTIONS, as_chat
+from pubworks.sources.files import Location
 from pubworks.sources.schemas import MASTER, OUTCOME, REPLIES
 from tests.building import frame, read_csv, values, write_csv, write_table
 
@@ -112,3 +113,38 @@ def test_absent_columns_are_added_where_a_job_can_do_without_them(spark, tmp_pat
     assert read_csv(tmp_path / "out" / "keywords.csv") == []
     with pytest.raises(MissingColumnsError, match="keywords"):
         jobs.extract_keywords(spark, master, output)
+
+
+def test_many_requests_need_few_waves_and_a_late_stop_still_loses_little(spark, tmp_path):
+    texts = [f"t{n:05}" for n in range(800)]
+    requests, store = requests_for(spark, texts), tmp_path / "stored results"
+    service = logging_service(tmp_path / "log", concurrency=1)
+
+    def stopping(task: str, text: str) -> str:
+        if text == texts[780]:
+            raise SystemExit("stopped")
+        return service.call(task, text)
+
+    with pytest.raises(PySparkException, match="stopped"):
+        run_requests(requests, Service(stopping, concurrency=1), str(store))
+    assert len(list(store.glob("wave=*"))) <= 5
+    results = run_requests(requests, service, str(store))
+    assert values(results, "reply", by="request_id") == [text.upper() for text in texts]
+    assert calls_in(tmp_path / "log") == sorted(texts + texts[750:780])
+
+
+def test_a_task_that_is_run_again_reads_its_answers_back(spark, tmp_path):
+    requests = requests_for(spark, "abc").selectExpr("*", "ascii(request_id) AS place").coalesce(1)
+    service = logging_service(tmp_path / "log", commit_every=2)
+    journal = calls.Journal.open(Location(spark, str(tmp_path / "journal")))
+    for _ in range(2):
+        results = calls.call_service(requests, service, journal).collect()
+        assert [row.reply for row in results] == ["A", "B", "C"]
+    assert calls_in(tmp_path / "log") == ["a", "b", "c"]
+
+
+def test_without_a_journal_every_wave_stays_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(calls.Journal, "open", lambda location: None)
+    service = logging_service(tmp_path / "log", concurrency=1, commit_every=1)
+    assert run_requests(requests_for(spark, "abcd"), service, str(tmp_path / "out")).count() == 4
+    assert len(list(tmp_path.glob("out/wave=*"))) == 4
