@@ -13,7 +13,7 @@ from pubworks.functions.text import or_empty, trim
 from pubworks.functions.titles import repair_title
 from pubworks.operators.columns import stack, union_all
 from pubworks.operators.dedupe import Columns, first_per_key
-from pubworks.operators.joins import lookup
+from pubworks.operators.joins import lookup, present_in
 from pubworks.workspace import materialize
 
 # What single sources call the columns that all harvests have.
@@ -106,17 +106,25 @@ def consolidate(
     order = [F.asc_nulls_last(name) for name in ("raw_title", *sources)]
     rows = first_per_key(_leading_combinations(sources, keys), ["title", "author_name"], order)
     # Author ids come from Scopus alone, so the other rows need not fetch their long texts.
+    identified = sources["scopus"].where("orcid <> '' OR scopus_id <> ''")
     rows = rows.where("scopus IS NOT NULL")
-    for name, source in sources.items():
-        contributed = F.struct(*SOURCE_COLUMNS[name]).alias(f"from_{name}")
-        offered = source.select(F.col("id").alias(name), F.hash("id").alias("route"), contributed)
-        # All the rows that a source has no part in would meet in one task under their null id.
-        routed = rows.withColumn("route", F.hash(F.coalesce(name, "scopus")))
-        rows = lookup(routed, offered, [name, "route"]).drop("route")
-
-    merged = rows.withColumns(_merged_columns()).drop(*(f"from_{name}" for name in sources))
-    attributable = materialize(merged.where("orcid <> '' OR scopus_id <> ''"))
-    return standardize_names(attributable, order).select(*DATASET_COLUMNS)
+    rows = present_in(rows, identified.select(F.col("id").alias("scopus")), ["scopus"])
+    for name in ("pubmed", "scholar"):
+        rows = _with_contribution(rows, name, sources[name])
+    named = standardize_names(materialize(rows), order)
+
+    # The abstracts come last, so that they are shuffled once, and only under their own row's id.
+    merged = _with_contribution(named, "scopus", identified).withColumns(_merged_columns())
+    return merged.select(*DATASET_COLUMNS)
+
+
+def _with_contribution(rows: DataFrame, name: str, source: DataFrame) -> DataFrame:
+    """Add `from_NAME`: the `SOURCE_COLUMNS` of each combination's row in that source."""
+    contributed = F.struct(*SOURCE_COLUMNS[name]).alias(f"from_{name}")
+    offered = source.select(F.col("id").alias(name), F.hash("id").alias("route"), contributed)
+    # All the rows that a source has no part in would meet in one task under their null id.
+    routed = rows.withColumn("route", F.hash(F.coalesce(name, "scopus")))
+    return lookup(routed, offered, [name, "route"]).drop("route")
 
 
 def _leading_combinations(sources: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -133,3 +133,17 @@ def test_phrases_are_scored_where_their_text_is(spark, capsys):
     up, on = 1.8 / math.sqrt(21.5), 3.2 / math.sqrt(28.5)
     assert values(found, "phrase", by="place") == ["on", "up on", "up"]
     assert values(found, "similarity", by="place") == pytest.approx([on, (up + on) / 2, up], 1e-5)
+
+
+@pytest.mark.parametrize("author", ["Ann Lee", None])
+def test_the_abstracts_of_one_name_are_spread_over_tasks(spark, many_partitions, author):
+    own = {"author_name": author, "pub_year": "2020", "orcid": "1"}
+    studies = (own | {"title": f"Study {n}", "abstract": f"Result {n}"} for n in range(400))
+    scopus = rows_of(spark, SCOPUS, *studies)
+    pubmed, scholar = (rows_of(spark, table, {"title": "Other"}) for table in (PUBMED, SCHOLAR))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        dataset = consolidate.consolidate(pubmed, scopus, scholar)
+        rows = dataset.withColumn("task", F.spark_partition_id()).collect()
+    found = sorted((row.title, row.abstract, row.standardized_name) for row in rows)
+    assert found == sorted((f"Study {n}", f"Result {n}", author or "") for n in range(400))
+    assert max(Counter(row.task for row in rows).values()) < 100
