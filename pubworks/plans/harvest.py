@@ -105,11 +105,15 @@ def scopus_publications(roster: DataFrame, responses: DataFrame) -> DataFrame:
     entries = first_per_key(entries, ["request_key", "title"], ["entry_no"])
     details = api.scopus_abstracts(api.latest_bodies(responses, api.SCOPUS_ABSTRACT))
 
+    # All the entries without a record id would meet in one task under their null id.
+    own_place = F.concat_ws(" ", "request_key", "entry_no")
+    entries = entries.withColumn("route", F.hash(F.coalesce("record_id", own_place)))
+    details = details.withColumn("route", F.hash("request_key"))
     described = lookup(
         entries.withColumnRenamed("request_key", "scopus_id"),
         details.withColumnRenamed("request_key", "record_id"),
-        ["record_id"],
-    )
+        ["record_id", "route"],
+    ).drop("route")
     people = prepare_roster(roster).select("row_id", "display_name", "orcid", "scopus_id")
     rows = fan_out(described, people, "scopus_id")
     unidentified = F.when(F.col("record_id").isNull(), api.NOT_AVAILABLE)

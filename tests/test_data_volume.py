@@ -1,5 +1,6 @@
 """How much the jobs store and shuffle on the way to their results. All rows are made up."""
 
+import json
 import math
 import random
 from collections import Counter
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pubworks.learning import authors, embeddings, matching, tagger
 from pubworks.operators import set_similarity
-from pubworks.plans import consolidate, keyphrases, suggestions
-from pubworks.sources.schemas import MASTER, PUBMED, SCHOLAR, SCOPUS
+from pubworks.plans import consolidate, harvest, keyphrases, suggestions
+from pubworks.sources import responses as api
+from pubworks.sources.schemas import MASTER, PUBMED, RESPONSES, ROSTER, SCHOLAR, SCOPUS
 from pubworks.workspace import materialize
 from tests.building import calls_to, frame, rows_of, session_settings, values
 
@@ -147,3 +149,25 @@ def test_the_abstracts_of_one_name_are_spread_over_tasks(spark, many_partitions,
     found = sorted((row.title, row.abstract, row.standardized_name) for row in rows)
     assert found == sorted((f"Study {n}", f"Result {n}", author or "") for n in range(400))
     assert max(Counter(row.task for row in rows).values()) < 100
+
+
+def test_entries_without_a_record_id_are_spread_over_tasks(spark, monkeypatch, many_partitions):
+    # The person and the responses are made up for the test.
+    entries = [{"dc:title": f"Study {n}"} for n in range(400)]
+    entries[0]["dc:identifier"] = "SCOPUS_ID:7"
+    record = {"item": {"bibrecord": {"head": {"abstracts": "Result"}}}}
+    bodies = {
+        (api.SCOPUS_SEARCH, "1"): {"search-results": {"entry": entries}},
+        (api.SCOPUS_ABSTRACT, "7"): {"abstracts-retrieval-response": record},
+    }
+    answers = (
+        {"endpoint": endpoint, "request_key": key, "http_status": 200, "body": json.dumps(body)}
+        for (endpoint, key), body in bodies.items()
+    )
+    roster = rows_of(spark, ROSTER, {"given_names": "Ann", "last_name": "Lee", "scopus_id": "1"})
+    described = calls_to(monkeypatch, harvest, "fan_out")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = harvest.scopus_publications(roster, rows_of(spark, RESPONSES, *answers))
+        assert values(found, "abstract", by="entry_no") == ["Result", *[api.NOT_AVAILABLE] * 399]
+        rows = described[0][0].withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < 100
